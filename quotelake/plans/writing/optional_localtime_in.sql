@@ -1,0 +1,4 @@
+SELECT seq,
+    timezone('UTC', timezone('Asia/Shanghai', datetime)) AS datetime,
+    timezone('UTC', timezone('Asia/Shanghai', local_time)) AS local_time
+FROM tick_feed
