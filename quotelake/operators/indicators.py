@@ -14,6 +14,7 @@ from quotelake.operators.ordered import (
     with_running,
 )
 from quotelake.schema import BARS
+from quotelake.workspace import checkpoint
 
 # A block is this many spans long, so the weights inside it stay within about e^100 of each other.
 _SPANS_PER_BLOCK = 50
@@ -48,6 +49,7 @@ def with_indicators(bars: DataFrame, span: int = 20) -> DataFrame:
             "term": F.when(number == 0, close).otherwise(close * gain) * to_block_end,
         }
     )
+    closes = checkpoint(closes.drop("previous", "peak"))
 
     block = Window.partitionBy(*series, "block").orderBy("number")
     recent = block.rowsBetween(1 - span, 0)

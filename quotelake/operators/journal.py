@@ -7,6 +7,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import day_of
 from quotelake.functions.values import is_live, none_null, or_zero
 from quotelake.operators.ordered import count_before, first_after, last_before, with_running
 from quotelake.operators.overview import totals
@@ -109,7 +110,12 @@ def revisions(stored: DataFrame, saves: DataFrame, record: RecordType) -> DataFr
     Sending the same values again starts no revision, but returning to older ones does.
     """
     sent = saves.select("seq", *record.columns).dropDuplicates([*record.key, "seq"])
-    states = union_all([live(stored), sent]).select(
+    # Stored rows on days without saves, nearly all of a large table, need no ordering at all.
+    day = {"_day": day_of("datetime")}
+    busy = saves.withColumns(day).selectExpr(*record.series, "_day", "true AS busy").distinct()
+    held = lookup(live(stored).withColumns(day), busy, [*record.series, "_day"], "left")
+    untouched = held.where("busy IS NULL").selectExpr(*record.columns, "1L AS revision")
+    states = union_all([held.where("busy"), sent]).select(
         *record.key, "seq", F.struct(*record.values).alias("state")
     )
     changes = (
@@ -120,6 +126,7 @@ def revisions(stored: DataFrame, saves: DataFrame, record: RecordType) -> DataFr
     numbered = with_running(
         checkpoint(changes), record.key, ["seq"], earlier=count_before(), to_seq=first_after("seq")
     )
-    return numbered.selectExpr(
+    revised = numbered.selectExpr(
         *record.key, "earlier + 1 AS revision", "seq AS from_seq", "to_seq", "state.*"
     )
+    return union_all([revised, untouched])

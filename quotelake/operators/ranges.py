@@ -75,7 +75,7 @@ def rows_before_starts(
 def _number(rows: DataFrame, ranges: DataFrame, series: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows with a ``_number`` in their series, and the ranges as ``_first`` up to ``_stop``."""
     is_row = F.col("side") == ROW
-    sequence = among_rows(rows, ranges, series, _number=count_before(is_row))
+    sequence = checkpoint(among_rows(rows, ranges, series, _number=count_before(is_row)))
     spans = (
         sequence.where(~is_row)
         .groupBy(ranges.drop("start", "end").columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
-from quotelake.operators.records import latest
+from quotelake.operators.records import join_on_key, latest
 from quotelake.operators.skew import prune
 from quotelake.schema import RecordType
 
@@ -63,4 +63,4 @@ def _side_by_side(
     values = F.expr(f"struct({', '.join(record.values)})")
     new = latest(feed, record.key, order_by).select(*record.key, order_by, values.alias("new"))
     old = stored_near(stored, feed, record).select(*record.key, "deleted", values.alias("old"))
-    return new.join(old, record.key, "left")
+    return join_on_key(new, old, record.key, "left")

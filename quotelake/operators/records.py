@@ -15,6 +15,7 @@ from quotelake.schema import RecordType, TableSpec
 STORE_GATEWAY = "DB"
 
 _OPTIONAL_COLUMNS = {"local_time"}
+_KEY_HASH = "_key_hash"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -101,8 +102,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     Spark applies the limit of one row inside each input partition before the shuffle, so a key
     that was sent any number of times reaches its task at most once per partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(_KEY_HASH, *key).orderBy(*order))
+    ranked = _with_key_hash(rows, key).withColumn("_rank", rank)
+    return ranked.where("_rank = 1").drop("_rank", _KEY_HASH)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order_by: str = "seq") -> DataFrame:
@@ -110,9 +112,15 @@ def latest(rows: DataFrame, key: Sequence[str], order_by: str = "seq") -> DataFr
     return first_per_key(rows, key, F.desc(order_by))
 
 
+def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join two tables that have one row per key, and therefore no skew."""
+    joined = _with_key_hash(left, key).join(_with_key_hash(right, key), [_KEY_HASH, *key], how)
+    return joined.drop(_KEY_HASH)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace or add whole rows. Both sides have one row per key, so the join has no skew."""
-    return stored.join(changes, list(key), "left_anti").unionByName(changes)
+    """Replace or add whole rows. Both sides have one row per key."""
+    return join_on_key(stored, changes, key, "left_anti").unionByName(changes)
 
 
 def with_db_times(rows: DataFrame, record: RecordType, zone: str) -> DataFrame:
@@ -130,3 +138,8 @@ def loaded_columns(record: RecordType) -> list[Column | str]:
 def present(rows: DataFrame, record: RecordType, zone: str) -> DataFrame:
     """Stored rows as a load returns them: times on both clocks and no bookkeeping columns."""
     return with_db_times(rows, record, zone).select("datetime", *loaded_columns(record))
+
+
+def _with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sorts are fast while their first column tells rows apart, which a symbol does not."""
+    return rows.selectExpr("*", f"xxhash64({', '.join(key)}) AS {_KEY_HASH}")

@@ -22,6 +22,7 @@ DEFAULT_SLICE_ROWS = 50_000
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _SLICES_PER_TASK = 8
+_FEWEST_SLICES = 3
 _MAX_SLICES = 1 << 16
 _SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -85,12 +86,15 @@ class Slices:
     @staticmethod
     def _find_cuts(points: DataFrame) -> dict[int, list[str]]:
         """The ascending cuts of each heavy group as JSON, at most ``2 * _MAX_SLICES`` in all."""
-        spark, total = points.sparkSession, points.count()
-        slices = min(total // slice_rows(spark), _SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
-        if slices < 2:
+        spark = points.sparkSession
+        stride = min(_SAMPLES_PER_SLICE, slice_rows(spark))
+        # One pass draws enough for the smallest slices; thinning that needs no second pass.
+        drawn = checkpoint(points.sample(stride / slice_rows(spark), seed=0))
+        size = drawn.count()
+        if size < _FEWEST_SLICES * stride:
             return {}
-        stride = min(_SAMPLES_PER_SLICE, total // slices)
-        sample = points.sample(slices * stride / total, seed=0).limit(2 * slices * stride)
+        enough = stride * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+        sample = drawn.sample(min(1.0, enough / size), seed=1).limit(2 * enough)
         in_order = F.sort_array(F.collect_list("point"))
         cuts = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))
         as_json = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES))

@@ -7,8 +7,26 @@ A ``.sql`` file beside a job states the same result for DuckDB, in the plainest
 regard to cost. The tests compare the two.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every job by name: the public functions of the modules in this package's subpackages."""
+    themes = [theme.name for theme in pkgutil.iter_modules(__path__, f"{__name__}.") if theme.ispkg]
+    modules = [
+        import_module(module.name)
+        for theme in themes
+        for module in pkgutil.iter_modules(import_module(theme).__path__, f"{theme}.")
+    ]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def expected_sql(job: Callable) -> str:

@@ -1,13 +1,12 @@
 """An acceptance run for a store's file system: recorders, deletes and loads all at once."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.values import fingerprint
-from quotelake.operators import history, overview, records, validation
-from quotelake.operators.skew import lookup
+from quotelake.operators import history, overview, ranges, records, validation
 from quotelake.plans.outputs import open_store, restored_table
 from quotelake.schema import INSTRUMENT, TICKS
 from quotelake.sources.dataset import Dataset
@@ -19,47 +18,63 @@ def concurrent_store_access(
 ) -> DataFrame:
     """Save, delete and load ticks from separate clients at once, then look for damage per series.
 
-    The recorders share out the instruments of the feed. One load starts with the writers and one
-    as soon as the deletes are done. On a sound store the last three columns are 0:
+    The recorders share out the instruments of the feed. The load requests are served twice while
+    others may still be writing: once the deletes are done, and once the first recorder is. On a
+    sound store the last three columns are 0:
 
-    - ``lost_saves``: saved keys that do not hold their latest values;
+    - ``lost_saves``: saved keys that do not hold their latest tick;
     - ``undeleted_rows``: rows of a deleted series that are live without having been saved again;
-    - ``torn_loads``: answers that differ from those which the same batches give once all is quiet.
+    - ``torn_loads``: answers that held a part of a save, and not all or none of it.
     """
     data = Dataset(spark, folder)
     ticks = restored_table(data, TICKS, output)
-    saves = checkpoint(validation.accepted_rows(data.feed(TICKS), TICKS))
-    deletes, loads = data.deletes(TICKS), data.loads(TICKS)
+    accepted = validation.accepted_rows(data.feed(TICKS), TICKS)
+    saves = checkpoint(records.as_live(records.latest(accepted, TICKS.key)))
+    deletes = data.deletes(TICKS)
+    wanted = history.valid_ranges(data.loads(TICKS), TICKS, ticks.store.zone)
     new_client = partial(open_store, spark, ticks.store.root)
 
     def record(recorder: int) -> None:
         share = saves.where(F.pmod(F.xxhash64(*INSTRUMENT), F.lit(recorders)) == recorder)
-        new_client().ticks.put(records.latest(share, TICKS.key))
+        new_client().ticks.table.upsert(share)
 
-    def load(version: int | None = None) -> tuple[int, DataFrame]:
-        store = new_client()
-        snapshot = store.ticks.table.snapshot(version)
-        answers = history.serve(snapshot.rows(), loads, TICKS, store.zone)
-        digest = F.bit_xor(fingerprint(TICKS.columns)).alias("digest")
-        return snapshot.version, checkpoint(answers.groupBy("request_id", *INSTRUMENT).agg(digest))
+    def load_after(write: Callable[[], object]) -> DataFrame:
+        write()
+        return _saved_rows_in_answers(records.live(new_client().ticks.table.rows()), wanted)
 
-    def delete_then_load() -> tuple[int, DataFrame]:
-        new_client().ticks.delete_all(deletes)
-        return load()
-
-    def torn(version: int, busy: DataFrame) -> DataFrame:
-        both = busy.unionByName(load(version)[1]).groupBy("request_id", *INSTRUMENT)
-        return both.agg(F.expr("int(bit_xor(digest) != 0) AS torn_loads"))
-
-    writers = (partial(record, recorder) for recorder in range(recorders))
-    answered = run_together(spark, load, delete_then_load, *writers)[:2]
-
-    survivors = lookup(ticks.live(), deletes.select(INSTRUMENT).distinct(), INSTRUMENT, "left_semi")
+    whole, first, second, *_ = run_together(
+        spark,
+        lambda: _saved_rows_in_answers(saves, wanted),
+        lambda: load_after(lambda: new_client().ticks.delete_all(deletes)),
+        lambda: load_after(lambda: record(0)),
+        *(partial(record, recorder) for recorder in range(1, recorders)),
+    )
+    torn = first.union(second).join(whole, ["request_id", "saved_rows"], "left_anti")
+    sent = saves.selectExpr(*TICKS.key, "seq AS sent_seq")
     findings = [
-        ticks.rows().selectExpr(*INSTRUMENT, "1 AS stored_rows"),
-        ticks.reconcile(saves).selectExpr(*INSTRUMENT, "submitted saved_keys", "pending lost_saves"),
-        survivors.join(saves, TICKS.key, "left_anti").selectExpr(*INSTRUMENT, "1 undeleted_rows"),
-        *run_together(spark, *(partial(torn, *answer) for answer in answered)),
+        records.join_on_key(ticks.table.rows(), sent, TICKS.key, "full").selectExpr(
+            *INSTRUMENT,
+            "int(period IS NOT NULL) AS stored_rows",
+            "int(sent_seq IS NOT NULL) AS saved_keys",
+            "int(NOT seq <=> sent_seq) AS lost_saves",
+            "int(seq IS NULL AND NOT deleted) AS undeleted_rows",
+        ),
+        torn.where("saved_rows > 0").selectExpr(*INSTRUMENT, "1 AS torn_loads"),
+        deletes.selectExpr(*INSTRUMENT, "1 AS deletes"),
     ]
-    counts = overview.totals("stored_rows", "saved_keys", "lost_saves", "undeleted_rows", "torn_loads")
-    return records.union_all(findings).groupBy(INSTRUMENT).agg(*counts)
+    counts = ["stored_rows", "saved_keys", "lost_saves", "undeleted_rows", "torn_loads"]
+    return (
+        records.union_all(findings)
+        .groupBy(INSTRUMENT)
+        .agg(*overview.totals(*counts, "deletes"))
+        .where("stored_rows + saved_keys > 0")
+        .withColumn("undeleted_rows", F.expr("if(deletes > 0, undeleted_rows, 0)"))
+        .drop("deletes")
+    )
+
+
+def _saved_rows_in_answers(ticks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Serve the ranges now, and count the rows of each answer that came from the feed."""
+    answers = ranges.rows_in_ranges(ticks.select(*TICKS.key, "seq"), wanted, INSTRUMENT)
+    saved_rows = F.count("seq").alias("saved_rows")
+    return checkpoint(answers.groupBy("request_id", *INSTRUMENT).agg(saved_rows))

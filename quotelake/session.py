@@ -1,7 +1,4 @@
-"""Spark sessions for the command line and for work on a single machine.
-
-The library runs on any session. Nothing here changes a result.
-"""
+"""Session settings. The library runs on any session, and nothing here changes a result."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +11,19 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD = 8000
+
+
+def suit_wide_rows(spark: SparkSession) -> None:
+    """Keep generated code small enough to be compiled, unless the session has its own limit.
+
+    A stage over all tick columns can become one method that the JVM only interprets, at a third
+    of the speed. With the limit that Spark's documentation suggests, such a stage is split up.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
+
 
 def open_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, on whichever master ``spark-submit`` names."""

@@ -28,6 +28,7 @@ ROUTINE_BATCHES = 16
 
 _LAYOUT_FOLDER = "_layout"
 _LAYOUT_FILE = "table.json"
+_SHARES_PER_PERIOD = 4
 _WRITE_ATTEMPTS = 20
 
 
@@ -186,8 +187,12 @@ class KeyedTable:
         order = ["period", *self.spec.key]
         typed = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in self.spec.types.items()))
         rows = typed.withColumn("period", self.spec.period())
-        # Both ways split a busy period over many tasks; only the range needs a sampling pass.
-        rows = rows.repartitionByRange(*order) if compacted else rows.hint("rebalance", "period")
+        if compacted:
+            rows = rows.repartitionByRange(*order)
+        else:
+            # This needs no sampling pass. Spark merges small shares and splits large ones further.
+            share = F.pmod(F.xxhash64(*self.spec.key), F.lit(_SHARES_PER_PERIOD))
+            rows = rows.withColumn("share", share).hint("rebalance", "period", "share").drop("share")
 
         with self._folder.draft() as draft:
             layer = f"{draft}/{_layer(compacted)}"

@@ -12,6 +12,7 @@ from quotelake.functions.times import DEFAULT_ZONE, bound_to_utc, day_of
 from quotelake.operators import history, overview, reconcile, records, validation
 from quotelake.operators.skew import lookup
 from quotelake.schema import BARS, TICKS, RecordType, TableSpec
+from quotelake.session import suit_wide_rows
 from quotelake.sources.bar_files import BAD_LINES, parse_lines
 from quotelake.sources.keyed_table import KeyedTable, Snapshot
 from quotelake.sources.tick_messages import BAD_MESSAGES, parse_messages
@@ -193,6 +194,7 @@ class MarketStore:
         zone: str = DEFAULT_ZONE,
         known_codes: DataFrame | None = None,
     ):
+        suit_wide_rows(spark)
         self.spark = spark
         self.root = root
         self.zone = ZoneInfo(zone).key

@@ -11,7 +11,7 @@ from quotelake.schema import TableSpec
 from quotelake.sources.keyed_table import ROUTINE_BATCHES, KeyedTable, Snapshot
 from quotelake.store import MarketTable
 from quotelake.streaming import sink
-from quotelake.workspace import cached, run_together
+from quotelake.workspace import checkpoint, run_together
 
 
 def quarantine_of(target: MarketTable) -> KeyedTable:
@@ -21,7 +21,7 @@ def quarantine_of(target: MarketTable) -> KeyedTable:
 
 
 def record_feed(
-    target: MarketTable, feed: DataFrame, checkpoint: str, every: str | None = None
+    target: MarketTable, feed: DataFrame, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert a stream of bars or ticks continuously. Late rows and corrections always apply.
 
@@ -33,14 +33,14 @@ def record_feed(
         _save(target, records.as_live(batch))
         target.table.compact(ROUTINE_BATCHES)
 
-    return sink.start(records.conform(feed, target.record, keep=["seq"]), apply, checkpoint, every)
+    return sink.start(records.conform(feed, target.record, keep=["seq"]), apply, progress, every)
 
 
 def follow_journal(
     target: MarketTable,
     feed: DataFrame,
     deletes: DataFrame,
-    checkpoint: str,
+    progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a replica current from a stream of saves and one of deletes, in whatever order they come.
@@ -63,23 +63,22 @@ def follow_journal(
     )
 
     def apply(batch: DataFrame) -> None:
-        is_delete = F.isnotnull("after_seq")
-        new_marks = journal.last_deletes(batch.where(is_delete), record)
+        batch, is_delete = checkpoint(batch), F.isnotnull("after_seq")
+        new_marks = checkpoint(journal.last_deletes(batch.where(is_delete), record))
 
         def overtaken(snapshot: Snapshot) -> DataFrame:
             rows = lookup(snapshot.rows(), new_marks, record.series)
             return records.as_deleted(rows.where(journal.is_overtaken()))
 
-        with cached(batch):
-            if not batch.where(is_delete).isEmpty():
-                sink.upsert_unseen(marks, new_marks, "after_seq")
-                target.table.update(overtaken)
-            saves = records.as_live(batch.where(~is_delete).drop("after_seq"))
-            _save(target, journal.apply_deletes(saves, marks.rows().drop("period"), record))
+        if not new_marks.isEmpty():
+            sink.upsert_unseen(marks, new_marks, "after_seq")
+            target.table.update(overtaken)
+        saves = records.as_live(batch.where(~is_delete).drop("after_seq"))
+        _save(target, journal.apply_deletes(saves, marks.rows().drop("period"), record))
         marks.compact(ROUTINE_BATCHES)
         target.table.compact(ROUTINE_BATCHES)
 
-    return sink.start(calls, apply, checkpoint, every)
+    return sink.start(calls, apply, progress, every)
 
 
 def _save(target: MarketTable, rows: DataFrame) -> None:

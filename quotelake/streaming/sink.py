@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.records import latest
+from quotelake.operators.records import join_on_key, latest
 from quotelake.operators.skew import fits_broadcast
 from quotelake.sources.keyed_table import KeyedTable, Snapshot
-from quotelake.workspace import cached
+from quotelake.workspace import checkpoint
 
 
 def start(
     stream: DataFrame,
     apply: Callable[[DataFrame], None],
-    checkpoint: str,
+    progress: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` on each micro-batch, resuming from the progress kept in ``checkpoint``.
+    """Call ``apply`` on each micro-batch, resuming from what the folder ``progress`` records.
 
     With an interval such as ``every="1 minute"`` the query runs until it is stopped. Without one
     it ends once it has worked off what the source held at the start.
@@ -28,7 +28,7 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, _: apply(batch))
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
@@ -42,7 +42,7 @@ def upsert_unseen(table: KeyedTable, rows: DataFrame, order_by: str | None = Non
     """
     spec = table.spec
     rows = rows.select(spec.columns)
-    rows = latest(rows, spec.key, order_by) if order_by else rows.distinct()
+    rows = checkpoint(latest(rows, spec.key, order_by) if order_by else rows.distinct())
     rank = F.col(order_by) if order_by else F.lit(0)
 
     def unseen(snapshot: Snapshot) -> DataFrame:
@@ -50,10 +50,12 @@ def upsert_unseen(table: KeyedTable, rows: DataFrame, order_by: str | None = Non
             return rows
         periods, lowest = rows.agg(F.collect_set(spec.period()), F.min(rank)).first()
         held = snapshot.in_periods(periods).written_rows().where(rank >= lowest)
+        if held.isEmpty():
+            return rows
         if fits_broadcast(keys := rows.select(spec.key)):
             held = held.join(F.broadcast(keys), spec.key, "left_semi")
         held = held.groupBy(spec.key).agg(F.max(rank).alias("_held"))
-        return rows.join(held, spec.key, "left").where(F.isnull("_held") | (rank > F.col("_held")))
+        compared = join_on_key(rows, held, spec.key, "left")
+        return compared.where(F.isnull("_held") | (rank > F.col("_held")))
 
-    with cached(rows):
-        return table.update(unseen)
+    return table.update(unseen)
