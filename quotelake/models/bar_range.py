@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_positive
+from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import count_after, count_before, in_blocks, with_running
-from quotelake.operators.skew import lookup
 from quotelake.schema import BARS
 
 LOOKBACK = 5
@@ -32,13 +32,14 @@ def examples(bars: DataFrame) -> DataFrame:
         ranges, BARS.series, ["datetime"], earlier=count_before(), later=count_after()
     )
     block = Window.partitionBy(*BARS.series, "block").orderBy("earlier")
+    example_count = f"(earlier + later + 1 - {LOOKBACK})"
     return (
         in_blocks(numbered, "earlier", _BLOCK_ROWS, LOOKBACK)
         .withColumns(
             {
                 "x1": F.lag("actual_range").over(block),
                 "x2": F.avg("actual_range").over(block.rowsBetween(-LOOKBACK, -1)),
-                "held_out": F.expr(f"later < (earlier + later + 1 - {LOOKBACK}) DIV {HELD_OUT_PARTS}"),
+                "held_out": F.expr(f"later < {example_count} DIV {HELD_OUT_PARTS}"),
             }
         )
         .where(f"NOT borrowed AND earlier >= {LOOKBACK}")

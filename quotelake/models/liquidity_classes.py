@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_positive
 from quotelake.operators.quotes import BEST_QUOTE
-from quotelake.operators.skew import slice_rows
 from quotelake.schema import INSTRUMENT
+from quotelake.sizes import slice_rows
 from quotelake.workspace import checkpoint
 
 FEATURES = ["quote_count", "mean_spread", "mean_size"]

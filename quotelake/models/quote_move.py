@@ -1,4 +1,4 @@
-"""Predicting whether the next change of the best bid is upward, from the sizes at the best prices."""
+"""Predicting whether the next change of the best bid is upward, from the quoted sizes."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector

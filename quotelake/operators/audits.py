@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import HOUR, MINUTE, to_micros
 from quotelake.functions.values import finite, is_finite, is_quoted, quoted, whole_steps
+from quotelake.operators.joins import lookup
 from quotelake.operators.records import of_interval
 from quotelake.schema import (
     ACTIVITY,
@@ -82,7 +83,7 @@ def bars_against_ticks(bars: DataFrame, ticks: DataFrame) -> DataFrame:
         .withColumn("minute", whole_steps("traded", MINUTE))
     )
     return (
-        trades.join(spans, [*INSTRUMENT, "minute"])
+        lookup(trades, spans, [*INSTRUMENT, "minute"])
         .where(f"traded >= start AND traded < start + {MINUTE}")
         .groupBy(TICKS.key)
         .agg(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of, micros_between
 from quotelake.functions.values import none_null, or_zero
+from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import max_before, with_running
 from quotelake.operators.records import keyed
-from quotelake.operators.skew import lookup
 from quotelake.schema import BARS, TICKS, RecordType
-from quotelake.workspace import checkpoint
+from quotelake.workspace import reusable
 
 
 def colliding_ticks(feed: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def colliding_ticks(feed: DataFrame) -> DataFrame:
 
 def lateness(feed: DataFrame, record: RecordType) -> DataFrame:
     """Per series, how many rows arrived after a later one, and by how much at most."""
-    arrivals = checkpoint(keyed(feed, record).select(*record.key, "seq").distinct())
+    arrivals = reusable(keyed(feed, record).select(*record.key, "seq").distinct())
     late = F.expr("datetime < front")
     delay = F.when(late, micros_between("datetime", "front"))
     return (

@@ -1,7 +1,8 @@
 """Serving whole tables of history requests in one job.
 
 A request has a unique ``request_id``, the tags of a series, and ``start_time`` and ``end_time`` as
-inclusive wall-clock times ``utc_offset_minutes`` east of UTC, or in the database zone if that is null.
+inclusive wall-clock times ``utc_offset_minutes`` east of UTC, or in the database zone if that is
+null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import from_wall_clock
 from quotelake.functions.values import is_live, none_null, or_zero
 from quotelake.operators import ranges as range_join
+from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import count_before, last_before, max_before, with_running
 from quotelake.operators.records import live, loaded_columns, union_all, with_db_times
-from quotelake.operators.skew import lookup
 from quotelake.schema import RecordType
 from quotelake.workspace import checkpoint
 
@@ -108,7 +109,8 @@ def serve_as_of(
     Requests are paired with keys, not with versions. Only where a key was overwritten after the
     request does an as-of join look for the version that held at the time.
     """
-    ranges = _with_last_seen_delete(valid_ranges(requests, record, zone, "after_seq"), deletes, record)
+    ranges = valid_ranges(requests, record, zone, "after_seq")
+    ranges = _with_last_seen_delete(ranges, deletes, record)
     versions = union_all([live(stored), saves]).select(*record.key, "seq", *record.values)
     # Stored rows have a null seq, which sorts first inside a struct.
     version = F.struct("seq", *record.values)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
 from quotelake.functions.values import is_live, none_null, or_zero
+from quotelake.operators.joins import lookup, prune
 from quotelake.operators.ordered import count_before, first_after, last_before, with_running
 from quotelake.operators.overview import totals
 from quotelake.operators.records import as_live, latest, live, union_all
-from quotelake.operators.skew import lookup, prune
 from quotelake.schema import RecordType
-from quotelake.workspace import checkpoint
+from quotelake.workspace import reusable
 
 
 def last_deletes(deletes: DataFrame, record: RecordType) -> DataFrame:
@@ -55,7 +55,7 @@ def delete_counts(
     made_live = union_all([live(stored).select(record.key), saves.select(*record.key, "seq")])
     events = union_all(
         [
-            checkpoint(prune(made_live, named.select(record.series)).distinct()),
+            reusable(prune(made_live, named.select(record.series), record.series).distinct()),
             named.selectExpr(*record.series, "after_seq AS seq", "request_id"),
         ]
     )
@@ -119,12 +119,12 @@ def revisions(stored: DataFrame, saves: DataFrame, record: RecordType) -> DataFr
         *record.key, "seq", F.struct(*record.values).alias("state")
     )
     changes = (
-        with_running(checkpoint(states), record.key, ["seq"], previous=last_before("state"))
+        with_running(reusable(states), record.key, ["seq"], previous=last_before("state"))
         .where("NOT state <=> previous")
         .drop("previous")
     )
     numbered = with_running(
-        checkpoint(changes), record.key, ["seq"], earlier=count_before(), to_seq=first_after("seq")
+        reusable(changes), record.key, ["seq"], earlier=count_before(), to_seq=first_after("seq")
     )
     revised = numbered.selectExpr(
         *record.key, "earlier + 1 AS revision", "seq AS from_seq", "to_seq", "state.*"

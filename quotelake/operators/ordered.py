@@ -125,7 +125,8 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Each range partition numbers its own rows, and only the partition sizes are gathered.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
+    in_order = rows.orderBy(*order)
+    placed = checkpoint(in_order.withColumn("position", F.monotonically_increasing_id()))
     partition = F.shiftright("position", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -11,7 +11,7 @@ from quotelake.operators.ordered import count_after, max_after, with_position, w
 from quotelake.operators.reconcile import stored_near
 from quotelake.operators.records import join_on_key, live, union_all
 from quotelake.schema import BARS, INSTRUMENT, RecordType
-from quotelake.workspace import checkpoint
+from quotelake.workspace import reusable
 
 EXTENT_TYPES = {
     "row_count": "bigint",
@@ -76,9 +76,9 @@ def count_requested(stored: DataFrame, requests: DataFrame, record: RecordType)
         .groupBy(*record.series, record.period().alias("period"))
         .agg(F.count("*").alias("live_rows"), F.lit(1).alias("periods"))
     )
-    asked = requests.where(none_null(record.series)).selectExpr(*record.series, "1 AS request_count")
+    named = requests.where(none_null(record.series))
     return (
-        union_all([held, asked])
+        union_all([held, named.selectExpr(*record.series, "1 AS request_count")])
         .groupBy(*record.labelled_series())
         .agg(*totals("request_count", "live_rows", "periods"))
         .where("request_count > 0")
@@ -141,7 +141,7 @@ def series_behind(stored_bars: DataFrame) -> DataFrame:
     ends = bars.groupBy(BARS.series).agg(F.max("datetime").alias("datetime"))
     # A peer time has no symbol and so sorts before the series that end on it.
     placed = with_running(
-        checkpoint(union_all([times, ends])),
+        reusable(union_all([times, ends])),
         peers,
         ["datetime", "symbol"],
         target_datetime=max_after("datetime"),

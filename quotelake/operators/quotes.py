@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import MINUTE, SECOND, add_micros, day_of, micros_between
 from quotelake.functions.values import is_positive, or_zero, quantity
+from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import first_after, last_before, with_position, with_running
 from quotelake.operators.records import of_interval, union_all
-from quotelake.operators.skew import lookup
 from quotelake.schema import ANY_SERIES, BARS, BOOK_LEVELS, INSTRUMENT, TICKS
 
 BEST_QUOTE = ["bid_price_1", "ask_price_1", "bid_volume_1", "ask_volume_1"]

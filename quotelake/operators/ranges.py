@@ -10,40 +10,34 @@ A range has a unique ``request_id``, the series tags, and ``start`` and ``end``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.values import whole_steps
+from quotelake.operators.joins import prune
 from quotelake.operators.ordered import Running, count_before, with_running
 from quotelake.operators.records import union_all
-from quotelake.operators.skew import Slices, fits_broadcast, task_count
-from quotelake.workspace import checkpoint
+from quotelake.operators.skew import Slices
+from quotelake.sizes import task_count
+from quotelake.workspace import reusable
 
 # Values of the ``side`` column. At equal times a start sorts before the rows and an end after.
 START, ROW, END = -1, 0, 1
 
 _BLOCK_ROWS = 128
 _BLOCKS_PER_RUN = 4096
-_LOWEST_ID, _HIGHEST_ID = -(1 << 63), (1 << 63) - 1
+_LOWEST_ID, _HIGHEST_ID = f"{-(1 << 63)}L", f"{(1 << 63) - 1}L"
 
 
 def within_reach(rows: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
-    """Drop, ahead of any shuffle, the rows before or after all ranges of their series.
-
-    This only saves work: if there are too many series to broadcast, all rows are kept.
-    """
-    bounds = F.min("start").alias("_start"), F.max("end").alias("_end")
-    reach = checkpoint(ranges.groupBy(series).agg(*bounds))
-    if not fits_broadcast(reach):
-        return rows
-    inside = rows.join(F.broadcast(reach), series).where("datetime BETWEEN _start AND _end")
-    return inside.drop("_start", "_end")
+    """Drop, ahead of any shuffle, rows that lie before or after all ranges of their series."""
+    reach = ranges.groupBy(series).agg(F.expr("min(start) AS _start"), F.expr("max(end) AS _end"))
+    return prune(rows, reach, series, F.expr("datetime BETWEEN _start AND _end"))
 
 
 def among_rows(
     rows: DataFrame, ranges: DataFrame, series: list[str], **columns: Running
 ) -> DataFrame:
     """The rows and both bounds of each range in one sequence per series, with running values."""
-    sides = f"inline(array(({START} AS side, start AS datetime), ({END} AS side, end AS datetime)))"
-    bounds = ranges.selectExpr("*", sides).drop("start", "end")
-    sequence = union_all([rows.withColumn("side", F.lit(ROW)), bounds])
+    sides = f"({START} AS side, start AS datetime), ({END} AS side, end AS datetime)"
+    bounds = ranges.selectExpr("* EXCEPT (start, end)", f"inline(array({sides}))")
+    sequence = union_all([rows.selectExpr("*", f"{ROW} AS side"), bounds])
     return with_running(sequence, series, ["datetime", "side", "request_id"], **columns)
 
 
@@ -73,13 +67,17 @@ def rows_before_starts(
 
 
 def _number(rows: DataFrame, ranges: DataFrame, series: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with a ``_number`` in their series, and the ranges as ``_first`` up to ``_stop``."""
-    is_row = F.col("side") == ROW
-    sequence = checkpoint(among_rows(rows, ranges, series, _number=count_before(is_row)))
+    """The rows with a ``_number`` in their series, and the ranges as ``_first`` up to ``_stop``.
+
+    The sequence is computed once for each. Keys are unique, so both runs count alike, and the one
+    for the ranges reads and shuffles nothing but keys.
+    """
+    is_row = F.expr(f"side = {ROW}")
+    sequence = among_rows(rows, ranges, series, _number=count_before(is_row))
     spans = (
         sequence.where(~is_row)
         .groupBy(ranges.drop("start", "end").columns)
-        .agg(F.min("_number").alias("_first"), F.max("_number").alias("_stop"))
+        .agg(F.expr("min(_number) AS _first"), F.expr("max(_number) AS _stop"))
     )
     return sequence.where(is_row).select(*rows.columns, "_number"), spans
 
@@ -88,20 +86,20 @@ def _fetch(numbered: DataFrame, spans: DataFrame, series: list[str]) -> DataFram
     """Pair each span with the rows whose numbers it covers.
 
     The answer can be far larger than both inputs, so the number of tasks is fixed here and not
-    left to follow the input size. A block that very many requests want is copied to several tasks.
+    left to follow the input size. A long span is dealt out in runs before its blocks are listed,
+    and a block that very many requests want is copied to several tasks.
     """
     tasks = task_count(spans.sparkSession)
-    first = whole_steps("_first", _BLOCK_ROWS)
-    last = whole_steps(F.col("_stop") - 1, _BLOCK_ROWS)
+    first, last = F.expr(f"_first DIV {_BLOCK_ROWS}"), F.expr(f"(_stop - 1) DIV {_BLOCK_ROWS}")
     runs = spans.where("_first < _stop").withColumn("_run", _each(first, last, _BLOCKS_PER_RUN))
-    runs = checkpoint(runs.repartition(tasks, "request_id", "_run"))
-    run = F.col("_run")
-    wanted = runs.withColumn("_block", _each(run, F.least(last, run + (_BLOCKS_PER_RUN - 1))))
-    blocks = numbered.withColumn("_block", whole_steps("_number", _BLOCK_ROWS))
+    runs = reusable(runs.repartition(tasks, "request_id", "_run"))
+    run_end = F.least(last, F.expr(f"_run + {_BLOCKS_PER_RUN - 1}"))
+    wanted = runs.withColumn("_block", _each(F.col("_run"), run_end))
+    blocks = numbered.withColumn("_block", F.expr(f"_number DIV {_BLOCK_ROWS}"))
 
     on = [*series, "_block"]
     if crowds := Slices(wanted, on, ["request_id"]):
-        copies = _each(crowds.number(F.lit(_LOWEST_ID)), crowds.number(F.lit(_HIGHEST_ID)))
+        copies = _each(crowds.number(_LOWEST_ID), crowds.number(_HIGHEST_ID))
         wanted = wanted.withColumn("_copy", crowds.number())
         blocks = blocks.withColumn("_copy", copies)
         on.append("_copy")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
+from quotelake.operators.joins import prune
 from quotelake.operators.records import join_on_key, latest
-from quotelake.operators.skew import prune
 from quotelake.schema import RecordType
 
 
@@ -17,7 +17,7 @@ def stored_near(stored: DataFrame, feed: DataFrame, record: RecordType) -> DataF
     """The stored rows that could share a key with ``feed``, usually a small part of the table."""
     day = day_of("datetime")
     wanted = feed.select(*record.series, day.alias("_day"))
-    return prune(stored.withColumn("_day", day), wanted).drop("_day")
+    return prune(stored.withColumn("_day", day), wanted, wanted.columns).drop("_day")
 
 
 def reconcile(

@@ -19,11 +19,11 @@ from quotelake.functions.times import (
     to_wall_clock,
 )
 from quotelake.functions.values import is_finite, whole_steps
+from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import last_before, with_running
 from quotelake.operators.records import of_interval, union_all
-from quotelake.operators.skew import lookup
 from quotelake.schema import INSTRUMENT, TICKS
-from quotelake.workspace import checkpoint
+from quotelake.workspace import checkpoint, reusable
 
 # Microseconds beyond any real time, for the stretches before and after a calendar.
 _FAR = 1 << 62
@@ -34,12 +34,11 @@ def stretches(sessions: DataFrame) -> DataFrame:
 
     Each has ``is_open``, the ``previous_close`` at or before it and the ``next_open`` after it.
     """
+    closes = sessions.selectExpr("exchange", "close_time AS closed")
     edges = union_all(
         [
             sessions.select("*", to_micros("open_time").alias("start")),
-            sessions.select(
-                "exchange", F.col("close_time").alias("closed"), to_micros("close_time").alias("start")
-            ),
+            closes.withColumn("start", to_micros("closed")),
             sessions.select("exchange", F.lit(-_FAR).alias("start")),
         ]
     )
@@ -92,7 +91,7 @@ def minute_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     one bar to the next is a gap, so the expected minutes themselves are never listed.
     """
     times = of_interval(bars, "1m").select(TICKS.key)
-    ends = times.groupBy(INSTRUMENT).agg(F.array(F.min("datetime"), F.max("datetime")).alias("ends"))
+    ends = times.groupBy(INSTRUMENT).agg(F.expr("array(min(datetime), max(datetime)) AS ends"))
     ends = ends.selectExpr(*INSTRUMENT, "explode(ends) AS datetime", "true AS is_end")
     placed = _place(union_all([times, ends]), _open_minutes(sessions), sessions, "inner")
 
@@ -109,7 +108,7 @@ def minute_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
         F.struct((counted + after).alias("count"), next_minute.alias("minute")).alias("ahead"),
     )
     return (
-        with_running(checkpoint(marks), INSTRUMENT, ["datetime"], previous=last_before("ahead"))
+        with_running(reusable(marks), INSTRUMENT, ["datetime"], previous=last_before("ahead"))
         .where("behind.count > previous.count")
         .select(
             *INSTRUMENT,
@@ -174,7 +173,7 @@ def _place(rows: DataFrame, table: DataFrame, sessions: DataFrame, how: str) ->
         """Moments outside the calendar share its first or last day, so days stay finite."""
         return F.least(F.greatest(moment, F.lit(first or 0)), F.lit(last or 0))
 
-    by_day = table.withColumn(
+    by_day = checkpoint(table).withColumn(
         "_day", _days(on_calendar(F.col("start")), on_calendar(F.col("stop") - 1))
     )
     rows = rows.withColumn("moment", to_micros("datetime"))

@@ -36,7 +36,7 @@ def feed_size(feed: DataFrame, record: RecordType) -> DataFrame:
 
 
 def latency_quantiles(tick_feed: DataFrame) -> DataFrame:
-    """The median, tail and largest delay from exchange time to receipt, per exchange and UTC day."""
+    """The median, tail and largest delay until receipt, per exchange and UTC day."""
     delays = (
         tick_feed.where(none_null(["exchange", "datetime", "local_time"]))
         .select(

@@ -1,26 +1,14 @@
-"""Keeping one busy series, key or call from landing in a single task.
-
-Two session settings steer the layout of the work and never change a result:
-
-``spark.quotelake.sliceRows``
-    A group with fewer rows than this is never worth cutting.
-``spark.quotelake.broadcastBytes``
-    The largest measured size of a table that may be sent to every executor.
-"""
+"""Finding the series, keys or calls that are too busy for a single task, and cutting them up."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StringType
+from pyspark.sql.types import ArrayType
 
+from quotelake.sizes import is_small, slice_rows, task_count
 from quotelake.workspace import checkpoint
 
-SLICE_ROWS_SETTING = "spark.quotelake.sliceRows"
-BROADCAST_BYTES_SETTING = "spark.quotelake.broadcastBytes"
-DEFAULT_SLICE_ROWS = 50_000
-DEFAULT_BROADCAST_BYTES = 64 << 20
-
 _SLICES_PER_TASK = 8
 _FEWEST_SLICES = 3
 _MAX_SLICES = 1 << 16
@@ -28,16 +16,6 @@ _SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 class Slices:
     """The heavy groups of a DataFrame, each cut along ``order`` into stretches of similar size.
 
@@ -50,46 +28,47 @@ class Slices:
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str] = ()):
         self._group_hash = f"xxhash64({', '.join(group)})"
         self._order = list(order)
-        points = rows.select(self._point(*map(F.col, order)).alias("point"))
-        self._point_type = points.schema["point"].dataType
-        self._cuts = self._find_cuts(points)
+        self._points = rows.selectExpr(f"{self._point(*order)} AS point")
+        self._cuts = {} if is_small(rows) else self._find_cuts()
 
     def __bool__(self) -> bool:
         return bool(self._cuts)
 
     def is_heavy(self) -> Column:
+        """Whether a row belongs to a heavy group."""
         if not self:
             return F.lit(False)
         return F.expr(f"{self._group_hash} IN ({', '.join(f'{group}L' for group in self._cuts)})")
 
-    def number(self, *place: Column) -> Column:
-        """The slice of a row, or of another ``place`` in the order of its group.
+    def number(self, *place: str) -> Column:
+        """The slice of a row, or of another ``place`` in the order of its group, given as SQL.
 
         Numbers rise along the order within a heavy group. Every other group is a single slice.
         """
         if not self:
             return F.lit(0)
         texts = [cut for group in sorted(self._cuts) for cut in self._cuts[group]]
-        cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(self._point_type), _EXACT_TIMES)
-        point = self._point(*(place or map(F.col, self._order)))
+        cut_type = ArrayType(self._points.schema["point"].dataType)
+        cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_TIMES)
+        point = F.expr(self._point(*(place or self._order)))
 
+        # A binary search for the number of cuts at or before the point.
         def halve(passed: Column, step: Column) -> Column:
             return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
 
         steps = F.lit([1 << bit for bit in reversed(range(len(texts).bit_length()))])
         return F.when(self.is_heavy(), F.aggregate(steps, F.lit(0), halve)).otherwise(0)
 
-    def _point(self, *place: Column) -> Column:
-        named = (value.alias(name) for value, name in zip(place, self._order, strict=True))
-        return F.struct(F.expr(self._group_hash).alias("group_hash"), *named)
+    def _point(self, *place: str) -> str:
+        named = [f"{value} AS {name}" for value, name in zip(place, self._order, strict=True)]
+        return f"struct({', '.join([f'{self._group_hash} AS group_hash', *named])})"
 
-    @staticmethod
-    def _find_cuts(points: DataFrame) -> dict[int, list[str]]:
+    def _find_cuts(self) -> dict[int, list[str]]:
         """The ascending cuts of each heavy group as JSON, at most ``2 * _MAX_SLICES`` in all."""
-        spark = points.sparkSession
+        spark = self._points.sparkSession
         stride = min(_SAMPLES_PER_SLICE, slice_rows(spark))
         # One pass draws enough for the smallest slices; thinning that needs no second pass.
-        drawn = checkpoint(points.sample(stride / slice_rows(spark), seed=0))
+        drawn = checkpoint(self._points.sample(stride / slice_rows(spark), seed=0))
         size = drawn.count()
         if size < _FEWEST_SLICES * stride:
             return {}
@@ -100,47 +79,3 @@ class Slices:
         as_json = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES))
         groups = sample.groupBy("point.group_hash").agg(as_json.alias("cuts"))
         return dict(groups.where(F.size("cuts") > 0).collect())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the size that ``table`` has in memory and compare it with the limit."""
-    row_bytes = [f"{16 + 8 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes.append(f"coalesce(octet_length({field.name}), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            row_bytes.append(f"coalesce(octet_length(to_json({field.name})), 0)")
-    [(size,)] = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return size <= int(limit)
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
-
-    A small table is broadcast. Of a large one only the entries of heavy keys are, so their rows
-    are never shuffled, and the other rows take a shuffle join. The ``on`` columns must have equal
-    types on both sides, and ``how`` must be an inner or a left join of any kind.
-    """
-    table = checkpoint(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    keys = Slices(rows, on)
-    if not keys:
-        return rows.join(table, on, how)
-    heavy = keys.is_heavy()
-    entries = table.where(heavy)
-    if fits_broadcast(entries):
-        entries = F.broadcast(entries)
-    return rows.where(heavy).join(entries, on, how).union(rows.where(~heavy).join(table, on, how))
-
-
-def prune(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later shuffle the rows that match no row of ``wanted`` in its columns.
-
-    This only saves work: if ``wanted`` is too large to broadcast, all rows are kept.
-    """
-    wanted = checkpoint(wanted.distinct())
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows

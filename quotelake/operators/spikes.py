@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
 from quotelake.functions.values import is_finite
-from quotelake.operators.skew import lookup, slice_rows
+from quotelake.operators.joins import lookup
 from quotelake.schema import INSTRUMENT, TICKS
+from quotelake.sizes import slice_rows
 from quotelake.workspace import checkpoint
 
 _GROUP = [*INSTRUMENT, "utc_day"]

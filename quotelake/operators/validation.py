@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import fingerprint, none_null
+from quotelake.operators.joins import lookup
 from quotelake.operators.records import union_all
-from quotelake.operators.skew import lookup
 from quotelake.schema import RecordType, TableSpec
 
 CODED_FIELDS = ("exchange", "bar_interval")
@@ -52,7 +52,7 @@ def rejected_calls(feed: DataFrame, record: RecordType) -> DataFrame:
 
 
 def accepted_rows(feed: DataFrame, record: RecordType) -> DataFrame:
-    """The feed without the calls that hold an incomplete key: a call applies whole or not at all."""
+    """The feed without the calls that hold an incomplete key, since no call applies in part."""
     complete = none_null(record.key)
     rejected = feed.where(~complete).select("batch_id").distinct()
     return lookup(feed.where(complete), rejected, ["batch_id"], "left_anti")

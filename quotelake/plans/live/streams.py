@@ -31,14 +31,15 @@ def stream_bar_journal(spark: SparkSession, folder: str, output: str | None = No
     recorder.follow_journal(bars, feed, deletes, progress).awaitTermination()
     live_rows, start, end = extent_of_live_rows()
     hidden_rows = F.count_if(~is_live()).alias("hidden_rows")
-    return bars.rows().groupBy(BARS.series).agg(live_rows.alias("live_rows"), hidden_rows, start, end)
+    series = bars.rows().groupBy(BARS.series)
+    return series.agg(live_rows.alias("live_rows"), hidden_rows, start, end)
 
 
 def stream_tick_overview(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The tick overview, begun from the stored ticks and kept current from the feed."""
     data = Dataset(spark, folder)
     overview = summaries.TickOverview(spark, f"{output_folder(spark, output)}/live_tick_overview")
-    if not overview.summary.snapshot().parts:
+    if overview.summary.is_empty():
         overview.add(data.live(TICKS))
     overview.follow(data.feed_stream(TICKS)).awaitTermination()
     return overview.rows()

@@ -32,7 +32,7 @@ def restored_table(
 ) -> MarketTable:
     """A table that starts from the stored rows of the dataset, unless an earlier run began it."""
     target = open_store(data.spark, output, zone).of(record)
-    if not target.table.snapshot().parts:
+    if target.table.is_empty():
         target.restore(data.stored(record))
     return target
 

@@ -12,7 +12,9 @@ from quotelake.sources.dataset import Dataset
 def validate_save_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Every save call with its null key columns, and whether a save would accept it."""
     data = Dataset(spark, folder)
-    return for_bars_and_ticks(spark, lambda record: validation.check_calls(data.feed(record), record))
+    return for_bars_and_ticks(
+        spark, lambda record: validation.check_calls(data.feed(record), record)
+    )
 
 
 def require_keys(spark: SparkSession, folder: str) -> DataFrame:

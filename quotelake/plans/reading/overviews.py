@@ -6,7 +6,7 @@ from quotelake.functions.times import DEFAULT_ZONE
 from quotelake.operators import overview
 from quotelake.operators.ordered import with_position
 from quotelake.plans.outputs import for_bars_and_ticks
-from quotelake.schema import ANY_SERIES, BARS, TICKS
+from quotelake.schema import ANY_SERIES, BARS, TICKS, RecordType
 from quotelake.sources.dataset import Dataset
 
 
@@ -38,10 +38,11 @@ def instrument_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each bar month and tick day holds, and how many feed keys would land in it."""
     data = Dataset(spark, folder)
-    return for_bars_and_ticks(
-        spark,
-        lambda record: overview.period_summary(data.stored(record), data.keyed_feed(record), record),
-    )
+
+    def summary(record: RecordType) -> DataFrame:
+        return overview.period_summary(data.stored(record), data.keyed_feed(record), record)
+
+    return for_bars_and_ticks(spark, summary)
 
 
 def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:

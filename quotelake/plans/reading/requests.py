@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.functions.times import DEFAULT_ZONE
 from quotelake.functions.values import or_zero
 from quotelake.operators import history, journal, overview, ranges, validation
-from quotelake.operators.skew import lookup
+from quotelake.operators.joins import lookup
 from quotelake.plans.outputs import for_bars_and_ticks
 from quotelake.schema import BARS, TICKS, RecordType
 from quotelake.sources.dataset import Dataset
@@ -43,9 +43,11 @@ def load_bars_as_of(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE)
 def request_coverage(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """How many rows each load request would get, and why an answer is empty or may be short."""
     data = Dataset(spark, folder)
-    return for_bars_and_ticks(
-        spark, lambda record: history.coverage(data.stored(record), data.loads(record), record, zone)
-    )
+
+    def coverage(record: RecordType) -> DataFrame:
+        return history.coverage(data.stored(record), data.loads(record), record, zone)
+
+    return for_bars_and_ticks(spark, coverage)
 
 
 def bounds_to_utc(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:

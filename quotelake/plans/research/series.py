@@ -30,7 +30,7 @@ def daily_bars_by_session(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aligned_daily_closes(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily closes of all series on their exchange's trading days, carried over missing ones."""
+    """The daily closes of all series on their exchange's trading days, carried over gaps."""
     data = Dataset(spark, folder)
     return sessions.closes_on_trading_days(
         data.live(BARS), data.read("exchange_codes"), data.read("trading_sessions")

@@ -45,12 +45,12 @@ def init_tables(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def save_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The bar table after the calls of the bar feed are checked and saved, deleted rows included."""
+    """The bar table after the bar feed is checked and saved, deleted rows included."""
     return _saved(Dataset(spark, folder), BARS, output).rows()
 
 
 def save_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The tick table after the calls of the tick feed are checked and saved, deleted rows included."""
+    """The tick table after the tick feed is checked and saved, deleted rows included."""
     return _saved(Dataset(spark, folder), TICKS, output).rows()
 
 

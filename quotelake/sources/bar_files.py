@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import format_time, parse_number, parse_time
 from quotelake.functions.times import from_instant
-from quotelake.operators.skew import lookup
+from quotelake.operators.joins import lookup
 from quotelake.schema import BARS, TableSpec, to_ddl
 from quotelake.workspace import checkpoint
 

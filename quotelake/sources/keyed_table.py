@@ -5,9 +5,11 @@ Every write is one folder, made by Spark's writer under a hidden name and then r
     batch=1/compacted=true/period=2024-10-01/part-....parquet
     batch=2/compacted=false/period=2024-10-01/part-....parquet
 
-No file is ever changed. So a write costs what it changes and not what the table holds, a stopped
-write leaves no trace, and a DataFrame keeps showing the batches that it started from. Reads pay
-for this with an anti join in periods that have several batches, until those are compacted.
+Overwriting partitions would rewrite a whole month for one corrected bar, break running readers and
+lose rows if it were stopped halfway. Here no file is ever changed. So a write costs what it changes
+and not what the table holds, a stopped write leaves no trace, and a DataFrame keeps showing the
+batches that it started from. Reads pay for this with an anti join in periods that have several
+batches, until those are compacted.
 """
 
 import json
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.records import latest, upsert
 from quotelake.schema import TableSpec, to_ddl
+from quotelake.sizes import is_small
 from quotelake.sources.folder import Folder
 
 # Jobs that write again and again compact a period once it has gathered this many batches.
@@ -28,7 +31,7 @@ ROUTINE_BATCHES = 16
 
 _LAYOUT_FOLDER = "_layout"
 _LAYOUT_FILE = "table.json"
-_SHARES_PER_PERIOD = 4
+_SHARES_PER_PERIOD = 8
 _WRITE_ATTEMPTS = 20
 
 
@@ -65,43 +68,47 @@ class Snapshot:
         return {part.period for part in self.parts}
 
     def in_periods(self, periods: Collection[date]) -> "Snapshot":
+        """Only the given periods. The files of the others are not even listed."""
         return self._only(part for part in self.parts if part.period in periods)
 
     def changes_since(self, version: int) -> "Snapshot":
         """What was upserted after batch ``version``."""
         return self._only(p for p in self.parts if p.batch > version and not p.compacted)
 
-    def stacks(self) -> list[list[Part]]:
-        """For each period the parts that still count, oldest first."""
-        stacks: dict[date, list[Part]] = {}
+    def current_parts(self) -> list[list[Part]]:
+        """For each period the parts that no compaction has replaced, oldest first."""
+        by_period: dict[date, list[Part]] = {}
         for part in self.parts:
             if part.compacted:
-                stacks[part.period] = []
-            stacks.setdefault(part.period, []).append(part)
-        return list(stacks.values())
+                by_period[part.period] = []
+            by_period.setdefault(part.period, []).append(part)
+        return list(by_period.values())
 
     def rows(self) -> DataFrame:
         """The newest row of every key, with its ``period``."""
-        columns = [*self.table.spec.columns, "period"]
-        stacks = self.stacks()
-        settled = self._scan(stack[0] for stack in stacks if len(stack) == 1).select(columns)
-        changed = [stack for stack in stacks if len(stack) > 1]
-        if not changed:
-            return settled
-        key = ["period", *self.table.spec.key]
-        oldest = self._scan(stack[0] for stack in changed)
-        changes = self._scan(part for stack in changed for part in stack[1:])
-        if any(len(stack) > 2 for stack in changed):
-            changes = latest(changes, key, "batch")
-        return settled.unionByName(upsert(oldest, changes, key).select(columns))
+        current = self.current_parts()
+        rows = self._scan(parts[0] for parts in current if len(parts) == 1)
+        if changed := [parts for parts in current if len(parts) > 1]:
+            key = ["period", *self.table.spec.key]
+            oldest = self._scan(parts[0] for parts in changed)
+            changes = self._scan(part for parts in changed for part in parts[1:])
+            if any(len(parts) > 2 for parts in changed):
+                changes = latest(changes, key, "batch")
+            rows = rows.unionByName(upsert(oldest, changes, key))
+        return rows.drop("batch", "compacted")
 
     def written_rows(self) -> DataFrame:
-        """A plain scan that may show overwritten rows too. It suits tests for the presence of a key."""
-        return self._scan(part for stack in self.stacks() for part in stack)
+        """A plain scan that may show overwritten rows too, which is enough to look for a key."""
+        return self._scan(part for parts in self.current_parts() for part in parts)
 
-    def highest(self, column: str) -> int | None:
-        """The highest value ever written to an integer column."""
-        return self.written_rows().agg(F.max(column)).first()[0] if self.parts else None
+    def last_stamp(self, column: str) -> int:
+        """The current value of a column that rises from each write to the next, at first 0.
+
+        Only the last write is read, and any compaction since, in case retention has dropped it.
+        """
+        last_write = max((part.batch for part in self.parts if not part.compacted), default=0)
+        recent = [part for part in self.parts if part.batch >= last_write]
+        return self._scan(recent).agg(F.max(column)).first()[0] if recent else 0
 
     def _only(self, parts: Iterable[Part]) -> "Snapshot":
         return Snapshot(self.table, self.version, tuple(parts))
@@ -111,6 +118,7 @@ class Snapshot:
         folders = [f"{table.path}/{part.folder}" for part in parts]
         schema = f"{to_ddl(table.spec.types)}, batch bigint, compacted string, period date"
         rows = table.spark.read.schema(schema).option("basePath", table.path).parquet(*folders)
+        # The limit tells the optimizer that there is nothing to scan.
         return rows if folders else rows.limit(0)
 
 
@@ -138,17 +146,22 @@ class KeyedTable:
         return Snapshot(self, version, tuple(p for batch in batches for p in self._parts_of(batch)))
 
     def rows(self) -> DataFrame:
+        """The newest row of every key as of this call, with its ``period``."""
         return self.snapshot().rows()
 
+    def is_empty(self) -> bool:
+        """Whether nothing was ever written."""
+        return not self._batches()
+
     def upsert(self, rows: DataFrame) -> Snapshot:
         """Replace or add whole rows, whatever the table holds."""
         return self._write(rows)
 
     def update(self, derive: Callable[[Snapshot], DataFrame]) -> Snapshot:
-        """Upsert rows derived from the table, starting over if another write hits one of their keys."""
+        """Upsert rows derived from the table, starting over if another write hits their keys."""
         for _ in range(_WRITE_ATTEMPTS):
-            basis = self.snapshot()
-            if written := self._write(derive(basis), basis=basis):
+            source = self.snapshot()
+            if written := self._write(derive(source), source=source):
                 return written
         raise WriteConflict(f"gave up updating {self.path} after {_WRITE_ATTEMPTS} attempts")
 
@@ -158,20 +171,20 @@ class KeyedTable:
         The new files are clustered by key, so that a load skips those of other series. If one of
         these periods is written to meanwhile, nothing changes; a later call will catch up.
         """
-        basis = self.snapshot()
+        source = self.snapshot()
         due = {
-            stack[0].period
-            for stack in basis.stacks()
-            if sum(not part.compacted for part in stack) >= min_batches
+            parts[0].period
+            for parts in source.current_parts()
+            if sum(not part.compacted for part in parts) >= min_batches
         }
-        if due and self._write(basis.in_periods(due).rows(), basis=basis, compacted=True):
+        if due and self._write(source.in_periods(due).rows(), source=source, compacted=True):
             return due
         return set()
 
     def superseded_folders(self) -> list[str]:
         """What compaction has replaced, for a retention job to drop once older readers are done."""
         snapshot = self.snapshot()
-        needed = {part for stack in snapshot.stacks() for part in stack}
+        needed = {part for parts in snapshot.current_parts() for part in parts}
         needed_batches = {part.batch for part in needed}
         folders = {
             part.folder if part.batch in needed_batches else f"batch={part.batch}"
@@ -181,51 +194,60 @@ class KeyedTable:
         return sorted(f"{self.path}/{folder}" for folder in folders)
 
     def _write(
-        self, rows: DataFrame, *, basis: Snapshot | None = None, compacted: bool = False
+        self, rows: DataFrame, *, source: Snapshot | None = None, compacted: bool = False
     ) -> Snapshot | None:
-        """Add ``rows`` as the next batch. Return ``None`` if they clash with one after ``basis``."""
-        order = ["period", *self.spec.key]
-        typed = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in self.spec.types.items()))
-        rows = typed.withColumn("period", self.spec.period())
-        if compacted:
-            rows = rows.repartitionByRange(*order)
-        else:
-            # This needs no sampling pass. Spark merges small shares and splits large ones further.
-            share = F.pmod(F.xxhash64(*self.spec.key), F.lit(_SHARES_PER_PERIOD))
-            rows = rows.withColumn("share", share).hint("rebalance", "period", "share").drop("share")
-
+        """Add ``rows`` as the next batch, or return ``None`` if their ``source`` is out of date."""
         with self._folder.draft() as draft:
             layer = f"{draft}/{_layer(compacted)}"
-            rows.sortWithinPartitions(order).write.parquet(
-                f"{self.path}/{layer}", partitionBy="period"
-            )
-            periods = set(map(date.fromisoformat, self._folder.partition_values("period", layer)))
+            files = f"{self.path}/{layer}"
+            self._laid_out(rows, clustered=compacted).write.parquet(files, partitionBy="period")
+            periods = self._periods_in(layer)
             while True:
                 now = self.snapshot()
                 if not periods:
                     return now.in_periods(periods)
-                if basis:
-                    rivals = now.changes_since(basis.version).in_periods(periods)
-                    if rivals.parts and (compacted or self._share_a_key(layer, rivals)):
+                if source:
+                    others = now.changes_since(source.version).in_periods(periods)
+                    if others.parts and (compacted or self._share_a_key(files, others)):
                         return None
-                    basis = now
+                    source = now
                 version = now.version + 1
                 if self._folder.rename_if_free(draft, f"batch={version}"):
                     self._parts[version] = [Part(version, compacted, period) for period in periods]
                     return Snapshot(self, version, tuple(self._parts[version]))
 
-    def _share_a_key(self, layer: str, rivals: Snapshot) -> bool:
-        ours = self.spark.read.schema(to_ddl(self.spec.key_types)).parquet(f"{self.path}/{layer}")
-        return not ours.join(rivals.written_rows(), self.spec.key, "left_semi").isEmpty()
+    def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        """Arrange rows into few files per period, each sorted by key, however busy a period is."""
+        spec = self.spec
+        order = ["period", *spec.key]
+        typed = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in spec.types.items()))
+        rows = typed.withColumn("period", spec.period())
+        if is_small(rows):
+            rows = rows.hint("rebalance", "period")
+        elif clustered:
+            rows = rows.repartitionByRange(*order)
+        else:
+            # This needs no sampling pass. Spark merges small shares and splits large ones further.
+            share = F.pmod(F.xxhash64(*spec.key), F.lit(_SHARES_PER_PERIOD))
+            rows = rows.withColumn("_share", share).hint("rebalance", "period", "_share")
+        return rows.drop("_share").sortWithinPartitions(order)
+
+    def _share_a_key(self, files: str, others: Snapshot) -> bool:
+        ours = self.spark.read.schema(to_ddl(self.spec.key_types)).parquet(files)
+        return not ours.join(others.written_rows(), self.spec.key, "left_semi").isEmpty()
 
     def _batches(self) -> list[int]:
         return [int(batch) for batch in self._folder.partition_values("batch")]
 
+    def _periods_in(self, layer: str) -> set[date]:
+        return set(map(date.fromisoformat, self._folder.partition_values("period", layer)))
+
     def _parts_of(self, batch: int) -> list[Part]:
+        """A batch never changes, so its folder is listed only once."""
         if batch not in self._parts:
             compacted = self._folder.exists(f"batch={batch}/{_layer(True)}")
-            periods = self._folder.partition_values("period", f"batch={batch}/{_layer(compacted)}")
-            self._parts[batch] = [Part(batch, compacted, date.fromisoformat(p)) for p in periods]
+            periods = self._periods_in(f"batch={batch}/{_layer(compacted)}")
+            self._parts[batch] = [Part(batch, compacted, period) for period in sorted(periods)]
         return self._parts[batch]
 
     def _create_if_absent(self) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import DEFAULT_ZONE, bound_to_utc, day_of
 from quotelake.operators import history, overview, reconcile, records, validation
-from quotelake.operators.skew import lookup
+from quotelake.operators.joins import lookup
 from quotelake.schema import BARS, TICKS, RecordType, TableSpec
 from quotelake.session import suit_wide_rows
 from quotelake.sources.bar_files import BAD_LINES, parse_lines
@@ -168,12 +168,14 @@ class MarketTable:
         return lookup(rows, series.select(tags).distinct(), tags, "left_semi")
 
     def _hide(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        written = self.table.update(lambda now: records.as_deleted(choose(records.live(now.rows()))))
-        return written.rows().select(self.record.columns)
+        def flagged(snapshot: Snapshot) -> DataFrame:
+            return records.as_deleted(choose(records.live(snapshot.rows())))
+
+        return self.table.update(flagged).rows().select(self.record.columns)
 
 
 class Replacement(NamedTuple):
-    """The rows that were live before a replacement, and those of them that it did not save again."""
+    """The rows that were live before a replacement, and those that it did not save again."""
 
     replaced: DataFrame
     still_hidden: DataFrame

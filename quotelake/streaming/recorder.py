@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.values import none_null
 from quotelake.operators import journal, records
-from quotelake.operators.skew import lookup
+from quotelake.operators.joins import lookup
 from quotelake.schema import TableSpec
 from quotelake.sources.keyed_table import ROUTINE_BATCHES, KeyedTable, Snapshot
 from quotelake.store import MarketTable
 from quotelake.streaming import sink
-from quotelake.workspace import checkpoint, run_together
+from quotelake.workspace import reusable, run_together
 
 
 def quarantine_of(target: MarketTable) -> KeyedTable:
@@ -28,10 +28,10 @@ def record_feed(
     All streams that write one table must number their rows in one common ``seq``. A row with a
     null key goes to ``quarantine_of(target)``.
     """
+    quarantine = quarantine_of(target)
 
     def apply(batch: DataFrame) -> None:
-        _save(target, records.as_live(batch))
-        target.table.compact(ROUTINE_BATCHES)
+        _save(records.as_live(batch), target, quarantine)
 
     return sink.start(records.conform(feed, target.record, keep=["seq"]), apply, progress, every)
 
@@ -43,12 +43,12 @@ def follow_journal(
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a replica current from a stream of saves and one of deletes, in whatever order they come.
+    """Keep a replica current from a stream of saves and one of deletes, in any order.
 
     The last delete of each series is remembered, so a save that it overtook arrives already
     flagged, and a late delete spares the rows that were saved after its ``after_seq``.
     """
-    record = target.record
+    record, quarantine = target.record, quarantine_of(target)
     marks = target.store.table(
         f"last_{record.kind}_deletes",
         TableSpec(
@@ -63,31 +63,33 @@ def follow_journal(
     )
 
     def apply(batch: DataFrame) -> None:
-        batch, is_delete = checkpoint(batch), F.isnotnull("after_seq")
-        new_marks = checkpoint(journal.last_deletes(batch.where(is_delete), record))
+        batch, is_delete = reusable(batch), F.isnotnull("after_seq")
+        new_marks = reusable(journal.last_deletes(batch.where(is_delete), record))
 
         def overtaken(snapshot: Snapshot) -> DataFrame:
             rows = lookup(snapshot.rows(), new_marks, record.series)
             return records.as_deleted(rows.where(journal.is_overtaken()))
 
         if not new_marks.isEmpty():
-            sink.upsert_unseen(marks, new_marks, "after_seq")
-            target.table.update(overtaken)
+            run_together(
+                target.store.spark,
+                lambda: sink.upsert_unseen(marks, new_marks, "after_seq"),
+                lambda: target.table.update(overtaken),
+            )
         saves = records.as_live(batch.where(~is_delete).drop("after_seq"))
-        _save(target, journal.apply_deletes(saves, marks.rows().drop("period"), record))
+        _save(journal.apply_deletes(saves, marks.rows().drop("period"), record), target, quarantine)
         marks.compact(ROUTINE_BATCHES)
-        target.table.compact(ROUTINE_BATCHES)
 
     return sink.start(calls, apply, progress, every)
 
 
-def _save(target: MarketTable, rows: DataFrame) -> None:
+def _save(rows: DataFrame, target: MarketTable, quarantine: KeyedTable) -> None:
     complete = none_null(target.record.key)
     target.store.require_known_codes(rows.where(complete))
-    quarantine = quarantine_of(target)
     run_together(
         target.store.spark,
         lambda: sink.upsert_unseen(target.table, rows.where(complete), "seq"),
         lambda: quarantine.upsert(records.latest(rows.where(~complete), ["seq"])),
     )
+    target.table.compact(ROUTINE_BATCHES)
     quarantine.compact(ROUTINE_BATCHES)

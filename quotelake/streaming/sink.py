@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.records import join_on_key, latest
-from quotelake.operators.skew import fits_broadcast
+from quotelake.operators.records import latest
+from quotelake.sizes import fits_broadcast, is_small
 from quotelake.sources.keyed_table import KeyedTable, Snapshot
-from quotelake.workspace import checkpoint
+from quotelake.workspace import reusable
 
 
 def start(
@@ -42,20 +42,22 @@ def upsert_unseen(table: KeyedTable, rows: DataFrame, order_by: str | None = Non
     """
     spec = table.spec
     rows = rows.select(spec.columns)
-    rows = checkpoint(latest(rows, spec.key, order_by) if order_by else rows.distinct())
-    rank = F.col(order_by) if order_by else F.lit(0)
+    rows = reusable(latest(rows, spec.key, order_by) if order_by else rows.distinct())
+    rank = order_by or "0"
 
     def unseen(snapshot: Snapshot) -> DataFrame:
         if not snapshot.parts:
             return rows
-        periods, lowest = rows.agg(F.collect_set(spec.period()), F.min(rank)).first()
-        held = snapshot.in_periods(periods).written_rows().where(rank >= lowest)
-        if held.isEmpty():
-            return rows
-        if fits_broadcast(keys := rows.select(spec.key)):
-            held = held.join(F.broadcast(keys), spec.key, "left_semi")
-        held = held.groupBy(spec.key).agg(F.max(rank).alias("_held"))
-        compared = join_on_key(rows, held, spec.key, "left")
-        return compared.where(F.isnull("_held") | (rank > F.col("_held")))
+        held = snapshot.written_rows()
+        if not is_small(rows, held):
+            periods, lowest = rows.agg(F.collect_set(spec.period()), F.expr(f"min({rank})")).first()
+            held = snapshot.in_periods(periods).written_rows().where(F.expr(rank) >= lowest)
+            if held.isEmpty():
+                return rows
+            if fits_broadcast(keys := rows.select(spec.key)):
+                held = held.join(F.broadcast(keys), spec.key, "left_semi")
+        held = held.selectExpr(*(f"{n} AS _held_{n}" for n in spec.key), f"{rank} AS _held")
+        seen = " AND ".join([*(f"{n} = _held_{n}" for n in spec.key), f"{rank} <= _held"])
+        return rows.join(held, F.expr(seen), "left_anti")
 
     return table.update(unseen)

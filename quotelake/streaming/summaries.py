@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.times import HOUR, MINUTE, SECOND, add_micros, floor_time, micros_between
 from quotelake.functions.values import is_quoted
 from quotelake.operators.candles import traded_range
+from quotelake.operators.joins import lookup
 from quotelake.operators.overview import EXTENT_TYPES, extent_of_extents, extent_of_rows, totals
 from quotelake.operators.records import keyed, union_all
-from quotelake.operators.skew import lookup
 from quotelake.schema import BAR_PRICES, INSTRUMENT, INSTRUMENT_TYPES, TICKS, TableSpec
 from quotelake.sources.keyed_table import ROUTINE_BATCHES, KeyedTable, Snapshot
 from quotelake.streaming import sink
@@ -65,7 +65,7 @@ class LiveSummary(ABC):
     def _fold_in(self, entries: DataFrame) -> None:
         sink.upsert_unseen(self.ledger, entries, self.ledger_order)
         ledger = self.ledger.snapshot()
-        news = ledger.changes_since(self.summary.snapshot().highest("as_of_batch") or 0)
+        news = ledger.changes_since(self.summary.snapshot().last_stamp("as_of_batch"))
         if news.parts:
             revised = self._revise(news, ledger)
             self.summary.upsert(revised.withColumn("as_of_batch", F.lit(ledger.version)))

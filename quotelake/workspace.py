@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.sizes import is_small
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,9 +39,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare ``rows`` to be read several times. Small ones are cheaper to compute again."""
+    return rows if is_small(rows) else checkpoint(rows)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        # Each thread needs a copy of its own of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

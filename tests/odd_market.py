@@ -104,7 +104,8 @@ class OddMarket:
         draw = self.random.randrange
         price = 100 + draw(20) / 4
         values = {name: float(draw(1, 50)) for name in record.measures}
-        values |= {"open_price": price, "high_price": price + draw(-1, 6), "low_price": price - draw(4)}
+        high, low = price + draw(-1, 6), price - draw(4)
+        values |= {"open_price": price, "high_price": high, "low_price": low}
         if record is BARS:
             values["close_price"] = price + draw(-2, 3) / 2
         else:
@@ -169,7 +170,8 @@ class OddMarket:
         shift = timedelta(minutes=480 if offset is None else offset)
         start, end = sorted([self.time(), self.time()], reverse=self.chance(0.08))
         if self.chance(0.15):
-            start, end = self.random.choice([(start, start), (datetime(2000, 1, 1), datetime(2099, 1, 1))])
+            century = datetime(2000, 1, 1), datetime(2099, 1, 1)
+            start, end = self.random.choice([(start, start), century])
         return {
             "start_time": self.or_null(start + shift),
             "end_time": self.or_null(end + shift),
@@ -178,7 +180,8 @@ class OddMarket:
 
     def lines(self, bars: list[dict]) -> list[dict]:
         # The damaged fields are made up for the test.
-        damage = ["", "n/a", "inf", " 1", "1d", "1.2.3", "-2.5E+3", "NaN", "1,2", "2024-02-30 00:00:00"]
+        damage = ["", "n/a", "inf", " 1", "1d", "1.2.3", "-2.5E+3", "NaN", "1,2"]
+        damage.append("2024-02-30 00:00:00")
         lines = ["symbol,exchange", "", None]
         for bar in self.random.choices(bars[:60], k=200):
             suffix, hours = self.random.choice([("", 8), ("Z", 0), ("-03:30", -3.5), ("+08:00", 8)])

@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from quotelake.schema import BARS, TICKS, RecordType, to_ddl
+from quotelake.sizes import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
 from quotelake.sources.dataset import SCHEMAS
 
 # Makes small inputs take the paths of huge ones: groups are cut and no side table is broadcast.
 AS_IF_HUGE = {
+    SMALL_INPUT_SETTING: "0",
     SLICE_ROWS_SETTING: "3",
     BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -93,6 +94,11 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def cut_at(rows: int) -> dict[str, str]:
+    """Settings under which even a tiny input is sampled and cut into slices of ``rows``."""
+    return {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: str(rows)}
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -142,7 +142,9 @@ AWKWARD_TAGS = ["", " ", " a ", "007", "#a", 'a,"b"', '""', "a\\", "a\r\nb", "\r
     database=None,
     suppress_health_check=list(HealthCheck),
 )
-@given(st.lists(st.tuples(st.text(max_size=6), st.none() | st.floats()), min_size=100, max_size=100))
+@given(
+    st.lists(st.tuples(st.text(max_size=6), st.none() | st.floats()), min_size=100, max_size=100)
+)
 @example([(tag, value) for tag in AWKWARD_TAGS for value in (None, math.nan, -math.inf, -0.0)])
 def test_exported_files_read_back_exactly(spark, values):
     time = datetime(2024, 3, 10, 2, 30, 0, 120)

@@ -41,7 +41,9 @@ def results(request, spark):
     ]
     pool = ThreadPoolExecutor(5)
     yield {
-        (name, data): pool.submit(run, name, request.getfixturevalue(data), SETTINGS_BY_DATASET[data])
+        (name, data): pool.submit(
+            run, name, request.getfixturevalue(data), SETTINGS_BY_DATASET[data]
+        )
         for name, data in cases
     }
     pool.shutdown(cancel_futures=True)

@@ -48,7 +48,8 @@ def test_a_stored_overview_follows_saves_and_deletes(spark, store):
 
 
 def test_a_migration_resumes_with_the_periods_that_are_missing(spark, store):
-    source = frame(spark, "stored_bars", [*map(bar, MONTHS), bar(datetime(2024, 4, 5), deleted=None)])
+    hidden = bar(datetime(2024, 4, 5), deleted=None)
+    source = frame(spark, "stored_bars", [*map(bar, MONTHS), hidden])
     store.bars.put(records_frame(spark, BARS, [bar(MONTHS[0])]))
     report = maintenance.migrate(source, store.bars, periods_per_step=1)
     assert rows_of(report, "copied_rows", "dropped_rows") == [(3, 1)]

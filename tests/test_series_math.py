@@ -8,9 +8,8 @@ import pytest
 
 from quotelake import BARS, TICKS
 from quotelake.operators.indicators import with_indicators
-from quotelake.operators.skew import SLICE_ROWS_SETTING
 from quotelake.operators.spikes import price_spikes
-from tests.support import assert_same_rows, bar, records_frame, rows_of, settings, tick
+from tests.support import assert_same_rows, bar, cut_at, records_frame, rows_of, settings, tick
 
 START = datetime(2024, 1, 1)
 
@@ -20,7 +19,7 @@ def test_averages_carry_over_blocks_even_after_a_vast_price(spark, span):
     draw = random.Random(1)
     closes = [1e120] + [draw.uniform(50, 150) for _ in range(3500)]
     times = [START + timedelta(hours=hour) for hour in range(len(closes))]
-    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+    with settings(spark, cut_at(100)):
         result = with_indicators(records_frame(spark, BARS, map(bar, times, closes)), span)
 
     expected, average = [], closes[0]
@@ -31,11 +30,11 @@ def test_averages_carry_over_blocks_even_after_a_vast_price(spark, span):
     assert_same_rows(rows_of(result, "datetime", f"mean_{span}", f"ema_{span}"), expected)
 
 
-@pytest.mark.parametrize("slice_rows", ["12", "1000"])
+@pytest.mark.parametrize("slice_rows", [12, 1000])
 def test_each_pass_uncovers_the_next_spike(spark, slice_rows):
     spikes = [(-100.0) ** power for power in range(1, 13)]
     prices = [0.1] * 60 + spikes
     ticks = [tick(START + timedelta(seconds=second), price) for second, price in enumerate(prices)]
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+    with settings(spark, cut_at(slice_rows)):
         found = price_spikes(records_frame(spark, TICKS, ticks))
     assert sorted(rows_of(found, "round_number", "last_price")) == list(enumerate(spikes[::-1], 1))

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators import ordered, ranges
-from quotelake.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING, Slices, lookup
-from tests.support import assert_same_rows, frame, rows_of, settings
+from quotelake.operators.joins import lookup
+from quotelake.operators.skew import Slices
+from quotelake.sizes import BROADCAST_BYTES_SETTING
+from tests.support import assert_same_rows, cut_at, frame, rows_of, settings
 
 
 def test_a_group_with_a_third_of_the_rows_is_cut_into_ordered_slices(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS name", "id * id AS at")
-    with settings(spark, {SLICE_ROWS_SETTING: "1000"}):
+    with settings(spark, cut_at(1000)):
         slices = Slices(rows, ["name"], ["at"])
     parts = rows.groupBy("name", slices.number().alias("slice"))
     figures = sorted(rows_of(parts.agg(F.count("*"), F.min("at"), F.max("at"))))
@@ -24,14 +26,14 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_ordered_slices(spark):
     assert all(earlier[4] < later[3] for earlier, later in zip(hot, hot[1:]))
 
 
-@pytest.mark.parametrize("slice_rows", ["2", "1000000"])
+@pytest.mark.parametrize("slice_rows", [2, 1_000_000])
 def test_running_values_equal_a_plain_loop(spark, slice_rows):
     draw = random.Random(3)
     rows = [
         {"name": draw.choice("aaaabc"), "at": at, "value": at % 7 if draw.random() < 0.1 else None}
         for at in range(400)
     ]
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+    with settings(spark, cut_at(slice_rows)):
         result = ordered.with_running(
             frame(spark, "name string, at bigint, value bigint", draw.sample(rows, len(rows))),
             ["name"],
@@ -62,7 +64,7 @@ def test_running_values_equal_a_plain_loop(spark, slice_rows):
 def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, how):
     rows = spark.range(600).selectExpr("nullif(if(id % 2 = 0, id % 3, id), 2) AS key", "id")
     table = spark.range(1, 300).selectExpr("id AS key", "-id AS entry")
-    with settings(spark, {SLICE_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "500"}):
+    with settings(spark, cut_at(20) | {BROADCAST_BYTES_SETTING: "500"}):
         found = lookup(rows, table, ["key"], how)
     assert Counter(rows_of(found)) == Counter(rows_of(rows.join(table, "key", how)))
 
@@ -86,7 +88,10 @@ def test_ranges_that_crowd_into_one_series_each_get_their_rows(spark, as_if_huge
         frame(
             spark,
             "request_id bigint, name string, start timestamp_ntz, end timestamp_ntz",
-            ({"request_id": n, "name": "a", "start": a, "end": b} for n, (a, b) in enumerate(bounds)),
+            (
+                {"request_id": request_id, "name": "a", "start": start, "end": end}
+                for request_id, (start, end) in enumerate(bounds)
+            ),
         ),
         ["name"],
     )

@@ -118,7 +118,8 @@ def test_wall_clock_and_zone_aware_times_meet_on_the_instant(spark, store):
     store.bars.save(records_frame(spark, BARS, [bar(wall_clock, 1)]), wall_clock=True)
     aware = to_ddl(BARS.types | {"datetime": "timestamp"})
     store.bars.save(frame(spark, aware, [bar(utc.replace(tzinfo=UTC), 2)]))
-    assert rows_of(store.bars.rows(), "datetime", "volume", "period") == [(utc, 2, date(2024, 1, 1))]
+    stored = rows_of(store.bars.rows(), "datetime", "volume", "period")
+    assert stored == [(utc, 2, date(2024, 1, 1))]
 
     elsewhere = utc.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=-5)))
     loaded = store.bars.load(wall_clock, elsewhere, **BAR_SERIES)

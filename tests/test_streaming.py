@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake import BARS, TICKS
+from quotelake import TICKS
 from quotelake.plans import all_jobs, expected_sql
 from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.streaming import recorder, summaries
