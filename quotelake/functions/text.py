@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import SECOND, from_wall_clock, to_wall_clock, utc_offset_micros
+from quotelake.functions.times import (
+    SECOND,
+    from_wall_clock,
+    to_micros,
+    to_wall_clock,
+    utc_offset_micros,
+)
 from quotelake.functions.values import whole_steps
 
 # Spark's casts also take padded text, partial dates and words such as "inf", so forms come first.
@@ -36,11 +42,11 @@ def format_time(time: Column | str, zone: str) -> Column:
     Offsets from before standard time keep their seconds, so that the instant is never lost.
     """
     clock = to_wall_clock(time, zone).cast("string")
-    fraction = F.rpad(F.split_part(clock, F.lit("."), F.lit(2)), 6, "0")
+    fraction = F.lpad(F.pmod(to_micros(time), F.lit(SECOND)).cast("string"), 6, "0")
     offset = whole_steps(utc_offset_micros(time, zone), SECOND)
     east = F.abs(offset)
     return F.concat(
-        F.translate(F.substring_index(clock, ".", 1), " ", "T"),
+        F.replace(F.substring_index(clock, ".", 1), F.lit(" "), F.lit("T")),
         F.lit("."),
         fraction,
         F.when(offset < 0, "-").otherwise("+"),

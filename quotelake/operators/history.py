@@ -15,7 +15,7 @@ from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import count_before, last_before, max_before, with_running
 from quotelake.operators.records import live, loaded_columns, union_all, with_db_times
 from quotelake.schema import RecordType
-from quotelake.workspace import checkpoint
+from quotelake.workspace import checkpoint, reusable
 
 
 def with_utc_bounds(requests: DataFrame, zone: str) -> DataFrame:
@@ -112,25 +112,26 @@ def serve_as_of(
     ranges = valid_ranges(requests, record, zone, "after_seq")
     ranges = _with_last_seen_delete(ranges, deletes, record)
     versions = union_all([live(stored), saves]).select(*record.key, "seq", *record.values)
+    versions = range_join.within_reach(versions, ranges, record.series)
     # Stored rows have a null seq, which sorts first inside a struct.
     version = F.struct("seq", *record.values)
-    versions = checkpoint(
-        range_join.within_reach(versions, ranges, record.series)
-        .dropDuplicates([*record.key, "seq"])
-        .select(*record.key, "seq", version.alias("version"))
-    )
     keys = versions.groupBy(record.key).agg(
-        F.max("version").alias("version"), F.min(F.struct("seq")).alias("oldest")
+        F.max(version).alias("version"), F.min(F.struct("seq")).alias("oldest")
     )
     pairs = checkpoint(
-        range_join.rows_in_ranges(checkpoint(keys), ranges, record.series)
+        range_join.rows_in_ranges(reusable(keys), ranges, record.series)
         .where("oldest.seq IS NULL OR oldest.seq <= after_seq")
         .select("request_id", *record.key, "after_seq", "deleted_through", "version")
     )
     overwritten = F.expr("(version.seq > after_seq) IS TRUE")
     probes = pairs.where(overwritten).drop("version").withColumnRenamed("after_seq", "seq")
+    candidates = (
+        lookup(versions, probes.select(record.key).distinct(), record.key, "left_semi")
+        .dropDuplicates([*record.key, "seq"])
+        .select(*record.key, "seq", version.alias("version"))
+    )
     earlier = with_running(
-        union_all([versions, probes]),
+        checkpoint(union_all([candidates, probes])),
         record.key,
         ["seq", "request_id"],
         version=last_before("version"),
@@ -154,7 +155,7 @@ def _with_last_seen_delete(ranges: DataFrame, deletes: DataFrame, record: Record
         ["after_seq", "request_id"],
         deleted_through=max_before("deleted_through"),
     )
-    return checkpoint(calls.where("request_id IS NOT NULL"))
+    return reusable(calls.where("request_id IS NOT NULL"))
 
 
 def _is_valid(record: RecordType) -> Column:

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import day_of
 from quotelake.functions.values import is_live, none_null, or_zero
 from quotelake.operators.joins import lookup, prune
-from quotelake.operators.ordered import count_before, first_after, last_before, with_running
+from quotelake.operators.ordered import (
+    Running,
+    count_before,
+    first_after,
+    last_before,
+    with_running,
+    with_running_uncut,
+)
 from quotelake.operators.overview import totals
 from quotelake.operators.records import as_live, latest, live, union_all
+from quotelake.operators.skew import Slices
 from quotelake.schema import RecordType
-from quotelake.workspace import reusable
+from quotelake.workspace import checkpoint, reusable
 
 
 def last_deletes(deletes: DataFrame, record: RecordType) -> DataFrame:
@@ -109,24 +117,33 @@ def revisions(stored: DataFrame, saves: DataFrame, record: RecordType) -> DataFr
 
     Sending the same values again starts no revision, but returning to older ones does.
     """
-    sent = saves.select("seq", *record.columns).dropDuplicates([*record.key, "seq"])
     # Stored rows on days without saves, nearly all of a large table, need no ordering at all.
     day = {"_day": day_of("datetime")}
     busy = saves.withColumns(day).selectExpr(*record.series, "_day", "true AS busy").distinct()
     held = lookup(live(stored).withColumns(day), busy, [*record.series, "_day"], "left")
     untouched = held.where("busy IS NULL").selectExpr(*record.columns, "1L AS revision")
-    states = union_all([held.where("busy"), sent]).select(
+    states = union_all([held.where("busy"), saves]).select(
         *record.key, "seq", F.struct(*record.values).alias("state")
     )
-    changes = (
-        with_running(reusable(states), record.key, ["seq"], previous=last_before("state"))
-        .where("NOT state <=> previous")
-        .drop("previous")
-    )
-    numbered = with_running(
-        reusable(changes), record.key, ["seq"], earlier=count_before(), to_seq=first_after("seq")
-    )
-    revised = numbered.selectExpr(
-        *record.key, "earlier + 1 AS revision", "seq AS from_seq", "to_seq", "state.*"
+
+    keys = Slices(saves, record.key)
+    revised = [_numbered_changes(states.where(~keys.is_heavy()), record.key, heavy=False)]
+    if keys:
+        resent = states.where(keys.is_heavy()).dropDuplicates([*record.key, "seq"])
+        revised.append(_numbered_changes(resent, record.key, heavy=True))
+    return union_all([*revised, untouched])
+
+
+def _numbered_changes(states: DataFrame, key: list[str], heavy: bool) -> DataFrame:
+    """The states that differ from the one before. For light keys both windows share one shuffle."""
+
+    def along_seq(rows: DataFrame, **columns: Running) -> DataFrame:
+        if heavy:
+            return with_running(checkpoint(rows), key, ["seq"], **columns)
+        return with_running_uncut(rows, key, ["seq"], **columns)
+
+    changes = along_seq(states, previous=last_before("state")).where("NOT state <=> previous")
+    numbered = along_seq(changes.drop("previous"), before=count_before(), to_seq=first_after("seq"))
+    return numbered.selectExpr(
+        *key, "before + 1 AS revision", "seq AS from_seq", "to_seq", "state.*"
     )
-    return union_all([revised, untouched])

@@ -4,7 +4,7 @@ A window partitioned by series sends the whole series to one task. Here a heavy
 slices: each slice runs its own window, and a small table of slice totals supplies what lies beyond.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Literal
@@ -29,6 +29,7 @@ class Running:
     after: bool = False
 
     def over(self, name: str, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The running value of the column ``name`` within one window."""
         # Frames that end at the last row take quadratic time, so "after" reverses the order.
         window = (
             Window.partitionBy(*group)
@@ -40,30 +41,36 @@ class Running:
         return (F.max(name) if self.how == "max" else F.last(name, ignorenulls=True)).over(window)
 
     def total(self, name: str, order: Sequence[str]) -> Column:
+        """The aggregate that stands for a whole slice."""
         if self.how == "nearest":
             place = F.when(F.col(name).isNotNull(), F.struct(*order))
             return F.min_by(name, place) if self.after else F.max_by(name, place)
         return F.sum(name) if self.how == "sum" else F.max(name)
 
     def merge(self, near: str, far: str) -> Column:
+        """Combine the value from the row's own slice with that from the slices beyond it."""
         if self.how == "sum":
             return F.col(near) + or_zero(far)
         return F.greatest(near, far) if self.how == "max" else F.coalesce(near, far)
 
 
 def count_before(condition: Column | None = None) -> Running:
+    """The number of earlier rows, or of those that meet ``condition``."""
     return Running("sum", F.lit(1) if condition is None else condition.cast("int"))
 
 
 def count_after(condition: Column | None = None) -> Running:
+    """The number of later rows, or of those that meet ``condition``."""
     return Running("sum", count_before(condition).value, after=True)
 
 
 def max_before(value: Column | str) -> Running:
+    """The highest value of all earlier rows."""
     return Running("max", value)
 
 
 def max_after(value: Column | str) -> Running:
+    """The highest value of all later rows."""
     return Running("max", value, after=True)
 
 
@@ -86,16 +93,15 @@ def with_running(
     once, a few columns at a time, so checkpoint them first if they are costly to compute.
     """
     slices = Slices(rows, group, order)
-    rows = rows.withColumns({name: as_column(each.value) for name, each in columns.items()})
     if not slices:
-        return rows.withColumns({n: each.over(n, group, order) for n, each in columns.items()})
+        return with_running_uncut(rows, group, order, **columns)
 
-    part = [*group, "_slice"]
-    rows = rows.withColumn("_slice", slices.number())
-    within = rows.withColumns({n: each.over(n, part, order) for n, each in columns.items()})
+    part = ["_slice", *group]
+    rows = slices.assign(rows, "_slice")
+    within = with_running_uncut(rows, part, order, **columns)
     far = {name: f"_beyond_{name}" for name in columns}
     beyond = (
-        rows.where(slices.is_heavy())
+        _with_values(rows.where(slices.is_heavy()), columns)
         .groupBy(*part)
         .agg(*(each.total(name, order).alias(name) for name, each in columns.items()))
         .select(*part, *(columns[n].over(n, group, ["_slice"]).alias(far[n]) for n in columns))
@@ -108,6 +114,18 @@ def with_running(
     )
 
 
+def with_running_uncut(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """``with_running`` as one plain window, for groups that are known to be light."""
+    windows = {name: each.over(name, group, order) for name, each in columns.items()}
+    return _with_values(rows, columns).withColumns(windows)
+
+
+def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: as_column(each.value) for name, each in columns.items()})
+
+
 def in_blocks(rows: DataFrame, ordinal: str, size: int, overlap: int) -> DataFrame:
     """Deal rows numbered from 0 into a ``block`` of ``size`` rows each, for moving windows.
 

@@ -9,7 +9,7 @@ from quotelake.functions.times import to_wall_clock
 from quotelake.functions.values import is_live, none_null, or_zero
 from quotelake.operators.ordered import count_after, max_after, with_position, with_running
 from quotelake.operators.reconcile import stored_near
-from quotelake.operators.records import join_on_key, live, union_all
+from quotelake.operators.records import live, union_all
 from quotelake.schema import BARS, INSTRUMENT, RecordType
 from quotelake.workspace import reusable
 
@@ -100,7 +100,10 @@ def period_summary(stored: DataFrame, feed: DataFrame, record: RecordType) -> Da
     """What each period holds, and how many keys of ``feed``, known or new, would land in it."""
     known = stored_near(stored, feed, record).selectExpr(*record.key, "true AS known")
     arriving = (
-        join_on_key(feed.select(record.key).distinct(), known, record.key, "left")
+        union_all([feed.selectExpr(*record.key, "true AS sent"), known])
+        .groupBy(record.key)
+        .agg(F.bool_or("sent").alias("sent"), F.bool_or("known").alias("known"))
+        .where("sent")
         .groupBy(record.period().alias("period"))
         .agg(F.count("*").alias("feed_keys"), F.count_if(F.isnull("known")).alias("new_keys"))
     )

@@ -99,9 +99,10 @@ def _fetch(numbered: DataFrame, spans: DataFrame, series: list[str]) -> DataFram
 
     on = [*series, "_block"]
     if crowds := Slices(wanted, on, ["request_id"]):
-        copies = _each(crowds.number(_LOWEST_ID), crowds.number(_HIGHEST_ID))
-        wanted = wanted.withColumn("_copy", crowds.number())
-        blocks = blocks.withColumn("_copy", copies)
+        wanted = crowds.assign(wanted, "_copy")
+        blocks = crowds.assign(blocks, "_first_copy", _LOWEST_ID)
+        blocks = crowds.assign(blocks, "_last_copy", _HIGHEST_ID)
+        blocks = blocks.withColumn("_copy", _each(F.col("_first_copy"), F.col("_last_copy")))
         on.append("_copy")
     pairs = wanted.repartition(tasks, *on).join(blocks.repartition(tasks, *on).hint("merge"), on)
     return pairs.where("_number >= _first AND _number < _stop")

@@ -1,15 +1,16 @@
 """Comparing a feed with what is stored, without saving anything.
 
-Values are compared as structs, in which null equals null, NaN equals NaN and the two differ.
+In every comparison null equals null, NaN equals NaN and the two differ.
 Every ``feed`` here has complete keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
+from quotelake.functions.values import fingerprint
 from quotelake.operators.joins import prune
-from quotelake.operators.records import join_on_key, latest
+from quotelake.operators.records import latest_with_stored
 from quotelake.schema import RecordType
 
 
@@ -23,10 +24,13 @@ def stored_near(stored: DataFrame, feed: DataFrame, record: RecordType) -> DataF
 def reconcile(
     stored: DataFrame, feed: DataFrame, record: RecordType, order_by: str = "seq"
 ) -> DataFrame:
-    """Per series, how many keys of the feed are stored with their latest values, under any flag."""
+    """Per series, how many keys of the feed are stored with their latest values, under any flag.
+
+    Rows are compared by their ``fingerprint``, so that no measure is shuffled.
+    """
     pending = F.expr("NOT new <=> old")
     return (
-        _side_by_side(stored, feed, record, order_by)
+        _side_by_side(stored, feed, record, order_by, fingerprint(record.values))
         .groupBy(record.series)
         .agg(
             F.count("*").alias("submitted"),
@@ -47,7 +51,8 @@ def save_changes(stored: DataFrame, feed: DataFrame, record: RecordType) -> Data
         .otherwise("update")
     )
     differing = " + ".join(f"int(NOT new.{name} <=> old.{name})" for name in record.measures)
-    return _side_by_side(stored, feed, record, "seq").select(
+    values = F.expr(f"struct({', '.join(record.values)})")
+    return _side_by_side(stored, feed, record, "seq", values).select(
         *record.key,
         "seq",
         change_type.alias("change_type"),
@@ -58,9 +63,8 @@ def save_changes(stored: DataFrame, feed: DataFrame, record: RecordType) -> Data
 
 
 def _side_by_side(
-    stored: DataFrame, feed: DataFrame, record: RecordType, order_by: str
+    stored: DataFrame, feed: DataFrame, record: RecordType, order_by: str, values: Column
 ) -> DataFrame:
-    values = F.expr(f"struct({', '.join(record.values)})")
-    new = latest(feed, record.key, order_by).select(*record.key, order_by, values.alias("new"))
+    new = feed.select(*record.key, order_by, values.alias("new"))
     old = stored_near(stored, feed, record).select(*record.key, "deleted", values.alias("old"))
-    return join_on_key(new, old, record.key, "left")
+    return latest_with_stored(new, old, record.key, order_by)

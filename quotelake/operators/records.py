@@ -102,9 +102,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     Spark applies the limit of one row inside each input partition before the shuffle, so a key
     that was sent any number of times reaches its task at most once per partition.
     """
-    rank = F.row_number().over(Window.partitionBy(_KEY_HASH, *key).orderBy(*order))
-    ranked = _with_key_hash(rows, key).withColumn("_rank", rank)
-    return ranked.where("_rank = 1").drop("_rank", _KEY_HASH)
+    return _first_with_hash(rows, key, *order).drop(_KEY_HASH)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order_by: str = "seq") -> DataFrame:
@@ -118,6 +116,17 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     return joined.drop(_KEY_HASH)
 
 
+def latest_with_stored(
+    feed: DataFrame, stored: DataFrame, key: Sequence[str], order_by: str = "seq"
+) -> DataFrame:
+    """The ``latest`` feed rows, each joined to the stored row of its key if there is one.
+
+    The join reuses the shuffle and the sort that found the latest rows.
+    """
+    newest = _first_with_hash(feed, key, F.desc(order_by))
+    return newest.join(_with_key_hash(stored, key), [_KEY_HASH, *key], "left").drop(_KEY_HASH)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace or add whole rows. Both sides have one row per key."""
     return join_on_key(stored, changes, key, "left_anti").unionByName(changes)
@@ -140,6 +149,11 @@ def present(rows: DataFrame, record: RecordType, zone: str) -> DataFrame:
     return with_db_times(rows, record, zone).select("datetime", *loaded_columns(record))
 
 
+def _first_with_hash(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(_KEY_HASH, *key).orderBy(*order))
+    return _with_key_hash(rows, key).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def _with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sorts are fast while their first column tells rows apart, which a symbol does not."""
     return rows.selectExpr("*", f"xxhash64({', '.join(key)}) AS {_KEY_HASH}")

@@ -40,24 +40,22 @@ class Slices:
             return F.lit(False)
         return F.expr(f"{self._group_hash} IN ({', '.join(f'{group}L' for group in self._cuts)})")
 
-    def number(self, *place: str) -> Column:
-        """The slice of a row, or of another ``place`` in the order of its group, given as SQL.
+    def assign(self, rows: DataFrame, name: str, *place: str) -> DataFrame:
+        """Add the slice of each row as ``name``, or that of another ``place`` in its group's order.
 
-        Numbers rise along the order within a heavy group. Every other group is a single slice.
+        Numbers rise along the order within a heavy group. Every other group is the single slice 0.
         """
-        if not self:
-            return F.lit(0)
-        texts = [cut for group in sorted(self._cuts) for cut in self._cuts[group]]
-        cut_type = ArrayType(self._points.schema["point"].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_TIMES)
-        point = F.expr(self._point(*(place or self._order)))
-
-        # A binary search for the number of cuts at or before the point.
-        def halve(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-        steps = F.lit([1 << bit for bit in reversed(range(len(texts).bit_length()))])
-        return F.when(self.is_heavy(), F.aggregate(steps, F.lit(0), halve)).otherwise(0)
+        cuts = [cut for group in sorted(self._cuts) for cut in self._cuts[group]]
+        cut_list = ArrayType(self._points.schema["point"].dataType)
+        point = F.when(self.is_heavy(), F.expr(self._point(*(place or self._order))))
+        rows = rows.withColumns({"_point": point, name: F.lit(0)})
+        # A binary search that finds one bit of the number per step, from the cuts that decide it.
+        for bit in reversed(range(len(cuts).bit_length())):
+            deciding = F.lit(f"[{','.join(cuts[(1 << bit) - 1 :: 2 << bit])}]")
+            cut = F.get(F.from_json(deciding, cut_list, _EXACT_TIMES), name)
+            passed = F.when(cut <= F.col("_point"), 1).otherwise(0)
+            rows = rows.withColumn(name, F.expr(f"2 * {name}") + passed)
+        return rows.drop("_point")
 
     def _point(self, *place: str) -> str:
         named = [f"{value} AS {name}" for value, name in zip(place, self._order, strict=True)]

@@ -23,6 +23,9 @@ DEFAULTS = {
     BROADCAST_BYTES_SETTING: 64 << 20,
 }
 
+_LEAST_BYTES_PER_TASK = 256 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the cluster busy."""
@@ -45,6 +48,17 @@ def is_small(*frames: DataFrame) -> bool:
     return all(size < limit for rows in frames for size in _input_bytes(rows))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of costly work on each, if their scan would leave cores idle.
+
+    A scan cannot split a Parquet row group, so a file of modest size is often one single task.
+    """
+    size, tasks = sum(_input_bytes(rows)), task_count(rows.sparkSession)
+    if not 2 * _LEAST_BYTES_PER_TASK <= size < tasks * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(min(tasks, size // _LEAST_BYTES_PER_TASK))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Run a job that measures the size of ``table`` in memory, and compare it with the limit."""
     row_bytes = [f"{16 + 8 * len(table.columns)}L"]

@@ -7,6 +7,7 @@ from quotelake.functions.text import format_time, parse_number, parse_time
 from quotelake.functions.times import from_instant
 from quotelake.operators.joins import lookup
 from quotelake.schema import BARS, TableSpec, to_ddl
+from quotelake.sizes import spread
 from quotelake.workspace import checkpoint
 
 BAD_LINES = TableSpec(
@@ -51,7 +52,8 @@ def parse_lines(lines: DataFrame, zone: str) -> DataFrame:
     """
     field = {name: F.get("fields", index) for index, name in enumerate(BARS.columns)}
     parsed = (
-        lines.where("raw_line != '' AND NOT startswith(raw_line, 'symbol,')")
+        spread(lines)
+        .where("raw_line != '' AND NOT startswith(raw_line, 'symbol,')")
         .withColumn("fields", F.split("raw_line", ","))
         .withColumns(
             {
@@ -77,7 +79,7 @@ def parse_lines(lines: DataFrame, zone: str) -> DataFrame:
 
 def write_bar_files(bars: DataFrame, folder: str, zone: str) -> None:
     """Write bars to a new folder, with times on the clock of ``zone`` and their offsets."""
-    text = bars.select(BARS.columns).withColumn("datetime", format_time("datetime", zone))
+    text = spread(bars.select(BARS.columns)).withColumn("datetime", format_time("datetime", zone))
     text.write.options(**_CSV_OPTIONS, maxRecordsPerFile=_LINES_PER_FILE).csv(folder)
 
 

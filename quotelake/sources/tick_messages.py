@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import parse_time
 from quotelake.schema import TICKS, TableSpec, to_ddl
+from quotelake.sizes import spread
 
 BAD_MESSAGES = TableSpec(
     key_types={"message_id": "bigint"},
     value_types={"reason": "string", "payload": "string"},
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# How schema_of_variant starts the name of each JSON type that a column type accepts.
-_JSON_TYPES = {
-    "string": ("a string", "'STR'"),
-    "timestamp_ntz": ("a string", "'STR'"),
-    "double": ("a number", "'BIG', 'DEC', 'DOU'"),
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
 }
 
+# from_json ignores whatever follows the first value. Put into an array, only a lone and complete
+# value makes one element, and two when another is added.
+_ONE_OBJECT = (
+    r"payload RLIKE r'\A\s*\{' "
+    "AND json_array_length('[' || payload || ']') = 1 "
+    "AND json_array_length('[' || payload || ',0]') = 2"
+)
+
 
 def parse_messages(messages: DataFrame, zone: str) -> DataFrame:
     """Read each ``payload`` into the tick columns, with a ``reason`` that is null if it is good.
@@ -27,48 +33,57 @@ def parse_messages(messages: DataFrame, zone: str) -> DataFrame:
     The key members are required, the others may be absent or null, and unknown ones are ignored.
     A time without an offset is wall-clock time in ``zone``. Only bad messages keep their text.
 
-    ``from_json`` converts between types silently and ignores whatever follows the first value.
-    So a payload is read twice as an array element: as variants, which keep each member's type,
-    and as text. Only a lone, complete object yields one element there and two when one is added.
+    ``from_json`` would take any value for a string, so text members are read as variants, which
+    keep their JSON type. The few messages whose measures do not all read as numbers get a second,
+    slower reading as variants only, which tells what is wrong with them.
     """
-    read = messages.select(
-        "message_id",
-        "payload",
-        _as_array("variant", "]").alias("typed"),
-        _as_array("string", ",{}]").alias("text"),
-    ).selectExpr(
-        "message_id",
-        "payload",
-        "size(typed) = 1 AND size(text) = 2 AS complete",
-        "get(typed, 0) AS typed",
-        "get(text, 0) AS text",
+    quick_types = dict.fromkeys(TICKS.columns, "variant") | dict.fromkeys(TICKS.measures, "double")
+    careful = _members(dict.fromkeys(TICKS.columns, "variant"))
+    texts = {
+        name: f"nvl2(careful, careful.{name}, quick.{name})"
+        for name in TICKS.columns
+        if name not in TICKS.measures
+    }
+    parsed = (
+        spread(messages)
+        .withColumn("quick", _members(quick_types))
+        .withColumn("careful", F.when(F.isnotnull("quick.unreadable"), careful))
+        .selectExpr(
+            "*",
+            *(f"try_cast({member} AS string) AS {name}_text" for name, member in texts.items()),
+            *(
+                f"nvl2(careful, try_cast(careful.{name} AS double), quick.{name}) AS {name}"
+                for name in TICKS.measures
+            ),
+        )
+        .withColumns({name: _from_text(name, zone) for name in texts})
     )
-    parsed = read.withColumns({name: _member(name, zone) for name in TICKS.columns})
-
-    checks = {"not one complete JSON object": "complete IS NOT TRUE OR typed IS NULL"}
-    for name, sql_type in TICKS.types.items():
-        expected, prefixes = _JSON_TYPES[sql_type]
-        wrong_type = f"left(schema_of_variant(typed.{name}), 3) NOT IN ({prefixes}, 'VOI')"
-        checks[f"{name} is not {expected}"] = wrong_type
-    checks |= {f"{name} is missing": f"text.{name} IS NULL" for name in TICKS.key}
+
+    whole = f"{_ONE_OBJECT} AND careful.unreadable IS NULL"
+    checks = {"not one complete JSON object": f"({whole}) IS NOT TRUE"}
+    for name, member in texts.items():
+        checks[f"{name} is not a string"] = _has_other_type(member, "STRING")
+    for name in TICKS.measures:
+        number_types = "BIGINT", "DECIMAL", "DOUBLE"
+        checks[f"{name} is not a number"] = _has_other_type(f"careful.{name}", *number_types)
+    checks |= {f"{name} is missing": f"{name}_text IS NULL" for name in TICKS.key}
     for name in TICKS.times:
-        checks[f"{name} is not a valid time"] = f"{name} IS NULL AND text.{name} IS NOT NULL"
+        checks[f"{name} is not a valid time"] = f"{name} IS NULL AND {name}_text IS NOT NULL"
     cases = " ".join(f"WHEN {failed} THEN '{reason}'" for reason, failed in checks.items())
     return parsed.withColumn("reason", F.expr(f"CASE {cases} END")).selectExpr(
         "message_id", *TICKS.columns, "reason", "nvl2(reason, payload, NULL) AS payload"
     )
 
 
-def _as_array(member_type: str, ending: str) -> Column:
-    members = to_ddl(dict.fromkeys(TICKS.columns, member_type))
-    wrapped = F.concat(F.lit("["), "payload", F.lit(ending))
-    return F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
+def _members(types: dict[str, str]) -> Column:
+    return F.from_json("payload", to_ddl(types | {"unreadable": "string"}), _STRICT_JSON)
+
+
+def _from_text(name: str, zone: str) -> Column:
+    text = F.col(f"{name}_text")
+    return parse_time(text, zone, fraction=True) if name in TICKS.times else text
 
 
-def _member(name: str, zone: str) -> Column:
-    if name in TICKS.times:
-        return parse_time(F.col(f"text.{name}"), zone, fraction=True)
-    if name in TICKS.measures:
-        # A number too large for a double comes back as "Infinity", quotes included.
-        return F.expr(f"""try_cast(btrim(text.{name}, '"') AS double)""")
-    return F.col(f"text.{name}")
+def _has_other_type(variant: str, *allowed: str) -> str:
+    """SQL for a variant that holds neither null nor one of the ``allowed`` types."""
+    return f"substring_index(schema_of_variant({variant}), '(', 1) NOT IN {(*allowed, 'VOID')}"

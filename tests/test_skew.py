@@ -18,7 +18,7 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_ordered_slices(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS name", "id * id AS at")
     with settings(spark, cut_at(1000)):
         slices = Slices(rows, ["name"], ["at"])
-    parts = rows.groupBy("name", slices.number().alias("slice"))
+    parts = slices.assign(rows, "slice").groupBy("name", "slice")
     figures = sorted(rows_of(parts.agg(F.count("*"), F.min("at"), F.max("at"))))
     hot = [figure for figure in figures if figure[0] == -1]
     assert len(figures) - len(hot) == 5000
