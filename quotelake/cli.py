@@ -13,7 +13,7 @@ from quotelake.operators.records import union_all
 from quotelake.plans import all_jobs
 from quotelake.schema import RECORD_TYPES, to_ddl
 from quotelake.session import open_session
-from quotelake.sources import bar_files
+from quotelake.sources import bar_files, exports
 from quotelake.store import MarketStore, MarketTable
 from quotelake.streaming import recorder
 
@@ -78,17 +78,17 @@ def import_bars(options: Namespace) -> DataFrame:
     return store.import_bar_lines(lines, order=["file_name", "line_id"])
 
 
-def export_bars(options: Namespace) -> str:
-    """Write all live bars as comma-separated files into a new folder."""
-    store = _store(options)
-    bar_files.write_bar_files(store.bars.live(), options.files, store.zone)
+def export(options: Namespace) -> str:
+    """Write all live rows of a table as comma-separated files into a new folder."""
+    table = _table(options)
+    exports.write_csv(table.live(), table.record, options.files, table.store.zone)
     return f"exported to {options.files}"
 
 
-def restore_bars(options: Namespace) -> str:
-    """Save the bars of a folder that export-bars wrote."""
-    store = _store(options)
-    store.bars.save(bar_files.read_bar_files(store.spark, options.files))
+def restore(options: Namespace) -> str:
+    """Save the rows of a folder that export wrote."""
+    table = _table(options)
+    table.save(exports.read_csv(table.store.spark, table.record, options.files))
     return f"restored {options.files}"
 
 
@@ -170,8 +170,8 @@ def _parser() -> ArgumentParser:
     add(delete, store, table, series)
     add(overview, store, table, rows)
     add(import_bars, store, files, rows)
-    add(export_bars, store, files)
-    add(restore_bars, store, files)
+    add(export, store, table, files)
+    add(restore, store, table, files)
     add(compact, store, table)
     add(migrate, store, rows).add_argument("target", help="folder of the new store")
     add(jobs)

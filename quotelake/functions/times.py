@@ -64,7 +64,9 @@ def to_wall_clock(time: Column | str, zone: Column | str) -> Column:
     return from_instant(F.from_utc_timestamp(F.timestamp_micros(to_micros(time)), zone))
 
 
-def from_wall_clock(time: Column | str, zone: str, offset_minutes: Column | None = None) -> Column:
+def from_wall_clock(
+    time: Column | str, zone: Column | str, offset_minutes: Column | None = None
+) -> Column:
     """The UTC time of a wall-clock time ``offset_minutes`` east of UTC, or else in ``zone``.
 
     A time that occurs twice takes the earlier instant; a skipped one takes the earlier offset.

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import HOUR, MINUTE, floor_time
+from quotelake.functions.times import HOUR, MINUTE, floor_time, from_wall_clock
 from quotelake.functions.values import finite, is_finite, is_quoted, or_zero, quantity
 from quotelake.operators.ordered import last_before, with_running
 from quotelake.operators.records import of_interval
-from quotelake.operators.sessions import with_trading_day
+from quotelake.operators.sessions import with_local_day, with_trading_day
 from quotelake.schema import BAR_PRICES, INSTRUMENT
 
 _RUNNING_TOTALS = ("volume", "turnover")
@@ -41,14 +41,15 @@ def bars_from_ticks(ticks: DataFrame, interval: str = "1m", step: int = MINUTE)
     rises = with_running(priced, INSTRUMENT, ["datetime"], **previous).withColumns(
         {name: F.expr(f"greatest({name} - previous_{name}, 0)") for name in _RUNNING_TOTALS}
     )
-    return _on_grid(rises, interval, step, traded_range())
+    return _combined(rises, interval, floor_time("datetime", step), traded_range())
 
 
 def resample(
     bars: DataFrame, source: str = "1m", interval: str = "1h", step: int = HOUR
 ) -> DataFrame:
     """Combine the ``source`` bars with four finite prices into bars of ``step`` microseconds."""
-    return _on_grid(_sound(bars, source), interval, step, price_range(*BAR_PRICES))
+    start = floor_time("datetime", step)
+    return _combined(_sound(bars, source), interval, start, price_range(*BAR_PRICES))
 
 
 def session_days(bars: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -60,6 +61,14 @@ def session_days(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def calendar_weeks(bars: DataFrame, exchange_codes: DataFrame) -> DataFrame:
+    """Combine daily bars into weekly ones, stamped with Monday's midnight at their exchange."""
+    monday = F.trunc("local_day", "week").cast("timestamp_ntz")
+    start = from_wall_clock(monday, F.col("time_zone"))
+    days = with_local_day(_sound(bars, "d"), exchange_codes)
+    return _combined(days, "w", start, price_range(*BAR_PRICES))
+
+
 def _sound(bars: DataFrame, interval: str) -> DataFrame:
     return of_interval(bars, interval).where(is_finite(*BAR_PRICES))
 
@@ -69,7 +78,7 @@ def _activity() -> list[Column]:
     return [*sums, F.max_by("open_interest", "datetime").alias("open_interest")]
 
 
-def _on_grid(rows: DataFrame, interval: str, step: int, prices: list[Column]) -> DataFrame:
-    label, start = F.lit(interval).alias("bar_interval"), floor_time("datetime", step)
+def _combined(rows: DataFrame, interval: str, start: Column, prices: list[Column]) -> DataFrame:
+    label = F.lit(interval).alias("bar_interval")
     bars = rows.groupBy(*INSTRUMENT, label, start.alias("start")).agg(*_activity(), *prices)
     return bars.withColumnRenamed("start", "datetime")

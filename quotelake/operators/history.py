@@ -96,6 +96,28 @@ def coverage(stored: DataFrame, requests: DataFrame, record: RecordType, zone: s
     )
 
 
+def demand(stored: DataFrame, requests: DataFrame, record: RecordType, zone: str) -> DataFrame:
+    """Per live series: its valid requests, the earliest time they ask for, and the rows before it.
+
+    All rows of a series that nobody requests are ``cold_rows``.
+    """
+    asked = (
+        valid_ranges(requests, record, zone)
+        .groupBy(record.series)
+        .agg(F.count("*").alias("request_count"), F.min("start").alias("earliest_start"))
+    )
+    return (
+        lookup(live(stored), asked, record.series, "left")
+        .groupBy(*record.labelled_series())
+        .agg(
+            or_zero(F.max("request_count")).alias("request_count"),
+            F.max("earliest_start").alias("earliest_start"),
+            F.count("*").alias("live_rows"),
+            F.expr("count_if(earliest_start IS NULL OR datetime < earliest_start) AS cold_rows"),
+        )
+    )
+
+
 def serve_as_of(
     stored: DataFrame,
     saves: DataFrame,

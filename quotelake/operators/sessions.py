@@ -84,6 +84,12 @@ def with_trading_day(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return _place(rows, trading, sessions, "inner").select(*rows.columns, "trading_day")
 
 
+def with_local_day(rows: DataFrame, exchange_codes: DataFrame) -> DataFrame:
+    """The rows whose exchange has a valid ``time_zone``, with their date there as ``local_day``."""
+    zoned = lookup(rows, exchange_codes.where(is_known_zone("time_zone")), ["exchange"])
+    return zoned.withColumn("local_day", day_of(to_wall_clock("datetime", F.col("time_zone"))))
+
+
 def minute_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """The runs of missing minute bars inside each series, counting open minutes only.
 
@@ -123,12 +129,10 @@ def closes_on_trading_days(
     bars: DataFrame, exchange_codes: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """The latest daily close of each series on every trading day from its first bar to its last."""
-    zones = exchange_codes.where(is_known_zone("time_zone"))
     daily = of_interval(bars, "d").where(is_finite("close_price"))
-    source_day = day_of(to_wall_clock("datetime", F.col("time_zone"))).alias("source_day")
     closes = (
-        lookup(daily, zones, ["exchange"])
-        .groupBy(*INSTRUMENT, source_day)
+        with_local_day(daily, exchange_codes)
+        .groupBy(*INSTRUMENT, F.col("local_day").alias("source_day"))
         .agg(F.max_by("close_price", "datetime").alias("close_price"))
     )
     # By now a series has at most one row per calendar day, which bounds this window.

@@ -24,15 +24,12 @@ def stream_save_ticks(spark: SparkSession, folder: str, output: str | None = Non
 
 def stream_bar_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The live and hidden bars of each series in a replica fed by streams of saves and deletes."""
-    data = Dataset(spark, folder)
-    bars = restored_table(data, BARS, output)
-    progress = f"{bars.store.root}/checkpoints/bar_journal"
-    feed, deletes = data.feed_stream(BARS), data.delete_stream(BARS)
-    recorder.follow_journal(bars, feed, deletes, progress).awaitTermination()
-    live_rows, start, end = extent_of_live_rows()
-    hidden_rows = F.count_if(~is_live()).alias("hidden_rows")
-    series = bars.rows().groupBy(BARS.series)
-    return series.agg(live_rows.alias("live_rows"), hidden_rows, start, end)
+    return _replicated(Dataset(spark, folder), BARS, output)
+
+
+def stream_tick_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The live and hidden ticks of each series in a replica fed by streams of saves and deletes."""
+    return _replicated(Dataset(spark, folder), TICKS, output)
 
 
 def stream_tick_overview(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -74,6 +71,17 @@ def _recorded(data: Dataset, record: RecordType, output: str | None) -> DataFram
     return target.rows()
 
 
+def _replicated(data: Dataset, record: RecordType, output: str | None) -> DataFrame:
+    target = restored_table(data, record, output)
+    progress = f"{target.store.root}/checkpoints/{record.kind}_journal"
+    feed, deletes = data.feed_stream(record), data.delete_stream(record)
+    recorder.follow_journal(target, feed, deletes, progress).awaitTermination()
+    live_rows, start, end = extent_of_live_rows()
+    hidden_rows = F.count_if(~is_live()).alias("hidden_rows")
+    series = target.rows().groupBy(record.series)
+    return series.agg(live_rows.alias("live_rows"), hidden_rows, start, end)
+
+
 def _followed(
     data: Dataset, kind: type[summaries.LiveSummary | LatestQuotes], output: str | None, name: str
 ) -> DataFrame:

@@ -33,11 +33,12 @@ def load_warmup_bars(
 
 def load_bars_as_of(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The bars that each request saw when it was made, so that a backtest can be repeated."""
-    data = Dataset(spark, folder)
-    saves = validation.accepted_rows(data.feed(BARS), BARS)
-    return history.serve_as_of(
-        data.stored(BARS), saves, data.deletes(BARS), data.loads(BARS), BARS, zone
-    )
+    return _served_as_of(Dataset(spark, folder), BARS, zone)
+
+
+def load_ticks_as_of(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The ticks that each request saw when it was made, so that a backtest can be repeated."""
+    return _served_as_of(Dataset(spark, folder), TICKS, zone)
 
 
 def request_coverage(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -50,6 +51,14 @@ def request_coverage(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE)
     return for_bars_and_ticks(spark, coverage)
 
 
+def cold_history(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How much of each series is older than anything requested, and could move to an archive."""
+    data = Dataset(spark, folder)
+    return for_bars_and_ticks(
+        spark, lambda record: history.demand(data.stored(record), data.loads(record), record, zone)
+    )
+
+
 def bounds_to_utc(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The bounds of every load request in UTC."""
     requests = history.with_utc_bounds(Dataset(spark, folder).read("load_requests"), zone)
@@ -101,6 +110,13 @@ def journal_delete_counts(spark: SparkSession, folder: str) -> DataFrame:
     return for_bars_and_ticks(spark, counts)
 
 
+def _served_as_of(data: Dataset, record: RecordType, zone: str) -> DataFrame:
+    saves = validation.accepted_rows(data.feed(record), record)
+    return history.serve_as_of(
+        data.stored(record), saves, data.deletes(record), data.loads(record), record, zone
+    )
+
+
 def _live_counts(data: Dataset, record: RecordType) -> DataFrame:
     extents = overview.series_extents(data.stored(record), record)
     counted = lookup(data.loads(record), extents, record.series, "left")

@@ -23,6 +23,13 @@ def resample_hourly_bars(spark: SparkSession, folder: str, output: str | None =
     return bars.live()
 
 
+def resample_weekly_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Combine the daily bars into the weeks of their exchange and save them as a bar table."""
+    data, bars = Dataset(spark, folder), open_store(spark, output).bars
+    bars.put(candles.calendar_weeks(data.live(BARS), data.read("exchange_codes")))
+    return bars.live()
+
+
 def daily_bars_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """Combine minute bars by trading day, with an evening session counted towards the next day."""
     data = Dataset(spark, folder)

@@ -1,15 +1,13 @@
 """Moving history into and out of a store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import maintenance
 from quotelake.functions.times import DEFAULT_ZONE
 from quotelake.operators.records import conform
 from quotelake.plans.outputs import for_bars_and_ticks, open_store, output_folder
-from quotelake.schema import BARS, TICKS
-from quotelake.sources import bar_files
+from quotelake.schema import BARS, TICKS, RecordType
+from quotelake.sources import bar_files, exports
 from quotelake.sources.dataset import Dataset
 from quotelake.sources.folder import Folder
 
@@ -48,9 +46,14 @@ def export_bar_files(
     spark: SparkSession, folder: str, output: str | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Write all live bars as comma-separated files with times in ``zone``, and read them back."""
-    write = partial(bar_files.write_bar_files, Dataset(spark, folder).live(BARS), zone=zone)
-    files = Folder(spark, output_folder(spark, output)).create("bar_files", write)
-    return bar_files.read_bar_files(spark, files)
+    return _exported(Dataset(spark, folder), BARS, output, zone)
+
+
+def export_tick_files(
+    spark: SparkSession, folder: str, output: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Write all live ticks as comma-separated files with times in ``zone``, and read them back."""
+    return _exported(Dataset(spark, folder), TICKS, output, zone)
 
 
 def migrate_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -59,3 +62,11 @@ def migrate_store(spark: SparkSession, folder: str, output: str | None = None) -
     return for_bars_and_ticks(
         spark, lambda record: maintenance.migrate(data.stored(record), store.of(record))
     )
+
+
+def _exported(data: Dataset, record: RecordType, output: str | None, zone: str) -> DataFrame:
+    def write(path: str) -> None:
+        exports.write_csv(data.live(record), record, path, zone)
+
+    root = Folder(data.spark, output_folder(data.spark, output))
+    return exports.read_csv(data.spark, record, root.create(f"{record.kind}_files", write))

@@ -1,12 +1,11 @@
-"""Bars as comma-separated text: a strict reader for downloaded history and a lossless export."""
+"""Downloaded bar history as comma-separated lines, checked strictly for form."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.text import format_time, parse_number, parse_time
-from quotelake.functions.times import from_instant
+from quotelake.functions.text import parse_number, parse_time
 from quotelake.operators.joins import lookup
-from quotelake.schema import BARS, TableSpec, to_ddl
+from quotelake.schema import BARS, TableSpec
 from quotelake.sizes import spread
 from quotelake.workspace import checkpoint
 
@@ -15,18 +14,6 @@ BAD_LINES = TableSpec(
     value_types={"reason": "string", "raw_line": "string"},
 )
 
-# Quoting as in RFC 4180. Spark would otherwise trim tags and escape quotes with a backslash.
-_CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# A quoted line break keeps Spark from splitting a file between tasks, so files are kept short.
-_LINES_PER_FILE = 1_000_000
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at ``path``. Within one file ``line_id`` rises in reading order."""
@@ -75,22 +62,3 @@ def parse_lines(lines: DataFrame, zone: str) -> DataFrame:
     return parsed.withColumn("reason", reason).selectExpr(
         *BAD_LINES.key, *BARS.columns, "reason", "nvl2(reason, raw_line, NULL) AS raw_line"
     )
-
-
-def write_bar_files(bars: DataFrame, folder: str, zone: str) -> None:
-    """Write bars to a new folder, with times on the clock of ``zone`` and their offsets."""
-    text = spread(bars.select(BARS.columns)).withColumn("datetime", format_time("datetime", zone))
-    text.write.options(**_CSV_OPTIONS, maxRecordsPerFile=_LINES_PER_FILE).csv(folder)
-
-
-def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what ``write_bar_files`` wrote. ``time_text`` is the time as it stands in the file."""
-    schema = to_ddl(BARS.types | {"datetime": "string"})
-    text = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-    return text.csv(folder).select(
-        # The reader turns empty text into null, and a stored tag is never null.
-        *(F.coalesce(name, F.lit("")).alias(name) for name in BARS.series),
-        from_instant(F.col("datetime").cast("timestamp")).alias("datetime"),
-        F.col("datetime").alias("time_text"),
-        *BARS.measures,
-    )

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.records import latest, upsert
 from quotelake.schema import TableSpec, to_ddl
-from quotelake.sizes import is_small
+from quotelake.sizes import fits_broadcast, is_small
 from quotelake.sources.folder import Folder
+from quotelake.workspace import reusable
 
 # Jobs that write again and again compact a period once it has gathered this many batches.
 ROUTINE_BATCHES = 16
@@ -101,6 +102,26 @@ class Snapshot:
         """A plain scan that may show overwritten rows too, which is enough to look for a key."""
         return self._scan(part for parts in self.current_parts() for part in parts)
 
+    def unseen(self, rows: DataFrame, order_by: str | None) -> DataFrame:
+        """The ``rows`` whose key is not here, or only with a lower or null ``order_by``.
+
+        Only the periods of ``rows`` are read, and of those only the rows that rank high enough to
+        matter. For a stream that arrives in order, Parquet statistics thus skip nearly every file.
+        """
+        if not self.parts:
+            return rows
+        spec, rank, held = self.table.spec, order_by or "0", self.written_rows()
+        if not is_small(rows, held):
+            periods, lowest = rows.agg(F.collect_set(spec.period()), F.expr(f"min({rank})")).first()
+            held = self.in_periods(periods).written_rows().where(F.expr(rank) >= lowest)
+            if held.isEmpty():
+                return rows
+            if fits_broadcast(keys := rows.select(spec.key)):
+                held = held.join(F.broadcast(keys), spec.key, "left_semi")
+        held = held.selectExpr(*(f"{n} AS _held_{n}" for n in spec.key), f"{rank} AS _held")
+        seen = " AND ".join([*(f"{n} = _held_{n}" for n in spec.key), f"{rank} <= _held"])
+        return rows.join(held, F.expr(seen), "left_anti")
+
     def last_stamp(self, column: str) -> int:
         """The current value of a column that rises from each write to the next, at first 0.
 
@@ -165,6 +186,15 @@ class KeyedTable:
                 return written
         raise WriteConflict(f"gave up updating {self.path} after {_WRITE_ATTEMPTS} attempts")
 
+    def upsert_unseen(self, rows: DataFrame, order_by: str | None = None) -> Snapshot:
+        """Write the rows whose key is new or, given ``order_by``, ranks higher than what is stored.
+
+        Here ``rows`` may repeat, and writing them again changes nothing, as streams require.
+        """
+        rows = rows.select(self.spec.columns)
+        rows = reusable(latest(rows, self.spec.key, order_by) if order_by else rows.distinct())
+        return self.update(lambda snapshot: snapshot.unseen(rows, order_by))
+
     def compact(self, min_batches: int = 1) -> set[date]:
         """Rewrite the periods with at least ``min_batches`` uncompacted batches, and name them.
 

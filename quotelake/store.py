@@ -71,6 +71,12 @@ class MarketTable:
         """Upsert rows that are known to have complete, unique keys, such as derived bars."""
         self.restore(records.as_live(rows))
 
+    def put_if_absent(self, rows: DataFrame) -> DataFrame:
+        """Like ``put``, but leave every stored key alone, deleted or not. Return the rest."""
+        self.store.require_known_codes(rows)
+        added = self.table.upsert_unseen(records.as_live(rows).withColumn("seq", F.lit(None)))
+        return added.rows().select(self.record.columns)
+
     def restore(self, rows: DataFrame) -> None:
         """Upsert the rows of a backup as they are, ``deleted`` flags included."""
         self.store.require_known_codes(records.live(rows))

@@ -73,7 +73,7 @@ def follow_journal(
         if not new_marks.isEmpty():
             run_together(
                 target.store.spark,
-                lambda: sink.upsert_unseen(marks, new_marks, "after_seq"),
+                lambda: marks.upsert_unseen(new_marks, "after_seq"),
                 lambda: target.table.update(overtaken),
             )
         saves = records.as_live(batch.where(~is_delete).drop("after_seq"))
@@ -88,7 +88,7 @@ def _save(rows: DataFrame, target: MarketTable, quarantine: KeyedTable) -> None:
     target.store.require_known_codes(rows.where(complete))
     run_together(
         target.store.spark,
-        lambda: sink.upsert_unseen(target.table, rows.where(complete), "seq"),
+        lambda: target.table.upsert_unseen(rows.where(complete), "seq"),
         lambda: quarantine.upsert(records.latest(rows.where(~complete), ["seq"])),
     )
     target.table.compact(ROUTINE_BATCHES)

@@ -1,16 +1,10 @@
-"""What all streaming jobs share: starting a query, and writes that are safe to replay."""
+"""Starting a streaming query that hands each micro-batch to a function."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.records import latest
-from quotelake.sizes import fits_broadcast, is_small
-from quotelake.sources.keyed_table import KeyedTable, Snapshot
-from quotelake.workspace import reusable
-
 
 def start(
     stream: DataFrame,
@@ -32,32 +26,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert_unseen(table: KeyedTable, rows: DataFrame, order_by: str | None = None) -> Snapshot:
-    """Write the rows whose key is new or, given ``order_by``, ranks higher than what is stored.
-
-    Only the periods of ``rows`` are read, and of those only the rows that rank high enough to
-    matter. For a stream that arrives in order, Parquet statistics thus skip nearly every file.
-    """
-    spec = table.spec
-    rows = rows.select(spec.columns)
-    rows = reusable(latest(rows, spec.key, order_by) if order_by else rows.distinct())
-    rank = order_by or "0"
-
-    def unseen(snapshot: Snapshot) -> DataFrame:
-        if not snapshot.parts:
-            return rows
-        held = snapshot.written_rows()
-        if not is_small(rows, held):
-            periods, lowest = rows.agg(F.collect_set(spec.period()), F.expr(f"min({rank})")).first()
-            held = snapshot.in_periods(periods).written_rows().where(F.expr(rank) >= lowest)
-            if held.isEmpty():
-                return rows
-            if fits_broadcast(keys := rows.select(spec.key)):
-                held = held.join(F.broadcast(keys), spec.key, "left_semi")
-        held = held.selectExpr(*(f"{n} AS _held_{n}" for n in spec.key), f"{rank} AS _held")
-        seen = " AND ".join([*(f"{n} = _held_{n}" for n in spec.key), f"{rank} <= _held"])
-        return rows.join(held, F.expr(seen), "left_anti")
-
-    return table.update(unseen)

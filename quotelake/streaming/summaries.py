@@ -63,7 +63,7 @@ class LiveSummary(ABC):
         """The summary rows that change now that the ``ledger`` has gained ``news``."""
 
     def _fold_in(self, entries: DataFrame) -> None:
-        sink.upsert_unseen(self.ledger, entries, self.ledger_order)
+        self.ledger.upsert_unseen(entries, self.ledger_order)
         ledger = self.ledger.snapshot()
         news = ledger.changes_since(self.summary.snapshot().last_stamp("as_of_batch"))
         if news.parts:

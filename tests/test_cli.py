@@ -24,11 +24,11 @@ def test_everyday_commands(command, tmp_path):
     store, copy = tmp_path / "store", tmp_path / "copy"
     data = write_dataset(tmp_path / "data", bar_feed=[bar(datetime(2024, 11, 1, 9), seq=1)])
     command("save", store, "bars", f"{data}/bar_feed.parquet", "--wall-clock")
-    command("export-bars", store, tmp_path / "files")
+    command("export", store, "bars", tmp_path / "files")
     assert command("delete", store, "bars", *SERIES) == "deleted 1 rows\n"
     assert "S1" not in command("overview", store, "bars")
 
-    command("restore-bars", store, tmp_path / "files")
+    command("restore", store, "bars", tmp_path / "files")
     assert len(command("compact", store, "bars").splitlines()) == 3
     command("migrate", store, copy)
     bounds = "--start", "2024-11-01 09:00", "--end", "2024-11-01T01:00Z"

@@ -7,15 +7,16 @@ from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import HealthCheck, example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from quotelake import BARS, TICKS
 from quotelake.plans.writing import transfers
-from quotelake.sources import bar_files
+from quotelake.sources import bar_files, exports
 from quotelake.workspace import new_folder
-from tests.support import assert_same_rows, bar, frame, records_frame, rows_of, settings
+from tests.support import assert_same_rows, bar, frame, records_frame, rows_of, settings, tick
 
 KEY = '"symbol":"S1","exchange":"XA","datetime":"2024-11-01 09:00:00"'
 
@@ -87,10 +88,10 @@ def read_ticks(messages: list[dict]) -> list[tuple]:
     ticks = {}
     for message in sorted(messages, key=lambda message: message["message_id"]):
         try:
-            tick = read_tick(message["payload"])
+            row = read_tick(message["payload"])
         except (ValueError, TypeError, AttributeError):
             continue
-        ticks[tick[: len(TICKS.key)]] = tick
+        ticks[row[: len(TICKS.key)]] = row
     return list(ticks.values())
 
 
@@ -135,6 +136,7 @@ def test_line_ids_keep_the_order_of_a_file_that_several_tasks_read(spark, tmp_pa
 AWKWARD_TAGS = ["", " ", " a ", "007", "#a", 'a,"b"', '""', "a\\", "a\r\nb", "\r", "\ufeffa", "\0a"]
 
 
+@pytest.mark.parametrize("record", [BARS, TICKS], ids=["bars", "ticks"])
 @hypothesis_settings(
     max_examples=4,
     deadline=None,
@@ -146,10 +148,14 @@ AWKWARD_TAGS = ["", " ", " a ", "007", "#a", 'a,"b"', '""', "a\\", "a\r\nb", "\r
     st.lists(st.tuples(st.text(max_size=6), st.none() | st.floats()), min_size=100, max_size=100)
 )
 @example([(tag, value) for tag in AWKWARD_TAGS for value in (None, math.nan, -math.inf, -0.0)])
-def test_exported_files_read_back_exactly(spark, values):
+def test_exported_files_read_back_exactly(spark, record, values):
     time = datetime(2024, 3, 10, 2, 30, 0, 120)
-    rows = [bar(time, value, symbol=tag, bar_interval=tag) for tag, value in values]
-    bars, folder = records_frame(spark, BARS, rows), new_folder(spark, "export")
-    bar_files.write_bar_files(bars, folder, "America/New_York")
-    read_back = rows_of(bar_files.read_bar_files(spark, folder), *BARS.columns)
-    assert sorted(map(repr, read_back)) == sorted(map(repr, rows_of(bars, *BARS.columns)))
+    if record is BARS:
+        rows = [bar(time, value, symbol=tag, bar_interval=tag) for tag, value in values]
+    else:
+        rows = [tick(time, value, symbol=tag, name=tag, local_time=time) for tag, value in values]
+        rows.append(tick(time, name=None, local_time=None))
+    exported, folder = records_frame(spark, record, rows), new_folder(spark, "export")
+    exports.write_csv(exported, record, folder, "America/New_York")
+    read_back = rows_of(exports.read_csv(spark, record, folder), *record.columns)
+    assert sorted(map(repr, read_back)) == sorted(map(repr, rows_of(exported, *record.columns)))

@@ -126,6 +126,14 @@ def test_wall_clock_and_zone_aware_times_meet_on_the_instant(spark, store):
     assert rows_of(loaded, "db_datetime") == [(wall_clock,)]
 
 
+def test_filling_in_leaves_stored_and_deleted_keys_alone(spark, store):
+    store.bars.restore(frame(spark, "stored_bars", [bar(T1, 1), bar(T2, 2, deleted=True)]))
+    offered = records_frame(spark, BARS, [bar(time, 9) for time in (T1, T2, T3)])
+    assert rows_of(store.bars.put_if_absent(offered), "datetime") == [(T3,)]
+    assert rows_of(store.bars.put_if_absent(offered)) == []
+    assert sorted(rows_of(store.bars.live(), "datetime", "volume")) == [(T1, 1), (T3, 9)]
+
+
 def test_serving_a_table_of_requests(spark, store):
     store.bars.put(records_frame(spark, BARS, [bar(T1), bar(T2), bar(T3)]))
     asked = BAR_SERIES | {"utc_offset_minutes": 0, "end_time": T3}
