@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from quotelake import maintenance
 from quotelake.functions.times import DEFAULT_ZONE
+from quotelake.operators.overview import as_overview
 from quotelake.operators.records import union_all
 from quotelake.plans import all_jobs
-from quotelake.schema import RECORD_TYPES, to_ddl
+from quotelake.schema import BARS, RECORD_TYPES, to_ddl
 from quotelake.session import open_session
 from quotelake.sources import bar_files, exports
+from quotelake.sources.dataset import Dataset
 from quotelake.store import MarketStore, MarketTable
 from quotelake.streaming import recorder
 
@@ -68,7 +70,13 @@ def delete(options: Namespace) -> str:
 
 def overview(options: Namespace) -> DataFrame:
     """List every series with its live count and its first and last time."""
-    return _table(options).overview()
+    table = _table(options)
+    if not options.stored:
+        return table.overview()
+    stored = maintenance.StoredOverview(table)
+    stored.refresh()
+    table.store.require_known_codes(stored.rows())
+    return as_overview(stored.rows(), table.record.series, table.store.zone)
 
 
 def import_bars(options: Namespace) -> DataFrame:
@@ -114,14 +122,18 @@ def jobs(_: Namespace) -> str:
 def run(options: Namespace) -> DataFrame:
     """Run a job on a dataset folder."""
     job = all_jobs()[options.job]
-    given = {name: value for name in ("output", "zone") if (value := getattr(options, name))}
+    offered = {name: getattr(options, name) for name in ("output", "zone", "start", "end")}
+    offered["series"] = _series(options)
+    given = {name: value for name, value in offered.items() if value}
     if unused := given.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{options.job} takes no --{unused.pop()}")
+        raise ValueError(f"{options.job} takes no {unused.pop()}")
     return job(open_session(), options.dataset, **given)
 
 
 def _store(options: Namespace) -> MarketStore:
-    return MarketStore(open_session(), options.store, options.zone)
+    spark = open_session()
+    known_codes = Dataset(spark, options.codes).known_codes() if options.codes else None
+    return MarketStore(spark, options.store, options.zone, known_codes)
 
 
 def _table(options: Namespace) -> MarketTable:
@@ -129,8 +141,7 @@ def _table(options: Namespace) -> MarketTable:
 
 
 def _series(options: Namespace) -> dict[str, str]:
-    tags = {"symbol": options.symbol, "exchange": options.exchange}
-    return tags if options.interval is None else tags | {"bar_interval": options.interval}
+    return {tag: value for tag in BARS.series if (value := getattr(options, tag)) is not None}
 
 
 def _summary(function: Callable) -> str:
@@ -139,13 +150,15 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> ArgumentParser:
     store, table, files, series, rows = (ArgumentParser(add_help=False) for _ in range(5))
+    time = {"type": datetime.fromisoformat, "metavar": "TIME"}
     store.add_argument("store", help="folder of the store")
     store.add_argument("--zone", default=DEFAULT_ZONE, help="database zone (%(default)s)")
+    store.add_argument("--codes", help="dataset folder whose exchanges and intervals are enforced")
     table.add_argument("table", choices=_TABLES)
     files.add_argument("files", help="file, folder or pattern")
-    series.add_argument("--symbol", required=True)
-    series.add_argument("--exchange", required=True)
-    series.add_argument("--interval", help="required for bars")
+    series.add_argument("--symbol")
+    series.add_argument("--exchange")
+    series.add_argument("--interval", dest="bar_interval", help="for bars only")
     rows.add_argument("--to", help="new folder for the result as Parquet; else its start is shown")
 
     parser = ArgumentParser(prog="quotelake", description=__doc__)
@@ -165,19 +178,22 @@ def _parser() -> ArgumentParser:
     recording.add_argument("--progress", required=True, help="folder that lets the stream resume")
     recording.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     loading = add(load, store, table, series, rows)
-    for bound in ("--start", "--end"):
-        loading.add_argument(bound, required=True, type=datetime.fromisoformat, metavar="TIME")
+    loading.add_argument("--start", required=True, **time)
+    loading.add_argument("--end", required=True, **time)
     add(delete, store, table, series)
-    add(overview, store, table, rows)
+    listing = add(overview, store, table, rows)
+    listing.add_argument("--stored", action="store_true", help="keep it, recounting only changes")
     add(import_bars, store, files, rows)
     add(export, store, table, files)
     add(restore, store, table, files)
     add(compact, store, table)
     add(migrate, store, rows).add_argument("target", help="folder of the new store")
     add(jobs)
-    running = add(run, rows)
+    running = add(run, series, rows)
     running.add_argument("job", choices=all_jobs(), metavar="job")
     running.add_argument("dataset", help="folder of the input tables")
     running.add_argument("--output", help="folder for the tables that the job writes")
     running.add_argument("--zone", help="database zone, if not the job's own default")
+    running.add_argument("--start", **time)
+    running.add_argument("--end", **time)
     return parser

@@ -20,10 +20,12 @@ def for_bars_and_ticks(spark: SparkSession, job: Callable[[RecordType], DataFram
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that the caller chose, or else a new one in the shared folder."""
     return output or new_folder(spark, "output")
 
 
 def open_store(spark: SparkSession, output: str | None, zone: str = DEFAULT_ZONE) -> MarketStore:
+    """The store in a job's ``output_folder``."""
     return MarketStore(spark, output_folder(spark, output), zone)
 
 
@@ -37,8 +39,9 @@ def restored_table(
     return target
 
 
-def write_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``name``, unless an earlier run did, and read it."""
-    spark = rows.sparkSession
-    path = Folder(spark, folder).create(name, rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(path)
+def write_once(
+    spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Read the Parquet table ``name``, after building and writing it unless an earlier run did."""
+    path = Folder(spark, folder).create(name, lambda draft: build().write.parquet(draft))
+    return spark.read.parquet(path)

@@ -10,7 +10,10 @@ from quotelake.sources.dataset import Dataset
 
 
 def validate_save_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every save call with its null key columns, and whether a save would accept it."""
+    """Every save call with its null key columns, and whether a save would accept it.
+
+    ``MarketTable.save`` answers a call that is not accepted with an error, and writes nothing.
+    """
     data = Dataset(spark, folder)
     return for_bars_and_ticks(
         spark, lambda record: validation.check_calls(data.feed(record), record)

@@ -8,7 +8,10 @@ from quotelake.sources.dataset import Dataset
 
 
 def check_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The exchange and interval codes outside the known lists, in live rows and in the feeds."""
+    """The exchange and interval codes outside the known lists, in live rows and in the feeds.
+
+    Run it before opening a store with ``known_codes``, whose saves and overviews fail on these.
+    """
     data = Dataset(spark, folder)
     sources = {
         "stored_bars": data.live(BARS),
@@ -16,8 +19,7 @@ def check_codes(spark: SparkSession, folder: str) -> DataFrame:
         "bar_feed": data.feed(BARS),
         "tick_feed": data.feed(TICKS),
     }
-    known = validation.code_list(data.read("exchange_codes"), data.read("interval_codes"))
-    return validation.unknown_codes(sources, known)
+    return validation.unknown_codes(sources, data.known_codes())
 
 
 def audit_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Training models on stored history, keeping them, and scoring with what was kept."""
+"""Training models on stored history, keeping them, and scoring with what was kept.
+
+A job that finds its model in ``output`` uses that one and does not train again.
+"""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +20,8 @@ from quotelake.workspace import checkpoint
 def forecast_bar_range(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit the range forecast per interval, write it to ``range_model`` and score held-out bars."""
     examples = checkpoint(bar_range.examples(Dataset(spark, folder).live(BARS)))
-    fitted = bar_range.fit(examples.where("NOT held_out"))
-    model = write_once(fitted, output_folder(spark, output), "range_model")
+    fit = partial(bar_range.fit, examples.where("NOT held_out"))
+    model = write_once(spark, output_folder(spark, output), "range_model", fit)
     scored = bar_range.predict(examples.where("held_out"), model)
     return scored.select(*BARS.key, "actual_range", "predicted_range")
 
@@ -35,9 +39,10 @@ def predict_next_quote_move(
     root = output_folder(spark, output)
     examples = checkpoint(quote_move.examples(Dataset(spark, folder).live(TICKS)))
     held_out = F.col("datetime") >= time_literal(test_from)
-    model = write_once(quote_move.fit(examples.where(~held_out)), root, "quote_move_model")
+    fit = partial(quote_move.fit, examples.where(~held_out))
+    model = write_once(spark, root, "quote_move_model", fit)
     scored = quote_move.predict(examples.where(held_out), model)
-    write_once(quote_move.log_loss(scored), root, "quote_move_loss")
+    write_once(spark, root, "quote_move_loss", partial(quote_move.log_loss, scored))
     return scored.select(*TICKS.key, "went_up", "probability_up")
 
 
@@ -46,6 +51,6 @@ def cluster_series_by_liquidity(
 ) -> DataFrame:
     """Sort the tick series into four liquidity classes, kept in ``liquidity_classes`` for reuse."""
     profiles = checkpoint(liquidity_classes.profiles(Dataset(spark, folder).live(TICKS)))
-    fitted = liquidity_classes.fit(profiles)
-    model = write_once(fitted, output_folder(spark, output), "liquidity_classes")
+    fit = partial(liquidity_classes.fit, profiles)
+    model = write_once(spark, output_folder(spark, output), "liquidity_classes", fit)
     return liquidity_classes.classify(profiles, model)

@@ -68,5 +68,9 @@ def continuous_contracts(spark: SparkSession, folder: str, zone: str = DEFAULT_Z
 def merged_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all live bars and ticks as one sequence, in the order in which they became known."""
     data = Dataset(spark, folder)
-    events = quotes.merged_sequence(data.live(BARS), data.live(TICKS), data.read("interval_codes"))
-    return write_once(events, output_folder(spark, output), "merged_history")
+
+    def merge() -> DataFrame:
+        intervals = data.read("interval_codes")
+        return quotes.merged_sequence(data.live(BARS), data.live(TICKS), intervals)
+
+    return write_once(spark, output_folder(spark, output), "merged_history", merge)

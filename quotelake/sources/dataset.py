@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.records import keyed, live, of_kind
+from quotelake.operators.validation import code_list
 from quotelake.schema import BARS, TICKS, RecordType, to_ddl
 from quotelake.session import suit_wide_rows
 
@@ -57,22 +58,31 @@ class Dataset:
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
     def stored(self, record: RecordType) -> DataFrame:
+        """The bar or tick table as it was before the feed, with its ``deleted`` flags."""
         return self.read(f"stored_{record.kind}s")
 
     def live(self, record: RecordType) -> DataFrame:
+        """The stored rows that are not deleted."""
         return live(self.stored(record)).drop("deleted")
 
     def feed(self, record: RecordType) -> DataFrame:
+        """The rows handed to save calls. Rows with equal ``seq`` are copies of one delivery."""
         return self.read(f"{record.kind}_feed")
 
     def keyed_feed(self, record: RecordType) -> DataFrame:
         """The feed rows with a complete key, whatever else their call holds."""
         return keyed(self.feed(record), record)
 
+    def known_codes(self) -> DataFrame:
+        """The known exchanges and intervals, in the form that a store takes."""
+        return code_list(self.read("exchange_codes"), self.read("interval_codes"))
+
     def loads(self, record: RecordType) -> DataFrame:
+        """The history requests; ``operators.history`` describes their bounds."""
         return of_kind(self.read("load_requests"), record)
 
     def deletes(self, record: RecordType) -> DataFrame:
+        """The delete requests. Each came right after the feed rows up to its ``after_seq``."""
         return of_kind(self.read("delete_requests"), record)
 
     def delete_stream(self, record: RecordType) -> DataFrame:

@@ -125,10 +125,11 @@ class Snapshot:
     def last_stamp(self, column: str) -> int:
         """The current value of a column that rises from each write to the next, at first 0.
 
-        Only the last write is read, and any compaction since, in case retention has dropped it.
+        Only the last write that is still uncompacted is read, and the compactions since.
         """
-        last_write = max((part.batch for part in self.parts if not part.compacted), default=0)
-        recent = [part for part in self.parts if part.batch >= last_write]
+        current = [part for parts in self.current_parts() for part in parts]
+        last_write = max((part.batch for part in current if not part.compacted), default=0)
+        recent = [part for part in current if part.batch >= last_write]
         return self._scan(recent).agg(F.max(column)).first()[0] if recent else 0
 
     def _only(self, parts: Iterable[Part]) -> "Snapshot":

@@ -48,3 +48,22 @@ def test_jobs_are_listed_and_run_by_name(command, odd_data):
     assert "qva2501" in command("run", "tick_overview", odd_data, "--zone", "UTC")
     with pytest.raises(SystemExit):
         command("run", "audit_ticks", odd_data, "--zone", "UTC")
+
+
+def test_a_job_takes_its_store_zone_series_and_range(command, tmp_path):
+    feed = [bar(datetime(2024, 1, 1, hour), hour, seq=hour, batch_id=1) for hour in (1, 2, 3)]
+    data, result = write_dataset(tmp_path / "data", bar_feed=feed), tmp_path / "result"
+    place = "--output", tmp_path / "store", "--zone", "Europe/Berlin", "--to", result
+    bounds = "--start", "2024-01-01 03:00", "--end", "2024-01-01 09:00"
+    command("run", "save_then_load_bars", data, *place, *SERIES, *bounds)
+    assert pq.read_table(result)["volume"].to_pylist() == [2, 3]
+    assert "S1" in command("overview", tmp_path / "store", "bars", "--stored")
+
+
+def test_recording_a_folder_and_refusing_its_unknown_codes(command, tmp_path, empty_data, capsys):
+    data = write_dataset(tmp_path / "data", bar_feed=[bar(datetime(2024, 11, 1, 9), seq=1)])
+    store, progress = tmp_path / "store", tmp_path / "progress"
+    command("record", store, "bars", f"{data}/bar_feed.*", "--progress", progress)
+    with pytest.raises(SystemExit):
+        command("overview", store, "bars", "--codes", empty_data)
+    assert "unknown" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Upkeep jobs can be stopped and repeated."""
 
+import shutil
 from datetime import datetime
 from functools import partial
 
@@ -47,6 +48,20 @@ def test_a_stored_overview_follows_saves_and_deletes(spark, store):
         assert rows_of(overview.rows()) == rows_of(series_extents(store.bars.rows(), BARS))
 
 
+def test_dropping_superseded_folders_loses_no_row_and_no_refresh(spark, store):
+    overview = maintenance.StoredOverview(store.bars)
+    store.bars.put(records_frame(spark, BARS, map(bar, MONTHS)))
+    overview.refresh()
+    store.bars.put(records_frame(spark, BARS, [bar(MONTHS[0].replace(day=6))]))
+    store.bars.table.compact(min_batches=2)
+    for folder in store.bars.table.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    overview.refresh()
+    assert rows_of(overview.rows(), "row_count") == [(4,)]
+    assert store.bars.delete(symbol="S1", exchange="XA", bar_interval="1h") == 4
+
+
 def test_a_migration_resumes_with_the_periods_that_are_missing(spark, store):
     hidden = bar(datetime(2024, 4, 5), deleted=None)
     source = frame(spark, "stored_bars", [*map(bar, MONTHS), hidden])

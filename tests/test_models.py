@@ -124,6 +124,17 @@ def test_liquidity_classes_are_stable_and_each_series_is_in_the_nearest(spark, d
     assert np.allclose(written["centre"].to_pylist(), centres)
 
 
+def test_kept_classes_are_used_for_new_series(spark, tmp_path):
+    def classes_of(*sizes: int) -> list[tuple]:
+        ticks = [tick(START, symbol=str(size), ask_price_1=11, bid_volume_1=size) for size in sizes]
+        folder = write_dataset(tmp_path / str(len(sizes)), stored_ticks=ticks)
+        found = learning.cluster_series_by_liquidity(spark, folder, str(tmp_path / "models"))
+        return rows_of(found.orderBy("mean_size"), "cluster_id")
+
+    assert classes_of(10, 1000, 100_000, 10_000_000) == [(1,), (2,), (3,), (4,)]
+    assert classes_of(90_000) == [(3,)]
+
+
 @pytest.mark.parametrize("sizes", [[5, 5, 5], [5, 5, 9, 9, 9], [5] * 40 + [6, 7, 8]])
 def test_there_are_as_many_classes_as_distinct_profiles_allow(spark, tmp_path, sizes):
     ticks = [
