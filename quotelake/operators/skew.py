@@ -10,7 +10,7 @@ from quotelake.sizes import is_small, slice_rows, task_count
 from quotelake.workspace import checkpoint
 
 _SLICES_PER_TASK = 8
-_FEWEST_SLICES = 3
+_FEWEST_CUTS = 2
 _MAX_SLICES = 1 << 16
 _SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -68,7 +68,7 @@ class Slices:
         # One pass draws enough for the smallest slices; thinning that needs no second pass.
         drawn = checkpoint(self._points.sample(stride / slice_rows(spark), seed=0))
         size = drawn.count()
-        if size < _FEWEST_SLICES * stride:
+        if size <= _FEWEST_CUTS * stride:
             return {}
         enough = stride * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
         sample = drawn.sample(min(1.0, enough / size), seed=1).limit(2 * enough)
@@ -76,4 +76,4 @@ class Slices:
         cuts = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))
         as_json = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES))
         groups = sample.groupBy("point.group_hash").agg(as_json.alias("cuts"))
-        return dict(groups.where(F.size("cuts") > 0).collect())
+        return dict(groups.where(F.size("cuts") >= _FEWEST_CUTS).collect())

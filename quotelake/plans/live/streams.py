@@ -13,17 +13,28 @@ from quotelake.streaming.latest_quotes import LatestQuotes
 
 
 def stream_save_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The bar table after the bar feed has streamed into it, deleted rows included."""
+    """The bar table after the bar feed has streamed into it, deleted rows included.
+
+    The highest ``seq`` of a key wins whenever it arrives. A stream cannot reject a whole call, so a
+    row with a null key is set aside alone, in ``keyless_bars``.
+    """
     return _recorded(Dataset(spark, folder), BARS, output)
 
 
 def stream_save_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The tick table after the tick feed has streamed into it, deleted rows included."""
+    """The tick table after the tick feed has streamed into it, deleted rows included.
+
+    The rules are those of ``stream_save_bars``, with rows set aside in ``keyless_ticks``.
+    """
     return _recorded(Dataset(spark, folder), TICKS, output)
 
 
 def stream_bar_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The live and hidden bars of each series in a replica fed by streams of saves and deletes."""
+    """The live and hidden bars of each series in a replica fed by streams of saves and deletes.
+
+    Either stream may overtake the other. In the end a key is live if it was saved after the last
+    delete of its series.
+    """
     return _replicated(Dataset(spark, folder), BARS, output)
 
 
@@ -33,7 +44,11 @@ def stream_tick_journal(spark: SparkSession, folder: str, output: str | None = N
 
 
 def stream_tick_overview(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The tick overview, begun from the stored ticks and kept current from the feed."""
+    """The tick overview, begun from the stored ticks and kept current from the feed.
+
+    A key counts once, so corrections and repeats add nothing, while a deleted key that is sent
+    again does.
+    """
     data = Dataset(spark, folder)
     overview = summaries.TickOverview(spark, f"{output_folder(spark, output)}/live_tick_overview")
     if overview.summary.is_empty():
@@ -43,24 +58,39 @@ def stream_tick_overview(spark: SparkSession, folder: str, output: str | None =
 
 
 def stream_latest_quotes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The newest quote of every series in the tick feed."""
+    """The newest quote of every series in the tick feed.
+
+    This is the board that a screen or a risk check reads. A correction of the newest tick applies,
+    and a late tick never replaces a newer one.
+    """
     return _followed(Dataset(spark, folder), LatestQuotes, output, "latest_quotes")
 
 
 def stream_minute_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Minute bars from the tick feed, revised whenever a late or corrected tick arrives."""
+    """Minute bars from the tick feed, revised whenever a late or corrected tick arrives.
+
+    A corrected price leaves no trace, not even as a high or low. ``running_volume`` is the day's
+    total as the last tick of the minute gave it.
+    """
     return _followed(Dataset(spark, folder), summaries.MinuteBars, output, "live_minute_bars")
 
 
 def stream_recording_spells(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The unbroken spells in which each series was recorded, so that outages show."""
+    """The unbroken spells in which each series was recorded, so that outages show.
+
+    A silence of more than five minutes ends a spell. A late tick can extend one, or join two.
+    """
     return _followed(Dataset(spark, folder), summaries.RecordingSpells, output, "recording_spells")
 
 
 def stream_gateway_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each sender's hourly volume, missing tags, missing receipt times and delays."""
+    """Each sender's hourly volume, missing tags, missing receipt times and delays.
+
+    ``slow_rows`` were received more than a second after their time, and ``early_rows`` before it,
+    which points to a wrong clock. Rows without a sender count as 'unknown'.
+    """
     return _followed(Dataset(spark, folder), summaries.GatewayHealth, output, "gateway_health")
 
 

@@ -32,19 +32,31 @@ def require_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Per bar series, how much of the feed is already stored and how much is still pending."""
+    """Per bar series, how much of the feed is already stored and how much is still pending.
+
+    This answers whether everything sent has been applied. A key is ``applied`` if it is stored,
+    under any flag, with the values sent last. ``absent`` counts the pending keys that are not
+    stored at all.
+    """
     data = Dataset(spark, folder)
     return reconcile.reconcile(data.stored(BARS), data.keyed_feed(BARS), BARS)
 
 
 def reconcile_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tick series, how much of the feed is already stored and how much is still pending."""
+    """Per tick series, how much of the feed is already stored and how much is still pending.
+
+    The columns are those of ``reconcile_bars``. The name and the time of receipt must match too.
+    """
     data = Dataset(spark, folder)
     return reconcile.reconcile(data.stored(TICKS), data.keyed_feed(TICKS), TICKS)
 
 
 def bar_save_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Which keys saving the bar feed would insert, revive, update or leave unchanged."""
+    """Which keys saving the bar feed would insert, revive, update or leave unchanged.
+
+    This is a dry run for whoever depends on the table. Calls with a null key are left out, as a
+    save would do. ``changed_measures`` counts the measures that would differ from the stored row.
+    """
     data = Dataset(spark, folder)
     saves = validation.accepted_rows(data.feed(BARS), BARS)
     changes = reconcile.save_changes(data.stored(BARS), saves, BARS)
@@ -53,37 +65,64 @@ def bar_save_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bar_revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every state of every bar, with the stretch of the feed during which it held."""
+    """Every state of every bar, with the stretch of the feed during which it held.
+
+    A save overwrites, so this is the only record of corrections. Revisions count from 1;
+    ``from_seq`` is null for the stored state and ``to_seq`` for the current one.
+    """
     data = Dataset(spark, folder)
     return journal.revisions(data.stored(BARS), data.keyed_feed(BARS), BARS)
 
 
 def tick_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The tick keys where saving loses data, because different ticks share a timestamp."""
+    """The tick keys where saving loses data, because different ticks share a timestamp.
+
+    Some exchanges stamp whole seconds. ``content_count`` is the number of different ticks, by name
+    and measures, and the one with ``winning_seq`` is all that a save would keep.
+    """
     return feeds.colliding_ticks(Dataset(spark, folder).feed(TICKS))
 
 
 def tick_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How far out of order the ticks of each series arrive, and how often on an earlier day."""
+    """How far out of order the ticks of each series arrive, and how often on an earlier day.
+
+    A tick is late if one with a later time arrived before it. Those from an earlier day reopen a
+    partition, and the longest delay shows how long a consumer would have to wait.
+    """
     return feeds.lateness(Dataset(spark, folder).feed(TICKS), TICKS)
 
 
 def compare_gateways(spark: SparkSession, folder: str) -> DataFrame:
-    """How often senders of the same bars agree, and which of them is first."""
+    """How often senders of the same bars agree, and which of them is first.
+
+    The store does not keep the sender, so only the feed can tell. For each key a sender's last
+    values count, and its first arrival.
+    """
     return feeds.gateway_agreement(Dataset(spark, folder).feed(BARS))
 
 
 def approx_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many distinct keys and series each bar month and tick day would receive."""
+    """About how many distinct keys and series each bar month and tick day would receive.
+
+    This sizes a save in one pass, without shuffling keys. Estimates are within a few percent.
+    """
     data = Dataset(spark, folder)
     return for_bars_and_ticks(spark, lambda record: sizing.feed_size(data.feed(record), record))
 
 
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The median and tail delay of ticks, per exchange and day."""
+    """The median and tail delay of ticks, per exchange and day.
+
+    The delay runs from the exchange's time to that of receipt, and is negative where a sender's
+    clock is behind. The count and the maximum are exact, and the quantiles are estimates.
+    """
     return sizing.latency_quantiles(Dataset(spark, folder).feed(TICKS))
 
 
 def approx_busiest_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The series that make up at least 1% of a day of the tick feed, for capacity planning."""
+    """The series that make up at least 1% of a day of the tick feed, for capacity planning.
+
+    ``approx_rows`` is an estimate and ``day_rows`` is exact. Series just below 1% may be listed
+    too.
+    """
     return sizing.busiest_series(Dataset(spark, folder).feed(TICKS))

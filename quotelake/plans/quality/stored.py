@@ -23,34 +23,58 @@ def check_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The live bars with missing, impossible or misaligned values, one row per problem."""
+    """The live bars with missing, impossible or misaligned values, one row per problem.
+
+    Saves check no values, so this is where bad bars are found. ``audits.bar_problems`` names the
+    rules.
+    """
     return audits.bar_problems(Dataset(spark, folder).live(BARS))
 
 
 def audit_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The live ticks with no price, a broken book or a trade beyond the limits, by problem."""
+    """The live ticks with no price, a broken book or a trade beyond the limits, by problem.
+
+    A price of 0 means that there is none, while negative prices are real. ``audits.tick_problems``
+    names the rules.
+    """
     return audits.tick_problems(Dataset(spark, folder).live(TICKS))
 
 
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of missing minute bars in each series, over the minutes its exchange was open."""
+    """The runs of missing minute bars in each series, over the minutes its exchange was open.
+
+    These are the ranges to download again. A run goes on across breaks, nights and holidays, and
+    only lies between the first and the last live bar of its series.
+    """
     data = Dataset(spark, folder)
     return sessions.minute_gaps(data.live(BARS), data.read("trading_sessions"))
 
 
 def off_session_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The live ticks stamped outside the sessions of their exchange, with the nearest sessions."""
+    """The live ticks stamped outside the sessions of their exchange, with the nearest sessions.
+
+    Such ticks are mostly stale snapshots, and would make bars where no trading was. A session
+    includes its open but not its close. An exchange without sessions has all its ticks listed.
+    """
     data = Dataset(spark, folder)
     outside = sessions.off_session(data.live(TICKS), data.read("trading_sessions"))
     return outside.select(*TICKS.key, "previous_close", "next_open", "last_price")
 
 
 def check_bars_against_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the recorded ticks of each minute stay inside the range of its stored bar."""
+    """Whether the recorded ticks of each minute stay inside the range of its stored bar.
+
+    The two tables come from different senders, so ``ticks_outside`` above 0 means that one of them
+    is wrong. Bars without a priced tick are not listed.
+    """
     data = Dataset(spark, folder)
     return audits.bars_against_ticks(data.live(BARS), data.live(TICKS))
 
 
 def clip_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """The bad prints that repeated outlier clipping finds in each tick series and day."""
+    """The bad prints that repeated outlier clipping finds in each tick series and day.
+
+    One large spike inflates the deviation and hides smaller ones, so clipping is repeated until it
+    removes nothing. The table is not changed.
+    """
     return spikes.price_spikes(Dataset(spark, folder).live(TICKS))

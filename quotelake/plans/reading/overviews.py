@@ -11,12 +11,19 @@ from quotelake.sources.dataset import Dataset
 
 
 def bar_overview(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every bar series with its live count and its first and last time, in series order."""
+    """Every bar series with its live count and its first and last time, in series order.
+
+    This tells a user what can be loaded. A wholly deleted series is absent. Tags sort as text, so
+    '1h' comes before '1m'. ``db_start`` and ``db_end`` are on the clock of ``zone``.
+    """
     return overview.overview(Dataset(spark, folder).stored(BARS), BARS, zone)
 
 
 def tick_overview(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every tick series with its live count and its first and last time, in series order."""
+    """Every tick series with its live count and its first and last time, in series order.
+
+    A wholly deleted series is absent. ``db_start`` and ``db_end`` are on the clock of ``zone``.
+    """
     return overview.overview(Dataset(spark, folder).stored(TICKS), TICKS, zone)
 
 
@@ -30,13 +37,21 @@ def sort_by_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def instrument_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Each instrument with its current name, its bar intervals and its live history."""
+    """Each instrument with its current name, its bar intervals and its live history.
+
+    This is one list over both tables, for choosing what to test. The name is the latest that a tick
+    gave and that is not empty.
+    """
     data = Dataset(spark, folder)
     return overview.catalog(data.stored(BARS), data.stored(TICKS))
 
 
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """What each bar month and tick day holds, and how many feed keys would land in it."""
+    """What each bar month and tick day holds, and how many feed keys would land in it.
+
+    This shows which partitions a save would touch and which hold mostly deleted rows. ``new_keys``
+    are the ``feed_keys`` that are not stored under any flag.
+    """
     data = Dataset(spark, folder)
 
     def summary(record: RecordType) -> DataFrame:
@@ -46,5 +61,10 @@ def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar series that have fallen behind their exchange, with the range to download."""
+    """The bar series that have fallen behind their exchange, with the range to download.
+
+    A series is compared with all of the same exchange and interval. Its download runs from after
+    ``last_datetime`` to their latest time, ``target_datetime``, and should bring ``times_behind``
+    bars.
+    """
     return overview.series_behind(Dataset(spark, folder).stored(BARS))

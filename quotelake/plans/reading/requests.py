@@ -12,13 +12,22 @@ from quotelake.sources.dataset import Dataset
 
 
 def load_bars(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The live bars in the inclusive range of every bar request, numbered oldest first."""
+    """The live bars in the inclusive range of every bar request, numbered oldest first.
+
+    All requests are served in one pass. Bounds are wall-clock times at the request's own offset, or
+    else in ``zone``, on whose clock ``db_datetime`` shows each bar. A null tag or bound, an unknown
+    series or a reversed range gets no rows.
+    """
     data = Dataset(spark, folder)
     return history.serve(data.stored(BARS), data.loads(BARS), BARS, zone)
 
 
 def load_ticks(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The live ticks in the inclusive range of every tick request, numbered oldest first."""
+    """The live ticks in the inclusive range of every tick request, numbered oldest first.
+
+    Requests are read as in ``load_bars``. Each tick comes with its whole book, and with its time of
+    receipt on both clocks.
+    """
     data = Dataset(spark, folder)
     return history.serve(data.stored(TICKS), data.loads(TICKS), TICKS, zone)
 
@@ -26,13 +35,21 @@ def load_ticks(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> Da
 def load_warmup_bars(
     spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, depth: int = 30
 ) -> DataFrame:
-    """The last ``depth`` live bars before each bar request, which a strategy needs to warm up."""
+    """The last ``depth`` live bars before each bar request, which a strategy needs to warm up.
+
+    The bars lie strictly before ``start_time``, however long before. ``bars_back`` is 1 for the
+    nearest.
+    """
     data = Dataset(spark, folder)
     return history.warm_up(data.stored(BARS), data.loads(BARS), BARS, zone, depth)
 
 
 def load_bars_as_of(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The bars that each request saw when it was made, so that a backtest can be repeated."""
+    """The bars that each request saw when it was made, so that a backtest can be repeated.
+
+    A request sees the saves and deletes up to its ``after_seq``, and no later correction.
+    ``version_seq`` names the feed row that it saw, or is null for a bar that was already stored.
+    """
     return _served_as_of(Dataset(spark, folder), BARS, zone)
 
 
@@ -42,7 +59,12 @@ def load_ticks_as_of(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE)
 
 
 def request_coverage(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """How many rows each load request would get, and why an answer is empty or may be short."""
+    """How many rows each load request would get, and why an answer is empty or may be short.
+
+    ``status`` is the first that applies: 'invalid' for a null tag or bound or a reversed range,
+    'unknown' for a series that was never stored, 'deleted' for one without live rows, 'empty' for a
+    range without any, 'partial' for a range that reaches past the live rows, else 'covered'.
+    """
     data = Dataset(spark, folder)
 
     def coverage(record: RecordType) -> DataFrame:
@@ -91,7 +113,11 @@ def count_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_series(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the delete requests: the live rows and periods of each series that they name."""
+    """A dry run of the delete requests: the live rows and periods of each series that they name.
+
+    ``periods`` is the number of partitions that the delete would write to. A series that is unknown
+    or already deleted is listed with zeros.
+    """
     data = Dataset(spark, folder)
     return for_bars_and_ticks(
         spark,
@@ -100,7 +126,11 @@ def count_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journal_delete_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many live rows each delete hid, given the saves that had arrived by then."""
+    """How many live rows each delete hid, given the saves that had arrived by then.
+
+    This audits the counts that delete calls returned between saves. A key counts once however often
+    it was saved, and again for a later delete if it was saved in between.
+    """
     data = Dataset(spark, folder)
 
     def counts(record: RecordType) -> DataFrame:

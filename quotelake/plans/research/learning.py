@@ -18,7 +18,12 @@ from quotelake.workspace import checkpoint
 
 
 def forecast_bar_range(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Fit the range forecast per interval, write it to ``range_model`` and score held-out bars."""
+    """Fit the range forecast per interval, write it to ``range_model`` and score held-out bars.
+
+    The range, the logarithm of high over low, serves to size stops and positions. It is a linear
+    function of the range before and of the mean of the five before. The latest fifth of each series
+    is held out.
+    """
     examples = checkpoint(bar_range.examples(Dataset(spark, folder).live(BARS)))
     fit = partial(bar_range.fit, examples.where("NOT held_out"))
     model = write_once(spark, output_folder(spark, output), "range_model", fit)
@@ -49,7 +54,11 @@ def predict_next_quote_move(
 def cluster_series_by_liquidity(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Sort the tick series into four liquidity classes, kept in ``liquidity_classes`` for reuse."""
+    """Sort the tick series into four liquidity classes, kept in ``liquidity_classes`` for reuse.
+
+    Series of one class can share assumptions about trading costs. The classes come from k-means on
+    the number of quotes, the mean spread and the mean size, and are numbered by rising activity.
+    """
     profiles = checkpoint(liquidity_classes.profiles(Dataset(spark, folder).live(TICKS)))
     fit = partial(liquidity_classes.fit, profiles)
     model = write_once(spark, output_folder(spark, output), "liquidity_classes", fit)

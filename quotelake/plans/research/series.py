@@ -10,14 +10,22 @@ from quotelake.sources.dataset import Dataset
 
 
 def ticks_to_minute_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build minute bars from the recorded ticks and save them as a bar table."""
+    """Build minute bars from the recorded ticks and save them as a bar table.
+
+    Prices come from the last trades. Volume and turnover are the rises of the ticks' running
+    totals. A minute without a priced tick gets no bar.
+    """
     bars = open_store(spark, output).bars
     bars.put(candles.bars_from_ticks(Dataset(spark, folder).live(TICKS)))
     return bars.live()
 
 
 def resample_hourly_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Combine the minute bars into hourly bars and save them as a bar table."""
+    """Combine the minute bars into hourly bars and save them as a bar table.
+
+    Hours are those of UTC. Minute bars without four finite prices are left out, and an incomplete
+    hour still gets a bar.
+    """
     bars = open_store(spark, output).bars
     bars.put(candles.resample(Dataset(spark, folder).live(BARS)))
     return bars.live()
@@ -31,13 +39,21 @@ def resample_weekly_bars(spark: SparkSession, folder: str, output: str | None =
 
 
 def daily_bars_by_session(spark: SparkSession, folder: str) -> DataFrame:
-    """Combine minute bars by trading day, with an evening session counted towards the next day."""
+    """Combine minute bars by trading day, with an evening session counted towards the next day.
+
+    A calendar day would split the night session from the day that settles it. Bars outside every
+    session are left out, and ``minute_bars`` shows how complete a day is.
+    """
     data = Dataset(spark, folder)
     return candles.session_days(data.live(BARS), data.read("trading_sessions"))
 
 
 def aligned_daily_closes(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily closes of all series on their exchange's trading days, carried over gaps."""
+    """The daily closes of all series on their exchange's trading days, carried over gaps.
+
+    Portfolio figures need a price for every series on every day. No later price is ever used:
+    ``source_day`` is the day that a close stems from.
+    """
     data = Dataset(spark, folder)
     return sessions.closes_on_trading_days(
         data.live(BARS), data.read("exchange_codes"), data.read("trading_sessions")
@@ -45,28 +61,48 @@ def aligned_daily_closes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_at_bar_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Every minute bar with the last quote recorded before it ended, for realistic fills."""
+    """Every minute bar with the last quote recorded before it ended, for realistic fills.
+
+    The best prices and sizes all come from one tick, and ``quote_age_micros`` tells how stale it
+    was. A bar without any earlier tick stays, with nulls.
+    """
     data = Dataset(spark, folder)
     return quotes.closing_quotes(data.live(BARS), data.live(TICKS))
 
 
 def daily_liquidity(spark: SparkSession, folder: str) -> DataFrame:
-    """The time-weighted spread and book depth of each tick series and day."""
+    """The time-weighted spread and book depth of each tick series and day.
+
+    These estimate the cost of trading. A quote weighs as long as it held, but at most a minute, so
+    that breaks and outages do not count. The spread is in basis points of the middle price.
+    """
     return quotes.liquidity_by_day(Dataset(spark, folder).live(TICKS))
 
 
 def bar_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """Returns, 20-bar averages, volatility and drawdown over the whole history of each series."""
+    """Returns, 20-bar averages, volatility and drawdown over the whole history of each series.
+
+    No value depends on a later bar, so all are safe to trade on in a backtest. Bars without a
+    positive close are skipped, and a window that is not yet full gives null.
+    """
     return indicators.with_indicators(Dataset(spark, folder).live(BARS))
 
 
 def continuous_contracts(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One back-adjusted daily series per futures product, following the largest open interest."""
+    """One back-adjusted daily series per futures product, following the largest open interest.
+
+    Each delivery month trades only for a while, so long backtests need them spliced. ``rolled``
+    marks a change of symbol, and ``adjusted_close`` is scaled so that no roll shows as a return.
+    """
     return futures.continuous_series(Dataset(spark, folder).live(BARS), zone)
 
 
 def merged_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write all live bars and ticks as one sequence, in the order in which they became known."""
+    """Write all live bars and ticks as one sequence, in the order in which they became known.
+
+    A backtest can replay the folder ``merged_history`` by ``position`` without looking ahead,
+    because a bar is placed at its end, ``known_at``.
+    """
     data = Dataset(spark, folder)
 
     def merge() -> DataFrame:

@@ -13,12 +13,20 @@ HISTORY_GATEWAYS = ("HIST1", "HIST2")
 
 
 def delete_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Flag the requested bar series as deleted, and tell each request how many bars it hid."""
+    """Flag the requested bar series as deleted, and tell each request how many bars it hid.
+
+    Requests apply in ``request_id`` order, so a repeat hides nothing. No row is removed, and all
+    flags are written at once. ``flagged_rows`` and ``stored_rows`` describe the series afterwards;
+    an unknown series or a null tag gives zeros.
+    """
     return _deleted(Dataset(spark, folder), BARS, output)
 
 
 def delete_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Flag the requested tick series as deleted, and tell each request how many ticks it hid."""
+    """Flag the requested tick series as deleted, and tell each request how many ticks it hid.
+
+    The rules and columns are those of ``delete_bars``.
+    """
     return _deleted(Dataset(spark, folder), TICKS, output)
 
 
@@ -32,12 +40,20 @@ def revive_on_resave(spark: SparkSession, folder: str, output: str | None = None
 
 
 def replay_bar_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the bar table from its snapshot and the saves and deletes that followed."""
+    """Rebuild the bar table from its snapshot and the saves and deletes that followed.
+
+    This recovers a lost table. Only keys saved after the last delete of their series end up live;
+    the others stay hidden with their latest values. Calls with a null key are skipped and recorded
+    in ``rejected_bar_calls``.
+    """
     return _replayed(Dataset(spark, folder), BARS, output)
 
 
 def replay_tick_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the tick table from its snapshot and the saves and deletes that followed."""
+    """Rebuild the tick table from its snapshot and the saves and deletes that followed.
+
+    The rules are those of ``replay_bar_journal``, with rejections in ``rejected_tick_calls``.
+    """
     return _replayed(Dataset(spark, folder), TICKS, output)
 
 
@@ -47,7 +63,12 @@ def replace_bar_series(
     output: str | None = None,
     gateways: tuple[str, ...] = HISTORY_GATEWAYS,
 ) -> DataFrame:
-    """Replace each series that ``gateways`` sent, and count the bars that did not come back."""
+    """Replace each series that ``gateways`` sent, and count the bars that did not come back.
+
+    A fresh download supersedes all that was stored for its series, also at times that it lacks. Per
+    series, ``deleted_count`` bars were live before, of which the download ``revived`` some and left
+    the rest ``still_hidden``. The extent is that of the new live bars.
+    """
     data = Dataset(spark, folder)
     bars = restored_table(data, BARS, output)
     download = data.keyed_feed(BARS).where(F.col("gateway_name").isin(*gateways))

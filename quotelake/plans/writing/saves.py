@@ -21,7 +21,12 @@ EXAMPLE_SERIES = {"symbol": "qva2501", "exchange": "XFA", "bar_interval": "1h"}
 
 
 def init_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Count what both tables hold when a store is created, and when it is filled and reopened."""
+    """Count what both tables hold when a store is created, and when it is filled and reopened.
+
+    Opening a store creates whatever table is absent and never touches data, so any client may do it
+    at any time. There is one row for each ``stage`` and table, with its stored rows, its live rows
+    and its periods.
+    """
 
     def contents(stage: str, store: MarketStore) -> list[DataFrame]:
         return [
@@ -45,12 +50,22 @@ def init_tables(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def save_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The bar table after the bar feed is checked and saved, deleted rows included."""
+    """The bar table after the bar feed is checked and saved, deleted rows included.
+
+    The table starts from the stored bars. A save call with a null key is rejected whole and
+    recorded in ``rejected_bar_calls``. Of the other rows the highest ``seq`` of a key replaces the
+    stored row and is live, so corrections and late bars always apply.
+    """
     return _saved(Dataset(spark, folder), BARS, output).rows()
 
 
 def save_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The tick table after the tick feed is checked and saved, deleted rows included."""
+    """The tick table after the tick feed is checked and saved, deleted rows included.
+
+    The rules are those of ``save_bars``, with rejections in ``rejected_tick_calls``. Different
+    ticks of a series that share a timestamp collapse into the one sent last; ``tick_collisions``
+    shows them beforehand.
+    """
     return _saved(Dataset(spark, folder), TICKS, output).rows()
 
 
@@ -63,7 +78,11 @@ def save_then_load_bars(
     start: datetime = datetime(2024, 10, 25, 9),
     end: datetime = datetime(2024, 11, 5, 14),
 ) -> DataFrame:
-    """Save the whole bar feed, then load one series between two wall-clock times in ``zone``."""
+    """Save the whole bar feed, then load one series between two wall-clock times in ``zone``.
+
+    This is the whole path from a feed to a backtest. ``output`` is the store, both bounds are
+    inclusive, and ``position`` numbers the live bars from the oldest.
+    """
     bars = _saved(Dataset(spark, folder), BARS, output, zone).load(start, end, **series)
     return with_position(bars, ["datetime"]).select("datetime", "position", *bars.columns[1:])
 

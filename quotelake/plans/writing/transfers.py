@@ -15,7 +15,11 @@ from quotelake.sources.folder import Folder
 def import_bar_files(
     spark: SparkSession, folder: str, output: str | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """The bar table made from the lines of history files. Bad lines go to ``bad_bar_lines``."""
+    """The bar table made from the lines of history files. Bad lines go to ``bad_bar_lines``.
+
+    Each line holds the three tags, a time and the seven measures. A time without an offset is read
+    in ``zone``. Files may overlap and spell one instant differently; the line read last wins.
+    """
     store = open_store(spark, output, zone)
     store.import_bar_lines(Dataset(spark, folder).read("bar_lines"))
     return store.bars.live()
@@ -24,7 +28,11 @@ def import_bar_files(
 def import_tick_messages(
     spark: SparkSession, folder: str, output: str | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """The tick table made from JSON messages. Bad messages go to ``bad_tick_messages``."""
+    """The tick table made from JSON messages. Bad messages go to ``bad_tick_messages``.
+
+    A message is one JSON object with at least ``symbol``, ``exchange`` and ``datetime``. A time
+    without an offset is read in ``zone``. For one key the message that arrived last wins whole.
+    """
     store = open_store(spark, output, zone)
     store.import_tick_messages(Dataset(spark, folder).read("tick_messages"))
     return store.ticks.live()
@@ -45,7 +53,11 @@ def optional_localtime_in(spark: SparkSession, folder: str, zone: str = DEFAULT_
 def export_bar_files(
     spark: SparkSession, folder: str, output: str | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """Write all live bars as comma-separated files with times in ``zone``, and read them back."""
+    """Write all live bars as comma-separated files with times in ``zone``, and read them back.
+
+    The files, in ``bar_files``, are meant for other tools, and reading them back shows that they
+    lose nothing: not odd tags, exact numbers or the difference between null and NaN.
+    """
     return _exported(Dataset(spark, folder), BARS, output, zone)
 
 
@@ -57,7 +69,12 @@ def export_tick_files(
 
 
 def migrate_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Copy all live bars and ticks into a new store, verify the copy and describe each series."""
+    """Copy all live bars and ticks into a new store, verify the copy and describe each series.
+
+    Deleted rows stay behind, which is the only way to be rid of them. ``copied_rows`` and the times
+    are read from the new store, and ``dropped_rows`` counts what was left. A stopped run resumes
+    without duplicates, and a copy that differs from the source raises an error.
+    """
     data, store = Dataset(spark, folder), open_store(spark, output)
     return for_bars_and_ticks(
         spark, lambda record: maintenance.migrate(data.stored(record), store.of(record))

@@ -9,6 +9,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression is most of the cost of a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Saves and micro-batches repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
@@ -37,5 +40,7 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # This one JVM runs all tasks, so throughput matters more than short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     return open_session(local | (settings or {}))

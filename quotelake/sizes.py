@@ -5,7 +5,7 @@ The settings steer the layout of the work and never change a result:
 ``spark.quotelake.smallInputBytes``
     A step whose input tables are all below this size runs as a plain join or window.
 ``spark.quotelake.sliceRows``
-    A group with fewer rows than this is never worth cutting.
+    A busy group is never cut into slices of fewer rows than about this.
 ``spark.quotelake.broadcastBytes``
     The largest measured size of a table that may be sent to every executor.
 """
@@ -19,7 +19,7 @@ BROADCAST_BYTES_SETTING = "spark.quotelake.broadcastBytes"
 
 DEFAULTS = {
     SMALL_INPUT_SETTING: 8 << 20,
-    SLICE_ROWS_SETTING: 50_000,
+    SLICE_ROWS_SETTING: 20_000,
     BROADCAST_BYTES_SETTING: 64 << 20,
 }
 

@@ -6,7 +6,7 @@ from quotelake import MarketStore
 from quotelake.session import local_session
 from quotelake.workspace import SHARED_FOLDER_SETTING
 from tests.odd_market import OddMarket
-from tests.support import AS_IF_HUGE, settings, write_dataset
+from tests.support import AS_IF_HUGE, AS_IF_LARGE, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):
@@ -41,6 +47,11 @@ def odd_data(tmp_path_factory) -> str:
     return OddMarket(seed=1).write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def more_odd_data(tmp_path_factory) -> str:
+    return OddMarket(seed=2).write(tmp_path_factory.mktemp("more_odd"))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))

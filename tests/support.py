@@ -15,9 +15,11 @@ from quotelake.schema import BARS, TICKS, RecordType, to_ddl
 from quotelake.sizes import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
 from quotelake.sources.dataset import SCHEMAS
 
+# Makes small inputs take the paths of large ones: side tables are measured and then broadcast.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0"}
+
 # Makes small inputs take the paths of huge ones: groups are cut and no side table is broadcast.
-AS_IF_HUGE = {
-    SMALL_INPUT_SETTING: "0",
+AS_IF_HUGE = AS_IF_LARGE | {
     SLICE_ROWS_SETTING: "3",
     BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -96,7 +98,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
 
 def cut_at(rows: int) -> dict[str, str]:
     """Settings under which even a tiny input is sampled and cut into slices of ``rows``."""
-    return {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: str(rows)}
+    return AS_IF_LARGE | {SLICE_ROWS_SETTING: str(rows)}
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quotelake.plans import all_jobs, expected_sql
-from tests.support import AS_IF_HUGE, assert_same_rows, duck, rows_of
+from tests.support import AS_IF_HUGE, AS_IF_LARGE, assert_same_rows, duck, rows_of
 
 JOBS = all_jobs()
 
@@ -20,7 +20,12 @@ WITHOUT_SQL = {
     "cluster_series_by_liquidity",
 }
 
-SETTINGS_BY_DATASET = {"sample_data": {}, "odd_data": AS_IF_HUGE, "empty_data": {}}
+SETTINGS_BY_DATASET = {
+    "sample_data": AS_IF_LARGE,
+    "odd_data": AS_IF_HUGE,
+    "more_odd_data": {},
+    "empty_data": AS_IF_LARGE,
+}
 
 
 @pytest.fixture(scope="module")

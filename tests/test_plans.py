@@ -1,17 +1,22 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 from datetime import UTC, datetime
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from quotelake import BARS, TICKS
 from quotelake.operators import records
+from quotelake.operators.joins import lookup
 from quotelake.operators.overview import series_extents
-from quotelake.plans.quality import stored
+from quotelake.plans.quality import feeds, stored
+from quotelake.plans.reading import requests
 from quotelake.plans.research import series
+from quotelake.sizes import is_small
 from quotelake.sources.dataset import Dataset
-from quotelake.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from quotelake.workspace import SHARED_FOLDER_SETTING, new_folder, run_together, shared_folder
 from tests.support import bar, records_frame
 
 
@@ -70,6 +75,47 @@ def test_the_window_of_a_heavy_series_is_partitioned_by_slice(spark, odd_data, a
     assert "_slice" in shuffles[0]
 
 
+def test_a_join_on_few_series_pushes_their_symbols_down(spark, odd_data, as_if_large, plan):
+    wanted = spark.sql("VALUES ('007', 'XNW'), (NULL, 'XNW') AS wanted(symbol, exchange)")
+    found = lookup(Dataset(spark, odd_data).stored(TICKS), wanted, TICKS.series, "left_semi")
+    [pushed] = [line for line in plan(found).splitlines() if line.startswith("PushedFilters")]
+    assert "007" in pushed
+    assert [row.symbol for row in found.select("symbol").distinct().collect()] == ["007"]
+
+
+def test_reconciling_shuffles_each_side_once_and_no_measure(spark, odd_data, as_if_huge, plan):
+    steps = plan(feeds.reconcile_ticks(spark, odd_data)).split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step]
+    assert len([step for step in shuffles if "_key_hash" in step]) == 2
+    assert not any("price" in step for step in shuffles)
+
+
+@pytest.mark.parametrize("job", [requests.load_ticks, requests.request_coverage, stored.bar_gaps])
+def test_ranges_are_joined_by_equality(spark, odd_data, as_if_huge, plan, job):
+    text = plan(job(spark, odd_data))
+    assert not any(name in text for name in ("Cartesian", "NestedLoop", "SinglePartition"))
+
+
+def test_one_large_input_makes_a_step_large(spark):
+    few, many = spark.range(10), spark.range(10**9)
+    assert is_small(few, few.union(few))
+    assert not is_small(few, few.join(many.limit(1), "id"))
+
+
+def test_actions_run_together_inherit_job_properties_without_sharing_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2)
+
+    def inherited_and_own(label: str) -> tuple[str, str]:
+        inherited = context.getLocalProperty("label")
+        context.setLocalProperty("label", label)
+        both_have_set.wait(timeout=30)
+        return inherited, context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "caller")
+    seen = run_together(spark, partial(inherited_and_own, "a"), partial(inherited_and_own, "b"))
+    assert seen == [("caller", "a"), ("caller", "b")]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "a").startswith(f"file:{spark.conf.get(SHARED_FOLDER_SETTING)}/")
 
