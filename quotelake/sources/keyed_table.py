@@ -2,8 +2,8 @@
 
 Every write is one folder, made by Spark's writer under a hidden name and then renamed::
 
-    batch=1/compacted=true/period=2024-10-01/part-....parquet
-    batch=2/compacted=false/period=2024-10-01/part-....parquet
+    batch=7/level=1/period=2024-10-01/part-....parquet
+    batch=8/level=0/period=2024-10-01/part-....parquet
 
 Overwriting partitions would rewrite a whole month for one corrected bar, break running readers and
 lose rows if it were stopped halfway. Here no file is ever changed. So a write costs what it changes
@@ -16,6 +16,7 @@ import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from quotelake.sizes import fits_broadcast, is_small
 from quotelake.sources.folder import Folder
 from quotelake.workspace import reusable
 
-# Jobs that write again and again compact a period once it has gathered this many batches.
+# Once a period has gathered this many parts of one level, the next write merges them first.
 ROUTINE_BATCHES = 16
 
 _LAYOUT_FOLDER = "_layout"
@@ -41,19 +42,18 @@ class WriteConflict(RuntimeError):
 
 
 class Part(NamedTuple):
-    """The rows of one batch in one period. A compacted part replaces all earlier ones."""
+    """The rows of one batch in one period.
+
+    A write has ``level`` 0. A compaction replaces all earlier parts of a lower level than its own.
+    """
 
     batch: int
-    compacted: bool
+    level: int
     period: date
 
     @property
     def folder(self) -> str:
-        return f"batch={self.batch}/{_layer(self.compacted)}/period={self.period}"
-
-
-def _layer(compacted: bool) -> str:
-    return f"compacted={str(compacted).lower()}"
+        return f"batch={self.batch}/level={self.level}/period={self.period}"
 
 
 @dataclass(frozen=True)
@@ -74,15 +74,14 @@ class Snapshot:
 
     def changes_since(self, version: int) -> "Snapshot":
         """What was upserted after batch ``version``."""
-        return self._only(p for p in self.parts if p.batch > version and not p.compacted)
+        return self._only(p for p in self.parts if p.batch > version and p.level == 0)
 
     def current_parts(self) -> list[list[Part]]:
         """For each period the parts that no compaction has replaced, oldest first."""
         by_period: dict[date, list[Part]] = {}
         for part in self.parts:
-            if part.compacted:
-                by_period[part.period] = []
-            by_period.setdefault(part.period, []).append(part)
+            kept = [older for older in by_period.get(part.period, []) if older.level >= part.level]
+            by_period[part.period] = [*kept, part]
         return list(by_period.values())
 
     def rows(self) -> DataFrame:
@@ -96,7 +95,7 @@ class Snapshot:
             if any(len(parts) > 2 for parts in changed):
                 changes = latest(changes, key, "batch")
             rows = rows.unionByName(upsert(oldest, changes, key))
-        return rows.drop("batch", "compacted")
+        return rows.drop("batch", "level")
 
     def written_rows(self) -> DataFrame:
         """A plain scan that may show overwritten rows too, which is enough to look for a key."""
@@ -128,7 +127,7 @@ class Snapshot:
         Only the last write that is still uncompacted is read, and the compactions since.
         """
         current = [part for parts in self.current_parts() for part in parts]
-        last_write = max((part.batch for part in current if not part.compacted), default=0)
+        last_write = max((part.batch for part in current if part.level == 0), default=0)
         recent = [part for part in current if part.batch >= last_write]
         return self._scan(recent).agg(F.max(column)).first()[0] if recent else 0
 
@@ -138,7 +137,7 @@ class Snapshot:
     def _scan(self, parts: Iterable[Part]) -> DataFrame:
         table = self.table
         folders = [f"{table.path}/{part.folder}" for part in parts]
-        schema = f"{to_ddl(table.spec.types)}, batch bigint, compacted string, period date"
+        schema = f"{to_ddl(table.spec.types)}, batch bigint, level int, period date"
         rows = table.spark.read.schema(schema).option("basePath", table.path).parquet(*folders)
         # The limit tells the optimizer that there is nothing to scan.
         return rows if folders else rows.limit(0)
@@ -177,10 +176,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> Snapshot:
         """Replace or add whole rows, whatever the table holds."""
+        self._merge_crowded_parts()
         return self._write(rows)
 
     def update(self, derive: Callable[[Snapshot], DataFrame]) -> Snapshot:
         """Upsert rows derived from the table, starting over if another write hits their keys."""
+        self._merge_crowded_parts()
         for _ in range(_WRITE_ATTEMPTS):
             source = self.snapshot()
             if written := self._write(derive(source), source=source):
@@ -197,20 +198,14 @@ class KeyedTable:
         return self.update(lambda snapshot: snapshot.unseen(rows, order_by))
 
     def compact(self, min_batches: int = 1) -> set[date]:
-        """Rewrite the periods with at least ``min_batches`` uncompacted batches, and name them.
+        """Rewrite each period of at least ``min_batches`` parts as one, and name those periods.
 
         The new files are clustered by key, so that a load skips those of other series. If one of
         these periods is written to meanwhile, nothing changes; a later call will catch up.
         """
-        source = self.snapshot()
-        due = {
-            parts[0].period
-            for parts in source.current_parts()
-            if sum(not part.compacted for part in parts) >= min_batches
-        }
-        if due and self._write(source.in_periods(due).rows(), source=source, compacted=True):
-            return due
-        return set()
+        now = self.snapshot()
+        untidy = (parts for parts in now.current_parts() if len(parts) > 1 or parts[0].level == 0)
+        return self._merge(now, untidy, min_batches)
 
     def superseded_folders(self) -> list[str]:
         """What compaction has replaced, for a retention job to drop once older readers are done."""
@@ -224,27 +219,46 @@ class KeyedTable:
         }
         return sorted(f"{self.path}/{folder}" for folder in folders)
 
+    def _merge_crowded_parts(self) -> None:
+        """Keep the parts of a period few without rewriting its bulk for every few late rows.
+
+        Only parts of like level are merged, so the number of times that a row is rewritten grows
+        with the logarithm of the number of writes.
+        """
+        for level in count():
+            now = self.snapshot()
+            recent = ([p for p in parts if p.level <= level] for parts in now.current_parts())
+            if not self._merge(now, recent, ROUTINE_BATCHES):
+                return
+
+    def _merge(self, now: Snapshot, groups: Iterable[list[Part]], at_least: int) -> set[date]:
+        """Replace each group of ``at_least`` that many parts, the latest of a period, by one."""
+        parts = tuple(part for group in groups if len(group) >= at_least for part in group)
+        if not parts:
+            return set()
+        due, level = Snapshot(self, now.version, parts), 1 + max(part.level for part in parts)
+        return due.periods if self._write(due.rows(), source=now, level=level) else set()
+
     def _write(
-        self, rows: DataFrame, *, source: Snapshot | None = None, compacted: bool = False
+        self, rows: DataFrame, *, source: Snapshot | None = None, level: int = 0
     ) -> Snapshot | None:
         """Add ``rows`` as the next batch, or return ``None`` if their ``source`` is out of date."""
         with self._folder.draft() as draft:
-            layer = f"{draft}/{_layer(compacted)}"
-            files = f"{self.path}/{layer}"
-            self._laid_out(rows, clustered=compacted).write.parquet(files, partitionBy="period")
-            periods = self._periods_in(layer)
+            files = f"{self.path}/{draft}/level={level}"
+            self._laid_out(rows, clustered=level > 0).write.parquet(files, partitionBy="period")
+            periods = self._periods_in(f"{draft}/level={level}")
             while True:
                 now = self.snapshot()
                 if not periods:
                     return now.in_periods(periods)
                 if source:
                     others = now.changes_since(source.version).in_periods(periods)
-                    if others.parts and (compacted or self._share_a_key(files, others)):
+                    if others.parts and (level > 0 or self._share_a_key(files, others)):
                         return None
                     source = now
                 version = now.version + 1
                 if self._folder.rename_if_free(draft, f"batch={version}"):
-                    self._parts[version] = [Part(version, compacted, period) for period in periods]
+                    self._parts[version] = [Part(version, level, period) for period in periods]
                     return Snapshot(self, version, tuple(self._parts[version]))
 
     def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
@@ -270,15 +284,17 @@ class KeyedTable:
     def _batches(self) -> list[int]:
         return [int(batch) for batch in self._folder.partition_values("batch")]
 
-    def _periods_in(self, layer: str) -> set[date]:
-        return set(map(date.fromisoformat, self._folder.partition_values("period", layer)))
+    def _periods_in(self, folder: str) -> set[date]:
+        return set(map(date.fromisoformat, self._folder.partition_values("period", folder)))
 
     def _parts_of(self, batch: int) -> list[Part]:
         """A batch never changes, so its folder is listed only once."""
         if batch not in self._parts:
-            compacted = self._folder.exists(f"batch={batch}/{_layer(True)}")
-            periods = self._periods_in(f"batch={batch}/{_layer(compacted)}")
-            self._parts[batch] = [Part(batch, compacted, period) for period in sorted(periods)]
+            self._parts[batch] = [
+                Part(batch, int(level), period)
+                for level in self._folder.partition_values("level", f"batch={batch}")
+                for period in self._periods_in(f"batch={batch}/level={level}")
+            ]
         return self._parts[batch]
 
     def _create_if_absent(self) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.operators.quotes import BEST_QUOTE
 from quotelake.operators.records import keyed
 from quotelake.schema import INSTRUMENT, INSTRUMENT_TYPES, TICKS, TableSpec
-from quotelake.sources.keyed_table import ROUTINE_BATCHES, KeyedTable
+from quotelake.sources.keyed_table import KeyedTable
 from quotelake.streaming import sink
 
 # Quotes compare field by field, so the time and then the seq decide which is newest.
@@ -33,17 +33,15 @@ class LatestQuotes:
         self._table = KeyedTable(spark, f"{folder}/quotes", LATEST_QUOTES)
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Keep the table current from a tick stream; see ``sink.start`` for ``every``."""
         newest = (
             keyed(feed, TICKS)
             .groupBy(INSTRUMENT)
             .agg(F.max(F.struct(*LATEST_QUOTES.values)).alias("quote"))
             .select(*INSTRUMENT, "quote.*")
         )
-        return sink.start(newest, self._publish, self._checkpoint, every, output_mode="update")
+        return sink.start(newest, self._table.upsert, self._checkpoint, every, output_mode="update")
 
     def rows(self) -> DataFrame:
+        """The quotes as of the last finished micro-batch."""
         return self._table.rows().drop("period")
-
-    def _publish(self, changed: DataFrame) -> None:
-        self._table.upsert(changed)
-        self._table.compact(ROUTINE_BATCHES)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def start(
     stream: DataFrame,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame], object],
     progress: str,
     every: str | None = None,
     output_mode: str = "append",

@@ -17,9 +17,9 @@ from quotelake.functions.values import is_quoted
 from quotelake.operators.candles import traded_range
 from quotelake.operators.joins import lookup
 from quotelake.operators.overview import EXTENT_TYPES, extent_of_extents, extent_of_rows, totals
-from quotelake.operators.records import keyed, union_all
+from quotelake.operators.records import keyed, latest, union_all
 from quotelake.schema import BAR_PRICES, INSTRUMENT, INSTRUMENT_TYPES, TICKS, TableSpec
-from quotelake.sources.keyed_table import ROUTINE_BATCHES, KeyedTable, Snapshot
+from quotelake.sources.keyed_table import KeyedTable, Snapshot
 from quotelake.streaming import sink
 
 _TICK_KEYS = TableSpec(key_types=TICKS.key_types, value_types={}, period_unit="day")
@@ -52,6 +52,7 @@ class LiveSummary(ABC):
         self._fold_in(self._entries(ticks))
 
     def rows(self) -> DataFrame:
+        """The summary as of the last finished micro-batch."""
         return self.summary.rows().select(self.summary_spec.columns)
 
     def _entries(self, feed: DataFrame) -> DataFrame:
@@ -69,8 +70,6 @@ class LiveSummary(ABC):
         if news.parts:
             revised = self._revise(news, ledger)
             self.summary.upsert(revised.withColumn("as_of_batch", F.lit(ledger.version)))
-        self.ledger.compact(ROUTINE_BATCHES)
-        self.summary.compact(ROUTINE_BATCHES)
 
     def _added_to_summary(self, gains: DataFrame, *combined: Column) -> DataFrame:
         """Combine ``gains`` with the summary rows of the same keys."""
@@ -156,13 +155,15 @@ class MinuteBars(LiveSummary):
 
     def _revise(self, news: Snapshot, ledger: Snapshot) -> DataFrame:
         bar, minute = [*INSTRUMENT, "minute"], floor_time("datetime", MINUTE)
-        touched = news.written_rows().select(*INSTRUMENT, minute.alias("minute")).distinct()
-        ticks = ledger.in_periods(news.periods).rows().withColumn("minute", minute)
+        ticks = news.rows().withColumn("minute", minute)
+        if (days := ledger.in_periods(news.periods)).parts != news.parts:
+            touched = news.written_rows().select(*INSTRUMENT, minute.alias("minute")).distinct()
+            versions = days.written_rows().withColumn("minute", minute)
+            ticks = latest(lookup(versions, touched, bar, "left_semi"), TICKS.key)
         # Blanking a tick without a price, and not dropping it, keeps its minute in the result.
         priced = {n: F.when(is_quoted("last_price"), F.col(n)) for n in ("datetime", "last_price")}
         return (
-            lookup(ticks, touched, bar, "left_semi")
-            .withColumns(priced)
+            ticks.withColumns(priced)
             .groupBy(bar)
             .agg(
                 *traded_range(),

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotelake.schema import TableSpec, to_ddl
+from quotelake.sources import keyed_table
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.workspace import run_together
 from tests.support import frame, rows_of
@@ -81,17 +82,32 @@ def test_compaction_keeps_the_rows_and_names_what_it_replaced(table):
 
     superseded = table.superseded_folders()
     assert [folder.removeprefix(f"{table.path}/") for folder in superseded] == [
-        "batch=1/compacted=false/period=2024-01-01",
+        "batch=1/level=0/period=2024-01-01",
         "batch=2",
         "batch=3",
     ]
     read = [file.partition("/batch=")[2] for file in table.rows().inputFiles()]
     assert {name.rpartition("/")[0] for name in read} == {
-        "1/compacted=false/period=2024-01-02",
-        "4/compacted=true/period=2024-01-01",
+        "1/level=0/period=2024-01-02",
+        "4/level=1/period=2024-01-01",
     }
 
 
+def test_many_small_writes_leave_few_parts_and_rarely_rewrite_the_bulk(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROUTINE_BATCHES", 2)
+    put(table, ("bulk", MONDAY, 0))
+    expected = {"bulk": 0}
+    for value in range(1, 15):
+        put(table, (f"late {value % 5}", MONDAY, value))
+        expected[f"late {value % 5}"] = value
+
+    snapshot = KeyedTable(table.spark, table.path, SPEC).snapshot()
+    assert sorted(rows_of(snapshot.rows(), "name", "value")) == sorted(expected.items())
+    assert [[part.level for part in parts] for parts in snapshot.current_parts()] == [[3, 2, 1, 0]]
+    assert snapshot.last_stamp("value") == 14
+    assert table.spark.read.parquet(table.path).where("name = 'bulk'").count() == 4
+
+
 @pytest.mark.parametrize(("rival", "attempts", "value"), [("a", 2, 11), ("b", 1, 2)])
 def test_an_update_starts_over_only_if_its_keys_were_written(table, rival, attempts, value):
     put(table, ("a", MONDAY, 1))

@@ -9,6 +9,7 @@ import pytest
 
 from quotelake import TICKS
 from quotelake.plans import all_jobs, expected_sql
+from quotelake.sources import keyed_table
 from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.streaming import recorder, summaries
 from quotelake.workspace import run_together
@@ -24,6 +25,15 @@ def deliver(folder: Path, name: str, table) -> None:
     pq.write_table(table, target / f"{len(list(target.iterdir()))}.parquet")
 
 
+@pytest.fixture(params=["large", "small and often merged"])
+def either_size(request, monkeypatch):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+    else:
+        monkeypatch.setattr(keyed_table, "ROUTINE_BATCHES", 2)
+
+
+@pytest.mark.usefixtures("either_size")
 def test_restarts_on_shuffled_and_repeated_rows_reach_the_same_result(spark, odd_data, tmp_path):
     jobs = [job for name, job in all_jobs().items() if name.startswith("stream_")]
     whole = {name: pq.read_table(f"{odd_data}/{name}.parquet") for name in SCHEMAS}
@@ -86,7 +96,7 @@ def test_a_minute_whose_only_price_is_withdrawn_loses_its_bar(spark, tmp_path):
 
 
 def test_a_late_tick_joins_two_spells_and_compaction_changes_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(summaries, "ROUTINE_BATCHES", 2)
+    monkeypatch.setattr(keyed_table, "ROUTINE_BATCHES", 2)
     spells = summaries.RecordingSpells(spark, str(tmp_path))
 
     def at(seconds: float) -> datetime:
