@@ -21,6 +21,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The IANA zones that Spark knows but Java does not.
+_FIXED_ZONES = ("EST", "HST", "MST")
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -84,7 +87,8 @@ def utc_offset_micros(time: Column | str, zone: str) -> Column:
 
 def is_known_zone(name: Column | str) -> Column:
     """Whether a column names a time zone. Converting with any other text fails the whole job."""
-    return F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
+    in_java = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
+    return in_java | as_column(name).isin(*_FIXED_ZONES)
 
 
 def bound_to_utc(bound: datetime, zone: str) -> datetime:

@@ -137,23 +137,23 @@ def serve_as_of(
     versions = range_join.within_reach(versions, ranges, record.series)
     # Stored rows have a null seq, which sorts first inside a struct.
     version = F.struct("seq", *record.values)
-    keys = versions.groupBy(record.key).agg(
-        F.max(version).alias("version"), F.min(F.struct("seq")).alias("oldest")
-    )
+    newest, oldest = F.max(version).alias("version"), F.min(F.struct("seq")).alias("oldest")
+    keys = reusable(versions.groupBy(record.key).agg(newest, oldest))
     pairs = checkpoint(
-        range_join.rows_in_ranges(reusable(keys), ranges, record.series)
+        range_join.rows_in_ranges(keys, ranges, record.series)
         .where("oldest.seq IS NULL OR oldest.seq <= after_seq")
         .select("request_id", *record.key, "after_seq", "deleted_through", "version")
     )
     overwritten = F.expr("(version.seq > after_seq) IS TRUE")
     probes = pairs.where(overwritten).drop("version").withColumnRenamed("after_seq", "seq")
-    candidates = (
-        lookup(versions, probes.select(record.key).distinct(), record.key, "left_semi")
+    revised = keys.where("NOT version.seq <=> oldest.seq").select(record.key)
+    candidates = reusable(
+        lookup(versions, revised, record.key, "left_semi")
         .dropDuplicates([*record.key, "seq"])
         .select(*record.key, "seq", version.alias("version"))
     )
     earlier = with_running(
-        checkpoint(union_all([candidates, probes])),
+        union_all([candidates, probes]),
         record.key,
         ["seq", "request_id"],
         version=last_before("version"),

@@ -89,7 +89,7 @@ def _fetch(numbered: DataFrame, spans: DataFrame, series: list[str]) -> DataFram
     left to follow the input size. A long span is dealt out in runs before its blocks are listed,
     and a block that very many requests want is copied to several tasks.
     """
-    tasks = task_count(spans.sparkSession)
+    tasks = task_count(spans)
     first, last = F.expr(f"_first DIV {_BLOCK_ROWS}"), F.expr(f"(_stop - 1) DIV {_BLOCK_ROWS}")
     runs = spans.where("_first < _stop").withColumn("_run", _each(first, last, _BLOCKS_PER_RUN))
     runs = reusable(runs.repartition(tasks, "request_id", "_run"))

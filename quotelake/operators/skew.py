@@ -70,7 +70,7 @@ class Slices:
         size = drawn.count()
         if size <= _FEWEST_CUTS * stride:
             return {}
-        enough = stride * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+        enough = stride * min(_SLICES_PER_TASK * task_count(self._points), _MAX_SLICES)
         sample = drawn.sample(min(1.0, enough / size), seed=1).limit(2 * enough)
         in_order = F.sort_array(F.collect_list("point"))
         cuts = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))

@@ -27,10 +27,13 @@ _LEAST_BYTES_PER_TASK = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a stage over ``rows`` should have to keep the cluster busy."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if is_small(rows):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -53,7 +56,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A scan cannot split a Parquet row group, so a file of modest size is often one single task.
     """
-    size, tasks = sum(_input_bytes(rows)), task_count(rows.sparkSession)
+    size, tasks = sum(_input_bytes(rows)), task_count(rows)
     if not 2 * _LEAST_BYTES_PER_TASK <= size < tasks * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(min(tasks, size // _LEAST_BYTES_PER_TASK))

@@ -7,7 +7,7 @@ Every write is one folder, made by Spark's writer under a hidden name and then r
 
 Overwriting partitions would rewrite a whole month for one corrected bar, break running readers and
 lose rows if it were stopped halfway. Here no file is ever changed. So a write costs what it changes
-and not what the table holds, a stopped write leaves no trace, and a DataFrame keeps showing the
+and not what the table holds, a stopped write is never seen, and a DataFrame keeps showing the
 batches that it started from. Reads pay for this with an anti join in periods that have several
 batches, until those are compacted.
 """

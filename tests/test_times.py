@@ -37,6 +37,16 @@ def test_conversions_agree_with_zoneinfo(spark, session_zone, zone):
         assert rows_of(result) == [expected(time) for time in MOMENTS]
 
 
+def test_only_names_that_spark_can_convert_with_are_known_zones(spark):
+    names = ["Europe/London", "EST", "UTC", "Nowhere/Special", "", None]
+    known = frame(spark, "zone string", ({"zone": name} for name in names)).where(
+        times.is_known_zone("zone")
+    )
+    noon = times.time_literal(datetime(2024, 7, 1, 12))
+    clocks = rows_of(known.select(times.to_wall_clock(noon, known.zone).alias("clock")))
+    assert [clock.hour for (clock,) in clocks] == [13, 7, 12]
+
+
 @pytest.mark.parametrize(
     ("bound", "utc"),
     [
