@@ -29,10 +29,12 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds."""
     return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def add_micros(time: Column | str, micros: Column | int) -> Column:
+    """``time`` moved by a number of microseconds, which may be negative."""
     return as_column(time) + F.expr(_MICROSECOND) * micros
 
 
@@ -42,6 +44,7 @@ def to_micros(time: Column | str) -> Column:
 
 
 def from_micros(micros: Column) -> Column:
+    """The time that many microseconds after 1970 began."""
     return add_micros(F.expr(_EPOCH), micros)
 
 
@@ -50,7 +53,13 @@ def floor_time(time: Column | str, step: int) -> Column:
     return add_micros(time, -F.pmod(to_micros(time), F.lit(step)))
 
 
+def is_off_grid(time: Column | str, step: int) -> Column:
+    """Whether ``time`` is not a whole minute, hour or other ``step`` of microseconds."""
+    return to_micros(time) % step != 0
+
+
 def day_of(time: Column | str) -> Column:
+    """The date of a time, on whichever clock that is given."""
     return as_column(time).cast("date")
 
 

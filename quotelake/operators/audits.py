@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import HOUR, MINUTE, to_micros
-from quotelake.functions.values import finite, is_finite, is_quoted, quoted, whole_steps
+from quotelake.functions.times import HOUR, MINUTE, add_micros, floor_time, is_off_grid
+from quotelake.functions.values import finite, is_finite, is_quoted, quoted
 from quotelake.operators.joins import lookup
 from quotelake.operators.records import of_interval
+from quotelake.operators.thinning import with_place
 from quotelake.schema import (
     ACTIVITY,
     BAR_PRICES,
@@ -21,6 +22,7 @@ from quotelake.schema import (
     INSTRUMENT,
     TICKS,
 )
+from quotelake.workspace import reusable
 
 # The grid that bars of an interval must start on.
 _GRIDS = {"1m": MINUTE, "1h": HOUR}
@@ -39,7 +41,7 @@ def bar_problems(bars: DataFrame) -> DataFrame:
         "off_grid": reduce(
             or_,
             (
-                (F.col("bar_interval") == interval) & (to_micros("datetime") % step != 0)
+                (F.col("bar_interval") == interval) & is_off_grid("datetime", step)
                 for interval, step in _GRIDS.items()
             ),
         ),
@@ -67,30 +69,30 @@ def bars_against_ticks(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     """For each minute bar that has ticks, their range and how many lie outside that of the bar.
 
     Both sides meet on the clock minute, which also spreads a busy series over many tasks. A bar
-    off the grid overlaps two minutes and is sent to both.
+    off the grid overlaps two minutes and is sent to both. In all other minutes the time of a tick
+    does not matter, so ticks are first counted by price.
     """
-    start = F.col("start")
-    minutes = F.sequence(whole_steps(start, MINUTE), whole_steps(start + (MINUTE - 1), MINUTE))
-    spans = (
-        of_interval(bars, "1m")
-        .where(is_finite("low_price", "high_price"))
-        .select(*TICKS.key, "low_price", "high_price", to_micros("datetime").alias("start"))
-        .withColumn("minute", F.explode(minutes))
-    )
-    trades = (
-        ticks.where(is_quoted("last_price"))
-        .select(*INSTRUMENT, "last_price", to_micros("datetime").alias("traded"))
-        .withColumn("minute", whole_steps("traded", MINUTE))
+    bars = of_interval(bars, "1m").where(is_finite("low_price", "high_price"))
+    last_moment = add_micros("datetime", MINUTE - 1)
+    minutes = F.array_distinct(F.array(*(floor_time(t, MINUTE) for t in ("datetime", last_moment))))
+    spans = bars.select(*TICKS.key, "low_price", "high_price", F.explode(minutes).alias("minute"))
+    split = spans.where(is_off_grid("datetime", MINUTE)).withColumn("datetime", F.col("minute"))
+    trades = reusable(
+        with_place(ticks.where(is_quoted("last_price")), split, INSTRUMENT, MINUTE)
+        .groupBy(*INSTRUMENT, "place", "last_price")
+        .agg(F.count("*").alias("ticks"))
+        .withColumn("minute", floor_time("place", MINUTE))
     )
+    outside = F.expr("if(last_price < low_price OR last_price > high_price, ticks, 0)")
     return (
         lookup(trades, spans, [*INSTRUMENT, "minute"])
-        .where(f"traded >= start AND traded < start + {MINUTE}")
+        .where(F.col("place").between(F.col("datetime"), last_moment))
         .groupBy(TICKS.key)
         .agg(
-            F.count("*").alias("tick_count"),
+            F.sum("ticks").alias("tick_count"),
             F.min("last_price").alias("tick_low"),
             F.max("last_price").alias("tick_high"),
-            F.expr("count_if(last_price < low_price OR last_price > high_price) AS ticks_outside"),
+            F.sum(outside).alias("ticks_outside"),
         )
     )
 

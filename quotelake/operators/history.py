@@ -8,12 +8,14 @@ null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import from_wall_clock
+from quotelake.functions.times import DAY, from_wall_clock
 from quotelake.functions.values import is_live, none_null, or_zero
 from quotelake.operators import ranges as range_join
 from quotelake.operators.joins import lookup
-from quotelake.operators.ordered import count_before, last_before, max_before, with_running
+from quotelake.operators.ordered import last_before, max_before, sum_before, with_running
+from quotelake.operators.overview import extent_of_extents, extent_of_live_rows
 from quotelake.operators.records import live, loaded_columns, union_all, with_db_times
+from quotelake.operators.thinning import with_place
 from quotelake.schema import RecordType
 from quotelake.workspace import checkpoint, reusable
 
@@ -56,31 +58,27 @@ def coverage(stored: DataFrame, requests: DataFrame, record: RecordType, zone: s
     The counts are differences of running totals, so no request is ever paired with its rows.
     """
     ranges = valid_ranges(requests, record, zone)
-    rows = stored.select(*record.key, is_live().alias("live"))
-    totals = range_join.among_rows(
-        range_join.within_reach(rows, ranges, record.series),
-        ranges,
-        record.series,
-        live_rows=count_before(F.col("live")),
-        hidden_rows=count_before(~F.col("live")),
+    bounds = ranges.selectExpr(*record.series, "explode(array(start, end)) AS datetime")
+    cells = reusable(
+        with_place(stored, bounds, record.series, DAY)
+        .groupBy(*record.series, "place")
+        .agg(*extent_of_live_rows(), F.count_if(~is_live()).alias("hidden_count"))
+        .withColumnRenamed("place", "datetime")
     )
+    running = {"live_rows": sum_before("row_count"), "hidden_rows": sum_before("hidden_count")}
+    totals = range_join.among_rows(cells, ranges, record.series, **running)
     counts = (
         totals.where(F.col("side") != range_join.ROW)
         .groupBy("request_id")
         .agg(*((F.max(name) - F.min(name)).alias(name) for name in ("live_rows", "hidden_rows")))
     )
-    live_time = F.when(F.col("live"), F.col("datetime"))
-    extents = rows.groupBy(record.series).agg(
-        F.count("*").alias("stored_rows"),
-        F.min(live_time).alias("first_live"),
-        F.max(live_time).alias("last_live"),
-    )
+    extents = cells.groupBy(record.series).agg(*extent_of_extents())
     status = (
         F.when(~_is_valid(record), "invalid")
-        .when(F.isnull("stored_rows"), "unknown")
-        .when(F.isnull("first_live"), "deleted")
+        .when(F.isnull("row_count"), "unknown")
+        .when(F.col("row_count") == 0, "deleted")
         .when(F.col("live_rows") == 0, "empty")
-        .when(F.expr("start < first_live OR end > last_live"), "partial")
+        .when(F.expr("start < start_datetime OR end > end_datetime"), "partial")
         .otherwise("covered")
     )
     return (

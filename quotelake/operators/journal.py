@@ -7,7 +7,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import day_of
+from quotelake.functions.times import DAY
 from quotelake.functions.values import is_live, none_null, or_zero
 from quotelake.operators.joins import lookup, prune
 from quotelake.operators.ordered import (
@@ -21,6 +21,7 @@ from quotelake.operators.ordered import (
 from quotelake.operators.overview import totals
 from quotelake.operators.records import as_live, latest, live, union_all
 from quotelake.operators.skew import Slices
+from quotelake.operators.thinning import with_place
 from quotelake.schema import RecordType
 from quotelake.workspace import checkpoint, reusable
 
@@ -57,26 +58,33 @@ def delete_counts(
     """How many live keys each delete hid at its moment.
 
     A key that becomes live is hidden by the next delete of its series, so each one is handed to
-    that delete, which then counts the distinct keys it received.
+    that delete, which then counts the distinct keys it received. The stored rows of a day without
+    saves cannot repeat, so they travel as one number.
     """
-    named = deletes.where(none_null(record.series))
-    made_live = union_all([live(stored).select(record.key), saves.select(*record.key, "seq")])
+    series = record.series
+    named = deletes.where(none_null(series))
+    held = with_place(live(stored), saves, series, DAY).selectExpr(
+        *series, "place AS datetime", "int(NOT nearby) AS quiet_rows"
+    )
+    made_live = (
+        prune(union_all([held, saves.select(*record.key, "seq")]), named.select(series), series)
+        .groupBy(*record.key, "seq")
+        .agg(F.expr("greatest(sum(quiet_rows), 1) AS keys"))
+    )
     events = union_all(
-        [
-            reusable(prune(made_live, named.select(record.series), record.series).distinct()),
-            named.selectExpr(*record.series, "after_seq AS seq", "request_id"),
-        ]
+        [reusable(made_live), named.selectExpr(*series, "after_seq AS seq", "request_id")]
     )
     order = ["seq", "request_id", "datetime"]
     hidden = (
-        with_running(events, record.series, order, hidden_by=first_after("request_id"))
+        with_running(events, series, order, hidden_by=first_after("request_id"))
         .where("hidden_by IS NOT NULL")
-        .selectExpr("hidden_by AS request_id", "datetime")
+        .selectExpr("hidden_by AS request_id", "datetime", "keys")
+        .distinct()
     )
     return (
         union_all([hidden, deletes.select("request_id")])
         .groupBy("request_id")
-        .agg(F.lit(record.kind).alias("kind"), F.count_distinct("datetime").alias("deleted_count"))
+        .agg(F.lit(record.kind).alias("kind"), or_zero(F.sum("keys")).alias("deleted_count"))
     )
 
 
@@ -118,11 +126,9 @@ def revisions(stored: DataFrame, saves: DataFrame, record: RecordType) -> DataFr
     Sending the same values again starts no revision, but returning to older ones does.
     """
     # Stored rows on days without saves, nearly all of a large table, need no ordering at all.
-    day = {"_day": day_of("datetime")}
-    busy = saves.withColumns(day).selectExpr(*record.series, "_day", "true AS busy").distinct()
-    held = lookup(live(stored).withColumns(day), busy, [*record.series, "_day"], "left")
-    untouched = held.where("busy IS NULL").selectExpr(*record.columns, "1L AS revision")
-    states = union_all([held.where("busy"), saves]).select(
+    held = with_place(live(stored), saves, record.series, DAY)
+    untouched = held.where("NOT nearby").selectExpr(*record.columns, "1L AS revision")
+    states = union_all([held.where("nearby"), saves]).select(
         *record.key, "seq", F.struct(*record.values).alias("state")
     )
 

@@ -64,6 +64,11 @@ def count_after(condition: Column | None = None) -> Running:
     return Running("sum", count_before(condition).value, after=True)
 
 
+def sum_before(value: Column | str) -> Running:
+    """The sum over all earlier rows, 0 if there are none."""
+    return Running("sum", value)
+
+
 def max_before(value: Column | str) -> Running:
     """The highest value of all earlier rows."""
     return Running("max", value)

@@ -3,25 +3,43 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import MINUTE, SECOND, add_micros, day_of, micros_between
+from quotelake.functions.times import (
+    MINUTE,
+    SECOND,
+    add_micros,
+    day_of,
+    is_off_grid,
+    micros_between,
+)
 from quotelake.functions.values import is_positive, or_zero, quantity
 from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import first_after, last_before, with_position, with_running
 from quotelake.operators.records import of_interval, union_all
+from quotelake.operators.thinning import with_place
 from quotelake.schema import ANY_SERIES, BARS, BOOK_LEVELS, INSTRUMENT, TICKS
+from quotelake.workspace import reusable
 
 BEST_QUOTE = ["bid_price_1", "ask_price_1", "bid_volume_1", "ask_volume_1"]
 
 
 def closing_quotes(bars: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Each minute bar with the last tick strictly before its end, however old: an as-of join."""
+    """Each minute bar with the last tick strictly before its end, however old: an as-of join.
+
+    Only the last tick of a minute can be chosen, unless a bar off the grid ends inside that minute.
+    """
     ends = of_interval(bars, "1m").select(
         *TICKS.key,
         "close_price",
         add_micros("datetime", MINUTE).alias("moment"),
         F.lit(False).alias("is_tick"),
     )
-    quotes = ticks.select(
+    odd_ends = ends.where(is_off_grid("moment", MINUTE)).withColumn("datetime", F.col("moment"))
+    candidates = reusable(
+        with_place(ticks, odd_ends, INSTRUMENT, MINUTE)
+        .groupBy(*INSTRUMENT, "place")
+        .agg(*(F.max_by(name, "datetime").alias(name) for name in ["datetime", *BEST_QUOTE]))
+    )
+    quotes = candidates.select(
         *INSTRUMENT,
         F.struct(F.col("datetime").alias("time"), *BEST_QUOTE).alias("quote"),
         F.col("datetime").alias("moment"),

@@ -14,6 +14,7 @@ from quotelake.operators.joins import prune
 from quotelake.operators.ordered import Running, count_before, with_running
 from quotelake.operators.records import union_all
 from quotelake.operators.skew import Slices
+from quotelake.operators.thinning import recent_before
 from quotelake.sizes import task_count
 from quotelake.workspace import reusable
 
@@ -61,7 +62,7 @@ def rows_before_starts(
         "TIMESTAMP_NTZ '0001-01-01' AS start",
         "start - INTERVAL 1 MICROSECOND AS end",
     )
-    numbered, spans = _number(within_reach(rows, history, series), history, series)
+    numbered, spans = _number(recent_before(rows, ranges, series, depth), history, series)
     recent = spans.withColumn("_first", F.greatest("_first", F.col("_stop") - depth))
     return _fetch(numbered, recent, series).withColumn("rows_back", F.expr("_stop - _number"))
 

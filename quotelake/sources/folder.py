@@ -2,6 +2,7 @@
 
 import errno
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ class Folder:
         self._hadoop = context._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._new_path = self._hadoop.Path
+        self._paths_of = self._hadoop.FileUtil.stat2Paths
+        self._array_as_text = context._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._files = self._new_path(path).getFileSystem(self._settings)
         self._root = self._files.makeQualified(self._new_path(path))
         self.path: str = self._root.toString()
@@ -28,9 +31,9 @@ class Folder:
 
     def partition_values(self, column: str, below: str = ".") -> list[str]:
         """The values of the ``column=value`` folders directly below a folder."""
-        prefix = f"{column}="
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._child(below)))
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        paths = self._paths_of(self._files.listStatus(self._child(below)))
+        # Fetched as one text, "{path,path}", since each entry would cost several calls to the JVM.
+        return re.findall(rf"/{column}=([^/,}}]+)[,}}]", self._array_as_text(paths))
 
     def write_text(self, name: str, text: str) -> None:
         stream = self._files.create(self._child(name), False)
