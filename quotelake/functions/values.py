@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, whether it is given itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -51,6 +52,7 @@ def quantity(name: str) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 for null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -133,10 +133,11 @@ def serve_as_of(
     ranges = _with_last_seen_delete(ranges, deletes, record)
     versions = union_all([live(stored), saves]).select(*record.key, "seq", *record.values)
     versions = range_join.within_reach(versions, ranges, record.series)
-    # Stored rows have a null seq, which sorts first inside a struct.
-    version = F.struct("seq", *record.values)
-    newest, oldest = F.max(version).alias("version"), F.min(F.struct("seq")).alias("oldest")
-    keys = reusable(versions.groupBy(record.key).agg(newest, oldest))
+    keys = reusable(
+        versions.groupBy(record.key).agg(
+            F.max(_version(record)).alias("version"), F.min(F.struct("seq")).alias("oldest")
+        )
+    )
     pairs = checkpoint(
         range_join.rows_in_ranges(keys, ranges, record.series)
         .where("oldest.seq IS NULL OR oldest.seq <= after_seq")
@@ -145,17 +146,7 @@ def serve_as_of(
     overwritten = F.expr("(version.seq > after_seq) IS TRUE")
     probes = pairs.where(overwritten).drop("version").withColumnRenamed("after_seq", "seq")
     revised = keys.where("NOT version.seq <=> oldest.seq").select(record.key)
-    candidates = reusable(
-        lookup(versions, revised, record.key, "left_semi")
-        .dropDuplicates([*record.key, "seq"])
-        .select(*record.key, "seq", version.alias("version"))
-    )
-    earlier = with_running(
-        union_all([candidates, probes]),
-        record.key,
-        ["seq", "request_id"],
-        version=last_before("version"),
-    ).where("request_id IS NOT NULL")
+    earlier = _with_version_then(probes, lookup(versions, revised, record.key, "left_semi"), record)
     return (
         union_all([pairs.where(~overwritten), earlier])
         .where("deleted_through IS NULL OR version.seq > deleted_through")
@@ -164,6 +155,20 @@ def serve_as_of(
     )
 
 
+def _version(record: RecordType) -> Column:
+    """A row's values, ranked by ``seq``. Stored rows have none, and sort first inside a struct."""
+    return F.struct("seq", *record.values)
+
+
+def _with_version_then(probes: DataFrame, versions: DataFrame, record: RecordType) -> DataFrame:
+    """Add to each request and key the ``version`` that held at its ``seq``: an as-of join."""
+    distinct = versions.dropDuplicates([*record.key, "seq"])
+    candidates = reusable(distinct.select(*record.key, "seq", _version(record).alias("version")))
+    both, order = union_all([candidates, probes]), ["seq", "request_id"]
+    matched = with_running(both, record.key, order, version=last_before("version"))
+    return matched.where("request_id IS NOT NULL")
+
+
 def _with_last_seen_delete(ranges: DataFrame, deletes: DataFrame, record: RecordType) -> DataFrame:
     """Add ``deleted_through``, the ``after_seq`` of the last delete that each request saw."""
     marks = deletes.where(none_null(record.series)).selectExpr(

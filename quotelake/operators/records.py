@@ -14,6 +14,9 @@ from quotelake.schema import RecordType, TableSpec
 # The sender that loaded rows name. The one that delivered them is not stored.
 STORE_GATEWAY = "DB"
 
+# Names that trading software uses for two columns. They are reserved words in SQL.
+_OTHER_NAMES = {"interval": "bar_interval", "localtime": "local_time"}
+
 _OPTIONAL_COLUMNS = {"local_time"}
 _KEY_HASH = "_key_hash"
 
@@ -34,6 +37,7 @@ def as_live(rows: DataFrame) -> DataFrame:
 
 
 def as_deleted(rows: DataFrame) -> DataFrame:
+    """Flag rows as a delete does, keeping their values."""
     return rows.withColumn("deleted", F.lit(True))
 
 
@@ -48,6 +52,7 @@ def of_kind(requests: DataFrame, record: RecordType) -> DataFrame:
 
 
 def of_interval(bars: DataFrame, interval: str) -> DataFrame:
+    """The bars whose interval has exactly this label."""
     return bars.where(F.col("bar_interval") == interval)
 
 
@@ -76,8 +81,12 @@ def conform(
     """Cast input to the columns of ``record`` and drop all others, except those to ``keep``.
 
     Zone-aware times keep their instant. Other times are UTC, or wall-clock time in ``zone`` if it
-    is given. Every column but ``local_time`` must be present.
+    is given. Every column but ``local_time`` must be present; ``interval`` and ``localtime`` are
+    accepted as names too.
     """
+    for other, name in _OTHER_NAMES.items():
+        if other in rows.columns and name not in rows.columns:
+            rows = rows.withColumnRenamed(other, name)
     given = dict(rows.dtypes)
     if missing := [name for name in record.columns if name not in {*given, *_OPTIONAL_COLUMNS}]:
         raise ValueError(f"{record.kind} rows lack the columns {missing}")

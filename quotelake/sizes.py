@@ -10,6 +10,9 @@ The settings steer the layout of the work and never change a result:
     The largest measured size of a table that may be sent to every executor.
 """
 
+import sys
+
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StringType
 
@@ -81,4 +84,7 @@ def _setting(spark: SparkSession, name: str) -> int:
 def _input_bytes(rows: DataFrame) -> list[int]:
     """The sizes that ``explain("cost")`` prints for the scans, which PySpark does not return."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [scans.apply(index).stats().sizeInBytes() for index in range(scans.size())]
+    try:
+        return [scans.apply(index).stats().sizeInBytes() for index in range(scans.size())]
+    except UnsupportedOperationException:
+        return [sys.maxsize]

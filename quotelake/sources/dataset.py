@@ -48,6 +48,7 @@ class Dataset:
         suit_wide_rows(self.spark)
 
     def read(self, name: str) -> DataFrame:
+        """One of the tables in ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
@@ -86,7 +87,9 @@ class Dataset:
         return of_kind(self.read("delete_requests"), record)
 
     def delete_stream(self, record: RecordType) -> DataFrame:
+        """The ``deletes`` as a stream."""
         return of_kind(self.stream("delete_requests"), record)
 
     def feed_stream(self, record: RecordType) -> DataFrame:
+        """The ``feed`` as a stream."""
         return self.stream(f"{record.kind}_feed")

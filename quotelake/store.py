@@ -211,6 +211,7 @@ class MarketStore:
         self.ticks = MarketTable(self, TICKS)
 
     def of(self, record: RecordType) -> MarketTable:
+        """The table for ``BARS`` or for ``TICKS``."""
         return {BARS.kind: self.bars, TICKS.kind: self.ticks}[record.kind]
 
     def table(self, name: str, spec: TableSpec) -> KeyedTable:
@@ -218,6 +219,7 @@ class MarketStore:
         return KeyedTable(self.spark, f"{self.root}/{name}", spec)
 
     def require_known_codes(self, rows: DataFrame) -> None:
+        """Raise ``ValueError`` if the store has known codes and a row uses another."""
         if self.known_codes is not None:
             validation.require_known_codes(rows, self.known_codes)
 

@@ -155,8 +155,11 @@ class MinuteBars(LiveSummary):
 
     def _revise(self, news: Snapshot, ledger: Snapshot) -> DataFrame:
         bar, minute = [*INSTRUMENT, "minute"], floor_time("datetime", MINUTE)
-        ticks = news.rows().withColumn("minute", minute)
-        if (days := ledger.in_periods(news.periods)).parts != news.parts:
+        days = ledger.in_periods(news.periods)
+        if days.parts == news.parts:
+            # These are the first ticks of their days, so there are no earlier ones to look up.
+            ticks = news.rows().withColumn("minute", minute)
+        else:
             touched = news.written_rows().select(*INSTRUMENT, minute.alias("minute")).distinct()
             versions = days.written_rows().withColumn("minute", minute)
             ticks = latest(lookup(versions, touched, bar, "left_semi"), TICKS.key)

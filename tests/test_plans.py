@@ -102,6 +102,11 @@ def test_one_large_input_makes_a_step_large(spark):
     assert not is_small(few, few.join(many.limit(1), "id"))
 
 
+def test_an_input_of_unknown_size_counts_as_large(spark):
+    assert not is_small(spark.sql("VALUES (current_timestamp())"))
+    assert not is_small(spark.createDataFrame([(1,)], "id bigint"))
+
+
 def test_actions_run_together_inherit_job_properties_without_sharing_them(spark):
     context, both_have_set = spark.sparkContext, Barrier(2)
 

@@ -113,6 +113,15 @@ def test_a_tick_saved_again_without_its_local_time_loses_it(spark, store):
     assert rows_of(store.ticks.load(*ALWAYS, **series), "db_local_time") == [(None,)]
 
 
+def test_reserved_words_are_accepted_as_column_names(spark, store):
+    bars = records_frame(spark, BARS, [bar(T1)])
+    ticks = records_frame(spark, TICKS, [tick(T1, local_time=T2)])
+    store.bars.save(bars.withColumnRenamed("bar_interval", "interval"))
+    store.ticks.save(ticks.withColumnRenamed("local_time", "localtime"))
+    assert rows_of(store.bars.live(), "bar_interval") == [("1h",)]
+    assert rows_of(store.ticks.live(), "local_time") == [(T2,)]
+
+
 def test_wall_clock_and_zone_aware_times_meet_on_the_instant(spark, store):
     wall_clock, utc = datetime(2024, 2, 1, 7, 59, 59, 999999), T2 - MICROSECOND
     store.bars.save(records_frame(spark, BARS, [bar(wall_clock, 1)]), wall_clock=True)
