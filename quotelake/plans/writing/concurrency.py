@@ -10,7 +10,7 @@ from quotelake.operators import history, overview, ranges, records, validation
 from quotelake.plans.outputs import open_store, restored_table
 from quotelake.schema import INSTRUMENT, TICKS
 from quotelake.sources.dataset import Dataset
-from quotelake.workspace import checkpoint, run_together
+from quotelake.workspace import checkpoint, reusable, run_together
 
 
 def concurrent_store_access(
@@ -75,6 +75,6 @@ def concurrent_store_access(
 
 def _saved_rows_in_answers(ticks: DataFrame, wanted: DataFrame) -> DataFrame:
     """Serve the ranges now, and count the rows of each answer that came from the feed."""
-    answers = ranges.rows_in_ranges(ticks.select(*TICKS.key, "seq"), wanted, INSTRUMENT)
+    answers = ranges.rows_in_ranges(reusable(ticks.select(*TICKS.key, "seq")), wanted, INSTRUMENT)
     saved_rows = F.count("seq").alias("saved_rows")
     return checkpoint(answers.groupBy("request_id", *INSTRUMENT).agg(saved_rows))

@@ -12,10 +12,13 @@ The settings steer the layout of the work and never change a result:
 
 import sys
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StringType
 
+from quotelake.sources.folder import Folder
+
 SMALL_INPUT_SETTING = "spark.quotelake.smallInputBytes"
 SLICE_ROWS_SETTING = "spark.quotelake.sliceRows"
 BROADCAST_BYTES_SETTING = "spark.quotelake.broadcastBytes"
@@ -47,8 +50,8 @@ def slice_rows(spark: SparkSession) -> int:
 def is_small(*frames: DataFrame) -> bool:
     """Whether every table that ``frames`` read is so small that one task could take all of it.
 
-    Sampling or measuring such input would cost more than any skew in it. The answer comes from the
-    file sizes that Spark already knows, so it takes no job. An unknown size counts as large.
+    Sampling or measuring such input would cost more than any skew in it. The answer comes from
+    file sizes, so it takes no job. An unknown size counts as large.
     """
     limit = _setting(frames[0].sparkSession, SMALL_INPUT_SETTING)
     return all(size < limit for rows in frames for size in _input_bytes(rows))
@@ -85,6 +88,16 @@ def _input_bytes(rows: DataFrame) -> list[int]:
     """The sizes that ``explain("cost")`` prints for the scans, which PySpark does not return."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     try:
-        return [scans.apply(index).stats().sizeInBytes() for index in range(scans.size())]
+        return [_scan_bytes(rows.sparkSession, scans.apply(n)) for n in range(scans.size())]
     except UnsupportedOperationException:
         return [sys.maxsize]
+
+
+def _scan_bytes(spark: SparkSession, scan: JavaObject) -> int:
+    """For a checkpoint Spark has only an estimate, which can be far too low."""
+    size = scan.stats().sizeInBytes()
+    is_checkpoint = scan.nodeName() == "LogicalRDD" and scan.rdd().isCheckpointed()
+    if is_checkpoint and size < _setting(spark, SMALL_INPUT_SETTING):
+        files = scan.rdd().getCheckpointFile()
+        return Folder(spark, files.get()).size() if files.isDefined() else sys.maxsize
+    return size

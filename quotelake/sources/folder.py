@@ -29,6 +29,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def partition_values(self, column: str, below: str = ".") -> list[str]:
         """The values of the ``column=value`` folders directly below a folder."""
         paths = self._paths_of(self._files.listStatus(self._child(below)))

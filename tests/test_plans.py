@@ -16,7 +16,13 @@ from quotelake.plans.reading import requests
 from quotelake.plans.research import series
 from quotelake.sizes import is_small
 from quotelake.sources.dataset import Dataset
-from quotelake.workspace import SHARED_FOLDER_SETTING, new_folder, run_together, shared_folder
+from quotelake.workspace import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    new_folder,
+    run_together,
+    shared_folder,
+)
 from tests.support import bar, records_frame
 
 
@@ -102,6 +108,13 @@ def test_one_large_input_makes_a_step_large(spark):
     assert not is_small(few, few.join(many.limit(1), "id"))
 
 
+def test_a_checkpoint_is_as_large_as_its_files_whatever_it_came_from(spark):
+    few = spark.range(10)
+    many = few.selectExpr("id", "explode(sequence(1, 200000)) AS n").selectExpr("xxhash64(id, n)")
+    assert is_small(checkpoint(few))
+    assert not is_small(checkpoint(many))
+
+
 def test_an_input_of_unknown_size_counts_as_large(spark):
     assert not is_small(spark.sql("VALUES (current_timestamp())"))
     assert not is_small(spark.createDataFrame([(1,)], "id bigint"))
