@@ -1,10 +1,10 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one for each class.
 
 Toxic examples are scarce, so a model with an entry for every word would mostly measure which class
-happened to see a rare word. A word therefore keeps its own counts only if the classes use it at
-significantly different rates. Otherwise it backs off to its stem, and then to one symbol whose
-spelling the classes share and which cancels in the ratio. Unseen bigrams back off to the class's
-continuation counts, and those to the continuation counts of both classes together.
+happened to see a rare word. A word is therefore counted as itself or as its stem, whichever tells
+the classes apart better, and only if that difference is significant. All other words are one
+symbol, whose spelling the classes share and which cancels in the ratio. Unseen bigrams back off to
+the class's continuation counts, and those to the continuation counts of both classes together.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from quotelake.llm.supervision import Calibration, labelled_texts
 from quotelake.llm.words import Words, blocks, fingerprints, text_function, window_fingerprints
 
 _DISCOUNT = 0.75
-_STEM_BYTES = 4
+_STEM_BYTES = 5
 # Added to a text's length, so that one word does not decide over a very short text.
 _LENGTH_PRIOR = 20
 # The chi-square value for p = 0.001.
@@ -60,10 +60,25 @@ class KneserNey:
 
 
 @dataclass(frozen=True)
-class ClassModels:
-    """The two language models, over the sorted fingerprints of the telling words and stems."""
+class Vocabulary:
+    """The sorted fingerprints of the telling words and stems, and how telling each one is."""
+
+    terms: np.ndarray
+    evidence: np.ndarray
+
+    def __len__(self) -> int:
+        return _FIRST_TERM + len(self.terms)
+
+    def symbols(self, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+        word, stem = find(self.terms, words), find(self.terms, stems)
+        evidence = np.append(self.evidence, 0)
+        term = np.where(evidence[word] > evidence[stem], word, stem)
+        return np.where(term < 0, _SHARED, _FIRST_TERM + term)
 
-    vocabulary: np.ndarray
+
+@dataclass(frozen=True)
+class ClassModels:
+    vocabulary: Vocabulary
     ordinary: KneserNey
     toxic: KneserNey
 
@@ -133,16 +148,14 @@ class _Terms:
     def of(cls, texts: pa.Array) -> "_Terms":
         words = Words.normalised(texts)
         whole = words.fingerprints()
-        stems, longer = whole.copy(), words.ends - words.starts > _STEM_BYTES
+        stems, longer = whole.copy(), words.ends - words.starts >= _STEM_BYTES
         starts = words.starts[longer]
         stems[longer] = scramble(fingerprints(words.data, starts, starts + _STEM_BYTES))
         return cls(whole.view(np.int64), stems.view(np.int64), words.counts())
 
-    def bigrams(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def bigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """The symbol before each word, and its own."""
-        term = find(vocabulary, self.words)
-        term = np.where(term < 0, find(vocabulary, self.stems), term)
-        symbols = np.where(term < 0, _SHARED, term + _FIRST_TERM)
+        symbols = vocabulary.symbols(self.words, self.stems)
         contexts = np.roll(symbols, 1)
         contexts[offsets_of(self.counts)[:-1][self.counts > 0]] = _TEXT_START
         return contexts, symbols
@@ -174,7 +187,7 @@ def _example_blocks(
             yield _Terms.of(rows["text"]), rows["label"].to_numpy(), rows["fold"].to_numpy()
 
 
-def _vocabularies(examples: DataFrame, max_terms: int) -> list[np.ndarray]:
+def _vocabularies(examples: DataFrame, max_terms: int) -> list[Vocabulary]:
     """For each model, the terms whose document frequency differs between the classes."""
     cells = [f"fold{fold}_label{label}" for fold in range(_FOLDS) for label in (0, 1)]
 
@@ -209,13 +222,12 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[np.ndarray]:
         .orderBy(strongest.desc(), "term")
         .take(max_terms)
     )
-    return [
-        np.sort(np.array([term for term, own in telling if own[model] >= _SIGNIFICANT], np.int64))
-        for model in _MODELS
-    ]
+    terms = np.array([term for term, _ in sorted(telling)], np.int64)
+    by_model = np.array([own for _, own in sorted(telling)]).reshape(-1, len(_MODELS)).T
+    return [Vocabulary(terms[own >= _SIGNIFICANT], own[own >= _SIGNIFICANT]) for own in by_model]
 
 
-def _estimate(examples: DataFrame, vocabularies: list[np.ndarray]) -> list[ClassModels]:
+def _estimate(examples: DataFrame, vocabularies: list[Vocabulary]) -> list[ClassModels]:
     """Count the bigrams of all models in one pass, and smooth them."""
     names = ["model", "label", "bigram", "times"]
 
@@ -224,7 +236,7 @@ def _estimate(examples: DataFrame, vocabularies: list[np.ndarray]) -> list[Class
             labels, folds = np.repeat(labels, terms.counts), np.repeat(folds, terms.counts)
             for model, vocabulary in enumerate(vocabularies):
                 context, symbol = terms.bigrams(vocabulary)
-                keys = 2 * (context * (len(vocabulary) + _FIRST_TERM) + symbol) + labels
+                keys = 2 * (context * len(vocabulary) + symbol) + labels
                 keys, times = np.unique(keys[folds != model], return_counts=True)
                 yield pa.record_batch([np.full(len(keys), model), keys % 2, keys // 2, times], names)
 
@@ -232,8 +244,8 @@ def _estimate(examples: DataFrame, vocabularies: list[np.ndarray]) -> list[Class
     table = counted.groupBy(*names[:-1]).agg(F.sum("times")).toArrow().sort_by("bigram")
     models, labels, bigrams, times = (column.to_numpy() for column in table.columns)
 
-    def smooth(model: int, vocabulary: np.ndarray) -> ClassModels:
-        symbols = len(vocabulary) + _FIRST_TERM
+    def smooth(model: int, vocabulary: Vocabulary) -> ClassModels:
+        symbols = len(vocabulary)
         shared = np.bincount(np.unique(bigrams[models == model]) % symbols, minlength=symbols) + 0.5
         classes = ((models == model) & (labels == label) for label in (0, 1))
         return ClassModels(
