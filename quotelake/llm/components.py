@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     end do not matter. Roots themselves are not listed.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = ends.select(F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("root"))
+    links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     links = settle(links.distinct())
     while not _are_stars(links):
         links = settle(_small_star(settle(_large_star(links))))

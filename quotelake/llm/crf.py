@@ -51,7 +51,7 @@ class ChainField:
         pairs = before[:, None] * np.exp(self.transitions)[..., None] * after
         expected = (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
         observed = np.bincount(2 * labels[linked - 1] + labels[linked], minlength=4).reshape(2, 2)
-        # Each item multiplies the partition function by its mass for label 0 over that label's share.
+        # An item multiplies the partition function by its mass for label 0 over that label's share.
         to_zero = np.exp(self.transitions[:, 0]) @ before
         log_partition = np.logaddexp(0.0, forward).sum() + np.log(to_zero).sum()
         loss = log_partition - own @ labels - (observed * self.transitions).sum()

@@ -157,7 +157,7 @@ class _SeedIndex:
         return pa.StructArray.from_arrays(columns, ["item_ids", "matched_tokens"])
 
     def _hits(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions in the texts and in the items of equal seeds, a bounded number at a time."""
+        """Where equal seeds lie in the texts and in the items, a bounded number at a time."""
         for mask in self.overlap.masks:
             seeds = _seeds(tokens, mask)
             likely = np.flatnonzero(self.occupied[seeds & len(self.occupied) - 1])

@@ -62,7 +62,8 @@ class InvertedIndex:
         short, long = _divide(self._lists_of[query], threshold)
         needed = threshold - sum(inverted.weight for inverted in long)
         found, overlaps = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for page, members, weights in _merge_skip(short, needed, math.ceil(among.bit_length() / PAGE)):
+        pages = math.ceil(among.bit_length() / PAGE)
+        for page, members, weights in _merge_skip(short, needed, stop=pages):
             wanted = among >> page * PAGE & (1 << PAGE) - 1
             counts = _occurrences(members, weights, wanted)
             if counts.max() >= needed:
@@ -89,7 +90,7 @@ def _divide(
 def _merge_skip(
     lists: list[InvertedList], needed: int, stop: int
 ) -> Iterator[tuple[int, list[int], list[int]]]:
-    """The pages before ``stop`` on which lists of the ``needed`` weight meet, with their entries."""
+    """The pages before ``stop`` where lists of the ``needed`` weight meet, with their entries."""
     heap = [(inverted.pages[0], number, 0) for number, inverted in enumerate(lists)]
     heapq.heapify(heap)
     while heap and heap[0][0] < stop:

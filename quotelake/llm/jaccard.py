@@ -60,7 +60,7 @@ def jaccard_join(
     null id. Texts are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = _grouped(docs, threshold, shingle_words, doc_id, text, tile_shingles, layout)
-    return rows.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    return rows.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -174,7 +174,8 @@ def _profiles(block: Block, least: Fraction) -> pa.Table:
         rarest = np.argsort(entries.times[own], kind="stable")[: prefixes[slot]]
         cells[slot] = np.unique(entries.owner[own][rarest])
         shingles[slot] = entries.key[own].tobytes()
-        content = sizes[slot].tobytes() + shingles[slot] if twins_link[slot] else rows[slot].tobytes()
+        # Twins that would not link with each other stay classes of their own.
+        content = np.append(sizes[slot], entries.key[own]) if twins_link[slot] else rows[[slot]]
         digests[slot] = hashlib.blake2b(content, digest_size=16).digest()
     added = {
         "row": pa.array(rows),

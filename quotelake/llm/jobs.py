@@ -1,7 +1,7 @@
 """The corpus operators with production settings, as functions of a session and a dataset folder.
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and
-``pages``. A ``.sql`` file beside this module states a job's result for DuckDB; the tests compare them.
+``pages``. A ``.sql`` file beside this module states a job's result for DuckDB, for the tests.
 """
 
 import os
@@ -51,8 +51,9 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Count each document's tokens. The model file lies in ``$TOKENIZER_DIR`` unless one is named."""
-    model = UnigramModel.load(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Count each document's tokens, by default with a model file in ``$TOKENIZER_DIR``."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    model = UnigramModel.load(tokenizer)
     return count_tokens(read_table(spark, folder, "documents"), model).select("doc_id", "n_tokens")
 
 
@@ -94,7 +95,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = settle(read_table(spark, folder, "documents").select("doc_id", "source", size))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     mixed = mix(sized, rotating_weights(sized), max_copies=3)
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

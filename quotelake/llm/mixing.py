@@ -73,7 +73,8 @@ def mix(
         {"source_size": own.source_size, "target": own.target, "rate": rate_at(own.tilt)}
     )
     rounded_up = F.coalesce(_priority(F.col("rate"), draw) < own.cutoff, F.lit(False))
-    return planned.withColumn("copies", (F.floor("rate") + rounded_up.cast("int")).cast("int")).drop(plan)
+    copies = F.floor("rate").cast("int") + rounded_up.cast("int")
+    return planned.withColumn("copies", copies).drop(plan)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

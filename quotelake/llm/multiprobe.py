@@ -120,8 +120,8 @@ def tune(
 ) -> HashTables:
     """The cheapest tables that find a share ``recall`` of the given true neighbours.
 
-    ``queries`` and ``neighbours`` are pairs, row by row. A ``sample`` of the ``total`` vectors tells
-    how many candidates a query would meet.
+    ``queries`` and ``neighbours`` are pairs, row by row. A ``sample`` of the ``total`` vectors
+    tells how many candidates a query would meet.
     """
     distances = np.linalg.norm(direction_of(queries) - lift(neighbours, radius), axis=1)
     width = max(_WIDTH_IN_DISTANCES * np.quantile(distances, 0.9), _NARROWEST)
@@ -130,7 +130,7 @@ def tune(
     for functions in _FUNCTION_COUNTS:
         drawn = HashTables.draw(tables, functions, queries.shape[1], width, radius, seed)
         probes = [drawn.probes(table, asked) for table in range(tables)]
-        hits = np.any([p[pair] == drawn.buckets(t, neighbours) for t, p in enumerate(probes)], axis=0)
+        hits = sum(p[pair] == drawn.buckets(table, neighbours) for table, p in enumerate(probes))
         found = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
         if found[-1] >= recall:
             needed = int(np.argmax(found >= recall)) + 1

@@ -39,7 +39,7 @@ def nearest_neighbours(
     tile_bytes: int = 16 << 20,
     seed: int = 0,
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the inner product in double precision, and ties go to the smaller id. A vector with
     the query's own id is no candidate. A query whose buckets hold fewer than ``k`` is searched

@@ -1,7 +1,7 @@
 """Document quality from a conditional random field that labels every line good or bad.
 
 A line is described by its own shape and by that of the lines before and after it. The
-forward-backward marginals of a text's lines, weighted by their lengths, give its share of good text.
+forward-backward marginals of a text's lines, weighted by length, give its share of good text.
 """
 
 from dataclasses import dataclass
@@ -67,7 +67,8 @@ class QualityModel:
         lines, good = _sample_lines(examples, max_lines)
         means, scales = np.zeros(_FEATURES), np.ones(_FEATURES)
         if len(good):
-            means, scales = lines.features.mean(axis=0), np.maximum(lines.features.std(axis=0), 0.05)
+            means = lines.features.mean(axis=0)
+            scales = np.maximum(lines.features.std(axis=0), _LEAST_SCALE)
         pairs = np.add.reduceat(lines.counts, np.arange(0, len(good), 2))
         design = _with_neighbours((lines.features - means) / scales, pairs)
         field = ChainField.fit(design, np.repeat(good, lines.counts), pairs)
@@ -76,7 +77,7 @@ class QualityModel:
         return cls(labeller, Calibration.fit(shares, good, np.ones(len(good)), default=1))
 
     def score(self, docs: DataFrame, threshold: float = 0.3, *, text: str = "text") -> DataFrame:
-        """Add ``line_scores``, ``good_share``, ``score`` and ``predicted`` (1 from ``threshold`` on).
+        """Add ``line_scores``, ``good_share``, ``score`` and ``predicted`` (1 from ``threshold``).
 
         ``line_scores`` holds, for each line that is not blank, the probability that it is good.
         ``good_share`` is their mean by length, and ``score`` that share calibrated to the labels.
@@ -118,7 +119,8 @@ class Lines:
 
         def share_of_bytes(kind: int) -> np.ndarray:
             at = np.flatnonzero(kinds == kind)
-            return np.sqrt((np.searchsorted(at, ends) - np.searchsorted(at, starts)) / (ends - starts))
+            in_line = np.searchsorted(at, ends) - np.searchsorted(at, starts)
+            return np.sqrt(in_line / (ends - starts))
 
         def per_word(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, heads, dtype=np.int64) / n_words
@@ -167,7 +169,8 @@ def _sample_lines(examples: DataFrame, max_lines: int) -> tuple[Lines, np.ndarra
         return pa.array([part.tobytes() for part in parts], pa.binary())
 
     features = text_function(describe, "binary", _BLOCK_BYTES)("text").alias("features")
-    described = settle(examples.select(F.xxhash64("text", "label").alias("draw"), "label", features))
+    draw = F.xxhash64("text", "label").alias("draw")
+    described = settle(examples.select(draw, "label", features))
     described = described.withColumn("lines", (F.length("features") / (8 * _FEATURES)).cast("long"))
     described = described.where(F.col("lines").between(1, max_lines))
     sizes = described.select("draw", "lines").toArrow().sort_by("draw")

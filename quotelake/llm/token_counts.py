@@ -31,7 +31,7 @@ _BLOCK_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The log-probabilities of pieces, and the SentencePiece model that normalises text for them."""
+    """The log-probabilities of pieces, and the SentencePiece model that normalises the text."""
 
     scores: dict[str, float]
     byte_fallback: bool

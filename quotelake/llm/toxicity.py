@@ -238,7 +238,8 @@ def _estimate(examples: DataFrame, vocabularies: list[Vocabulary]) -> list[Class
                 context, symbol = terms.bigrams(vocabulary)
                 keys = 2 * (context * len(vocabulary) + symbol) + labels
                 keys, times = np.unique(keys[folds != model], return_counts=True)
-                yield pa.record_batch([np.full(len(keys), model), keys % 2, keys // 2, times], names)
+                bigrams, classes = np.divmod(keys, 2)
+                yield pa.record_batch([np.full(len(keys), model), classes, bigrams, times], names)
 
     counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in names))
     table = counted.groupBy(*names[:-1]).agg(F.sum("times")).toArrow().sort_by("bigram")

@@ -1,7 +1,7 @@
 """Allow and block rules for pages, where a block also reaches the aliases of a blocked address.
 
 Redirects and canonical links say that two addresses serve the same content. Their connected
-components are the aliases, whether or not each address was crawled. Only built-in functions are used.
+components are the aliases, crawled or not. Only built-in functions are used.
 """
 
 import string
@@ -26,7 +26,7 @@ def filter_urls(
     """Add ``host``, ``path``, the ``rule`` that fits, ``verdict`` and ``blocked_alias``.
 
     ``rules`` has the columns ``host``, ``path`` and ``verdict`` (allow or block). A rule fits its
-    host and all subdomains if the page's path starts with its own. The longest fitting rule decides;
+    host and all subdomains if the page's path starts with its own. The longest fitting rule wins;
     at equal length that of the longer host, and then an allow. ``links`` holds two urls per row,
     from ``declared_links`` or a crawler's redirect log.
 

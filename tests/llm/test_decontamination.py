@@ -46,7 +46,8 @@ def planted() -> tuple[list, list]:
         leak = ["other" if chance.random() < rate else word for word in leak]
         before, after = (some_words(chance, chance.choice([0, 20])) for _ in range(2))
         texts.append(" ".join(before + leak + after))
-    items = [*enumerate(map(" ".join, items)), (7, "ha " * 20), (8, None), (9, ""), (None, texts[3])]
+    items = list(enumerate(map(" ".join, items)))
+    items += [(7, "ha " * 20), (8, None), (9, ""), (None, texts[3])]
     rows = list(enumerate(texts))
     return [*rows, rows[4], (None, texts[4]), (4, "clean")], [*items, items[5], (10, items[5][1])]
 

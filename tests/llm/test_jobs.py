@@ -75,14 +75,16 @@ def test_the_sample_mix_follows_the_rotating_weights(spark, sample_data):
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
-    sources = spark.createDataFrame([(s,) for s in ("a", None, "😀", "Z", "\uffee", "a")], ["source"])
+    names = ["a", None, "😀", "Z", "￮", "a"]
+    sources = spark.createDataFrame(zip(names), "source string")
     weights = dict(jobs.rotating_weights(sources).collect())
     assert weights == {"Z": 1, "a": 2, "\uffee": 3, "😀": 1, None: 2}
 
 
 def write_corpus(spark, folder, docs, labels: list, items: list) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     items = spark.createDataFrame(items, "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -101,7 +103,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     clashes = ("score", "predicted", "contaminated", "size", "copies", "copy", "original")
     docs = with_clashes(docs, *clashes)
     labels = [(n, int(n in toxic)) for n in (*range(80), *range(200, 225))]
-    folder, kept, columns = write_corpus(spark, tmp_path, docs, labels, [(1, item)]), [], docs.columns
+    folder = write_corpus(spark, tmp_path, docs, labels, [(1, item)])
+    kept, columns = [], docs.columns
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")

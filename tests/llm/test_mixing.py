@@ -22,7 +22,7 @@ def by_source(rows: list) -> dict[str | None, list]:
 def skewed(spark):
     chance = random.Random(9)
     sources = ["hot"] * 3000 + ["mid"] * 700 + [None] * 900 + ["rare"] * 20 + ["unwanted"] * 30
-    rows = [(n, source, math.ceil(chance.lognormvariate(4, 1.2))) for n, source in enumerate(sources)]
+    rows = [(*row, math.ceil(chance.lognormvariate(4, 1.2))) for row in enumerate(sources)]
     rows += [rows[0], (None, "hot", 5), (None, "hot", 5), (-1, "mid", None), (-2, "blank", 0)]
     weights = [("hot", 1.0), ("mid", 1.0), ("mid", 2.0), (None, 3.0), ("rare", 2.0), ("blank", 1.0)]
     weights += [("absent", 5.0), ("unwanted", None)]

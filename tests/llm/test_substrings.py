@@ -45,7 +45,8 @@ def odd_corpus() -> list[tuple]:
     texts += [*BLANK_TEXTS, "la " * 5000, "la " * 60, f"{own} {own}", passages[5].upper()]
     rows = list(zip(chance.sample(range(-50, 50), len(texts)), texts))
     unnamed = prose(chance, 70)
-    return [*rows, *rows[:3], (rows[0][0], passages[4]), (None, unnamed), (99, unnamed), (None, own)]
+    repeated = [*rows[:3], (rows[0][0], passages[4])]
+    return [*rows, *repeated, (None, unnamed), (99, unnamed), (None, own)]
 
 
 @pytest.mark.parametrize(

@@ -38,8 +38,9 @@ def model(spark) -> ToxicityModel:
 
 def test_kneser_ney_by_hand():
     # Over three symbols: 0 is followed by 1 thrice and by 2 once, and 1 by 1 twice.
-    model = KneserNey.estimate(np.array([1, 2, 4]), np.array([3, 1, 2]), np.array([0.5, 0.25, 0.25]))
-    continuation = np.array([0, 1.25 / 3, 0.25 / 3]) + 0.5 * np.array([0.5, 0.25, 0.25])
+    shared = np.array([0.5, 0.25, 0.25])
+    model = KneserNey.estimate(np.array([1, 2, 4]), np.array([3, 1, 2]), shared)
+    continuation = np.array([0, 1.25 / 3, 0.25 / 3]) + 0.5 * shared
     after = [model.probability(np.full(3, context), np.arange(3)) for context in range(3)]
     assert after[0] == pytest.approx(np.array([0, 2.25, 0.25]) / 4 + 1.5 / 4 * continuation)
     assert after[2] == pytest.approx(continuation)
