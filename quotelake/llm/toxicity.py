@@ -42,16 +42,23 @@ class KneserNey:
     continuation: np.ndarray
 
     @classmethod
-    def estimate(cls, bigrams: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> "KneserNey":
-        """From sorted distinct bigrams, their counts and the distribution to back off to last."""
-        symbols = len(shared)
-        context, symbol = np.divmod(bigrams, symbols)
-        totals = np.bincount(context, counts, symbols)
-        followers = np.bincount(context, minlength=symbols)
-        backoff = np.divide(_DISCOUNT * followers, totals, out=np.ones(symbols), where=totals > 0)
-        contexts = np.bincount(symbol, minlength=symbols)
-        own = np.maximum(contexts - _DISCOUNT, 0) / max(len(bigrams), 1)
+    def estimate(
+        cls,
+        bigrams: np.ndarray,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        contexts: np.ndarray,
+        shared: np.ndarray,
+    ) -> "KneserNey":
+        """Smooth sorted bigrams and their counts. The mass of any left out goes to the backoff.
+
+        For each symbol, ``totals`` counts the bigrams that start with it, ``contexts`` the distinct
+        ones that end with it, and ``shared`` is the probability to back off to last.
+        """
+        context = bigrams // len(shared)
         discounted = (counts - _DISCOUNT) / totals[context]
+        backoff = 1 - np.bincount(context, discounted, len(shared))
+        own = np.maximum(contexts - _DISCOUNT, 0) / max(contexts.sum(), 1)
         return cls(bigrams, discounted, backoff, own + (1 - own.sum()) * shared)
 
     def probability(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
@@ -105,16 +112,18 @@ class ToxicityModel:
         text: str = "text",
         max_labels: int = 1_000_000,
         max_terms: int = 100_000,
+        max_bigrams: int = 1_000_000,
     ) -> "ToxicityModel":
         """Count the texts of at most ``max_labels`` ids of ``labels`` (id, 1 if toxic or else 0).
 
-        Null and contradictory labels are ignored, and copies of a text count once. The counting is
-        done by Spark; what it returns is bounded by the sample and by the ``max_terms`` most
-        telling terms. Ratios become probabilities by a curve fitted on cross-validated ratios.
-        Without a toxic example every score is 0.
+        Null and contradictory labels are ignored, and copies of a text count once. Spark does the
+        counting and returns the ``max_terms`` most telling terms and the ``max_bigrams`` commonest
+        bigrams; rarer ones act through the backoff. Ratios become probabilities by a curve fitted
+        on cross-validated ratios. Without a toxic example every score is 0.
         """
         examples = settle(_without_copies(labelled_texts(docs, labels, max_labels, doc_id, text)))
-        *partial_models, whole = _estimate(examples, _vocabularies(examples, max_terms))
+        vocabularies = _vocabularies(examples, max_terms)
+        *partial_models, whole = _estimate(examples, vocabularies, max_bigrams)
         return cls(whole, _calibrate(examples, partial_models))
 
     def score(self, docs: DataFrame, threshold: float = 0.3, *, text: str = "text") -> DataFrame:
@@ -227,9 +236,11 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[Vocabulary]:
     return [Vocabulary(terms[own >= _SIGNIFICANT], own[own >= _SIGNIFICANT]) for own in by_model]
 
 
-def _estimate(examples: DataFrame, vocabularies: list[Vocabulary]) -> list[ClassModels]:
+def _estimate(
+    examples: DataFrame, vocabularies: list[Vocabulary], max_bigrams: int
+) -> list[ClassModels]:
     """Count the bigrams of all models in one pass, and smooth them."""
-    names = ["model", "label", "bigram", "times"]
+    names = ["model", "label", "context", "symbol", "times"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms, labels, folds in _example_blocks(batches):
@@ -238,21 +249,32 @@ def _estimate(examples: DataFrame, vocabularies: list[Vocabulary]) -> list[Class
                 context, symbol = terms.bigrams(vocabulary)
                 keys = 2 * (context * len(vocabulary) + symbol) + labels
                 keys, times = np.unique(keys[folds != model], return_counts=True)
-                bigrams, classes = np.divmod(keys, 2)
-                yield pa.record_batch([np.full(len(keys), model), classes, bigrams, times], names)
+                bigram = np.divmod(keys // 2, len(vocabulary))
+                yield pa.record_batch([np.full(len(keys), model), keys % 2, *bigram, times], names)
 
     counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in names))
-    table = counted.groupBy(*names[:-1]).agg(F.sum("times")).toArrow().sort_by("bigram")
-    models, labels, bigrams, times = (column.to_numpy() for column in table.columns)
+    counted = settle(counted.groupBy(names[:-1]).agg(F.sum("times").alias("times")))
+    tables = [
+        counted.orderBy(F.desc("times"), *names[:-1]).limit(max_bigrams),
+        counted.groupBy("model", "label", "context").agg(F.sum("times")),
+        counted.groupBy("model", "label", "symbol").count(),
+        counted.groupBy("model", "symbol").agg(F.count_distinct("context")),
+    ]
+    frequent, totals, contexts, pooled = (np.column_stack(t.toArrow().columns) for t in tables)
+
+    def rows_of(table: np.ndarray, *key: int) -> np.ndarray:
+        return table[(table[:, : len(key)] == key).all(axis=1), len(key) :].T
 
     def smooth(model: int, vocabulary: Vocabulary) -> ClassModels:
-        symbols = len(vocabulary)
-        shared = np.bincount(np.unique(bigrams[models == model]) % symbols, minlength=symbols) + 0.5
-        classes = ((models == model) & (labels == label) for label in (0, 1))
-        return ClassModels(
-            vocabulary,
-            *(KneserNey.estimate(bigrams[of], times[of], shared / shared.sum()) for of in classes),
-        )
+        shared = np.bincount(*rows_of(pooled, model), len(vocabulary)) + 0.5
+
+        def of_class(label: int) -> KneserNey:
+            context, symbol, times = rows_of(frequent, model, label)
+            bigrams, order = np.unique(context * len(vocabulary) + symbol, return_index=True)
+            sums = (np.bincount(*rows_of(t, model, label), len(shared)) for t in (totals, contexts))
+            return KneserNey.estimate(bigrams, times[order], *sums, shared / shared.sum())
+
+        return ClassModels(vocabulary, of_class(0), of_class(1))
 
     return list(map(smooth, _MODELS, vocabularies))
 

@@ -38,13 +38,16 @@ def model(spark) -> ToxicityModel:
 
 def test_kneser_ney_by_hand():
     # Over three symbols: 0 is followed by 1 thrice and by 2 once, and 1 by 1 twice.
-    shared = np.array([0.5, 0.25, 0.25])
-    model = KneserNey.estimate(np.array([1, 2, 4]), np.array([3, 1, 2]), shared)
+    shared, sums = np.array([0.5, 0.25, 0.25]), np.array([[4, 2, 0], [0, 2, 1]])
+    model = KneserNey.estimate(np.array([1, 2, 4]), np.array([3, 1, 2]), *sums, shared)
     continuation = np.array([0, 1.25 / 3, 0.25 / 3]) + 0.5 * shared
     after = [model.probability(np.full(3, context), np.arange(3)) for context in range(3)]
     assert after[0] == pytest.approx(np.array([0, 2.25, 0.25]) / 4 + 1.5 / 4 * continuation)
     assert after[2] == pytest.approx(continuation)
     assert np.sum(after, axis=1) == pytest.approx(1)
+    pruned = KneserNey.estimate(np.array([1, 4]), np.array([3, 2]), *sums, shared)
+    expected = np.array([0, 2.25, 0]) / 4 + 1.75 / 4 * continuation
+    assert pruned.probability(np.zeros(3, int), np.arange(3)) == pytest.approx(expected)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
