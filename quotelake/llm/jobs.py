@@ -19,7 +19,7 @@ from quotelake.llm.sharding import assign_shards
 from quotelake.llm.substrings import remove_repeats
 from quotelake.llm.token_counts import UnigramModel, count_tokens
 from quotelake.llm.toxicity import ToxicityModel
-from quotelake.llm.url_filter import declared_links, filter_urls
+from quotelake.llm.url_filter import declared_links, filter_urls, implied_links
 from quotelake.llm.words import single_spaced, word_count
 from quotelake.operators.ordered import with_position
 
@@ -99,11 +99,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by ``URL_RULES`` and by the aliases that the pages declare."""
+    """Allow or block each page, by ``URL_RULES`` and by its declared and customary aliases."""
     pages = read_table(spark, folder, "pages")
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("verdict", "host", "path")
-    judged = filter_urls(pages, rules, declared_links(pages))
+    judged = filter_urls(pages, rules, declared_links(pages).union(implied_links(pages)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
 
 

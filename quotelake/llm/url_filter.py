@@ -18,6 +18,7 @@ _CANONICAL = r"""(?i)^<link\b.*\srel\s*=\s*["']?\s*canonical\b"""
 _REFRESH = r"""(?i)^<meta\b.*\shttp-equiv\s*=\s*["']?\s*refresh\b"""
 _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^\s"'>]+)"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^\s"'>]+)"""
+_TRACKING = r"[?&](?:utm_\w+|fbclid|gclid|ref)=[^&]*"
 
 
 def filter_urls(
@@ -28,7 +29,7 @@ def filter_urls(
     ``rules`` has the columns ``host``, ``path`` and ``verdict`` (allow or block). A rule fits its
     host and all subdomains if the page's path starts with its own. The longest fitting rule wins;
     at equal length that of the longer host, and then an allow. ``links`` holds two urls per row,
-    from ``declared_links`` or a crawler's redirect log.
+    from ``declared_links``, ``implied_links`` or a crawler's redirect log.
 
     A page without a rule is blocked if any alias is, and ``blocked_alias`` then names the first
     such address. So an explicit allow always stands, but protects no other address. Addresses are
@@ -39,9 +40,11 @@ def filter_urls(
     end, are ignored; a rule without path fits every path. Any of the tables may be empty.
     """
     rules = _usable(rules)
-    edges = links.toDF("one", "other").select(_address(F.col("one")), _address(F.col("other")))
-    aliases = connected_components(settle(edges))
-    aliases = aliases.union(aliases.select(F.col("root").alias("node"), "root").distinct())
+    ends = {name: _address(F.col(name)) for name in ("one", "other")}
+    edges = settle(links.toDF(*ends).withColumns(ends).dropna())
+    nodes = edges.select(F.explode(F.array(*ends)).alias("node")).distinct()
+    aliases = nodes.join(connected_components(edges), "node", "left")
+    aliases = settle(aliases.withColumn("root", F.coalesce("root", "node")))
     blocked = (
         _with_rules(aliases, rules, F.concat(F.lit("://"), "node"))
         .where(F.col("verdict") == "block")
@@ -78,6 +81,24 @@ def declared_links(pages: DataFrame, *, url: str = "url", html: str = "html") ->
     )
 
 
+def implied_links(pages: DataFrame, *, url: str = "url") -> DataFrame:
+    """Each ``url`` with the plain ``target`` to which servers redirect such a spelling by custom.
+
+    The target has no user, default port, final dot or ``www.`` and ``m.`` in its host, no dot
+    segments, index file or doubled slash in its path, and no tracking parameters. Urls that are
+    plain already, or have no host, give no link.
+    """
+    own = F.col(url)
+    host = F.regexp_replace(_lower(_part(own, 1)), r"^.*@|\.?(:80|:443)?$", "")
+    host = F.regexp_replace(host, r"^(www|m)\.(?=.*\.)", "")
+    path = _without_dots(F.regexp_replace(_rooted(_part(own, 2)), "//+", "/"))
+    path = F.regexp_replace(path, r"/index\.(html?|php)$", "/")
+    query = F.regexp_replace(F.regexp_replace(_part(own, 3), _TRACKING, ""), "^&", "?")
+    target = F.concat(F.substring_index(own, "://", 1), F.lit("://"), host, path, query)
+    links = pages.where(_part(own, 1) != "").select(own.alias("url"), target.alias("target"))
+    return links.where(F.col("target") != F.substring_index("url", "#", 1))
+
+
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _URL_PARTS, number)
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from quotelake.llm.jobs import URL_RULES
-from quotelake.llm.url_filter import declared_links, filter_urls
+from quotelake.llm.url_filter import declared_links, filter_urls, implied_links
 from tests.llm.corpus import assert_untouched, with_clashes
 
 RULES = "verdict string, host string, path string"
@@ -79,6 +79,20 @@ def test_links_are_read_from_the_markup(spark):
     assert dict(links.collect()) == {url: to for url, to in zip(urls, targets.values()) if to}
 
 
+def test_another_spelling_does_not_get_around_a_block(spark):
+    targets = {
+        "http://me@WWW.a.net.:80/x": "http://a.net/x",
+        "https://example.com/en/..//de/index.html#top": "https://example.com/de/",
+        "http://m.b.io/?utm_source=feed&page=2&ref=x": "http://b.io/?page=2",
+        "http://a.net": "http://a.net/",
+    }
+    urls = [*targets, "http://m.io/plain?q=1#top", "nonsense", None]
+    links = implied_links(spark.createDataFrame(zip(urls), "url string")).collect()
+    assert dict(links) == targets
+    blocked = {row.url for row in judge(spark, urls, links) if row.verdict == "block"}
+    assert blocked == {url for url in targets if "b.io" not in url}
+
+
 @pytest.mark.parametrize("urls", [[], ["http://a.net/"]])
 def test_without_rules_everything_is_allowed(spark, urls):
     assert [row.verdict for row in judge(spark, urls, [], [])] == ["allow"] * len(urls)
