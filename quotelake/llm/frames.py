@@ -1,5 +1,6 @@
 """DataFrame steps that several operators share."""
 
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from quotelake.sizes import fits_broadcast
 from quotelake.workspace import checkpoint
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -18,12 +20,14 @@ def settle(rows: DataFrame) -> DataFrame:
     garbage collection. A plan picks the setting up when it is made, so it is restored at once.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING, None)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
         rows = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if before is None:
+            settings.unset(_SHUFFLE_CLEANUP_SETTING)
+        else:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return checkpoint(rows)
 
 
