@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quotelake.functions.values import is_positive
 from quotelake.operators.quotes import BEST_QUOTE
 from quotelake.schema import INSTRUMENT
-from quotelake.sizes import slice_rows
 from quotelake.workspace import checkpoint
 
 FEATURES = ["quote_count", "mean_spread", "mean_size"]
 
 _SEEDS = range(20)
+_FEWEST_PARTITIONS = 4
+_POINTS_PER_PARTITION = 100_000
 # A deviation of logarithms below this is only floating-point noise in a constant feature.
 _NOISE = 1e-12
 
@@ -44,8 +45,8 @@ def fit(instruments: DataFrame, classes: int = 4) -> DataFrame:
         F.array(*(F.avg(F.log(name)) for name in FEATURES)).alias("mean"),
         F.array(*(F.stddev_pop(F.log(name)) for name in FEATURES)).alias("deviation"),
     ).first()
-    # The starting centres are drawn partition by partition, so a fixed layout makes reruns equal.
-    partitions = 1 + scaling.instruments // slice_rows(instruments.sparkSession)
+    # The starting centres are drawn partition by partition, so only the data may decide the layout.
+    partitions = max(_FEWEST_PARTITIONS, scaling.instruments // _POINTS_PER_PARTITION)
     laid_out = instruments.repartition(partitions, *INSTRUMENT).sortWithinPartitions(INSTRUMENT)
     points = checkpoint(laid_out.select(F.array(*_standardised(scaling)).alias("point")))
     centres = _centres(points, points.distinct().limit(classes).count())
