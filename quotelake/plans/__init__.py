@@ -1,7 +1,8 @@
 """Whole jobs. Each is a function of a session and a ``Dataset`` folder that returns a DataFrame.
 
 A job that writes also takes ``output``, the folder for its tables; by default that is a new one
-below ``spark.checkpoint.dir``. Running a job again on the same ``output`` resumes it.
+below ``spark.checkpoint.dir``. Running a job again on the same ``output`` resumes a store or a
+stream, applies a model that is kept there, and adds a new version of an export.
 
 A ``.sql`` file beside a job states the same result for DuckDB, in the plainest way and without
 regard to cost. The tests compare the two.

@@ -39,9 +39,15 @@ def restored_table(
     return target
 
 
-def write_once(
-    spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]
+def kept_model(
+    spark: SparkSession, folder: str, name: str, fit: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Read the Parquet table ``name``, after building and writing it unless an earlier run did."""
-    path = Folder(spark, folder).create(name, lambda draft: build().write.parquet(draft))
+    """The model ``name``. The first run on a folder fits it, and later runs apply the same one."""
+    path = Folder(spark, folder).create(name, lambda draft: fit().write.parquet(draft))
     return spark.read.parquet(path)
+
+
+def write_version(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write this run's rows to a new ``name/version=N`` and read them back."""
+    spark = rows.sparkSession
+    return spark.read.parquet(Folder(spark, folder).add_version(name, rows.write.parquet))

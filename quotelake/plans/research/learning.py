@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import time_literal
 from quotelake.models import bar_range, liquidity_classes, quote_move
-from quotelake.plans.outputs import output_folder, write_once
+from quotelake.plans.outputs import kept_model, output_folder, write_version
 from quotelake.schema import BARS, TICKS
 from quotelake.sources.dataset import Dataset
 from quotelake.workspace import checkpoint
@@ -26,7 +26,7 @@ def forecast_bar_range(spark: SparkSession, folder: str, output: str | None = No
     """
     examples = checkpoint(bar_range.examples(Dataset(spark, folder).live(BARS)))
     fit = partial(bar_range.fit, examples.where("NOT held_out"))
-    model = write_once(spark, output_folder(spark, output), "range_model", fit)
+    model = kept_model(spark, output_folder(spark, output), "range_model", fit)
     scored = bar_range.predict(examples.where("held_out"), model)
     return scored.select(*BARS.key, "actual_range", "predicted_range")
 
@@ -39,15 +39,16 @@ def predict_next_quote_move(
 ) -> DataFrame:
     """Learn the direction of the next bid change before ``test_from`` (UTC) and score the rest.
 
-    The model goes to ``quote_move_model`` and its held-out log loss to ``quote_move_loss``.
+    The model is kept in ``quote_move_model``, and each run adds its held-out log loss as a new
+    version of ``quote_move_loss``.
     """
     root = output_folder(spark, output)
     examples = checkpoint(quote_move.examples(Dataset(spark, folder).live(TICKS)))
     held_out = F.col("datetime") >= time_literal(test_from)
     fit = partial(quote_move.fit, examples.where(~held_out))
-    model = write_once(spark, root, "quote_move_model", fit)
+    model = kept_model(spark, root, "quote_move_model", fit)
     scored = quote_move.predict(examples.where(held_out), model)
-    write_once(spark, root, "quote_move_loss", partial(quote_move.log_loss, scored))
+    write_version(quote_move.log_loss(scored), root, "quote_move_loss")
     return scored.select(*TICKS.key, "went_up", "probability_up")
 
 
@@ -61,5 +62,5 @@ def cluster_series_by_liquidity(
     """
     profiles = checkpoint(liquidity_classes.profiles(Dataset(spark, folder).live(TICKS)))
     fit = partial(liquidity_classes.fit, profiles)
-    model = write_once(spark, output_folder(spark, output), "liquidity_classes", fit)
+    model = kept_model(spark, output_folder(spark, output), "liquidity_classes", fit)
     return liquidity_classes.classify(profiles, model)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.times import DEFAULT_ZONE
 from quotelake.operators import candles, futures, indicators, quotes, sessions
-from quotelake.plans.outputs import open_store, output_folder, write_once
+from quotelake.plans.outputs import open_store, output_folder, write_version
 from quotelake.schema import BARS, TICKS
 from quotelake.sources.dataset import Dataset
 
@@ -100,13 +100,9 @@ def continuous_contracts(spark: SparkSession, folder: str, zone: str = DEFAULT_Z
 def merged_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all live bars and ticks as one sequence, in the order in which they became known.
 
-    A backtest can replay the folder ``merged_history`` by ``position`` without looking ahead,
-    because a bar is placed at its end, ``known_at``.
+    Each run adds a folder ``merged_history/version=N``. A backtest can replay it by ``position``
+    without looking ahead, because a bar is placed at its end, ``known_at``.
     """
     data = Dataset(spark, folder)
-
-    def merge() -> DataFrame:
-        intervals = data.read("interval_codes")
-        return quotes.merged_sequence(data.live(BARS), data.live(TICKS), intervals)
-
-    return write_once(spark, output_folder(spark, output), "merged_history", merge)
+    merged = quotes.merged_sequence(data.live(BARS), data.live(TICKS), data.read("interval_codes"))
+    return write_version(merged, output_folder(spark, output), "merged_history")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import maintenance
 from quotelake.functions.times import DEFAULT_ZONE
-from quotelake.operators.records import conform
 from quotelake.plans.outputs import for_bars_and_ticks, open_store, output_folder
 from quotelake.schema import BARS, TICKS, RecordType
 from quotelake.sources import bar_files, exports
 from quotelake.sources.dataset import Dataset
 from quotelake.sources.folder import Folder
+from quotelake.sources.tick_messages import parse_messages
+from quotelake.workspace import checkpoint
 
 
 def import_bar_files(
@@ -45,9 +46,11 @@ def time_to_utc(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> D
 
 
 def optional_localtime_in(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The UTC times of the tick feed if its senders used wall-clock time; no receipt stays null."""
-    ticks = conform(Dataset(spark, folder).feed(TICKS), TICKS, zone=zone, keep=["seq"])
-    return ticks.select("seq", *TICKS.times)
+    """Preview an import: both UTC times of each good tick message; no receipt time stays null."""
+    parsed = parse_messages(Dataset(spark, folder).read("tick_messages"), zone)
+    # Without the checkpoint the filter would be pushed down, and parse each message once per check.
+    times = checkpoint(parsed.select("message_id", *TICKS.times, "reason"))
+    return times.where("reason IS NULL").drop("reason").distinct()
 
 
 def export_bar_files(
@@ -55,8 +58,8 @@ def export_bar_files(
 ) -> DataFrame:
     """Write all live bars as comma-separated files with times in ``zone``, and read them back.
 
-    The files, in ``bar_files``, are meant for other tools, and reading them back shows that they
-    lose nothing: not odd tags, exact numbers or the difference between null and NaN.
+    Each run adds a folder ``bar_files/version=N`` for other tools. Reading it back shows that the
+    files lose nothing: not odd tags, exact numbers or the difference between null and NaN.
     """
     return _exported(Dataset(spark, folder), BARS, output, zone)
 
@@ -86,4 +89,4 @@ def _exported(data: Dataset, record: RecordType, output: str | None, zone: str)
         exports.write_csv(data.live(record), record, path, zone)
 
     root = Folder(data.spark, output_folder(data.spark, output))
-    return exports.read_csv(data.spark, record, root.create(f"{record.kind}_files", write))
+    return exports.read_csv(data.spark, record, root.add_version(f"{record.kind}_files", write))

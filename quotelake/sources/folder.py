@@ -1,6 +1,5 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-import errno
 import os
 import re
 import uuid
@@ -25,6 +24,7 @@ class Folder:
         self._files = self._new_path(path).getFileSystem(self._settings)
         self._root = self._files.makeQualified(self._new_path(path))
         self.path: str = self._root.toString()
+        self._local_path = self._root.toUri().getPath() if self.path.startswith("file:") else None
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -55,20 +55,18 @@ class Folder:
 
     def rename_if_free(self, source: str, target: str) -> bool:
         """Rename a folder in one step. Return false, changing nothing, if ``target`` is taken."""
-        old, new = self._child(source), self._child(target)
         try:
-            if self.path.startswith("file:"):
+            if self._local_path:
                 # Hadoop's local file system would fall back to copying into the taken folder.
-                os.rename(old.toUri().getPath(), new.toUri().getPath())
+                os.makedirs(os.path.dirname(f"{self._local_path}/{target}"), exist_ok=True)
+                os.rename(f"{self._local_path}/{source}", f"{self._local_path}/{target}")
             else:
+                old, new = self._child(source), self._child(target)
+                self._files.mkdirs(new.getParent())
                 files = self._hadoop.FileContext.getFileContext(self._root.toUri(), self._settings)
                 files.rename(old, new, self._gateway.new_array(self._hadoop.Options.Rename, 0))
-        except OSError as error:
-            if error.errno not in (errno.EEXIST, errno.ENOTEMPTY):
-                raise
-            return False
-        except Py4JJavaError:
-            if not (self.exists(source) and self.exists(target)):
+        except (OSError, Py4JJavaError):
+            if not self.exists(target):
                 raise
             return False
         return True
@@ -93,5 +91,18 @@ class Folder:
                 self.rename_if_free(draft, name)
         return f"{self.path}/{name}"
 
+    def add_version(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill the next free ``name/version=N``, and return its path.
+
+        The folder appears whole or not at all, and readers of earlier versions are not disturbed.
+        """
+        with self.draft() as draft:
+            write(f"{self.path}/{draft}")
+            taken = self.partition_values("version", name) if self.exists(name) else []
+            version = max(map(int, taken), default=0) + 1
+            while not self.rename_if_free(draft, f"{name}/version={version}"):
+                version += 1
+        return f"{self.path}/{name}/version={version}"
+
     def _child(self, name: str):
         return self._new_path(self._root, name)

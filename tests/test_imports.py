@@ -16,7 +16,16 @@ from quotelake import BARS, TICKS
 from quotelake.plans.writing import transfers
 from quotelake.sources import bar_files, exports
 from quotelake.workspace import new_folder
-from tests.support import assert_same_rows, bar, frame, records_frame, rows_of, settings, tick
+from tests.support import (
+    assert_same_rows,
+    bar,
+    frame,
+    records_frame,
+    rows_of,
+    settings,
+    tick,
+    write_dataset,
+)
 
 KEY = '"symbol":"S1","exchange":"XA","datetime":"2024-11-01 09:00:00"'
 
@@ -101,6 +110,22 @@ def test_sample_messages_import_as_python_reads_them(spark, sample_data):
     assert_same_rows(rows_of(imported), read_ticks(messages), tolerance=0)
 
 
+def test_the_preview_converts_both_times_and_keeps_a_missing_receipt_null(spark, tmp_path):
+    payloads = [
+        f'{{{KEY},"local_time":"2024-11-01 09:00:00.25"}}',
+        f'{{{KEY},"local_time":"2024-11-01T03:00:01+02:00"}}',
+        f"{{{KEY}}}",
+        f'{{{KEY},"local_time":"2024-11-31 09:00:00"}}',
+    ]
+    messages = [{"message_id": n, "payload": payload} for n, payload in enumerate(payloads)]
+    folder, utc = write_dataset(tmp_path, tick_messages=messages * 2), datetime(2024, 11, 1, 1)
+    assert sorted(rows_of(transfers.optional_localtime_in(spark, folder))) == [
+        (0, utc, utc.replace(microsecond=250_000)),
+        (1, utc, utc.replace(second=1)),
+        (2, utc, None),
+    ]
+
+
 def test_bad_messages_are_set_aside_with_a_reason(spark, store):
     messages = [
         {"message_id": number, "payload": payload and payload.replace("XA", f"X{number}")}

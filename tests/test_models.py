@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.plans.research import learning
-from tests.support import assert_same_rows, bar, duck, rows_of, tick, write_dataset
+from tests.support import (
+    assert_same_rows,
+    bar,
+    cut_at,
+    duck,
+    rows_of,
+    settings,
+    tick,
+    write_dataset,
+)
 
 START = datetime(2024, 10, 31)
 
@@ -82,7 +91,7 @@ def test_quote_moves_equal_the_maximum_likelihood_model(spark, data, tmp_path):
     predicted = learning.predict_next_quote_move(spark, data, str(tmp_path))
     assert_same_rows(rows_of(predicted), expected, tolerance=1e-3)
     loss = np.mean([-np.log(chance if up else 1 - chance) for *_, up, chance in expected])
-    [reported] = pq.read_table(tmp_path / "quote_move_loss").to_pylist()
+    [reported] = pq.read_table(tmp_path / "quote_move_loss" / "version=1").to_pylist()
     assert reported == {"examples": len(expected), "log_loss": pytest.approx(loss, rel=1e-3)}
 
 
@@ -124,6 +133,15 @@ def test_liquidity_classes_are_stable_and_each_series_is_in_the_nearest(spark, d
     assert np.allclose(written["centre"].to_pylist(), centres)
 
 
+def test_liquidity_classes_do_not_depend_on_the_layout_settings(spark, sample_data):
+    def classes(slice_rows: int, partitions: int) -> list[tuple]:
+        layout = cut_at(slice_rows) | {"spark.sql.shuffle.partitions": str(partitions)}
+        with settings(spark, layout):
+            return rows_of(learning.cluster_series_by_liquidity(spark, sample_data))
+
+    assert_same_rows(classes(3, 2), classes(20_000, 7))
+
+
 def test_kept_classes_are_used_for_new_series(spark, tmp_path):
     def classes_of(*sizes: int) -> list[tuple]:
         ticks = [tick(START, symbol=str(size), ask_price_1=11, bid_volume_1=size) for size in sizes]
