@@ -14,7 +14,13 @@ from quotelake.operators import ranges as range_join
 from quotelake.operators.joins import lookup
 from quotelake.operators.ordered import last_before, max_before, sum_before, with_running
 from quotelake.operators.overview import extent_of_extents, extent_of_live_rows
-from quotelake.operators.records import live, loaded_columns, union_all, with_db_times
+from quotelake.operators.records import (
+    first_per_key,
+    live,
+    loaded_columns,
+    union_all,
+    with_db_times,
+)
 from quotelake.operators.thinning import with_place
 from quotelake.schema import RecordType
 from quotelake.workspace import checkpoint, reusable
@@ -127,43 +133,39 @@ def serve_as_of(
     """What each request saw at its ``after_seq``, before later saves and deletes.
 
     Requests are paired with keys, not with versions. Only where a key was overwritten after the
-    request does an as-of join look for the version that held at the time.
+    request does an as-of join look for the version that held at the time. All that needs only keys
+    and ``seq``; the values of the versions found are fetched once, at the end.
     """
     ranges = valid_ranges(requests, record, zone, "after_seq")
     ranges = _with_last_seen_delete(ranges, deletes, record)
-    versions = union_all([live(stored), saves]).select(*record.key, "seq", *record.values)
-    versions = range_join.within_reach(versions, ranges, record.series)
+    # Stored rows have no ``seq``. Inside a struct they sort first, and can be joined on.
+    version = [*record.key, "version"]
+    rows = union_all([live(stored), saves]).withColumn("version", F.struct("seq"))
+    rows = range_join.within_reach(rows.select(*version, *record.values), ranges, record.series)
     keys = reusable(
-        versions.groupBy(record.key).agg(
-            F.max(_version(record)).alias("version"), F.min(F.struct("seq")).alias("oldest")
+        rows.groupBy(record.key).agg(
+            F.max("version").alias("version"), F.min("version").alias("oldest")
         )
     )
     pairs = checkpoint(
         range_join.rows_in_ranges(keys, ranges, record.series)
         .where("oldest.seq IS NULL OR oldest.seq <= after_seq")
-        .select("request_id", *record.key, "after_seq", "deleted_through", "version")
+        .select("request_id", *version, "after_seq", "deleted_through")
     )
     overwritten = F.expr("(version.seq > after_seq) IS TRUE")
     probes = pairs.where(overwritten).drop("version").withColumnRenamed("after_seq", "seq")
-    revised = keys.where("NOT version.seq <=> oldest.seq").select(record.key)
-    earlier = _with_version_then(probes, lookup(versions, revised, record.key, "left_semi"), record)
-    return (
-        union_all([pairs.where(~overwritten), earlier])
-        .where("deleted_through IS NULL OR version.seq > deleted_through")
-        .select("request_id", "datetime", "version.*")
-        .withColumnRenamed("seq", "version_seq")
+    revised = keys.where("version != oldest").select(record.key)
+    candidates = lookup(rows.select(version), revised, record.key, "left_semi")
+    seen = union_all([pairs.where(~overwritten), _with_version_then(probes, candidates, record)])
+    seen = seen.where("deleted_through IS NULL OR version.seq > deleted_through")
+    return seen.join(first_per_key(rows, version, "version"), version).select(
+        "request_id", "datetime", F.col("version.seq").alias("version_seq"), *record.values
     )
 
 
-def _version(record: RecordType) -> Column:
-    """A row's values, ranked by ``seq``. Stored rows have none, and sort first inside a struct."""
-    return F.struct("seq", *record.values)
-
-
 def _with_version_then(probes: DataFrame, versions: DataFrame, record: RecordType) -> DataFrame:
     """Add to each request and key the ``version`` that held at its ``seq``: an as-of join."""
-    distinct = versions.dropDuplicates([*record.key, "seq"])
-    candidates = reusable(distinct.select(*record.key, "seq", _version(record).alias("version")))
+    candidates = reusable(versions.distinct().withColumn("seq", F.col("version.seq")))
     both, order = union_all([candidates, probes]), ["seq", "request_id"]
     matched = with_running(both, record.key, order, version=last_before("version"))
     return matched.where("request_id IS NOT NULL")

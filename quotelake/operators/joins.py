@@ -3,11 +3,14 @@
 Nothing is broadcast before its size is measured, and each function has an exact way beyond that.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.records import join_on_key
 from quotelake.operators.skew import Slices
-from quotelake.sizes import fits_broadcast, is_small
+from quotelake.sizes import fits_broadcast, is_small, task_count
 from quotelake.workspace import checkpoint
 
 # With more symbols than this, hardly any file could be skipped.
@@ -18,8 +21,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     A small table is broadcast. Of a large one only the entries of heavy keys are, so their rows
-    are never shuffled, and the other rows take a shuffle join. The ``on`` columns must have equal
-    types on both sides, and ``how`` must be an inner or a left join of any kind.
+    are never shuffled, and the other rows take a shuffle join. If even those entries are too large,
+    they are copied to several tasks. The ``on`` columns must have equal types on both sides, and
+    ``how`` must be an inner or a left join of any kind.
     """
     if is_small(rows, table):
         return rows.join(table, on, how)
@@ -34,8 +38,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     heavy = keys.is_heavy()
     entries = table.where(heavy)
     if fits_broadcast(entries):
-        entries = F.broadcast(entries)
-    return rows.where(heavy).join(entries, on, how).union(rows.where(~heavy).join(table, on, how))
+        joined = rows.where(heavy).join(F.broadcast(entries), on, how)
+    else:
+        joined = _salted_join(rows.where(heavy), entries, on, how)
+    return joined.union(rows.where(~heavy).join(table, on, how))
+
+
+def without_keys(rows: DataFrame, changes: DataFrame, key: list[str], time: str) -> DataFrame:
+    """The ``rows`` whose key is not in ``changes``, shuffling as few of them as possible.
+
+    None is shuffled if the changed keys can be broadcast. Otherwise only those are that lie between
+    the first and the last change of their own series.
+    """
+    if is_small(rows):
+        return join_on_key(rows, changes, key, "left_anti")
+    keys = changes.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    if time in key:
+        series = [name for name in key if name != time]
+        spans = keys.groupBy(series).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        if fits_broadcast(spans):
+            inside = F.col(time).between(F.col("_first"), F.col("_last"))
+            near = partial(_broadcast_join, rows, spans, series, inside)
+            checked = join_on_key(near("left_semi"), keys, key, "left_anti")
+            return near("left_anti").unionByName(checked)
+    return join_on_key(rows, keys, key, "left_anti")
 
 
 def prune(
@@ -51,11 +79,25 @@ def prune(
     wanted = checkpoint(wanted.distinct())
     if not fits_broadcast(wanted):
         return rows
+    return _broadcast_join(_of_symbols_in(rows, wanted), wanted, on, condition, "left_semi")
+
+
+def _broadcast_join(
+    rows: DataFrame, wanted: DataFrame, on: list[str], condition: Column | None, how: str
+) -> DataFrame:
     renamed = wanted.withColumnsRenamed({name: f"_wanted_{name}" for name in on})
     match = F.expr(" AND ".join(f"{name} = _wanted_{name}" for name in on))
     if condition is not None:
         match &= condition
-    return _of_symbols_in(rows, wanted).join(F.broadcast(renamed), match, "left_semi")
+    return rows.join(F.broadcast(renamed), match, how)
+
+
+def _salted_join(rows: DataFrame, entries: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A row's input partition is its salt, which needs no column and parts repeated rows too."""
+    salts = task_count(rows)
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _of_symbols_in(rows: DataFrame, table: DataFrame) -> DataFrame:

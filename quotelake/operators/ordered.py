@@ -111,9 +111,9 @@ def with_running(
         .agg(*(each.total(name, order).alias(name) for name, each in columns.items()))
         .select(*part, *(columns[n].over(n, group, ["_slice"]).alias(far[n]) for n in columns))
     )
-    # One row per slice of a heavy group, and the number of such slices has a fixed bound.
+    # The rows already lie by slice for their window, so this join does not move them again.
     return (
-        within.join(F.broadcast(beyond), part, "left")
+        within.join(beyond, part, "left")
         .withColumns({name: each.merge(name, far[name]) for name, each in columns.items()})
         .drop("_slice", *far.values())
     )

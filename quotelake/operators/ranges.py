@@ -15,21 +15,46 @@ from quotelake.operators.ordered import Running, count_before, with_running
 from quotelake.operators.records import union_all
 from quotelake.operators.skew import Slices
 from quotelake.operators.thinning import recent_before
-from quotelake.sizes import task_count
+from quotelake.sizes import fits_broadcast, is_small, task_count
 from quotelake.workspace import reusable
 
 # Values of the ``side`` column. At equal times a start sorts before the rows and an end after.
 START, ROW, END = -1, 0, 1
 
+# In minutes: half an hour, a day and two months.
+_DIAL_STEPS = (30, 24 * 60, 61 * 24 * 60)
 _BLOCK_ROWS = 128
 _BLOCKS_PER_RUN = 4096
 _LOWEST_ID, _HIGHEST_ID = f"{-(1 << 63)}L", f"{(1 << 63) - 1}L"
 
 
 def within_reach(rows: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
-    """Drop, ahead of any shuffle, rows that lie before or after all ranges of their series."""
-    reach = ranges.groupBy(series).agg(F.expr("min(start) AS _start"), F.expr("max(end) AS _end"))
-    return prune(rows, reach, series, F.expr("datetime BETWEEN _start AND _end"))
+    """Drop, ahead of any shuffle, most rows that lie in no range of their series.
+
+    Beside its first start and last end, a series gets a dial of 64 bits for each of a few steps of
+    time, on which its ranges mark the steps that they touch. So the time between two far apart
+    ranges is dropped too, at a cost per row that does not grow with the number of ranges.
+    """
+    dials = {f"_dial_{step}": step for step in _DIAL_STEPS}
+    reach = ranges.groupBy(series).agg(
+        F.expr("min(start) AS _start"),
+        F.expr("max(end) AS _end"),
+        *(F.expr(f"bit_or({_marks(step)}) AS {dial}") for dial, step in dials.items()),
+    )
+    marked = (f"getbit({d}, {_step('datetime', step)} & 63) = 1" for d, step in dials.items())
+    inside = " AND ".join(["datetime BETWEEN _start AND _end", *marked])
+    return prune(rows, reach, series, F.expr(inside))
+
+
+def _step(time: str, minutes: int) -> str:
+    return f"int(({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL {minutes} MINUTE)"
+
+
+def _marks(minutes: int) -> str:
+    """SQL for a run of bits, one for each step of a range, that wraps around after 64."""
+    first, last = _step("start", minutes), _step("end", minutes)
+    run = f"shiftrightunsigned(-1L, greatest(63 - ({last} - {first}), 0))"
+    return f"shiftleft({run}, {first}) | shiftrightunsigned({run}, -{first})"
 
 
 def among_rows(
@@ -86,19 +111,22 @@ def _number(rows: DataFrame, ranges: DataFrame, series: list[str]) -> tuple[Data
 def _fetch(numbered: DataFrame, spans: DataFrame, series: list[str]) -> DataFrame:
     """Pair each span with the rows whose numbers it covers.
 
-    The answer can be far larger than both inputs, so the number of tasks is fixed here and not
-    left to follow the input size. A long span is dealt out in runs before its blocks are listed,
-    and a block that very many requests want is copied to several tasks.
+    If the wanted blocks measure small they are broadcast, and the rows stay where they are.
+    Otherwise the answer can be far larger than both inputs, so the number of tasks is fixed here
+    and not left to follow the input size. A long span is dealt out in runs before its blocks are
+    listed, and a block that very many requests want is copied to several tasks.
     """
-    tasks = task_count(spans)
+    tasks, on = task_count(spans), [*series, "_block"]
     first, last = F.expr(f"_first DIV {_BLOCK_ROWS}"), F.expr(f"(_stop - 1) DIV {_BLOCK_ROWS}")
     runs = spans.where("_first < _stop").withColumn("_run", _each(first, last, _BLOCKS_PER_RUN))
     runs = reusable(runs.repartition(tasks, "request_id", "_run"))
     run_end = F.least(last, F.expr(f"_run + {_BLOCKS_PER_RUN - 1}"))
     wanted = runs.withColumn("_block", _each(F.col("_run"), run_end))
     blocks = numbered.withColumn("_block", F.expr(f"_number DIV {_BLOCK_ROWS}"))
+    inside = "_number >= _first AND _number < _stop"
 
-    on = [*series, "_block"]
+    if not is_small(blocks) and fits_broadcast(wanted):
+        return blocks.join(F.broadcast(wanted), on).where(inside)
     if crowds := Slices(wanted, on, ["request_id"]):
         wanted = crowds.assign(wanted, "_copy")
         blocks = crowds.assign(blocks, "_first_copy", _LOWEST_ID)
@@ -106,7 +134,7 @@ def _fetch(numbered: DataFrame, spans: DataFrame, series: list[str]) -> DataFram
         blocks = blocks.withColumn("_copy", _each(F.col("_first_copy"), F.col("_last_copy")))
         on.append("_copy")
     pairs = wanted.repartition(tasks, *on).join(blocks.repartition(tasks, *on).hint("merge"), on)
-    return pairs.where("_number >= _first AND _number < _stop")
+    return pairs.where(inside)
 
 
 def _each(first: Column, last: Column, step: int = 1) -> Column:

@@ -13,6 +13,7 @@ The settings steer the layout of the work and never change a result:
 import sys
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StringType
@@ -85,11 +86,14 @@ def _setting(spark: SparkSession, name: str) -> int:
 
 
 def _input_bytes(rows: DataFrame) -> list[int]:
-    """The sizes that ``explain("cost")`` prints for the scans, which PySpark does not return."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    """The sizes that ``explain("cost")`` prints for the scans, which PySpark does not return.
+
+    Should a Spark version not tell them, every input counts as large, which is slower but right.
+    """
     try:
+        scans = rows._jdf.queryExecution().analyzed().collectLeaves()
         return [_scan_bytes(rows.sparkSession, scans.apply(n)) for n in range(scans.size())]
-    except UnsupportedOperationException:
+    except (UnsupportedOperationException, Py4JError, AttributeError):
         return [sys.maxsize]
 
 

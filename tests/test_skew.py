@@ -69,6 +69,16 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, how):
     assert Counter(rows_of(found)) == Counter(rows_of(rows.join(table, "key", how)))
 
 
+def test_a_heavy_key_is_spread_and_nothing_is_forced_into_a_broadcast(spark, as_if_huge, capsys):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    found = lookup(rows, spark.range(900).selectExpr("id AS key", "-id AS entry"), ["key"])
+    tasks = found.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
+    assert tasks.count() == 300 and tasks.distinct().count() > 1
+    found.explain()
+    ordered.with_running(rows, ["key"], ["id"], previous=ordered.last_before("id")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_positions_run_on_across_partitions(spark, as_if_huge):
     rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS at")
     assert rows_of(ordered.with_position(rows, ["at"])) == [(at, at + 1) for at in range(1000)]
