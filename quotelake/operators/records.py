@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,18 +57,16 @@ def of_interval(bars: DataFrame, interval: str) -> DataFrame:
     return bars.where(F.col("bar_interval") == interval)
 
 
-def of_series(rows: DataFrame, record: RecordType, tags: Mapping[str, str]) -> DataFrame:
-    """The rows of one series. Tags match as exact text, and all of them are required."""
+def is_series(record: RecordType, tags: Mapping[str, str]) -> Column:
+    """Whether a row belongs to one series. Tags match as exact text, and all are required."""
     if set(tags) != set(record.series):
         raise ValueError(f"a {record.kind} series is named by {record.series}, not {list(tags)}")
-    for name, value in tags.items():
-        rows = rows.where(F.col(name) == F.lit(value).cast("string"))
-    return rows
+    return reduce(and_, (F.col(name) == F.lit(tag).cast("string") for name, tag in tags.items()))
 
 
-def between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows from ``start`` to ``end``, both inclusive and given as naive UTC."""
-    return rows.where(F.col("datetime").between(time_literal(start), time_literal(end)))
+def is_between(start: datetime, end: datetime) -> Column:
+    """Whether a row lies from ``start`` to ``end``, both inclusive and given as naive UTC."""
+    return F.col("datetime").between(time_literal(start), time_literal(end))
 
 
 def periods_of(rows: DataFrame, spec: TableSpec) -> set[date]:

@@ -1,65 +1,78 @@
 """An acceptance run for a store's file system: recorders, deletes and loads all at once."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import fingerprint
 from quotelake.operators import history, overview, ranges, records, validation
 from quotelake.plans.outputs import open_store, restored_table
 from quotelake.schema import INSTRUMENT, TICKS
 from quotelake.sources.dataset import Dataset
-from quotelake.workspace import checkpoint, reusable, run_together
+from quotelake.store import MarketTable
+from quotelake.workspace import checkpoint, run_together
 
 
 def concurrent_store_access(
-    spark: SparkSession, folder: str, output: str | None = None, recorders: int = 3
+    spark: SparkSession, folder: str, output: str | None = None, recorders: int = 3, turns: int = 2
 ) -> DataFrame:
     """Save, delete and load ticks from separate clients at once, then look for damage per series.
 
-    The recorders share out the instruments of the feed. The load requests are served twice while
-    others may still be writing: once the deletes are done, and once the first recorder is. On a
+    The calls of the feed are dealt out to the ``turns`` of each recorder, so that all of them
+    write to the same series and often to the same keys. The load requests are served twice while
+    others are writing: after the deletes, and after the first turn of the first recorder. On a
     sound store the last three columns are 0:
 
-    - ``lost_saves``: saved keys that do not hold their latest tick;
+    - ``lost_saves``: saved keys that do not hold the values of their latest tick;
     - ``undeleted_rows``: rows of a deleted series that are live without having been saved again;
-    - ``torn_loads``: answers that held a part of a save, and not all or none of it.
+    - ``torn_loads``: answers with some, but not all, of the new keys that only one save brought.
     """
     data = Dataset(spark, folder)
     ticks = restored_table(data, TICKS, output)
-    accepted = validation.accepted_rows(data.feed(TICKS), TICKS)
-    saves = checkpoint(records.as_live(records.latest(accepted, TICKS.key)))
-    deletes = data.deletes(TICKS)
-    wanted = history.valid_ranges(data.loads(TICKS), TICKS, ticks.store.zone)
-    new_client = partial(open_store, spark, ticks.store.root)
+    feed = data.feed(TICKS).withColumn("save", F.pmod(F.xxhash64("batch_id"), recorders * turns))
+    deletes, requests = data.deletes(TICKS), data.loads(TICKS)
+    sent = checkpoint(
+        validation.accepted_rows(feed, TICKS)
+        .groupBy(TICKS.key)
+        .agg(
+            F.max_by(fingerprint(TICKS.values), "seq").alias("sent_values"),
+            F.expr("if(min(save) = max(save), min(save), NULL) AS save"),
+        )
+    )
+    own_keys = sent.where("save IS NOT NULL").join(data.stored(TICKS), TICKS.key, "left_anti")
 
-    def record(recorder: int) -> None:
-        share = saves.where(F.pmod(F.xxhash64(*INSTRUMENT), F.lit(recorders)) == recorder)
-        new_client().ticks.table.upsert(share)
+    def new_client() -> MarketTable:
+        return open_store(spark, ticks.store.root).ticks
 
-    def load_after(write: Callable[[], object]) -> DataFrame:
-        write()
-        return _saved_rows_in_answers(records.live(new_client().ticks.table.rows()), wanted)
+    def load() -> DataFrame:
+        answers = new_client().serve(requests).select("request_id", *TICKS.key)
+        return checkpoint(_rows_per_save(answers.join(own_keys, TICKS.key)))
 
-    whole, first, second, *_ = run_together(
-        spark,
-        lambda: _saved_rows_in_answers(saves, wanted),
-        lambda: load_after(lambda: new_client().ticks.delete_all(deletes)),
-        lambda: load_after(lambda: record(0)),
-        *(partial(record, recorder) for recorder in range(1, recorders)),
-    )
-    torn = first.union(second).join(whole, ["request_id", "saved_rows"], "left_anti")
-    sent = saves.selectExpr(*TICKS.key, "seq AS sent_seq")
+    def record(recorder: int) -> DataFrame | None:
+        client, seen = new_client(), None
+        for save in range(recorder * turns, (recorder + 1) * turns):
+            client.save_calls(feed.where(F.col("save") == save))
+            seen = load() if save == 0 else seen
+        return seen
+
+    def delete() -> DataFrame:
+        new_client().delete_all(deletes)
+        return load()
+
+    first, second, *_ = run_together(spark, delete, *(partial(record, n) for n in range(recorders)))
+    wanted = history.valid_ranges(requests, TICKS, ticks.store.zone)
+    whole = _rows_per_save(ranges.rows_in_ranges(own_keys, wanted, INSTRUMENT))
+    held = ticks.rows().withColumn("held_values", fingerprint(TICKS.values))
     findings = [
-        records.join_on_key(ticks.table.rows(), sent, TICKS.key, "full").selectExpr(
+        records.join_on_key(held, sent, TICKS.key, "full").selectExpr(
             *INSTRUMENT,
-            "int(period IS NOT NULL) AS stored_rows",
-            "int(sent_seq IS NOT NULL) AS saved_keys",
-            "int(NOT seq <=> sent_seq) AS lost_saves",
-            "int(seq IS NULL AND NOT deleted) AS undeleted_rows",
+            "int(held_values IS NOT NULL) AS stored_rows",
+            "int(sent_values IS NOT NULL) AS saved_keys",
+            "int(sent_values IS NOT NULL AND NOT sent_values <=> held_values) AS lost_saves",
+            "int(sent_values IS NULL AND NOT deleted) AS undeleted_rows",
         ),
-        torn.where("saved_rows > 0").selectExpr(*INSTRUMENT, "1 AS torn_loads"),
+        first.union(second).subtract(whole).selectExpr(*INSTRUMENT, "1 AS torn_loads"),
         deletes.selectExpr(*INSTRUMENT, "1 AS deletes"),
     ]
     counts = ["stored_rows", "saved_keys", "lost_saves", "undeleted_rows", "torn_loads"]
@@ -73,8 +86,5 @@ def concurrent_store_access(
     )
 
 
-def _saved_rows_in_answers(ticks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Serve the ranges now, and count the rows of each answer that came from the feed."""
-    answers = ranges.rows_in_ranges(reusable(ticks.select(*TICKS.key, "seq")), wanted, INSTRUMENT)
-    saved_rows = F.count("seq").alias("saved_rows")
-    return checkpoint(answers.groupBy("request_id", *INSTRUMENT).agg(saved_rows))
+def _rows_per_save(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("request_id", *INSTRUMENT, "save").count()

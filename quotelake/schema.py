@@ -1,7 +1,8 @@
 """The records that a store holds, and how their tables are keyed and partitioned."""
 
+from calendar import monthrange
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from typing import Literal, Self
 
 from pyspark.sql import Column
@@ -18,12 +19,14 @@ class TableSpec:
     """A table with one row per key, partitioned by the UTC day or month of a key column.
 
     Without a ``period_unit`` all rows share one partition, which suits summaries and reports.
+    Of a ``high_water`` column, compaction keeps the highest value that a key ever had.
     """
 
     key_types: dict[str, str]
     value_types: dict[str, str]
     period_unit: Literal["day", "month"] | None = None
     time: str = "datetime"
+    high_water: str | None = None
 
     @property
     def key(self) -> list[str]:
@@ -56,6 +59,12 @@ class TableSpec:
         """The partition that holds a UTC day."""
         return day.replace(day=1) if self.period_unit == "month" else day
 
+    def period_end(self, period: date) -> datetime:
+        """The last microsecond of a partition."""
+        if self.period_unit == "month":
+            period = period.replace(day=monthrange(period.year, period.month)[1])
+        return datetime.combine(period, datetime.max.time())
+
 
 @dataclass(frozen=True, kw_only=True)
 class RecordType(TableSpec):

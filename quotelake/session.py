@@ -12,21 +12,11 @@ RECOMMENDED_SETTINGS = {
     # Saves and micro-batches repeat their plans. These two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A stage over all tick columns can become one method that the JVM only interprets, at a third
+    # of the speed. With the limit that Spark's documentation suggests, such a stage is split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LARGEST_COMPILED_METHOD = 8000
-
-
-def suit_wide_rows(spark: SparkSession) -> None:
-    """Keep generated code small enough to be compiled, unless the session has its own limit.
-
-    A stage over all tick columns can become one method that the JVM only interprets, at a third
-    of the speed. With the limit that Spark's documentation suggests, such a stage is split up.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
-
 
 def open_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, on whichever master ``spark-submit`` names."""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators.records import keyed, live, of_kind
 from quotelake.operators.validation import code_list
 from quotelake.schema import BARS, TICKS, RecordType, to_ddl
-from quotelake.session import suit_wide_rows
 
 # A feed row also names its place in arrival order, its save call and its sender.
 FEED_TYPES = {"seq": "bigint", "batch_id": "bigint", "gateway_name": "string"}
@@ -44,9 +43,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        suit_wide_rows(self.spark)
-
     def read(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -1,118 +1,121 @@
 """Upserts on plain partitioned Parquet: append the changed rows, read the newest row per key.
 
-Every write is one folder, made by Spark's writer under a hidden name and then renamed::
-
-    batch=7/level=1/period=2024-10-01/part-....parquet
-    batch=8/level=0/period=2024-10-01/part-....parquet
-
 Overwriting partitions would rewrite a whole month for one corrected bar, break running readers and
-lose rows if it were stopped halfway. Here no file is ever changed. So a write costs what it changes
-and not what the table holds, a stopped write is never seen, and a DataFrame keeps showing the
-batches that it started from. Reads pay for this with an anti join in periods that have several
-batches, until those are compacted.
+lose rows if it were stopped halfway. Here a write adds a folder to each period that it touches, and
+no file is ever changed; ``sources.batches`` makes those folders appear together.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
-from itertools import count
-from typing import NamedTuple
+from functools import cache, partial, reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.records import latest, upsert
+from quotelake.functions.times import add_micros, time_literal
+from quotelake.operators.joins import without_keys
+from quotelake.operators.records import latest
 from quotelake.schema import TableSpec, to_ddl
 from quotelake.sizes import fits_broadcast, is_small
+from quotelake.sources.batches import Batches, is_compacted, part_folder
 from quotelake.sources.folder import Folder
-from quotelake.workspace import reusable
-
-# Once a period has gathered this many parts of one level, the next write merges them first.
-ROUTINE_BATCHES = 16
+from quotelake.workspace import reusable, run_together
 
 _LAYOUT_FOLDER = "_layout"
 _LAYOUT_FILE = "table.json"
-_SHARES_PER_PERIOD = 8
 _WRITE_ATTEMPTS = 20
+_COMPACTIONS_AT_ONCE = 4
+# Listing so many costs less than a job that finds out which of them are needed.
+_FEW_FOLDERS = 32
+
+Choice = Callable[[DataFrame], DataFrame]
 
 
 class WriteConflict(RuntimeError):
     """Other writers kept changing the rows that a write was derived from. Nothing was written."""
 
 
-class Part(NamedTuple):
-    """The rows of one batch in one period.
-
-    A write has ``level`` 0. A compaction replaces all earlier parts of a lower level than its own.
-    """
-
-    batch: int
-    level: int
-    period: date
-
-    @property
-    def folder(self) -> str:
-        return f"batch={self.batch}/level={self.level}/period={self.period}"
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """A fixed set of parts, oldest first: a whole table up to batch ``version``, or a selection."""
+    """A table, or a selection of it, up to batch ``version``. A period is listed when read."""
 
     table: "KeyedTable"
     version: int
-    parts: tuple[Part, ...]
+    periods: frozenset[date]
+    batches_of: Callable[[date], list[float]]
 
     @property
-    def periods(self) -> set[date]:
-        return {part.period for part in self.parts}
+    def parts(self) -> dict[date, list[float]]:
+        """The batches of each period that has any, oldest first."""
+        return {period: own for period in self.periods if (own := self.batches_of(period))}
 
     def in_periods(self, periods: Collection[date]) -> "Snapshot":
-        """Only the given periods. The files of the others are not even listed."""
-        return self._only(part for part in self.parts if part.period in periods)
+        return replace(self, periods=self.periods.intersection(periods))
+
+    def holding(self, choose: Choice) -> "Snapshot":
+        """Only the periods in which a scan of the columns that ``choose`` tests finds a row."""
+        if len(self.periods) < 2 or is_small(written := self.written_rows()):
+            return self
+        return self.in_periods(choose(written).agg(F.collect_set("period")).first()[0])
 
     def changes_since(self, version: int) -> "Snapshot":
-        """What was upserted after batch ``version``."""
-        return self._only(p for p in self.parts if p.batch > version and p.level == 0)
+        """What was written after batch ``version``."""
+        if not version:
+            return self
+        return self.table.changes(version, self.version).in_periods(self.periods)
 
-    def current_parts(self) -> list[list[Part]]:
-        """For each period the parts that no compaction has replaced, oldest first."""
-        by_period: dict[date, list[Part]] = {}
-        for part in self.parts:
-            kept = [older for older in by_period.get(part.period, []) if older.level >= part.level]
-            by_period[part.period] = [*kept, part]
-        return list(by_period.values())
+    def rows(self, where: Column | None = None) -> DataFrame:
+        """The newest row of every key, with its ``period``.
 
-    def rows(self) -> DataFrame:
-        """The newest row of every key, with its ``period``."""
-        current = self.current_parts()
-        rows = self._scan(parts[0] for parts in current if len(parts) == 1)
-        if changed := [parts for parts in current if len(parts) > 1]:
-            key = ["period", *self.table.spec.key]
-            oldest = self._scan(parts[0] for parts in changed)
-            changes = self._scan(part for parts in changed for part in parts[1:])
-            if any(len(parts) > 2 for parts in changed):
-                changes = latest(changes, key, "batch")
-            rows = rows.unionByName(upsert(oldest, changes, key))
-        return rows.drop("batch", "level")
+        ``where`` goes straight to the scans. If it holds for a row, it must hold for all later
+        versions of that row, as any condition on the key does.
+        """
+        parts, spec = self.parts, self.table.spec
+        rows = self._scan({p: own for p, own in parts.items() if len(own) == 1}, where)
+        if changed := {p: own for p, own in parts.items() if len(own) > 1}:
+            key = ["period", *spec.key]
+            oldest = self._scan({p: own[:1] for p, own in changed.items()}, where)
+            changes = self._scan({p: own[1:] for p, own in changed.items()}, where)
+            rows = rows.unionByName(without_keys(oldest, changes, key, spec.time))
+            repeated = any(len(own) > 2 for own in changed.values())
+            rows = rows.unionByName(latest(changes, key, "batch") if repeated else changes)
+        return rows.drop("batch")
 
     def written_rows(self) -> DataFrame:
         """A plain scan that may show overwritten rows too, which is enough to look for a key."""
-        return self._scan(part for parts in self.current_parts() for part in parts)
+        return self._scan(self.parts)
+
+    def near_in_time(self, margin: int, overlaps: Callable[[Column, Column], Column]) -> Column:
+        """A filter for other scans: ``overlaps`` holds for the times that some period spans here.
+
+        The spans are widened by ``margin`` microseconds. As constants they let Parquet skip files.
+        """
+        time = self.table.spec.time
+        bounds = add_micros(F.min(time), -margin), add_micros(F.max(time), margin)
+        spans = self.written_rows().groupBy("period").agg(*bounds).collect()
+        # A longer disjunction would cost more to plan than it saves.
+        groups = batched(sorted(spans), len(spans) // 16 + 1)
+        tests = (overlaps(time_literal(own[0][1]), time_literal(own[-1][2])) for own in groups)
+        return reduce(or_, tests, F.lit(False))
 
     def unseen(self, rows: DataFrame, order_by: str | None) -> DataFrame:
-        """The ``rows`` whose key is not here, or only with a lower or null ``order_by``.
+        """The ``rows`` whose key was never written, or only with a lower or null ``order_by``.
 
         Only the periods of ``rows`` are read, and of those only the rows that rank high enough to
         matter. For a stream that arrives in order, Parquet statistics thus skip nearly every file.
         """
-        if not self.parts:
+        if not self.periods:
             return rows
-        spec, rank, held = self.table.spec, order_by or "0", self.written_rows()
-        if not is_small(rows, held):
+        spec, rank = self.table.spec, order_by or "0"
+        few_folders = self.version * len(self.periods) <= _FEW_FOLDERS
+        if not (few_folders and is_small(rows, held := self.written_rows())):
             periods, lowest = rows.agg(F.collect_set(spec.period()), F.expr(f"min({rank})")).first()
             held = self.in_periods(periods).written_rows().where(F.expr(rank) >= lowest)
+        if not is_small(rows, held):
             if held.isEmpty():
                 return rows
             if fits_broadcast(keys := rows.select(spec.key)):
@@ -122,25 +125,21 @@ class Snapshot:
         return rows.join(held, F.expr(seen), "left_anti")
 
     def last_stamp(self, column: str) -> int:
-        """The current value of a column that rises from each write to the next, at first 0.
-
-        Only the last write that is still uncompacted is read, and the compactions since.
-        """
-        current = [part for parts in self.current_parts() for part in parts]
-        last_write = max((part.batch for part in current if part.level == 0), default=0)
-        recent = [part for part in current if part.batch >= last_write]
-        return self._scan(recent).agg(F.max(column)).first()[0] if recent else 0
-
-    def _only(self, parts: Iterable[Part]) -> "Snapshot":
-        return Snapshot(self.table, self.version, tuple(parts))
-
-    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        """The current value of a column that rises from each write to the next, at first 0."""
+        if not self.version:
+            return 0
+        last = self.in_periods(self.changes_since(self.version - 1).periods)
+        newest = {period: own[-1:] for period, own in last.parts.items()}
+        return self._scan(newest).agg(F.max(column)).first()[0]
+
+    def _scan(self, parts: Mapping[date, list[float]], where: Column | None = None) -> DataFrame:
         table = self.table
-        folders = [f"{table.path}/{part.folder}" for part in parts]
-        schema = f"{to_ddl(table.spec.types)}, batch bigint, level int, period date"
+        folders = [f"{table.path}/{part_folder(p, n)}" for p, own in parts.items() for n in own]
+        schema = f"{to_ddl(table.spec.types)}, period date, batch double"
         rows = table.spark.read.schema(schema).option("basePath", table.path).parquet(*folders)
         # The limit tells the optimizer that there is nothing to scan.
-        return rows if folders else rows.limit(0)
+        rows = rows if folders else rows.limit(0)
+        return rows if where is None else rows.where(where)
 
 
 class KeyedTable:
@@ -154,17 +153,20 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._parts: dict[int, list[Part]] = {}
+        self._batches = Batches(self._folder)
         self.path = self._folder.path
         self._create_if_absent()
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The table as it is now, or as it was after batch ``version``."""
-        if version is None:
-            # A listing may show a batch that appears meanwhile but miss the one before it.
-            version = max(self._batches(), default=0)
-        batches = sorted(batch for batch in self._batches() if batch <= version)
-        return Snapshot(self, version, tuple(p for batch in batches for p in self._parts_of(batch)))
+    def snapshot(self) -> Snapshot:
+        """The table as it is now. Later writes do not change it."""
+        version = self._batches.last_published()
+        current = cache(partial(self._batches.current, version=version))
+        return Snapshot(self, version, self._batches.periods(), current)
+
+    def changes(self, after: int, version: int) -> Snapshot:
+        """What the batches ``after`` one up to another wrote."""
+        parts = self._batches.written(after, version)
+        return Snapshot(self, version, frozenset(parts), parts.get)
 
     def rows(self) -> DataFrame:
         """The newest row of every key as of this call, with its ``period``."""
@@ -172,24 +174,36 @@ class KeyedTable:
 
     def is_empty(self) -> bool:
         """Whether nothing was ever written."""
-        return not self._batches()
+        return not self._batches.complete_last()
 
     def upsert(self, rows: DataFrame) -> Snapshot:
         """Replace or add whole rows, whatever the table holds."""
-        self._merge_crowded_parts()
-        return self._write(rows)
+        return self._write(rows, is_outdated=lambda version, own_keys: False)
+
+    def update(
+        self, derive: Callable[[Snapshot], DataFrame], reads: Choice | None = None
+    ) -> Snapshot:
+        """Upsert rows derived from the table, starting over if another write changes their basis.
+
+        ``reads`` picks, from what others wrote meanwhile, the rows that ``derive`` would have
+        looked at. By default those are the rows with the keys that it writes.
+        """
+
+        def is_outdated(source: Snapshot, version: int, own_keys: Callable[[], DataFrame]) -> bool:
+            if version == source.version:
+                return False
+            others = self.changes(source.version, version).written_rows()
+            read = reads(others) if reads else others.join(own_keys(), self.spec.key, "left_semi")
+            return not read.isEmpty()
 
-    def update(self, derive: Callable[[Snapshot], DataFrame]) -> Snapshot:
-        """Upsert rows derived from the table, starting over if another write hits their keys."""
-        self._merge_crowded_parts()
         for _ in range(_WRITE_ATTEMPTS):
             source = self.snapshot()
-            if written := self._write(derive(source), source=source):
+            if written := self._write(derive(source), partial(is_outdated, source)):
                 return written
         raise WriteConflict(f"gave up updating {self.path} after {_WRITE_ATTEMPTS} attempts")
 
     def upsert_unseen(self, rows: DataFrame, order_by: str | None = None) -> Snapshot:
-        """Write the rows whose key is new or, given ``order_by``, ranks higher than what is stored.
+        """Write the rows whose key is new or, given ``order_by``, ranks higher than ever before.
 
         Here ``rows`` may repeat, and writing them again changes nothing, as streams require.
         """
@@ -198,111 +212,64 @@ class KeyedTable:
         return self.update(lambda snapshot: snapshot.unseen(rows, order_by))
 
     def compact(self, min_batches: int = 1) -> set[date]:
-        """Rewrite each period of at least ``min_batches`` parts as one, and name those periods.
+        """Rewrite each period of at least ``min_batches`` folders as one, and name those periods.
 
-        The new files are clustered by key, so that a load skips those of other series. If one of
-        these periods is written to meanwhile, nothing changes; a later call will catch up.
+        Each period is published by itself, in the place of the last batch that it holds. Writes
+        that land meanwhile rank above it, so they neither wait for a compaction nor undo one.
         """
         now = self.snapshot()
-        untidy = (parts for parts in now.current_parts() if len(parts) > 1 or parts[0].level == 0)
-        return self._merge(now, untidy, min_batches)
+        untidy = {p: own for p, own in now.parts.items() if not is_compacted(own[-1])}
+        due = sorted(period for period, own in untidy.items() if len(own) >= min_batches)
+        for periods in batched(due, _COMPACTIONS_AT_ONCE):
+            run_together(self.spark, *(partial(self._compact, now, period) for period in periods))
+        return set(due)
 
     def superseded_folders(self) -> list[str]:
         """What compaction has replaced, for a retention job to drop once older readers are done."""
-        snapshot = self.snapshot()
-        needed = {part for parts in snapshot.current_parts() for part in parts}
-        needed_batches = {part.batch for part in needed}
-        folders = {
-            part.folder if part.batch in needed_batches else f"batch={part.batch}"
-            for part in snapshot.parts
-            if part not in needed
-        }
-        return sorted(f"{self.path}/{folder}" for folder in folders)
-
-    def _merge_crowded_parts(self) -> None:
-        """Keep the parts of a period few without rewriting its bulk for every few late rows.
-
-        Only parts of like level are merged, so the number of times that a row is rewritten grows
-        with the logarithm of the number of writes.
-        """
-        for level in count():
-            now = self.snapshot()
-            recent = ([p for p in parts if p.level <= level] for parts in now.current_parts())
-            if not self._merge(now, recent, ROUTINE_BATCHES):
-                return
-
-    def _merge(self, now: Snapshot, groups: Iterable[list[Part]], at_least: int) -> set[date]:
-        """Replace each group of ``at_least`` that many parts, the latest of a period, by one."""
-        parts = tuple(part for group in groups if len(group) >= at_least for part in group)
-        if not parts:
-            return set()
-        due, level = Snapshot(self, now.version, parts), 1 + max(part.level for part in parts)
-        return due.periods if self._write(due.rows(), source=now, level=level) else set()
-
-    def _write(
-        self, rows: DataFrame, *, source: Snapshot | None = None, level: int = 0
-    ) -> Snapshot | None:
-        """Add ``rows`` as the next batch, or return ``None`` if their ``source`` is out of date."""
+        return [f"{self.path}/{folder}" for folder in self._batches.superseded()]
+
+    def _compact(self, now: Snapshot, period: date) -> None:
+        spec, own = self.spec, now.in_periods({period})
+        if spec.high_water:
+            versions = Window.partitionBy(spec.key)
+            highest, newest = (F.max(name).over(versions) for name in (spec.high_water, "batch"))
+            rows = own.written_rows().withColumns({spec.high_water: highest, "_newest": newest})
+            rows = rows.where("batch = _newest")
+        else:
+            rows = own.rows()
         with self._folder.draft() as draft:
-            files = f"{self.path}/{draft}/level={level}"
-            self._laid_out(rows, clustered=level > 0).write.parquet(files, partitionBy="period")
-            periods = self._periods_in(f"{draft}/level={level}")
-            while True:
-                now = self.snapshot()
-                if not periods:
-                    return now.in_periods(periods)
-                if source:
-                    others = now.changes_since(source.version).in_periods(periods)
-                    if others.parts and (level > 0 or self._share_a_key(files, others)):
-                        return None
-                    source = now
-                version = now.version + 1
-                if self._folder.rename_if_free(draft, f"batch={version}"):
-                    self._parts[version] = [Part(version, level, period) for period in periods]
-                    return Snapshot(self, version, tuple(self._parts[version]))
-
-    def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        """Arrange rows into few files per period, each sorted by key, however busy a period is."""
+            self._clustered(rows).drop("period").write.parquet(f"{self.path}/{draft}")
+            self._batches.publish_compacted(draft, period, through=now.batches_of(period)[-1])
+
+    def _write(self, rows: DataFrame, is_outdated: Callable[..., bool]) -> Snapshot | None:
+        """Add ``rows`` as the next batch, or return ``None`` if other writes have outdated them."""
+        with self._folder.draft() as draft:
+            files = f"{self.path}/{draft}"
+            self._clustered(rows).write.parquet(files, partitionBy="period")
+            if not self._batches.periods(draft):
+                return self.changes(0, 0)
+            own_keys = partial(self.spark.read.schema(to_ddl(self.spec.key_types)).parquet, files)
+            added = self._batches.publish(draft, unless=lambda last: is_outdated(last, own_keys))
+        return self.changes(added - 1, added) if added else None
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Give each file a narrow range of keys, however busy a period or a series is."""
         spec = self.spec
         order = ["period", *spec.key]
         typed = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in spec.types.items()))
         rows = typed.withColumn("period", spec.period())
         if is_small(rows):
             rows = rows.hint("rebalance", "period")
-        elif clustered:
-            rows = rows.repartitionByRange(*order)
         else:
-            # This needs no sampling pass. Spark merges small shares and splits large ones further.
-            share = F.pmod(F.xxhash64(*spec.key), F.lit(_SHARES_PER_PERIOD))
-            rows = rows.withColumn("_share", share).hint("rebalance", "period", "_share")
-        return rows.drop("_share").sortWithinPartitions(order)
-
-    def _share_a_key(self, files: str, others: Snapshot) -> bool:
-        ours = self.spark.read.schema(to_ddl(self.spec.key_types)).parquet(files)
-        return not ours.join(others.written_rows(), self.spec.key, "left_semi").isEmpty()
-
-    def _batches(self) -> list[int]:
-        return [int(batch) for batch in self._folder.partition_values("batch")]
-
-    def _periods_in(self, folder: str) -> set[date]:
-        return set(map(date.fromisoformat, self._folder.partition_values("period", folder)))
-
-    def _parts_of(self, batch: int) -> list[Part]:
-        """A batch never changes, so its folder is listed only once."""
-        if batch not in self._parts:
-            self._parts[batch] = [
-                Part(batch, int(level), period)
-                for level in self._folder.partition_values("level", f"batch={batch}")
-                for period in self._periods_in(f"batch={batch}/level={level}")
-            ]
-        return self._parts[batch]
+            rows = rows.repartitionByRange(*order)
+        return rows.sortWithinPartitions(order)
 
     def _create_if_absent(self) -> None:
         spec = self.spec
-        layout = {"columns": spec.types, "key": spec.key, "period": spec.period_unit}
+        layout = {"columns": spec.types, "key": spec.key, "folders": [spec.period_unit, "batch"]}
         text = json.dumps(layout, indent=2)
         self._folder.create(
             _LAYOUT_FOLDER, lambda path: self._folder.write_text(f"{path}/{_LAYOUT_FILE}", text)
         )
         if json.loads(self._folder.read_text(f"{_LAYOUT_FOLDER}/{_LAYOUT_FILE}")) != layout:
-            raise ValueError(f"{self.path} holds a table with other columns, keys or periods")
+            raise ValueError(f"{self.path} holds a table with other columns, keys or folders")

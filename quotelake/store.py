@@ -1,23 +1,26 @@
 """The market-data store: a bar table and a tick table in one folder."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DEFAULT_ZONE, bound_to_utc, day_of
 from quotelake.operators import history, overview, reconcile, records, validation
 from quotelake.operators.joins import lookup
 from quotelake.schema import BARS, TICKS, RecordType, TableSpec
-from quotelake.session import suit_wide_rows
 from quotelake.sources.bar_files import BAD_LINES, parse_lines
-from quotelake.sources.keyed_table import KeyedTable, Snapshot
+from quotelake.sources.keyed_table import Choice, KeyedTable, Snapshot
 from quotelake.sources.tick_messages import BAD_MESSAGES, parse_messages
 from quotelake.workspace import checkpoint, run_together
 
+_SEQ_COLUMNS = ("seq", "highest_seq")
+
 
 class MarketTable:
     """The bars or the ticks of a store.
@@ -25,15 +28,17 @@ class MarketTable:
     A key is a series plus ``datetime``, and the latest save of a key wins whole. A delete only
     flags rows; saving a flagged key again brings it back. Every write applies entirely or not at
     all and is readable when it returns. Times without a zone are UTC, in input and in results.
+
+    Rows of a feed carry their own order in ``seq``. Whether they come as calls or as a stream, they
+    apply only above the highest ``seq`` that their key ever had. So a replay undoes neither a later
+    feed row nor a save or a delete made since.
     """
 
     def __init__(self, store: "MarketStore", record: RecordType):
         self.store = store
         self.record = record
-        # ``seq`` is set on streamed rows, which may arrive in any order.
-        self.table = store.table(
-            f"{record.kind}s", record.with_values(deleted="boolean", seq="bigint")
-        )
+        spec = record.with_values(deleted="boolean", seq="bigint", highest_seq="bigint")
+        self.table = store.table(f"{record.kind}s", replace(spec, high_water="highest_seq"))
 
     def save(self, rows: DataFrame, order_by: str | None = None, wall_clock: bool = False) -> bool:
         """Upsert one batch, which may mix series and times, and return true.
@@ -44,6 +49,8 @@ class MarketTable:
         """
         record, zone = self.record, self.store.zone if wall_clock else None
         rows = records.conform(rows, record, zone=zone, keep=[order_by] if order_by else [])
+        # What is written must be what was checked, even if the source changes meanwhile.
+        rows = checkpoint(rows)
         validation.require_keys(rows, record)
         validation.require_clear_winners(rows, record, order_by)
         self.put(records.latest(rows, record.key, order_by or "datetime"))
@@ -58,10 +65,15 @@ class MarketTable:
         feed = records.conform(feed, self.record, keep=["seq", "batch_id"])
 
         def save_accepted() -> None:
-            self.put(records.latest(validation.accepted_rows(feed, self.record), self.record.key))
+            self.apply_feed(records.as_live(validation.accepted_rows(feed, self.record)))
 
         return run_together(self.store.spark, lambda: self.report_rejected(feed), save_accepted)[0]
 
+    def apply_feed(self, rows: DataFrame) -> None:
+        """Upsert feed rows with complete keys, ``deleted`` and ``seq``, in any order."""
+        self.store.require_known_codes(rows)
+        self.table.upsert_unseen(rows.withColumn("highest_seq", F.col("seq")), "highest_seq")
+
     def report_rejected(self, feed: DataFrame) -> DataFrame:
         """Record and return the calls of a feed that hold a null key, with what each one lacks."""
         report = self.store.table(f"rejected_{self.record.kind}_calls", validation.REJECTED_CALLS)
@@ -74,17 +86,18 @@ class MarketTable:
     def put_if_absent(self, rows: DataFrame) -> DataFrame:
         """Like ``put``, but leave every stored key alone, deleted or not. Return the rest."""
         self.store.require_known_codes(rows)
-        added = self.table.upsert_unseen(records.as_live(rows).withColumn("seq", F.lit(None)))
+        added = self.table.upsert_unseen(_unnumbered(records.as_live(rows)))
         return added.rows().select(self.record.columns)
 
     def restore(self, rows: DataFrame) -> None:
         """Upsert the rows of a backup as they are, ``deleted`` flags included."""
         self.store.require_known_codes(records.live(rows))
-        self.table.upsert(rows.withColumn("seq", F.lit(None)))
+        self.table.upsert(_unnumbered(rows))
 
     def delete(self, **series: str) -> int:
         """Flag all live rows of one series as deleted, and return how many there were."""
-        return self._hide(lambda rows: records.of_series(rows, self.record, series)).count()
+        chosen = records.is_series(self.record, series)
+        return self._hide(lambda rows: rows.where(chosen), chosen).count()
 
     def delete_all(self, series: DataFrame) -> DataFrame:
         """Delete every series that ``series`` names in one write, and return the rows it hid."""
@@ -100,15 +113,15 @@ class MarketTable:
         validation.require_keys(rows, record)
         fresh = checkpoint(records.latest(rows, record.key, order_by).select(record.columns))
         self.store.require_known_codes(fresh)
-        replaced = None
+        choose, replaced = partial(self._of_any, series=fresh), None
 
         def changes(snapshot: Snapshot) -> DataFrame:
             nonlocal replaced
-            replaced = self._of_any(records.live(snapshot.rows()), fresh)
+            replaced = live_rows(snapshot, choose)
             hidden = records.as_deleted(replaced.join(fresh, record.key, "left_anti"))
             return records.union_all([hidden, records.as_live(fresh)])
 
-        written = self.table.update(changes).rows()
+        written = self.table.update(changes, reads=choose).rows()
         return Replacement(replaced, written.where("deleted"))
 
     def compact(self) -> set[date]:
@@ -118,7 +131,8 @@ class MarketTable:
     def rows(self, periods: Collection[date] | None = None) -> DataFrame:
         """All stored rows, or those of some periods, with their ``deleted`` flag and ``period``."""
         snapshot = self.table.snapshot()
-        return (snapshot if periods is None else snapshot.in_periods(periods)).rows().drop("seq")
+        chosen = snapshot if periods is None else snapshot.in_periods(periods)
+        return chosen.rows().drop(*_SEQ_COLUMNS)
 
     def live(self) -> DataFrame:
         """The rows that are not deleted."""
@@ -131,23 +145,24 @@ class MarketTable:
         """
         record, zone = self.record, self.store.zone
         start, end = bound_to_utc(start, zone), bound_to_utc(end, zone)
-        rows = records.of_series(self._rows_from(start.date(), end.date()), record, series)
-        found = records.live(records.between(rows, start, end))
+        wanted = records.is_series(record, series) & records.is_between(start, end)
+        found = records.live(self._covering([(start.date(), end.date())]).rows(wanted))
         return records.present(found, record, zone).orderBy("datetime")
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """Answer a whole table of load requests in one job; see ``operators.history``."""
         record, zone = self.record, self.store.zone
         ranges = history.valid_ranges(requests, record, zone)
-        first, last = ranges.agg(
-            F.greatest(day_of(F.min("start")), F.expr("DATE '0001-01-01'")),
-            F.least(day_of(F.max("end")), F.expr("DATE '9999-12-31'")),
-        ).first()
-        return history.serve(self._rows_from(first, last), requests, record, zone)
+        stored = self.table.snapshot().periods or {date.max}
+        earliest, latest = F.lit(min(stored)), F.lit(max(stored))
+        first, last = (F.least(F.greatest(day_of(n), earliest), latest) for n in ("start", "end"))
+        spans = ranges.groupBy(first).agg(F.max(last)).collect()
+        return history.serve(self._covering(spans).rows(), requests, record, zone)
 
     def count(self, **series: str) -> int:
         """The number of live rows of one series."""
-        return records.of_series(self.live(), self.record, series).count()
+        rows = self.table.snapshot().rows(records.is_series(self.record, series))
+        return records.live(rows).count()
 
     def overview(self) -> DataFrame:
         """Every series with its live count and first and last time, in series order.
@@ -164,20 +179,32 @@ class MarketTable:
         stored = self.rows(records.periods_of(feed, self.record))
         return reconcile.reconcile(stored, feed, self.record, order_by)
 
-    def _rows_from(self, first: date, last: date) -> DataFrame:
-        """The rows of the periods that overlap two UTC days and all days between them."""
-        snapshot, first = self.table.snapshot(), self.record.period_of(first)
-        return snapshot.in_periods({p for p in snapshot.periods if first <= p <= last}).rows()
+    def _covering(self, spans: Collection[tuple[date, date]]) -> Snapshot:
+        """The periods that overlap any of some spans of UTC days."""
+        snapshot = self.table.snapshot()
+        spans = [(self.record.period_of(first), last) for first, last in spans]
+        wanted = {p for p in snapshot.periods if any(first <= p <= last for first, last in spans)}
+        return snapshot.in_periods(wanted)
 
     def _of_any(self, rows: DataFrame, series: DataFrame) -> DataFrame:
         tags = self.record.series
         return lookup(rows, series.select(tags).distinct(), tags, "left_semi")
 
-    def _hide(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _hide(self, choose: Choice, where: Column | None = None) -> DataFrame:
         def flagged(snapshot: Snapshot) -> DataFrame:
-            return records.as_deleted(choose(records.live(snapshot.rows())))
+            return records.as_deleted(live_rows(snapshot, choose, where))
+
+        return self.table.update(flagged, reads=choose).rows().select(self.record.columns)
+
+
+def live_rows(snapshot: Snapshot, choose: Choice, where: Column | None = None) -> DataFrame:
+    """The live rows that ``choose`` picks. Whole rows are read only in periods that have any."""
+    holding = snapshot.holding(lambda rows: choose(records.live(rows)))
+    return choose(records.live(holding.rows(where)))
+
 
-        return self.table.update(flagged).rows().select(self.record.columns)
+def _unnumbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(_SEQ_COLUMNS, F.lit(None).cast("bigint")))
 
 
 class Replacement(NamedTuple):
@@ -202,7 +229,6 @@ class MarketStore:
         zone: str = DEFAULT_ZONE,
         known_codes: DataFrame | None = None,
     ):
-        suit_wide_rows(spark)
         self.spark = spark
         self.root = root
         self.zone = ZoneInfo(zone).key

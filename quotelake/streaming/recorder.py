@@ -8,8 +8,8 @@ from quotelake.functions.values import none_null
 from quotelake.operators import journal, records
 from quotelake.operators.joins import lookup
 from quotelake.schema import TableSpec
-from quotelake.sources.keyed_table import KeyedTable, Snapshot
-from quotelake.store import MarketTable
+from quotelake.sources.keyed_table import KeyedTable
+from quotelake.store import MarketTable, live_rows
 from quotelake.streaming import sink
 from quotelake.workspace import reusable, run_together
 
@@ -25,8 +25,8 @@ def record_feed(
 ) -> StreamingQuery:
     """Upsert a stream of bars or ticks continuously. Late rows and corrections always apply.
 
-    All streams that write one table must number their rows in one common ``seq``. A row with a
-    null key goes to ``quarantine_of(target)``.
+    All feeds of one table, streamed or not, must number their rows in one common ``seq``. A row
+    with a null key goes to ``quarantine_of(target)``.
     """
     quarantine = quarantine_of(target)
 
@@ -66,15 +66,20 @@ def follow_journal(
         batch, is_delete = reusable(batch), F.isnotnull("after_seq")
         new_marks = reusable(journal.last_deletes(batch.where(is_delete), record))
 
-        def overtaken(snapshot: Snapshot) -> DataFrame:
-            rows = lookup(snapshot.rows(), new_marks, record.series)
-            return records.as_deleted(rows.where(journal.is_overtaken()))
+        def overtaken(rows: DataFrame) -> DataFrame:
+            return lookup(rows, new_marks, record.series).where(journal.is_overtaken())
+
+        def flag_overtaken() -> None:
+            target.table.update(
+                lambda snapshot: records.as_deleted(live_rows(snapshot, overtaken)),
+                reads=lambda rows: lookup(rows, new_marks, record.series, "left_semi"),
+            )
 
         if not new_marks.isEmpty():
             run_together(
                 target.store.spark,
                 lambda: marks.upsert_unseen(new_marks, "after_seq"),
-                lambda: target.table.update(overtaken),
+                flag_overtaken,
             )
         saves = records.as_live(batch.where(~is_delete).drop("after_seq"))
         _save(journal.apply_deletes(saves, marks.rows().drop("period"), record), target, quarantine)
@@ -84,9 +89,8 @@ def follow_journal(
 
 def _save(rows: DataFrame, target: MarketTable, quarantine: KeyedTable) -> None:
     complete = none_null(target.record.key)
-    target.store.require_known_codes(rows.where(complete))
     run_together(
         target.store.spark,
-        lambda: target.table.upsert_unseen(rows.where(complete), "seq"),
+        lambda: target.apply_feed(rows.where(complete)),
         lambda: quarantine.upsert(records.latest(rows.where(~complete), ["seq"])),
     )

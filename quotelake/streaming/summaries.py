@@ -55,6 +55,11 @@ class LiveSummary(ABC):
         """The summary as of the last finished micro-batch."""
         return self.summary.rows().select(self.summary_spec.columns)
 
+    def compact(self) -> None:
+        """Merge the small files that micro-batches leave. The stream may keep running meanwhile."""
+        self.ledger.compact()
+        self.summary.compact()
+
     def _entries(self, feed: DataFrame) -> DataFrame:
         """The ledger rows that feed rows stand for."""
         return keyed(feed, TICKS).select(self.ledger_spec.columns)
@@ -161,7 +166,8 @@ class MinuteBars(LiveSummary):
             ticks = news.rows().withColumn("minute", minute)
         else:
             touched = news.written_rows().select(*INSTRUMENT, minute.alias("minute")).distinct()
-            versions = days.written_rows().withColumn("minute", minute)
+            nearby = news.near_in_time(MINUTE, F.col("datetime").between)
+            versions = days.written_rows().where(nearby).withColumn("minute", minute)
             ticks = latest(lookup(versions, touched, bar, "left_semi"), TICKS.key)
         # Blanking a tick without a price, and not dropping it, keeps its minute in the result.
         priced = {n: F.when(is_quoted("last_price"), F.col(n)) for n in ("datetime", "last_price")}
@@ -209,7 +215,8 @@ class RecordingSpells(LiveSummary):
             add_micros(F.min("datetime"), -silence).alias("reach_start"),
             add_micros(F.max("datetime"), silence).alias("reach_end"),
         )
-        near = lookup(self.rows(), reach, INSTRUMENT).where(
+        spells = self.summary.snapshot().rows(news.near_in_time(silence, _may_reach))
+        near = lookup(spells.where("tick_count > 0"), reach, INSTRUMENT).where(
             "spell_end >= reach_start AND spell_start <= reach_end"
         )
 
@@ -234,3 +241,8 @@ class RecordingSpells(LiveSummary):
             )
             .withColumnRenamed("start", "spell_start")
         )
+
+
+def _may_reach(start: Column, end: Column) -> Column:
+    """A spell's end only moves later or is cleared, so if one version passes, later ones do."""
+    return (F.col("spell_start") <= end) & (F.isnull("spell_end") | (F.col("spell_end") >= start))

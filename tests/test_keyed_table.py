@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotelake.schema import TableSpec, to_ddl
-from quotelake.sources import keyed_table
+from quotelake.sources.folder import Folder
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.workspace import run_together
 from tests.support import frame, rows_of
@@ -51,8 +51,8 @@ def test_a_write_adds_files_to_its_own_periods_only(table, tmp_path):
     put(table, ("a", TUESDAY, 2))
     after = files_in(tmp_path)
     assert before.items() <= after.items()
-    added = {path.parent.name for path in after.keys() - before.keys() if path.suffix == ".parquet"}
-    assert added == {"period=2024-01-02"}
+    added = [path for path in after.keys() - before.keys() if path.suffix == ".parquet"]
+    assert {path.parents[1].name for path in added} == {"period=2024-01-02"}
 
 
 def test_a_failed_write_leaves_no_trace(table, tmp_path):
@@ -65,10 +65,10 @@ def test_a_failed_write_leaves_no_trace(table, tmp_path):
 
 def test_a_reader_keeps_its_snapshot(table):
     put(table, ("a", MONDAY, 1))
-    early = table.rows()
+    early, unlisted = table.rows(), table.snapshot()
     put(table, ("a", MONDAY, 2))
     table.compact()
-    assert rows_of(early, "value") == rows_of(table.snapshot(1).rows(), "value") == [(1,)]
+    assert rows_of(early, "value") == rows_of(unlisted.rows(), "value") == [(1,)]
 
 
 def test_compaction_keeps_the_rows_and_names_what_it_replaced(table):
@@ -82,30 +82,61 @@ def test_compaction_keeps_the_rows_and_names_what_it_replaced(table):
 
     superseded = table.superseded_folders()
     assert [folder.removeprefix(f"{table.path}/") for folder in superseded] == [
-        "batch=1/level=0/period=2024-01-01",
-        "batch=2",
-        "batch=3",
+        f"period=2024-01-01/batch={batch}" for batch in (1, 2, 3)
     ]
-    read = [file.partition("/batch=")[2] for file in table.rows().inputFiles()]
-    assert {name.rpartition("/")[0] for name in read} == {
-        "1/level=0/period=2024-01-02",
-        "4/level=1/period=2024-01-01",
-    }
-
-
-def test_many_small_writes_leave_few_parts_and_rarely_rewrite_the_bulk(table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "ROUTINE_BATCHES", 2)
-    put(table, ("bulk", MONDAY, 0))
-    expected = {"bulk": 0}
-    for value in range(1, 15):
-        put(table, (f"late {value % 5}", MONDAY, value))
-        expected[f"late {value % 5}"] = value
-
-    snapshot = KeyedTable(table.spark, table.path, SPEC).snapshot()
-    assert sorted(rows_of(snapshot.rows(), "name", "value")) == sorted(expected.items())
-    assert [[part.level for part in parts] for parts in snapshot.current_parts()] == [[3, 2, 1, 0]]
-    assert snapshot.last_stamp("value") == 14
-    assert table.spark.read.parquet(table.path).where("name = 'bulk'").count() == 4
+    read = [file.partition("/period=")[2] for file in table.rows().inputFiles()]
+    folders = {name.rpartition("/")[0] for name in read}
+    assert folders == {"2024-01-01/batch=3.5", "2024-01-02/batch=1"}
+
+
+def test_an_old_table_costs_a_call_no_more_than_its_own_periods(table, tmp_path, monkeypatch):
+    for value in range(20):
+        put(table, ("a", MONDAY, value))
+    before = files_in(tmp_path)
+    put(table)
+    assert files_in(tmp_path) == before
+
+    listed, list_folder = set(), Folder.partition_values
+
+    def recorded(folder: Folder, column: str, below: str = ".") -> list[str]:
+        listed.add(below)
+        return list_folder(folder, column, below)
+
+    monkeypatch.setattr(Folder, "partition_values", recorded)
+    client = KeyedTable(table.spark, table.path, SPEC)
+    put(client, ("a", TUESDAY, 1))
+    assert rows_of(client.snapshot().in_periods({TUESDAY.date()}).rows(), "value") == [(1,)]
+    kept = {name for name in listed if not name.startswith("_draft")}
+    assert kept == {".", "_batches/20", "_batches/21", "period=2024-01-02"}
+    assert not any("2024-01-01" in str(path) for path in files_in(tmp_path).keys() - before.keys())
+
+
+def test_writes_during_a_compaction_neither_stop_it_nor_get_lost(table, monkeypatch):
+    put(table, ("a", MONDAY, 1), ("b", MONDAY, 1), ("a", TUESDAY, 1))
+    before_the_write = table.snapshot()
+    put(table, ("a", MONDAY, 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "snapshot", lambda: before_the_write)
+        assert table.compact() == {MONDAY.date(), TUESDAY.date()}
+    assert contents(table) == [("a", MONDAY, 2), ("a", TUESDAY, 1), ("b", MONDAY, 1)]
+    assert table.snapshot().parts == {MONDAY.date(): [1.5, 2], TUESDAY.date(): [1.5]}
+
+
+def test_a_write_that_stops_between_its_periods_is_never_seen_in_part(table, monkeypatch):
+    renames, rename = [], Folder.rename_if_free
+
+    def stopping(folder: Folder, source: str, target: str) -> bool:
+        if len(renames) == 2:
+            raise InterruptedError
+        renames.append(target)
+        return rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename_if_free", stopping)
+        put(table, ("a", MONDAY, 1), ("a", TUESDAY, 1))
+    assert contents(table) == []
+    put(table, ("b", MONDAY, 2))
+    assert contents(table) == [("a", MONDAY, 1), ("a", TUESDAY, 1), ("b", MONDAY, 2)]
 
 
 @pytest.mark.parametrize(("rival", "attempts", "value"), [("a", 2, 11), ("b", 1, 2)])

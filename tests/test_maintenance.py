@@ -8,9 +8,11 @@ import pytest
 
 from quotelake import BARS, MarketStore, maintenance
 from quotelake.operators.overview import series_extents
-from quotelake.plans.writing import deletes, saves, upkeep
+from quotelake.plans.research import series
+from quotelake.plans.writing import deletes, saves, transfers, upkeep
+from quotelake.sources.dataset import Dataset
 from quotelake.workspace import run_together
-from tests.support import assert_same_rows, bar, frame, records_frame, rows_of
+from tests.support import assert_same_rows, bar, frame, records_frame, rows_of, write_dataset
 
 MONTHS = [datetime(2024, month, 5) for month in (1, 2, 3)]
 
@@ -34,6 +36,60 @@ def test_running_a_job_again_leaves_the_same_table(spark, odd_data, tmp_path):
     run_together(spark, *(partial(check, job) for job in jobs))
 
 
+def test_a_rename_that_is_run_again_reports_the_same_origins(spark, odd_data, tmp_path):
+    first, second = (upkeep.rename_bar_series(spark, odd_data, str(tmp_path)) for _ in range(2))
+    assert not first.where("hops > 0").isEmpty()
+    assert_same_rows(rows_of(second), rows_of(first))
+
+
+@pytest.mark.parametrize("job", [transfers.export_bar_files, series.merged_history])
+def test_an_export_to_a_used_folder_shows_the_new_input(spark, tmp_path, job):
+    def exported(count: int):
+        bars, hour = map(bar, MONTHS[:count]), {"bar_interval": "1h", "step_seconds": 3600}
+        folder = write_dataset(tmp_path / str(count), stored_bars=bars, interval_codes=[hour])
+        return job(spark, folder, str(tmp_path / "output"))
+
+    assert [rows.count() for rows in [exported(1), exported(3)]] == [1, 3]
+
+
+def test_each_step_of_a_migration_pushes_times_down(spark, store, tmp_path, monkeypatch, capsys):
+    source = Dataset(spark, write_dataset(tmp_path, stored_bars=map(bar, MONTHS))).stored(BARS)
+    put = store.bars.put
+    monkeypatch.setattr(store.bars, "put", lambda rows: (rows.explain("formatted"), put(rows)))
+    maintenance.migrate(source, store.bars, periods_per_step=2)
+    plans = capsys.readouterr().out
+    assert "LessThanOrEqual(datetime,2024-02-29T23:59:59.999999)" in plans
+    assert "GreaterThanOrEqual(datetime,2024-03-01T00:00)" in plans
+
+
+@pytest.mark.parametrize(
+    ("call", "live"),
+    [("delete", []), ("replace", [("S1", 3)]), ("rename", [("S2", 1), ("S2", 2)])],
+)
+def test_a_new_key_saved_during_a_call_on_its_series_counts_as_before_it(
+    spark, store, monkeypatch, call, live
+):
+    first, second, third = (records_frame(spark, BARS, [bar(t, t.month, seq=1)]) for t in MONTHS)
+    store.bars.put(first)
+    rivals, snapshot = [second], store.bars.table.snapshot
+
+    def overtaken():
+        seen = snapshot()
+        if rivals:
+            MarketStore(spark, store.root).bars.save(rivals.pop())
+        return seen
+
+    monkeypatch.setattr(store.bars.table, "snapshot", overtaken)
+    if call == "delete":
+        assert store.bars.delete(symbol="S1", exchange="XA", bar_interval="1h") == 2
+    elif call == "replace":
+        assert store.bars.replace(third, "seq").replaced.count() == 2
+    else:
+        change = {"rename_id": 1, "exchange": "XA", "old_symbol": "S1", "new_symbol": "S2"}
+        maintenance.rename_series(store.bars, frame(spark, "symbol_renames", [change]))
+    assert sorted(rows_of(store.bars.live(), "symbol", "volume")) == live
+
+
 def test_a_stored_overview_follows_saves_and_deletes(spark, store):
     overview = maintenance.StoredOverview(store.bars)
     changes = [

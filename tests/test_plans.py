@@ -1,6 +1,6 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from threading import Barrier
 from types import SimpleNamespace
@@ -8,14 +8,16 @@ from types import SimpleNamespace
 import pytest
 
 from quotelake import BARS, TICKS
-from quotelake.operators import records
+from quotelake.operators import history, records
 from quotelake.operators.joins import lookup
 from quotelake.operators.overview import series_extents
+from quotelake.operators.ranges import within_reach
 from quotelake.plans.quality import feeds, stored
 from quotelake.plans.reading import requests
 from quotelake.plans.research import series
-from quotelake.sizes import is_small
+from quotelake.sizes import BROADCAST_BYTES_SETTING, is_small
 from quotelake.sources.dataset import Dataset
+from quotelake.store import live_rows
 from quotelake.workspace import (
     SHARED_FOLDER_SETTING,
     checkpoint,
@@ -23,7 +25,7 @@ from quotelake.workspace import (
     run_together,
     shared_folder,
 )
-from tests.support import bar, records_frame
+from tests.support import bar, frame, records_frame, rows_of, settings
 
 
 @pytest.fixture
@@ -55,6 +57,64 @@ def test_a_compacted_table_is_read_by_a_plain_scan(spark, store, plan):
     assert "Join" not in text and "Exchange" not in text
 
 
+def wide_shuffles(text: str) -> list[str]:
+    return [step for step in text.split("\n\n") if ") Exchange" in step and "turnover" in step]
+
+
+def test_serving_few_requests_shuffles_whole_ticks_once(spark, sample_data, as_if_large, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(wide_shuffles(plan(requests.load_ticks(spark, sample_data)))) == 1
+
+
+def test_requests_far_apart_do_not_read_what_lies_between(spark, store, as_if_large):
+    days = [datetime(2024, 1, 1) + timedelta(n) for n in range(90)]
+    store.bars.put(records_frame(spark, BARS, map(bar, days)))
+    asked = [bar(day, request_id=day.month, utc_offset_minutes=0) for day in (days[3], days[80])]
+    asked = [row | dict.fromkeys(("start_time", "end_time"), row["datetime"]) for row in asked]
+    asked = frame(spark, "load_requests", asked)
+    assert not any("2024-02-01" in file for file in store.bars.serve(asked).inputFiles())
+    near = within_reach(store.bars.live(), history.valid_ranges(asked, BARS, "UTC"), BARS.series)
+    kept = {day for (day,) in rows_of(near, "datetime")}
+    assert {days[3], days[80]} <= kept and len(kept) <= 4
+
+
+def test_a_read_shuffles_no_row_of_an_unchanged_series(spark, store, as_if_large, plan):
+    hours = [datetime(2024, 1, 1) + timedelta(hours=n) for n in range(100)]
+    store.bars.put(records_frame(spark, BARS, (bar(t, symbol=s) for t in hours for s in "AB")))
+    store.bars.put(records_frame(spark, BARS, (bar(t, 1, symbol="A") for t in hours[10:60:2])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not wide_shuffles(plan(store.bars.rows()))
+        with settings(spark, {BROADCAST_BYTES_SETTING: "500"}):
+            rows = store.bars.rows()
+        tree = plan(rows).partition("\n\n")[0]
+    # Too many keys changed to broadcast them, so the rows near them are picked out for the shuffle.
+    assert "BroadcastHashJoin LeftAnti" in tree.partition("SortMergeJoin")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree.partition("- Exchange")[2]
+    assert sorted(rows_of(rows.groupBy("volume").count())) == [(1, 25), (10, 175)]
+
+
+def test_a_delete_reads_whole_rows_only_where_its_series_lies(spark, store, as_if_large):
+    months = [bar(datetime(2024, month, 1), symbol=f"S{month}") for month in (1, 2, 3)]
+    store.bars.put(records_frame(spark, BARS, months))
+    read = live_rows(store.bars.table.snapshot(), lambda rows: rows.where("symbol = 'S2'"))
+    assert ["period=2024-02-01" in file for file in read.inputFiles()] == [True]
+
+
+def test_a_bulk_write_gives_each_file_its_own_range_of_series(spark, store, as_if_huge):
+    rows = [bar(datetime(2024, 1, 1, n % 10), symbol=f"S{n // 10:02}") for n in range(400)]
+    store.bars.put(records_frame(spark, BARS, rows))
+    files = store.bars.rows().selectExpr("symbol", "input_file_name() AS file").distinct()
+    assert files.select("file").distinct().count() == 4 and files.count() < 40 + 4
+
+
+def test_loads_as_of_checkpoint_no_measure(spark, odd_data, as_if_huge, monkeypatch):
+    columns, frames = set(), type(spark.range(0))
+    write = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: columns.add(str(rows)) or write(rows))
+    requests.load_ticks_as_of(spark, odd_data)
+    assert columns and not any("price" in schema for schema in columns)
+
+
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark, odd_data, plan):
     text = plan(records.latest(Dataset(spark, odd_data).feed(TICKS), TICKS.key))
     assert "row_number(), 1, Partial" in text

@@ -9,7 +9,8 @@ import pytest
 from quotelake import BARS, TICKS, MarketStore
 from quotelake.operators.validation import code_list
 from quotelake.schema import to_ddl
-from tests.support import bar, frame, records_frame, rows_of, tick
+from quotelake.sources.dataset import Dataset
+from tests.support import bar, frame, records_frame, rows_of, tick, write_dataset
 
 T1, T2, T3 = (datetime(2024, 1, 31, 23) + timedelta(hours=n) for n in range(3))
 MICROSECOND = timedelta(microseconds=1)
@@ -87,6 +88,28 @@ def test_a_refused_save_writes_nothing(spark, store, rows, order_by, message):
     assert store.bars.rows().isEmpty()
 
 
+def test_a_save_writes_the_rows_that_it_checked(spark, store, tmp_path, monkeypatch):
+    source = Dataset(spark, write_dataset(tmp_path, stored_bars=[bar(T1, 1)])).stored(BARS)
+    put = store.bars.put
+
+    def put_after_a_change(rows) -> None:
+        write_dataset(tmp_path, stored_bars=[bar(T1, 2)])
+        put(rows)
+
+    monkeypatch.setattr(store.bars, "put", put_after_a_change)
+    store.bars.save(source)
+    assert rows_of(store.bars.live(), "volume") == [(1,)]
+
+
+def test_opening_a_store_leaves_the_settings_of_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    bars = Dataset(session, write_dataset(tmp_path)).live(BARS)
+    MarketStore(session, str(tmp_path)).bars.put(bars)
+    assert session.conf.getAll == before
+
+
 def test_copies_and_outranked_ties_are_no_conflict(spark, store):
     store.bars.save(records_frame(spark, BARS, [bar(T1, math.nan)] * 2))
     ranked = [bar(T2, 1, seq=1), bar(T2, 2, seq=1), bar(T2, 3, seq=2)]

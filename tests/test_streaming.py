@@ -7,9 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake import TICKS
+from quotelake import BARS, TICKS, MarketStore
 from quotelake.plans import all_jobs, expected_sql
-from quotelake.sources import keyed_table
 from quotelake.sources.dataset import SCHEMAS, Dataset
 from quotelake.streaming import recorder, summaries
 from quotelake.workspace import run_together
@@ -25,16 +24,28 @@ def deliver(folder: Path, name: str, table) -> None:
     pq.write_table(table, target / f"{len(list(target.iterdir()))}.parquet")
 
 
-@pytest.fixture(params=["large", "small and often merged"])
-def either_size(request, monkeypatch):
-    if request.param == "large":
+def compact_all(spark, folder: Path) -> None:
+    """Compact the tables that the stream jobs keep below a folder, as an upkeep job would."""
+    kinds = {
+        "stream_tick_overview": summaries.TickOverview,
+        "stream_gateway_health": summaries.GatewayHealth,
+        "stream_minute_bars": summaries.MinuteBars,
+        "stream_recording_spells": summaries.RecordingSpells,
+    }
+    ledgers = {name: next((folder / name).rglob("ledger")) for name in kinds}
+    tables = [kind(spark, str(ledgers[name].parent)) for name, kind in kinds.items()]
+    for bars in folder.glob("stream_*/bars"):
+        store = MarketStore(spark, str(bars.parent))
+        tables += [store.bars, store.ticks]
+    run_together(spark, *(table.compact for table in tables))
+
+
+@pytest.mark.parametrize("size", ["large", "small and often compacted"])
+def test_restarts_on_shuffled_and_repeated_rows_reach_the_same_result(
+    request, spark, odd_data, tmp_path, size
+):
+    if size == "large":
         request.getfixturevalue("as_if_large")
-    else:
-        monkeypatch.setattr(keyed_table, "ROUTINE_BATCHES", 2)
-
-
-@pytest.mark.usefixtures("either_size")
-def test_restarts_on_shuffled_and_repeated_rows_reach_the_same_result(spark, odd_data, tmp_path):
     jobs = [job for name, job in all_jobs().items() if name.startswith("stream_")]
     whole = {name: pq.read_table(f"{odd_data}/{name}.parquet") for name in SCHEMAS}
     growing = tmp_path / "data"
@@ -48,6 +59,8 @@ def test_restarts_on_shuffled_and_repeated_rows_reach_the_same_result(spark, odd
             deliver(growing, name, whole[name][int(start * size) : int(end * size)])
         runs = (partial(job, spark, str(growing), str(tmp_path / job.__name__)) for job in jobs)
         results = run_together(spark, *runs)
+        if size != "large" and start != 0.25:
+            compact_all(spark, tmp_path)
 
     for job, result in zip(jobs, results, strict=True):
         assert_same_rows(rows_of(result), duck(odd_data).sql(expected_sql(job)).fetchall())
@@ -70,6 +83,42 @@ def test_a_replay_does_not_undo_a_delete_and_keyless_rows_are_kept_once(spark, s
     assert rows_of(recorder.quarantine_of(store.bars).rows(), "seq") == [(3,)]
 
 
+@pytest.mark.parametrize(("record", "make"), [(BARS, bar), (TICKS, tick)], ids=["bars", "ticks"])
+def test_a_replay_undoes_no_correction_and_no_later_call(spark, store, tmp_path, record, make):
+    table, name, later = store.of(record), f"{record.kind}_feed", NOON + timedelta(hours=1)
+    streamed = [make(NOON, 1, seq=1), make(later, 1, seq=2)]
+    deliver(tmp_path, name, arrow_table(SCHEMAS[name], streamed))
+
+    def replay(progress: str) -> list[tuple]:
+        feed = Dataset(spark, str(tmp_path)).feed_stream(record)
+        recorder.record_feed(table, feed, str(tmp_path / progress)).awaitTermination()
+        return sorted(rows_of(table.live().where("symbol = 'S1'"), "datetime", "volume"))
+
+    table.save_calls(records_frame(spark, record, [make(later, 9, seq=9, batch_id=1)]))
+    assert replay("first") == [(NOON, 1), (later, 9)]
+    table.save(records_frame(spark, record, [make(NOON, 2)]))
+    assert replay("corrected") == [(NOON, 2), (later, 9)]
+    for volume in range(20):
+        table.put(records_frame(spark, record, [make(NOON, volume, symbol="other")]))
+    assert replay("after other writes") == [(NOON, 2), (later, 9)]
+    table.compact()
+    assert replay("compacted") == [(NOON, 2), (later, 9)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "bound"),
+    [(summaries.MinuteBars, "datetime"), (summaries.RecordingSpells, "spell_end")],
+)
+def test_a_micro_batch_pushes_its_times_into_the_scan_of_history(
+    spark, tmp_path, monkeypatch, capsys, kind, bound
+):
+    summary = kind(spark, str(tmp_path))
+    summary.add(records_frame(spark, TICKS, [tick(NOON, seq=1)]))
+    monkeypatch.setattr(summary.summary, "upsert", lambda rows: rows.explain("formatted"))
+    summary.add(records_frame(spark, TICKS, [tick(NOON + timedelta(hours=3), seq=2)]))
+    assert f"GreaterThanOrEqual({bound},2024-01-31T14:5" in capsys.readouterr().out
+
+
 def test_a_stop_between_ledger_and_summary_counts_every_tick_once(spark, tmp_path, monkeypatch):
     first, second = (records_frame(spark, TICKS, [tick(NOON + timedelta(n))]) for n in range(2))
     stopped = summaries.TickOverview(spark, str(tmp_path))
@@ -95,14 +144,14 @@ def test_a_minute_whose_only_price_is_withdrawn_loses_its_bar(spark, tmp_path):
         assert rows_of(bars.rows(), "high_price") == highs
 
 
-def test_a_late_tick_joins_two_spells_and_compaction_changes_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "ROUTINE_BATCHES", 2)
+def test_a_late_tick_joins_two_spells_and_compaction_changes_nothing(spark, tmp_path):
     spells = summaries.RecordingSpells(spark, str(tmp_path))
 
     def at(seconds: float) -> datetime:
         return datetime(2024, 2, 1) + timedelta(seconds=seconds)
 
     def after(*seconds: float) -> list[tuple]:
+        spells.compact()
         spells.add(records_frame(spark, TICKS, [tick(at(second)) for second in seconds]))
         return sorted(rows_of(spells.rows(), "spell_start", "spell_end", "tick_count"))
 
