@@ -50,7 +50,6 @@ class OddMarket:
         feeds = {"bar": self.feed(BARS, stored_bars), "tick": self.feed(TICKS, stored_ticks)}
         return write_dataset(
             folder,
-            stored_bars=stored_bars,
             stored_ticks=stored_ticks,
             bar_feed=feeds["bar"],
             tick_feed=feeds["tick"],
@@ -69,6 +68,7 @@ class OddMarket:
                 {"bar_interval": "d", "step_seconds": 86400},
             ],
             trading_sessions=self.sessions(),
+            stored_bars=stored_bars + self.unbroken_days(),
         )
 
     def chance(self, probability: float) -> bool:
@@ -133,6 +133,15 @@ class OddMarket:
             for key in keys.values()
         ]
 
+    def unbroken_days(self) -> list[dict]:
+        """A few instruments with enough common days to correlate their returns."""
+        days = [datetime(2024, 9, day, 16) for day in range(1, 17)]
+        return [
+            dict(zip(BARS.key, (*instrument, "d", day)), deleted=False) | self.values(BARS, day)
+            for instrument in INSTRUMENTS[:3]
+            for day in days
+        ]
+
     def feed(self, record: RecordType, stored: list[dict]) -> list[dict]:
         busy = next(row for row in stored if (row["symbol"], row["exchange"]) == HOT)
         sent, rows = [busy], []

@@ -9,15 +9,17 @@ from tests.support import AS_IF_HUGE, AS_IF_LARGE, assert_same_rows, duck, rows_
 
 JOBS = all_jobs()
 
-# These are compared with brute force in test_imports, test_sizing and test_models.
+# These are compared with brute force in test_imports, test_sizing, test_models and test_trading.
 WITHOUT_SQL = {
     "import_tick_messages",
+    "optional_localtime_in",
     "approx_feed_keys",
     "approx_latency_quantiles",
     "approx_busiest_series",
     "forecast_bar_range",
     "predict_next_quote_move",
     "cluster_series_by_liquidity",
+    "backtest_breakout_grid",
 }
 
 SETTINGS_BY_DATASET = {
