@@ -2,6 +2,7 @@
 
 Each takes and returns DataFrames. Unless its docstring says otherwise, an operator returns one row
 for each input row, keeps the other columns, and replaces those named like one of its results.
+Ids are integers. ``README.md`` beside this file gives an overview.
 """
 
 import sys

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.arrays import bounded_slices, ranges, scramble
 from quotelake.llm.frames import attach, settle, with_fields
 from quotelake.llm.tally import identity
-from quotelake.llm.words import Words, lists, text_function
+from quotelake.llm.words import Words, lists, text_function, valid_text
 
 _HITS_AT_ONCE = 50_000
 
@@ -76,7 +76,7 @@ def find_contamination(
     def overlaps_with(part: DataFrame) -> Column:
         index = _SeedIndex.build(part.toArrow(), overlap)
         result = "item_ids array<long>, matched_tokens array<long>"
-        return text_function(index.overlaps, result)(F.col(text).cast("string"))
+        return text_function(index.overlaps, result)(valid_text(text))
 
     parts = _parts(items, index_bytes)
     names = ("item_ids", "matched_tokens")
@@ -96,7 +96,8 @@ def find_contamination(
 def _parts(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     """Parts whose measured size exceeds ``index_bytes`` by the longest item at most."""
     items = items.toDF("id", "text")
-    items = items.select(F.col("id").cast("long"), F.col("text").cast("string")).dropna().distinct()
+    items = items.select(F.col("id").cast("long"), valid_text("text").alias("text"))
+    items = items.dropna().distinct()
     size = F.octet_length("text") + 64
     total, longest = items.agg(F.sum(size), F.max(size)).first()
     count = math.ceil((total or 1) / index_bytes)

@@ -60,6 +60,16 @@ def side_table(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` has the smallest hash, or all if there are no more."""
+    draw, count = F.xxhash64(key), rows.count()
+    if count <= size:
+        return rows
+    # Thinned first, so that the task that makes the exact cut sees few more rows than it keeps.
+    likely = draw / 2.0**64 + 0.5 < (2 * size + 100) / count
+    return rows.where(likely).orderBy(draw, key).limit(size)
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = spare_name("record")

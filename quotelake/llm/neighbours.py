@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import owners_of, ranges, run_starts
-from quotelake.llm.frames import settle, shuffle_partitions, side_table
+from quotelake.llm.frames import hash_sample, settle, shuffle_partitions, side_table
 from quotelake.llm.multiprobe import HashTables, tune
 
 _ROUTED = "cell long, is_query boolean, id long, vector array<double>, buckets array<long>"
@@ -70,13 +70,13 @@ def nearest_neighbours(
     search = partial(_search, items, k=k, cells=math.ceil(total / tile_rows), tile_rows=tile_rows)
     exhaustive = HashTables.exhaustive(dimensions)
 
-    known = settle(_sample(asked, sample_queries))
+    known = settle(hash_sample(asked, "id", sample_queries))
     truth = F.broadcast(search(known, exhaustive).select("query_id", F.col("vec_id").alias("id")))
     pairs = items.join(truth, "id").join(F.broadcast(known.toDF("query_id", "query")), "query_id")
     pairs = pairs.toArrow()
     hashing = exhaustive
     if len(pairs):
-        sample = _matrix(_sample(items, sample_vectors).toArrow()["vector"])
+        sample = _matrix(hash_sample(items, "id", sample_vectors).toArrow()["vector"])
         given = {"total": total, "radius": radius, "tables": tables, "recall": recall, "seed": seed}
         hashing = tune(_matrix(pairs["query"]), _matrix(pairs["vector"]), sample, **given)
 
@@ -99,10 +99,6 @@ def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return greatest.select("id", "row.*")
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("id"), "id").limit(size)
-
-
 def _search(
     items: DataFrame, queries: DataFrame, hashing: HashTables, *, k: int, cells: int, tile_rows: int
 ) -> DataFrame:

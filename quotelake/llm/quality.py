@@ -25,6 +25,8 @@ _KIND[ord("A") : ord("Z") + 1] = _CAPITAL
 _KIND[ord("0") : ord("9") + 1] = _DIGIT
 _KIND[list(b".,;:!?'\"()-")] = _PUNCTUATION
 _FEATURES = 14
+# Keeps a feature that hardly varies in the sample from being blown up.
+_LEAST_SCALE = 0.05
 # Features take some hundred bytes a line, and a line may be two bytes long.
 _BLOCK_BYTES = 1 << 19
 
@@ -86,7 +88,7 @@ class QualityModel:
         """
         labeller, calibration = self.labeller, self.calibration
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def score_block(texts: pa.Array) -> pa.Array:
             lines = Lines.of(texts)
             marginals = labeller.marginals(lines)
             shares = lines.average(marginals)
@@ -96,7 +98,7 @@ class QualityModel:
             return pa.StructArray.from_arrays([by_line, shares, scores], names)
 
         result = "line_scores array<double>, good_share double, score double"
-        judged = text_function(judge, result, _BLOCK_BYTES)(F.col(text).cast("string"))
+        judged = text_function(score_block, result, _BLOCK_BYTES)(F.col(text).cast("string"))
         predicted = (F.col("score") >= threshold).cast("int")
         return with_fields(docs, judged).withColumn("predicted", predicted)
 

@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.frames import hash_sample
+from quotelake.llm.words import valid_text
+
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, max_labels: int, doc_id: str, text: str
@@ -18,13 +21,9 @@ def labelled_texts(
     given = labels.toDF("id", "label").withColumn("label", F.col("label").cast("int"))
     given = given.where(F.isnotnull("id") & F.col("label").isin(0, 1))
     agreed = given.groupBy("id").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
-    draw, count = F.xxhash64("id"), agreed.count()
-    if count > max_labels:
-        # Thinned first, so that the exact cut sees few more rows than it keeps.
-        share = (2 * max_labels + 100) / count
-        agreed = agreed.where(draw / 2.0**64 + 0.5 < share).orderBy(draw, "id").limit(max_labels)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-    joined = texts.where(F.isnotnull("text")).join(F.broadcast(agreed), "id")
+    sample = F.broadcast(hash_sample(agreed, "id", max_labels))
+    texts = docs.where(F.isnotnull(text)).select(F.col(doc_id).alias("id"), valid_text(text))
+    joined = texts.toDF("id", "text").join(sample, "id")
     return joined.select("text", F.col("label").cast("int"))
 
 

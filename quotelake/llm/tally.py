@@ -7,6 +7,7 @@ for those that occur more than once. The texts themselves never move, and the ho
 reaches its bucket once per block.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -27,15 +28,17 @@ _PARCEL_COLUMNS = ["address", "lane", "entries", "data"]
 # Lanes of the parcels that a block addresses to itself.
 _LOCAL_REPEATS, _DOCUMENTS = -1, -2
 _BLOCKS_PER_PARTITION = 1 << 24
+_BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
 class Layout:
     """How the counting is cut up. Neither value changes a result.
 
-    A task holds the fingerprints of ``block_bytes`` of text at a time. It writes at most
-    ``fan_out`` parcels for them; more buckets than that are reached in several shuffles, so that
-    parcels do not shrink as the corpus grows.
+    A task holds the fingerprints of ``block_bytes`` of text at a time. From a few terabytes on,
+    blocks grow with the root of the corpus (to 24 MB at 100 TB), so that a fingerprint that is in
+    every block at most doubles its bucket. A task writes at most ``fan_out`` parcels per block;
+    more buckets than that are reached in several shuffles, so that parcels do not become tiny.
     """
 
     block_bytes: int = BLOCK_BYTES
@@ -94,13 +97,14 @@ class Repeats:
         keys = [key.alias(name) for name, key in identity(doc_id, text).items()]
         texts = docs.select(*keys, F.col(text).cast("string").alias("text"))
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        buckets = max(shuffle_partitions(docs.sparkSession), size // layout.block_bytes)
+        block_bytes = max(layout.block_bytes, math.isqrt(_BYTES_PER_WORD * size))
+        buckets = max(shuffle_partitions(docs.sparkSession), size // block_bytes)
         routes = _Routes(buckets, layout.fan_out)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
             for batch in batches:
-                for part in blocks(batch["text"], layout.block_bytes):
+                for part in blocks(batch["text"], block_bytes):
                     rows = batch[part]
                     yield from routes.questions(
                         fingerprint(number, rows.drop_columns("text"), rows["text"])

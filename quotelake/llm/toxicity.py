@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from quotelake.llm.arrays import combine, find, offsets_of, owners_of, run_starts, scramble
 from quotelake.llm.frames import settle, with_fields
 from quotelake.llm.supervision import Calibration, labelled_texts
-from quotelake.llm.words import Words, blocks, fingerprints, text_function, window_fingerprints
+from quotelake.llm.words import (
+    Words,
+    blocks,
+    fingerprints,
+    text_function,
+    valid_text,
+    window_fingerprints,
+)
 
 _DISCOUNT = 0.75
 _STEM_BYTES = 5
@@ -134,13 +141,13 @@ class ToxicityModel:
         """
         models, calibration = self.models, self.calibration
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def score_block(texts: pa.Array) -> pa.Array:
             terms = _Terms.of(texts)
             ratios = models.log_ratios(terms)
             scores = np.where(terms.counts > 0, calibration(ratios), 0.0)
             return pa.StructArray.from_arrays([ratios, scores], ["log_ratio", "score"])
 
-        judged = text_function(judge, "log_ratio double, score double")(F.col(text).cast("string"))
+        judged = text_function(score_block, "log_ratio double, score double")(valid_text(text))
         predicted = (F.col("score") >= threshold).cast("int")
         return with_fields(docs, judged).withColumn("predicted", predicted)
 

@@ -117,21 +117,21 @@ def _address(url: Column) -> Column:
     return F.concat(host, _rooted(_part(url, 2)), _part(url, 3))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
-    """The url that a reference means on the page at ``base``; null for ``mailto:`` and its like."""
+def _resolve(base: Column, link: Column) -> Column:
+    """The url that a link means on the page at ``base``; null for ``mailto:`` and its like."""
     scheme, base_path = F.substring_index(base, "://", 1), _rooted(_part(base, 2))
-    own_path, rest = (F.regexp_extract(reference, "^([^?#]*)(.*)", group) for group in (1, 2))
+    own_path, rest = (F.regexp_extract(link, "^([^?#]*)(.*)", group) for group in (1, 2))
     path = (
         F.when(own_path == "", base_path)
         .when(own_path.startswith("/"), own_path)
         .otherwise(F.concat(F.regexp_extract(base_path, "^.*/", 0), own_path))
     )
-    query = F.when(reference.startswith("#"), _part(base, 3)).otherwise("")
+    query = F.when(link.startswith("#"), _part(base, 3)).otherwise("")
     local = F.concat(scheme, F.lit("://"), _part(base, 1), _without_dots(path), query, rest)
     return (
-        F.when(reference.rlike(r"^[A-Za-z][\w+.-]*://"), reference)
-        .when(reference.startswith("//"), F.concat(scheme, F.lit(":"), reference))
-        .when(~reference.rlike(r"^[A-Za-z][\w+.-]*:"), local)
+        F.when(link.rlike(r"^[A-Za-z][\w+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
+        .when(~link.rlike(r"^[A-Za-z][\w+.-]*:"), local)
     )
 
 

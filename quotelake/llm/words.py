@@ -20,6 +20,11 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _IN_TOKEN = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
+def valid_text(name: str) -> Column:
+    """A column as text, with any broken UTF-8 replaced, as ``Words.normalised`` requires."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def word_count(text: Column) -> Column:
     """The number of words of a text, and 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITESPACE}]+")), F.lit(0)).cast("long")

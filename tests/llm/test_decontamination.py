@@ -70,6 +70,14 @@ def test_a_benchmark_of_one_part_shuffles_nothing(spark, planted, capsys):
     assert "Exchange" not in plan_of(find_contamination(rows, items), capsys)
 
 
+def test_broken_bytes_hide_nothing(spark, planted):
+    # A made-up text that ends in the middle of a character.
+    item_id, item = planted[1][6]
+    docs = documents(spark, [(1, item)]).selectExpr("doc_id", "text || string(X'20E2') AS text")
+    found = find_contamination(docs, documents(spark, planted[1])).select("item_ids")
+    assert found.first().item_ids == [item_id]
+
+
 def test_empty_tables(spark, planted):
     (rows, items), nothing = (documents(spark, table) for table in planted), documents(spark, [])
     assert not any(row.contaminated for row in find_contamination(rows, nothing).collect())

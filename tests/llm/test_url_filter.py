@@ -12,7 +12,7 @@ RULES = "verdict string, host string, path string"
 LINKS = "one string, other string"
 
 
-def judge(spark, urls: list, links: list, rules: list = URL_RULES) -> list:
+def verdicts(spark, urls: list, links: list, rules: list = URL_RULES) -> list:
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
     pages = with_clashes(pages, "host", "verdict", "node", "root", "domain")
     rules, links = spark.createDataFrame(rules, RULES), spark.createDataFrame(links, LINKS)
@@ -38,7 +38,7 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     rules = [*URL_RULES, ("block", "tie.io", None), ("allow", "TIE.io", ""), ("block", None, "")]
-    rows = judge(spark, [row[0] for row in expected], [], [*rules, (None, "com", "/"), rules[0]])
+    rows = verdicts(spark, [row[0] for row in expected], [], [*rules, (None, "com", "/"), rules[0]])
     assert Counter((r.url, r.host, r.path, r.rule, r.verdict) for r in rows) == Counter(expected)
     assert_untouched(rows[0], "node", "root", "domain")
 
@@ -49,7 +49,7 @@ def test_a_block_reaches_all_aliases_except_allowed_ones(spark):
     links = [*zip(hops, hops[1:]), ("http://uncrawled.net/x", hops[-1]), (allowed, hops[0])]
     links += [("http://BEHIND.io/#top", allowed), (apart, "http://b.org/fr/"), (apart, apart)]
     links += [(apart, None), (None, hops[0]), ("nonsense", hops[0]), (f"{apart}?other", hops[0])]
-    rows = judge(spark, [hops[0], hops[5], allowed, behind, apart, None, "nonsense"], links)
+    rows = verdicts(spark, [hops[0], hops[5], allowed, behind, apart, None, "nonsense"], links)
     assert {row.url: (row.verdict, row.blocked_alias) for row in rows} == (
         dict.fromkeys([hops[0], hops[5], behind], ("block", "uncrawled.net/x"))
         | dict.fromkeys([allowed, apart, None, "nonsense"], ("allow", None))
@@ -89,10 +89,10 @@ def test_another_spelling_does_not_get_around_a_block(spark):
     urls = [*targets, "http://m.io/plain?q=1#top", "nonsense", None]
     links = implied_links(spark.createDataFrame(zip(urls), "url string")).collect()
     assert dict(links) == targets
-    blocked = {row.url for row in judge(spark, urls, links) if row.verdict == "block"}
+    blocked = {row.url for row in verdicts(spark, urls, links) if row.verdict == "block"}
     assert blocked == {url for url in targets if "b.io" not in url}
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.net/"]])
 def test_without_rules_everything_is_allowed(spark, urls):
-    assert [row.verdict for row in judge(spark, urls, [], [])] == ["allow"] * len(urls)
+    assert [row.verdict for row in verdicts(spark, urls, [], [])] == ["allow"] * len(urls)
