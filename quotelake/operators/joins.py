@@ -3,14 +3,16 @@
 Nothing is broadcast before its size is measured, and each function has an exact way beyond that.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import from_micros, to_micros
 from quotelake.operators.records import join_on_key
 from quotelake.operators.skew import Slices
-from quotelake.sizes import fits_broadcast, is_small, task_count
+from quotelake.sizes import broadcast_bytes, fits_broadcast, is_small, task_count, total_bytes
 from quotelake.workspace import checkpoint
 
 # With more symbols than this, hardly any file could be skipped.
@@ -28,9 +30,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     if is_small(rows, table):
         return rows.join(table, on, how)
     table = checkpoint(table)
-    if fits_broadcast(table):
-        if how in ("inner", "left_semi") and "symbol" in on:
-            rows = _of_symbols_in(rows, table)
+    if how in ("inner", "left_semi"):
+        if (pushed := _scan_filter(table, on)) is not None:
+            return rows.where(pushed).join(F.broadcast(table), on, how)
+    elif fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     keys = Slices(rows, on)
     if not keys:
@@ -67,19 +70,24 @@ def without_keys(rows: DataFrame, changes: DataFrame, key: list[str], time: str)
 
 
 def prune(
-    rows: DataFrame, wanted: DataFrame, on: list[str], condition: Column | None = None
+    rows: DataFrame,
+    wanted: DataFrame,
+    on: list[str],
+    condition: Column | None = None,
+    span: Sequence[str] = (),
 ) -> DataFrame:
     """Spare a later shuffle the rows that match no row of ``wanted``.
 
-    A match has equal ``on`` columns, ``symbol`` among them, and meets the ``condition``. This only
-    saves work: all rows are kept if they are few, or if ``wanted`` is too large to broadcast.
+    A match has equal ``on`` columns and meets the ``condition``, which may confine ``datetime`` to
+    the two columns ``span``. This only saves work: all rows are kept if they are few, or if
+    ``wanted`` is too large to broadcast.
     """
     if is_small(rows):
         return rows
     wanted = checkpoint(wanted.distinct())
-    if not fits_broadcast(wanted):
+    if (pushed := _scan_filter(wanted, on, span)) is None:
         return rows
-    return _broadcast_join(_of_symbols_in(rows, wanted), wanted, on, condition, "left_semi")
+    return _broadcast_join(rows.where(pushed), wanted, on, condition, "left_semi")
 
 
 def _broadcast_join(
@@ -100,12 +108,21 @@ def _salted_join(rows: DataFrame, entries: DataFrame, on: list[str], how: str) -
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _of_symbols_in(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Repeat the symbols of a join as a filter, if they are few.
+def _scan_filter(table: DataFrame, on: list[str], span: Sequence[str] = ()) -> Column | None:
+    """A filter that repeats a join with ``table``, or ``None`` if that is too large to broadcast.
 
-    Parquet cannot skip data for a join, but it can for a list, and files are sorted by symbol.
+    Parquet cannot skip data for a join, but it can for constants, and files are sorted by symbol
+    and time. ``span`` names the columns with the first and the last time that a row may have.
     """
-    symbols = table.select("symbol").distinct().take(_MOST_PUSHED_SYMBOLS + 1)
-    if len(symbols) > _MOST_PUSHED_SYMBOLS:
-        return rows
-    return rows.where(F.col("symbol").isin([symbol for (symbol,) in symbols]))
+    bounds = [to_micros(edge(name)) for edge, name in zip((F.min, F.max), span)]
+    symbol = F.col("symbol") if "symbol" in on else F.lit("")
+    found = table.groupBy(symbol).agg(total_bytes(table), *bounds).take(_MOST_PUSHED_SYMBOLS + 1)
+    if len(found) > _MOST_PUSHED_SYMBOLS:
+        return F.lit(True) if fits_broadcast(table) else None
+    if sum(row[1] for row in found) > broadcast_bytes(table.sparkSession):
+        return None
+    pushed = symbol.isin([row[0] for row in found])
+    if span and found:
+        first, last = min(row[2] for row in found), max(row[3] for row in found)
+        pushed &= F.col("datetime").between(from_micros(F.lit(first)), from_micros(F.lit(last)))
+    return pushed

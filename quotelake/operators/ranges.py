@@ -43,7 +43,7 @@ def within_reach(rows: DataFrame, ranges: DataFrame, series: list[str]) -> DataF
     )
     marked = (f"getbit({d}, {_step('datetime', step)} & 63) = 1" for d, step in dials.items())
     inside = " AND ".join(["datetime BETWEEN _start AND _end", *marked])
-    return prune(rows, reach, series, F.expr(inside))
+    return prune(rows, reach, series, F.expr(inside), span=("_start", "_end"))
 
 
 def _step(time: str, minutes: int) -> str:
@@ -119,14 +119,14 @@ def _fetch(numbered: DataFrame, spans: DataFrame, series: list[str]) -> DataFram
     tasks, on = task_count(spans), [*series, "_block"]
     first, last = F.expr(f"_first DIV {_BLOCK_ROWS}"), F.expr(f"(_stop - 1) DIV {_BLOCK_ROWS}")
     runs = spans.where("_first < _stop").withColumn("_run", _each(first, last, _BLOCKS_PER_RUN))
-    runs = reusable(runs.repartition(tasks, "request_id", "_run"))
-    run_end = F.least(last, F.expr(f"_run + {_BLOCKS_PER_RUN - 1}"))
-    wanted = runs.withColumn("_block", _each(F.col("_run"), run_end))
+    runs = reusable(runs)
+    block = _each(F.col("_run"), F.least(last, F.expr(f"_run + {_BLOCKS_PER_RUN - 1}")))
     blocks = numbered.withColumn("_block", F.expr(f"_number DIV {_BLOCK_ROWS}"))
     inside = "_number >= _first AND _number < _stop"
 
-    if not is_small(blocks) and fits_broadcast(wanted):
+    if not is_small(blocks) and fits_broadcast(wanted := runs.withColumn("_block", block)):
         return blocks.join(F.broadcast(wanted), on).where(inside)
+    wanted = runs.repartition(tasks, "request_id", "_run").withColumn("_block", block)
     if crowds := Slices(wanted, on, ["request_id"]):
         wanted = crowds.assign(wanted, "_copy")
         blocks = crowds.assign(blocks, "_first_copy", _LOWEST_ID)

@@ -15,7 +15,8 @@ import sys
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.errors import UnsupportedOperationException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from quotelake.sources.folder import Folder
@@ -71,14 +72,24 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Run a job that measures the size of ``table`` in memory, and compare it with the limit."""
+    [(size,)] = table.agg(total_bytes(table)).collect()
+    return size <= broadcast_bytes(table.sparkSession)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest size of a table that may be sent to every executor."""
+    return _setting(spark, BROADCAST_BYTES_SETTING)
+
+
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate for the size in memory of rows of ``table``."""
     row_bytes = [f"{16 + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes.append(f"coalesce(octet_length({field.name}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             row_bytes.append(f"coalesce(octet_length(to_json({field.name})), 0)")
-    [(size,)] = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
-    return size <= _setting(table.sparkSession, BROADCAST_BYTES_SETTING)
+    return F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)")
 
 
 def _setting(spark: SparkSession, name: str) -> int:

@@ -63,7 +63,9 @@ def wide_shuffles(text: str) -> list[str]:
 
 def test_serving_few_requests_shuffles_whole_ticks_once(spark, sample_data, as_if_large, plan):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert len(wide_shuffles(plan(requests.load_ticks(spark, sample_data)))) == 1
+        text = plan(requests.load_ticks(spark, sample_data))
+    assert len(wide_shuffles(text)) == 1
+    assert "GreaterThanOrEqual(datetime," in text
 
 
 def test_requests_far_apart_do_not_read_what_lies_between(spark, store, as_if_large):
