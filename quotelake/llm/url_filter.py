@@ -146,7 +146,8 @@ def _without_dots(path: Column) -> Column:
         )
 
     ended = F.regexp_replace(path, r"(/\.\.?)$", "$1/")
-    return F.aggregate(F.split(F.substr(ended, F.lit(2)), "/"), F.lit(""), follow)
+    followed = F.aggregate(F.split(F.substr(ended, F.lit(2)), "/"), F.lit(""), follow)
+    return F.when(path.contains("/."), followed).otherwise(path)
 
 
 def _usable(rules: DataFrame) -> DataFrame:
