@@ -51,8 +51,11 @@ class MarketTable:
         rows = records.conform(rows, record, zone=zone, keep=[order_by] if order_by else [])
         # What is written must be what was checked, even if the source changes meanwhile.
         rows = checkpoint(rows)
-        validation.require_keys(rows, record)
-        validation.require_clear_winners(rows, record, order_by)
+        run_together(
+            self.store.spark,
+            lambda: validation.require_keys(rows, record),
+            lambda: validation.require_clear_winners(rows, record, order_by),
+        )
         self.put(records.latest(rows, record.key, order_by or "datetime"))
         return True
 
