@@ -95,8 +95,8 @@ def _trades(signals: DataFrame, entries: Sequence[int], exits: Sequence[int]) ->
     next_exits = {f"{name}_{n}": next_exit(n, side) for n in exits for name, side in _SIDES.items()}
 
     def opened(entry: int, exit_: int) -> Column:
-        side = F.col(f"breaks_{entry}")
-        closing = F.expr(f"decode(breaks_{entry}, 1, long_{exit_}, -1, short_{exit_})")
+        side, long, short = map(F.col, (f"breaks_{entry}", f"long_{exit_}", f"short_{exit_}"))
+        closing = F.when(side == 1, long).when(side == -1, short)
         return _windows(entry, exit_).withField("side", side).withField("closing", closing)
 
     return (
