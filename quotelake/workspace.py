@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sizes import is_small
+from quotelake.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +35,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to a new table in the shared folder, which is removed when the block ends.
+
+    A checkpoint stays until some later garbage collection, which is too long for a very large one.
+    """
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    with shared.draft() as name:
+        rows.write.parquet(f"{shared.path}/{name}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{shared.path}/{name}/rows")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
