@@ -1,7 +1,8 @@
 """DataFrame steps that several operators share."""
 
-import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,29 @@ from quotelake.sizes import fits_broadcast
 from quotelake.workspace import checkpoint
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and have Spark free the shuffles that made them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of the plans made in a block as soon as they have run.
 
-    Nothing reads those shuffles again, but they would fill the executors' disks until some later
-    garbage collection. A plan picks the setting up when it is made, so it is restored at once.
+    After a result is written nothing reads them again, but they would fill the executors' disks
+    until some later garbage collection. A session that has its own setting for this keeps it.
     """
-    settings = rows.sparkSession.conf
-    with _SETTING_LOCK:
-        before = settings.get(_SHUFFLE_CLEANUP_SETTING, None)
-        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    if unset:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` in the shared folder, and free the shuffles that made them."""
+    with freeing_shuffles(rows.sparkSession):
         rows = rows.select("*")
-        if before is None:
-            settings.unset(_SHUFFLE_CLEANUP_SETTING)
-        else:
-            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return checkpoint(rows)
 
 

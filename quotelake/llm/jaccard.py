@@ -104,8 +104,8 @@ def _grouped(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    repeats = Repeats.among(docs, doc_id, text, partial(_shingles, length=shingle_words), layout)
-    profiles = settle(repeats.map(partial(_profiles, least=least), _PROFILES))
+    with Repeats(docs, doc_id, text, partial(_shingles, length=shingle_words), layout) as repeats:
+        profiles = settle(repeats.map(partial(_profiles, least=least), _PROFILES))
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "variant")
     classes = settle(
         profiles.where(F.isnotnull("digest"))

@@ -71,7 +71,7 @@ def longest_repeats(
     """
     schema = "doc_id long, variant long, repeat_words long"
     reached = [
-        repeats.map(partial(_holders, length=length), schema)
+        settle(repeats.map(partial(_holders, length=length), schema))
         for length, repeats in _levels(docs, doc_id, text, min_words, layout)
         if length >= min_words
     ]
@@ -96,12 +96,12 @@ def _levels(
         planned.append((planned[-1] + 1) // 2)
     length = planned.pop()
     first = partial(_all_windows, length=length, ranked=length == min_words)
-    repeats = Repeats.among(docs, doc_id, text, first, layout)
-    while not repeats.is_empty():
-        yield length, repeats
-        doubled = planned.pop() if planned else 2 * length
-        extend = partial(_extended, shift=doubled - length, ranked=doubled == min_words)
-        length, repeats = doubled, repeats.recount(extend)
+    with Repeats(docs, doc_id, text, first, layout) as repeats:
+        while not repeats.is_empty():
+            yield length, repeats
+            doubled = planned.pop() if planned else 2 * length
+            repeats.recount(partial(_extended, shift=doubled - length, ranked=doubled == min_words))
+            length = doubled
 
 
 def _all_windows(

@@ -9,7 +9,8 @@ reaches its bucket once per block.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager, ExitStack
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import offsets_of, run_starts, scramble
-from quotelake.llm.frames import settle, shuffle_partitions
+from quotelake.llm.frames import freeing_shuffles, shuffle_partitions
 from quotelake.llm.words import BLOCK_BYTES, blocks
+from quotelake.workspace import passing_table
 
 _PARCELS = "address long, lane long, entries long, data binary"
 _PARCEL_COLUMNS = ["address", "lane", "entries", "data"]
@@ -77,22 +79,20 @@ def identity(doc_id: str, text: str) -> dict[str, Column]:
     return {"doc_id": F.col(doc_id).cast("long"), "variant": F.xxhash64(F.col(text).cast("string"))}
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """The occurrences of all fingerprints that occur at least twice, kept in the shared folder."""
+class Repeats(AbstractContextManager):
+    """The occurrences of all fingerprints that occur at least twice.
 
-    parcels: DataFrame
-    routes: "_Routes"
+    They lie in the shared folder until the next count replaces them, or the ``with`` block ends.
+    """
 
-    @classmethod
-    def among(
-        cls,
+    def __init__(
+        self,
         docs: DataFrame,
         doc_id: str,
         text: str,
         fingerprint: Callable[[int, pa.RecordBatch, pa.Array], Block],
         layout: Layout,
-    ) -> "Repeats":
+    ):
         """Count what ``fingerprint`` makes of each block's number, documents and texts."""
         keys = [key.alias(name) for name, key in identity(doc_id, text).items()]
         texts = docs.select(*keys, F.col(text).cast("string").alias("text"))
@@ -113,24 +113,33 @@ class Repeats:
 
         # Sorted, so that a task that is run again forms the same blocks.
         questions = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(ask, _PARCELS)
-        return cls(_round_trip(questions, routes), routes)
+        self._routes, self._tables = routes, ExitStack()
+        self._count(questions)
+
+    def __exit__(self, *error) -> None:
+        self._tables.close()
 
     def is_empty(self) -> bool:
-        return self.parcels.where(F.col("lane") >= 0).isEmpty()
+        return self._parcels.where(F.col("lane") >= 0).isEmpty()
 
     def map(self, compute: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``compute`` makes of each block with its repeated fingerprints."""
-        by_block = self.parcels.groupBy("address")
+        """The rows that ``compute`` makes of each block. Settle them before the count changes."""
+        by_block = self._parcels.groupBy("address")
         return by_block.applyInArrow(lambda parcels: compute(_answered_block(parcels)), schema)
 
-    def recount(self, derive: Callable[[Block], Entries]) -> "Repeats":
+    def recount(self, derive: Callable[[Block], Entries]) -> None:
         """Count the new fingerprints that ``derive`` makes of each block's repeated ones."""
-        routes = self.routes
+        routes = self._routes
 
         def ask(block: Block) -> pa.Table:
             return routes.questions(block._replace(entries=derive(block)))
 
-        return replace(self, parcels=_round_trip(self.map(ask, _PARCELS), routes))
+        self._count(self.map(ask, _PARCELS))
+
+    def _count(self, questions: DataFrame) -> None:
+        answers = passing_table(_round_trip(questions, self._routes))
+        with self._tables.pop_all(), freeing_shuffles(questions.sparkSession):
+            self._parcels = self._tables.enter_context(answers)
 
 
 @dataclass(frozen=True)
@@ -189,7 +198,7 @@ def _round_trip(parcels: DataFrame, routes: _Routes) -> DataFrame:
     parcels = _forward(parcels, routes.answer, widest, "address")
     for span in narrower:
         parcels = _forward(parcels, routes.to_blocks, span, "lane")
-    return settle(parcels)
+    return parcels
 
 
 def _forward(

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from quotelake.llm.substrings import longest_repeats, remove_repeats
 from quotelake.llm.tally import Layout
+from quotelake.workspace import shared_folder
 from tests.llm.corpus import (
     BLANK_TEXTS,
     assert_untouched,
@@ -78,5 +80,11 @@ def test_doubling_goes_on_until_no_window_repeats(spark):
     assert dict(found.collect()) == {1: 40, None: 40, 3: 10, 4: 10, 5: 0, 6: 0}
 
 
+def test_the_tables_of_all_levels_are_gone_when_the_result_is_read(spark):
+    cleaned = remove_repeats(documents(spark, [(n, "la " * 20) for n in range(2)]), 20)
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("_draft-*"))
+    assert sorted(row.n_removed for row in cleaned.collect()) == [0, 20]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quotelake.llm.frames import settle
 from quotelake.llm.words import Words, blocks, single_spaced, word_count
 from tests.llm.corpus import BLANK_TEXTS, documents, words_of
 
@@ -42,6 +43,12 @@ def test_blocks_hold_whole_texts_within_the_limit():
     assert [(part.start, part.stop) for part in blocks(texts, 10)] == [(0, 2), (2, 3), (3, 5)]
 
 
+def test_settling_leaves_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    assert settle(spark.range(3).repartition(2)).count() == 3
+    assert spark.conf.getAll == before
+
+
 def test_the_column_functions_see_the_same_words(spark):
     texts = [*BLANK_TEXTS, " a  b\tc\r\nd\xa0e\x1cf ", "\nx"]
     text = F.col("text")
