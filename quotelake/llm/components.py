@@ -4,10 +4,14 @@ Only built-in functions are used. The number of steps grows with the logarithm o
 size, however long its chains are, and no step gathers the neighbours of a node in one place.
 """
 
+from contextlib import ExitStack
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import settle
+from quotelake.llm.frames import freeing_shuffles, settle
+from quotelake.workspace import passing_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     end do not matter. Roots themselves are not listed.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    links = settle(links.distinct())
-    while not _are_stars(links):
-        links = settle(_small_star(settle(_large_star(links))))
-    return links
+    links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
+    # Tables, not checkpoints: those inherit a size estimate that each join would square.
+    with ExitStack() as tables, freeing_shuffles(edges.sparkSession):
+        for step in cycle([_large_star, _small_star]):
+            with tables.pop_all():
+                links = tables.enter_context(passing_table(links))
+            if step is _large_star and _are_stars(links):
+                return settle(links)
+            links = step(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

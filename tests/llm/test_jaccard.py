@@ -1,6 +1,7 @@
 import random
 import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -108,7 +109,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_components_follow_long_chains_and_ignore_odd_edges(spark):
-    chain = random.Random(3).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), (200, 201), (201, 200), (202, 202), (None, 5), (203, None)]
+    chain = random.Random(3).sample(range(30_000), 30_000)
+    edges = [*pairwise(chain), (-2, -1), (-1, -2), (-3, -3), (None, 5), (-4, None)]
     roots = connected_components(spark.createDataFrame(edges, "root long, node long"))
-    assert dict(roots.collect()) == dict.fromkeys(range(1, 100), 0) | {201: 200}
+    assert dict(roots.collect()) == dict.fromkeys(range(1, 30_000), 0) | {-1: -2}
