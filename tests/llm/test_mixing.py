@@ -71,6 +71,17 @@ def test_a_rerun_on_other_partitions_agrees(skewed, mixed):
     assert Counter(map(tuple, again)) == Counter(expected)
 
 
+def test_newton_converges_for_extreme_sizes_and_targets(spark):
+    chance, rows, weights = random.Random(1), [], []
+    for source in map(str, range(60)):
+        sizes = chance.choices([1, 2, 300, 10**7], k=chance.choice([1, 2, 40]))
+        rows += [(len(rows) + n, source, size) for n, size in enumerate(sizes)]
+        weights.append((source, sum(sizes) * chance.choice([1e-9, 0.5, 1.0, 2.999, 9.0])))
+    mixed = mix(spark.createDataFrame(rows, SIZED), spark.createDataFrame(weights, WEIGHTS))
+    for own in by_source(mixed.collect()).values():
+        assert sum(row.rate * row.size for row in own) == pytest.approx(own[0].target, rel=1e-6)
+
+
 def test_lengths_can_be_kept(skewed):
     rows = mix(*skewed, keep_lengths=True, budget=0.5).where("size > 0").collect()
     assert all(row.rate == pytest.approx(row.target / row.source_size) for row in rows)
