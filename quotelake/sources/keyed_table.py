@@ -23,7 +23,7 @@ from quotelake.schema import TableSpec, to_ddl
 from quotelake.sizes import fits_broadcast, is_small
 from quotelake.sources.batches import Batches, is_compacted, part_folder
 from quotelake.sources.folder import Folder
-from quotelake.workspace import reusable, run_together
+from quotelake.workspace import run_together
 
 _LAYOUT_FOLDER = "_layout"
 _LAYOUT_FILE = "table.json"
@@ -103,26 +103,27 @@ class Snapshot:
         return reduce(or_, tests, F.lit(False))
 
     def unseen(self, rows: DataFrame, order_by: str | None) -> DataFrame:
-        """The ``rows`` whose key was never written, or only with a lower or null ``order_by``.
+        """The highest of ``rows`` for each key that was never written with as high an ``order_by``.
 
         Only the periods of ``rows`` are read, and of those only the rows that rank high enough to
         matter. For a stream that arrives in order, Parquet statistics thus skip nearly every file.
         """
-        if not self.periods:
-            return rows
         spec, rank = self.table.spec, order_by or "0"
+        newest = latest(rows, spec.key, order_by) if order_by else rows.distinct()
+        if not self.periods:
+            return newest
         few_folders = self.version * len(self.periods) <= _FEW_FOLDERS
         if not (few_folders and is_small(rows, held := self.written_rows())):
             periods, lowest = rows.agg(F.collect_set(spec.period()), F.expr(f"min({rank})")).first()
             held = self.in_periods(periods).written_rows().where(F.expr(rank) >= lowest)
         if not is_small(rows, held):
             if held.isEmpty():
-                return rows
+                return newest
             if fits_broadcast(keys := rows.select(spec.key)):
                 held = held.join(F.broadcast(keys), spec.key, "left_semi")
         held = held.selectExpr(*(f"{n} AS _held_{n}" for n in spec.key), f"{rank} AS _held")
         seen = " AND ".join([*(f"{n} = _held_{n}" for n in spec.key), f"{rank} <= _held"])
-        return rows.join(held, F.expr(seen), "left_anti")
+        return newest.join(held, F.expr(seen), "left_anti")
 
     def last_stamp(self, column: str) -> int:
         """The current value of a column that rises from each write to the next, at first 0."""
@@ -205,10 +206,10 @@ class KeyedTable:
     def upsert_unseen(self, rows: DataFrame, order_by: str | None = None) -> Snapshot:
         """Write the rows whose key is new or, given ``order_by``, ranks higher than ever before.
 
-        Here ``rows`` may repeat, and writing them again changes nothing, as streams require.
+        Here ``rows`` may repeat, and writing them again changes nothing, as streams require. Their
+        keys are read more than once, so checkpoint them first if they are costly to compute.
         """
         rows = rows.select(self.spec.columns)
-        rows = reusable(latest(rows, self.spec.key, order_by) if order_by else rows.distinct())
         return self.update(lambda snapshot: snapshot.unseen(rows, order_by))
 
     def compact(self, min_batches: int = 1) -> set[date]:

@@ -17,7 +17,7 @@ from quotelake.schema import BARS, TICKS, RecordType, TableSpec
 from quotelake.sources.bar_files import BAD_LINES, parse_lines
 from quotelake.sources.keyed_table import Choice, KeyedTable, Snapshot
 from quotelake.sources.tick_messages import BAD_MESSAGES, parse_messages
-from quotelake.workspace import checkpoint, run_together
+from quotelake.workspace import checkpoint, reusable, run_together
 
 _SEQ_COLUMNS = ("seq", "highest_seq")
 
@@ -88,6 +88,7 @@ class MarketTable:
 
     def put_if_absent(self, rows: DataFrame) -> DataFrame:
         """Like ``put``, but leave every stored key alone, deleted or not. Return the rest."""
+        rows = reusable(rows)
         self.store.require_known_codes(rows)
         added = self.table.upsert_unseen(_unnumbered(records.as_live(rows)))
         return added.rows().select(self.record.columns)
