@@ -13,7 +13,7 @@ WITH calls AS (
 ), live AS (
     SELECT * FROM versions JOIN range(1, 14) shifts(shift) ON since <= shift
     QUALIFY row_number() OVER (
-        PARTITION BY shift, symbol, exchange, bar_interval, datetime ORDER BY seq DESC NULLS LAST
+        PARTITION BY shift, symbol, exchange, bar_interval, datetime ORDER BY since = 0, seq DESC
     ) = 1
 )
 SELECT shift::INT AS shift, symbol, exchange, bar_interval, count(*) AS row_count,
