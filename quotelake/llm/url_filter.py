@@ -19,6 +19,8 @@ _REFRESH = r"""(?i)^<meta\b.*\shttp-equiv\s*=\s*["']?\s*refresh\b"""
 _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^\s"'>]+)"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^\s"'>]+)"""
 _TRACKING = r"[?&](?:utm_\w+|fbclid|gclid|ref)=[^&]*"
+# A domain with more rules than this has them joined by path instead of listed beside each page.
+_LISTED_RULES = 32
 
 
 def filter_urls(
@@ -151,32 +153,62 @@ def _without_dots(path: Column) -> Column:
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    """Each rule as its host and a struct that sorts by precedence."""
+    """Each rule as its host, a struct that sorts by precedence, and whether the host has many."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
     ranks = (-F.length(name), -F.length(host))
     rule = F.struct(*ranks, "verdict", path.alias("path"), name.alias("name"))
     known = rules.where((host != "") & F.col("verdict").isin("allow", "block"))
-    return settle(known.select(host.alias("domain"), rule.alias("rule")))
+    known = known.select(host.alias("domain"), rule.alias("rule"))
+    crowded = known.groupBy("domain").agg((F.count("*") > _LISTED_RULES).alias("crowded"))
+    marked = attach(known, side_table(crowded.where("crowded")), domain=F.col("domain"))
+    return settle(marked.fillna(False, "crowded"))
 
 
 def _with_rules(rows: DataFrame, rules: DataFrame, url: Column) -> DataFrame:
     """Add ``host``, ``path``, and ``rule`` and ``verdict`` where a rule fits.
 
     Rules are matched once per distinct host, so a host with many pages weighs no more than others.
+    Those of crowded domains are looked up by path, so no row ever holds a long list of rules.
     """
     rows = rows.withColumns({"host": _lower(_part(url, 1)), "path": _part(url, 2)})
-    [depth] = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
+    deepest = F.max(F.size(F.split("domain", r"\.")))
+    depth, any_crowded = rules.agg(deepest, F.max("crowded")).first()
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
-    fitting = spare_name("rules")
+    domain = F.explode(F.array_distinct(F.array(*domains)))
+    listed, looked_up = spare_name("rules"), spare_name("rule")
     by_host = (
         rows.select("host")
         .distinct()
-        .withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
-        .join(rules, "domain")
+        .withColumn("domain", domain)
+        .join(rules.where("NOT crowded"), "domain")
         .groupBy("host")
-        .agg(F.sort_array(F.collect_set("rule")).alias(fitting))
+        .agg(F.sort_array(F.collect_set("rule")).alias(listed))
     )
-    best = F.get(F.filter(fitting, lambda rule: F.col("path").startswith(rule["path"])), 0)
     matched = attach(rows, side_table(by_host), host=F.col("host"))
-    return matched.withColumns({"rule": best["name"], "verdict": best["verdict"]}).drop(fitting)
+    best = F.get(F.filter(listed, lambda rule: F.col("path").startswith(rule["path"])), 0)
+    if any_crowded:
+        places = rows.select("host", "path", domain.alias("domain"))
+        by_path = _best_by_path(places, rules.where("crowded")).toDF("host", "path", looked_up)
+        matched = attach(matched, side_table(by_path), host=F.col("host"), path=F.col("path"))
+        best = F.least(best, looked_up)
+    judged = matched.withColumns({"rule": best["name"], "verdict": best["verdict"]})
+    return judged.drop(listed, looked_up)
+
+
+def _best_by_path(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning rule for each ``host`` and ``path``, which are given once for each ``domain``.
+
+    A path is cut at the lengths that the domain's rules have, and the pieces are joined with those.
+    """
+    rules = rules.select("domain", F.col("rule.path").alias("prefix"), "rule")
+    winners = settle(rules.groupBy("domain", "prefix").agg(F.min("rule").alias("rule")))
+    lengths = side_table(winners.select("domain", F.length("prefix").alias("length")).distinct())
+    return (
+        places.join(lengths, "domain")
+        .where(F.col("length") <= F.length("path"))
+        .withColumn("prefix", F.left("path", "length"))
+        .join(winners, ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.min("rule"))
+    )

@@ -1,5 +1,6 @@
 """All addresses and pages here are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -43,6 +44,37 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_untouched(rows[0], "node", "root", "domain")
 
 
+def test_a_host_with_very_many_rules_matches_brute_force(spark):
+    chance = random.Random(10)
+
+    def path(most: int) -> str:
+        return "/" + "".join(chance.choices("abü/", k=chance.randint(0, most)))
+
+    rules = [
+        (chance.choice(["allow", "block"]), host, path(7))
+        for host, count in [("big.io", 3000), ("a.big.io", 40), ("b.big.io", 8), ("io", 8)]
+        for _ in range(count)
+    ]
+    hosts = ["big.io", "a.big.io", "x.a.big.io", "b.big.io", "notbig.io", "big.org"]
+    urls = [f"http://{chance.choice(hosts)}{path(9)}" for _ in range(600)]
+    rows = verdicts(spark, [*urls, urls[0], "http://big.io", None], [], rules)
+    assert len(rows) == len(urls) + 3
+    for row in rows:
+        fitting = [
+            (-len(host + prefix), -len(host), verdict, host + prefix)
+            for verdict, host, prefix in rules
+            if f".{row.host}".endswith(f".{host}") and row.path.startswith(prefix)
+        ]
+        assert (row.verdict, row.rule) == min(fitting, default=("allow", None))[-2:]
+
+
+def test_a_rule_of_a_crowded_host_blocks_aliases_too(spark):
+    rules = [("block", "big.io", f"/user{n}/") for n in range(1000)]
+    links = [(f"http://short.io/{n}", f"http://big.io/user{n}/post") for n in (7, 7000)]
+    rows = verdicts(spark, [short for short, _ in links], links, rules)
+    assert {row.path: row.verdict for row in rows} == {"/7": "block", "/7000": "allow"}
+
+
 def test_a_block_reaches_all_aliases_except_allowed_ones(spark):
     hops = [f"http://hop{n * 7 % 12}.io/" for n in range(12)]
     allowed, behind, apart = "http://a.org/fr/", "https://behind.io", "http://apart.io/"
