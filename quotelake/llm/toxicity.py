@@ -1,10 +1,14 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one for each class.
 
 Toxic examples are scarce, so a model with an entry for every word would mostly measure which class
-happened to see a rare word. A word is therefore counted as itself or as its stem, whichever tells
-the classes apart better, and only if that difference is significant. All other words are one
+happened to see a rare word. A word is therefore counted as itself or as one of its stems, whichever
+tells the classes apart best, and only if that difference is significant. All other words are one
 symbol, whose spelling the classes share and which cancels in the ratio. Unseen bigrams back off to
 the class's continuation counts, and those to the continuation counts of both classes together.
+
+The shared symbol stands for ever different words, so each occurrence of a bigram with it is a type
+of its own. As a single type it would leave most of the backoff mass to the telling words, and the
+ordinary model would find a run of insults likelier than the toxic one does.
 """
 
 from collections.abc import Iterator
@@ -28,7 +32,8 @@ from quotelake.llm.words import (
 )
 
 _DISCOUNT = 0.75
-_STEM_BYTES = 5
+# No one length suits all languages. Of equally telling stems the longest is used.
+_STEM_BYTES = (12, 10, 8, 7, 6, 5, 4)
 # Added to a text's length, so that one word does not decide over a very short text.
 _LENGTH_PRIOR = 20
 # The chi-square value for p = 0.001.
@@ -56,14 +61,16 @@ class KneserNey:
         totals: np.ndarray,
         contexts: np.ndarray,
         shared: np.ndarray,
+        types: np.ndarray | int = 1,
     ) -> "KneserNey":
         """Smooth sorted bigrams and their counts. The mass of any left out goes to the backoff.
 
         For each symbol, ``totals`` counts the bigrams that start with it, ``contexts`` the distinct
-        ones that end with it, and ``shared`` is the probability to back off to last.
+        ones that end with it, and ``shared`` is the probability to back off to last. A bigram that
+        pools several ``types`` is discounted once for each.
         """
         context = bigrams // len(shared)
-        discounted = (counts - _DISCOUNT) / totals[context]
+        discounted = (counts - _DISCOUNT * types) / totals[context]
         backoff = 1 - np.bincount(context, discounted, len(shared))
         own = np.maximum(contexts - _DISCOUNT, 0) / max(contexts.sum(), 1)
         return cls(bigrams, discounted, backoff, own + (1 - own.sum()) * shared)
@@ -83,10 +90,10 @@ class Vocabulary:
     def __len__(self) -> int:
         return _FIRST_TERM + len(self.terms)
 
-    def symbols(self, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
-        word, stem = find(self.terms, words), find(self.terms, stems)
-        evidence = np.append(self.evidence, 0)
-        term = np.where(evidence[word] > evidence[stem], word, stem)
+    def symbols(self, forms: np.ndarray) -> np.ndarray:
+        """The symbol of each word, given a row of its forms."""
+        known = find(self.terms, forms)
+        term = known[np.arange(len(known)), np.append(self.evidence, 0)[known].argmax(axis=1)]
         return np.where(term < 0, _SHARED, _FIRST_TERM + term)
 
 
@@ -154,29 +161,42 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Terms:
-    """The words of a block of texts and their stems, as fingerprints."""
+    """The words of a block of texts."""
 
-    words: np.ndarray
-    stems: np.ndarray
+    forms: np.ndarray  # for each distinct word, the fingerprints of its stems and of itself
+    words: np.ndarray  # for each word of the texts, its row in the forms
     counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Terms":
         words = Words.normalised(texts)
-        whole = words.fingerprints()
-        stems, longer = whole.copy(), words.ends - words.starts >= _STEM_BYTES
-        starts = words.starts[longer]
-        stems[longer] = scramble(fingerprints(words.data, starts, starts + _STEM_BYTES))
-        return cls(whole.view(np.int64), stems.view(np.int64), words.counts())
+        distinct = pa.array(words.fingerprints()).dictionary_encode()
+        whole, numbers = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+        starts, ends = np.empty((2, len(whole)), np.int64)
+        starts[numbers], ends[numbers] = words.starts, words.ends
+        stem_ends = (np.minimum(starts + length, ends) for length in _STEM_BYTES)
+        stems = [scramble(fingerprints(words.data, starts, end)) for end in stem_ends]
+        return cls(np.column_stack([*stems, whole]).view(np.int64), numbers, words.counts())
+
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct forms, and the numbers of each text and each form that it holds."""
+        distinct, numbers = np.unique(self.forms, return_inverse=True)
+        row, word = _distinct_pairs(owners_of(self.counts), self.words)
+        return distinct, *_distinct_pairs(row[:, None], numbers.reshape(self.forms.shape)[word])
 
     def bigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """The symbol before each word, and its own."""
-        symbols = vocabulary.symbols(self.words, self.stems)
+        symbols = vocabulary.symbols(self.forms)[self.words]
         contexts = np.roll(symbols, 1)
         contexts[offsets_of(self.counts)[:-1][self.counts > 0]] = _TEXT_START
         return contexts, symbols
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first << 32 | second, axis=None)
+    return np.divmod(pairs[run_starts(pairs)], 1 << 32)
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One text per MinHash signature. The words of a much copied text would all look telling."""
 
@@ -209,9 +229,7 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[Vocabulary]:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms, labels, folds in _example_blocks(batches):
-            distinct, term = np.unique(np.append(terms.words, terms.stems), return_inverse=True)
-            postings = np.sort(np.tile(owners_of(terms.counts), 2) << 32 | term)
-            row, term = np.divmod(postings[run_starts(postings)], 1 << 32)
+            distinct, row, term = terms.postings()
             cell = (2 * folds + labels)[row]
             counts = np.bincount(cell * len(distinct) + term, minlength=len(cells) * len(distinct))
             yield pa.record_batch([distinct, *counts.reshape(len(cells), -1)], ["term", *cells])
@@ -261,11 +279,15 @@ def _estimate(
 
     counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in names))
     counted = settle(counted.groupBy(names[:-1]).agg(F.sum("times").alias("times")))
+    is_shared = F.least("context", "symbol") == _SHARED
+    types = F.when(is_shared, F.col("times")).otherwise(1)
+    counted = counted.withColumn("types", types)
+    in_both = counted.groupBy("model", "context", "symbol").agg(F.sum("times").alias("times"))
     tables = [
         counted.orderBy(F.desc("times"), *names[:-1]).limit(max_bigrams),
         counted.groupBy("model", "label", "context").agg(F.sum("times")),
-        counted.groupBy("model", "label", "symbol").count(),
-        counted.groupBy("model", "symbol").agg(F.count_distinct("context")),
+        counted.groupBy("model", "label", "symbol").agg(F.sum("types")),
+        in_both.groupBy("model", "symbol").agg(F.sum(types)),
     ]
     frequent, totals, contexts, pooled = (np.column_stack(t.toArrow().columns) for t in tables)
 
@@ -274,12 +296,13 @@ def _estimate(
 
     def smooth(model: int, vocabulary: Vocabulary) -> ClassModels:
         shared = np.bincount(*rows_of(pooled, model), len(vocabulary)) + 0.5
+        shared /= shared.sum()
 
         def of_class(label: int) -> KneserNey:
-            context, symbol, times = rows_of(frequent, model, label)
+            context, symbol, times, types = rows_of(frequent, model, label)
             bigrams, order = np.unique(context * len(vocabulary) + symbol, return_index=True)
             sums = (np.bincount(*rows_of(t, model, label), len(shared)) for t in (totals, contexts))
-            return KneserNey.estimate(bigrams, times[order], *sums, shared / shared.sum())
+            return KneserNey.estimate(bigrams, times[order], *sums, shared, types[order])
 
         return ClassModels(vocabulary, of_class(0), of_class(1))
 

@@ -59,6 +59,35 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert all(row.predicted == row.doc_id for row in model.score(documents(spark, rows)).collect())
 
 
+def test_insults_in_a_row_are_toxic_although_no_example_has_them(spark):
+    chance = random.Random(8)
+
+    def sparse() -> str:
+        return " ".join(f"{prose(chance, 30)} {insult} {prose(chance, 9)}" for insult in INSULTS)
+
+    labels = [(n, int(n % 5 == 0)) for n in range(1500)]
+    rows = [(n, sparse() if toxic else prose(chance, 120)) for n, toxic in labels]
+    model = ToxicityModel.fit(documents(spark, rows), spark.createDataFrame(labels, LABELS))
+    tirades = ["grolk " * 40, "grolk snerp fwump " * 9, f"{prose(chance, 80)} {'snerp ' * 15}"]
+    found = model.score(documents(spark, list(enumerate(tirades)))).collect()
+    assert [row.predicted for row in found] == [1, 1, 1]
+
+
+def test_a_stem_is_told_from_harmless_words_that_begin_alike(spark):
+    chance = random.Random(9)
+
+    def inflected(toxic: int) -> str:
+        stem = "blorfgrok" if toxic else "blorfnice"
+        words = some_words(chance, 60) + [f"{stem}{chance.getrandbits(40)}" for _ in range(3)]
+        return " ".join(chance.sample(words, len(words)))
+
+    labels = [(n, int(n % 4 == 0)) for n in range(240)]
+    docs = documents(spark, [(n, inflected(toxic)) for n, toxic in labels])
+    model = ToxicityModel.fit(docs, spark.createDataFrame(labels[:200], LABELS))
+    found = model.score(docs).where("doc_id >= 200").select("doc_id", "predicted").collect()
+    assert sorted(found) == labels[200:]
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     rows = [*enumerate(BLANK_TEXTS), (None, "you grolk"), (5, "you grolk"), (5, "you grolk")]
     found = model.score(with_clashes(documents(spark, rows), "score", "label")).collect()
