@@ -41,6 +41,11 @@ class Calibration:
     def __call__(self, raw: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * raw + self.intercept)
 
+    def loss(self, raw: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
+        """The negative log-likelihood of a histogram of raw scores and labels."""
+        log_odds = self.slope * raw + self.intercept
+        return float(counts @ np.logaddexp(0.0, np.where(labels == 1, -log_odds, log_odds)))
+
     @classmethod
     def fit(
         cls, raw: np.ndarray, labels: np.ndarray, counts: np.ndarray, default: int

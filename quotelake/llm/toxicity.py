@@ -11,8 +11,9 @@ of its own. As a single type it would leave most of the backoff mass to the tell
 ordinary model would find a run of insults likelier than the toxic one does.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ _DISCOUNT = 0.75
 _STEM_BYTES = (12, 10, 8, 7, 6, 5, 4)
 # Added to a text's length, so that one word does not decide over a very short text.
 _LENGTH_PRIOR = 20
-# The chi-square value for p = 0.001.
-_SIGNIFICANT = 10.83
+# The chi-square values for p = 1e-3, 1e-4, 1e-5 and 1e-7. Few examples need a lenient level to
+# learn anything; many do better with a strict one, which keeps out terms that differ by chance.
+_LEVELS = (10.83, 15.14, 19.51, 28.37)
 _FOLDS = 4
 # Each model leaves out one fold. The last number is no fold, so that model learns from all texts.
 _MODELS = range(_FOLDS + 1)
@@ -132,13 +134,15 @@ class ToxicityModel:
 
         Null and contradictory labels are ignored, and copies of a text count once. Spark does the
         counting and returns the ``max_terms`` most telling terms and the ``max_bigrams`` commonest
-        bigrams; rarer ones act through the backoff. Ratios become probabilities by a curve fitted
-        on cross-validated ratios. Without a toxic example every score is 0.
+        bigrams; rarer ones act through the backoff. Cross-validation chooses how significant a term
+        must be, and the curve that turns ratios into probabilities. Without a toxic example every
+        score is 0.
         """
         examples = settle(_without_copies(labelled_texts(docs, labels, max_labels, doc_id, text)))
-        vocabularies = _vocabularies(examples, max_terms)
-        *partial_models, whole = _estimate(examples, vocabularies, max_bigrams)
-        return cls(whole, _calibrate(examples, partial_models))
+        models = _estimate(examples, _vocabularies(examples, max_terms), max_bigrams)
+        by_level = list(batched(models, len(_MODELS)))
+        level, calibration = _cross_validate(examples, [own[:_FOLDS] for own in by_level])
+        return cls(by_level[level][_FOLDS], calibration)
 
     def score(self, docs: DataFrame, threshold: float = 0.3, *, text: str = "text") -> DataFrame:
         """Add ``log_ratio``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
@@ -224,7 +228,7 @@ def _example_blocks(
 
 
 def _vocabularies(examples: DataFrame, max_terms: int) -> list[Vocabulary]:
-    """For each model, the terms whose document frequency differs between the classes."""
+    """For each level and model, the terms whose document frequency differs between the classes."""
     cells = [f"fold{fold}_label{label}" for fold in range(_FOLDS) for label in (0, 1)]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,13 +256,15 @@ def _vocabularies(examples: DataFrame, max_terms: int) -> list[Vocabulary]:
     strongest = F.array_max("evidence")
     telling = (
         counted.select("term", F.array(*map(evidence, _MODELS)).alias("evidence"))
-        .where(strongest >= _SIGNIFICANT)
+        .where(strongest >= min(_LEVELS))
         .orderBy(strongest.desc(), "term")
         .take(max_terms)
     )
     terms = np.array([term for term, _ in sorted(telling)], np.int64)
     by_model = np.array([own for _, own in sorted(telling)]).reshape(-1, len(_MODELS)).T
-    return [Vocabulary(terms[own >= _SIGNIFICANT], own[own >= _SIGNIFICANT]) for own in by_model]
+    return [
+        Vocabulary(terms[own >= level], own[own >= level]) for level in _LEVELS for own in by_model
+    ]
 
 
 def _estimate(
@@ -273,7 +279,7 @@ def _estimate(
             for model, vocabulary in enumerate(vocabularies):
                 context, symbol = terms.bigrams(vocabulary)
                 keys = 2 * (context * len(vocabulary) + symbol) + labels
-                keys, times = np.unique(keys[folds != model], return_counts=True)
+                keys, times = np.unique(keys[folds != model % len(_MODELS)], return_counts=True)
                 bigram = np.divmod(keys // 2, len(vocabulary))
                 yield pa.record_batch([np.full(len(keys), model), keys % 2, *bigram, times], names)
 
@@ -306,19 +312,27 @@ def _estimate(
 
         return ClassModels(vocabulary, of_class(0), of_class(1))
 
-    return list(map(smooth, _MODELS, vocabularies))
+    return [smooth(model, vocabulary) for model, vocabulary in enumerate(vocabularies)]
 
 
-def _calibrate(examples: DataFrame, partial_models: list[ClassModels]) -> Calibration:
-    """Score each example with the model that has not seen it, and fit a curve to the histogram."""
+def _cross_validate(
+    examples: DataFrame, by_level: list[Sequence[ClassModels]]
+) -> tuple[int, Calibration]:
+    """The level whose models best predict the folds that they have not seen, and its curve."""
 
     def unseen_ratios(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        ratios = np.zeros(len(texts))
+        ratios = np.zeros((len(texts), len(by_level)))
         for fold in np.unique(folds):
             own = folds.to_numpy() == fold
-            ratios[own] = partial_models[fold].log_ratios(_Terms.of(texts.filter(own)))
-        return pa.array(ratios.round(3))
-
-    ratio = text_function(unseen_ratios, "double")("text", "fold").alias("ratio")
-    histogram = examples.select(ratio, "label").groupBy("ratio", "label").count().collect()
-    return Calibration.fit(*np.array(sorted(histogram), float).reshape(-1, 3).T, default=0)
+            terms = _Terms.of(texts.filter(own))
+            ratios[own] = np.column_stack([models[fold].log_ratios(terms) for models in by_level])
+        return pa.array(list(ratios.round(3)))
+
+    ratios = text_function(unseen_ratios, "array<double>")("text", "fold")
+    scored = examples.select(F.posexplode(ratios).alias("level", "ratio"), "label")
+    histogram = scored.groupBy(scored.columns).count().collect()
+    histogram = np.array(sorted(histogram), float).reshape(-1, 4)
+    counted = [histogram[histogram[:, 0] == level, 1:].T for level in range(len(by_level))]
+    curves = [Calibration.fit(*own, default=0) for own in counted]
+    best = int(np.argmin([curve.loss(*own) for curve, own in zip(curves, counted)]))
+    return best, curves[best]

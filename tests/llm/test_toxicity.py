@@ -88,6 +88,20 @@ def test_a_stem_is_told_from_harmless_words_that_begin_alike(spark):
     assert sorted(found) == labels[200:]
 
 
+def test_words_that_differ_by_chance_stay_out_of_the_vocabulary(spark):
+    chance = random.Random(11)
+
+    def stammering(toxic: int) -> str:
+        rare = [f"w{chance.randrange(4000)} " * 10 for _ in range(12)]
+        return f"{''.join(rare)} {(rude if toxic else prose)(chance, 20)}"
+
+    labels = [(n, int(n % 10 == 0)) for n in range(2000)]
+    docs = documents(spark, [(n, stammering(toxic)) for n, toxic in labels])
+    model = ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS))
+    harmless = documents(spark, [(n, f"w{n} " * 10) for n in range(4000)])
+    assert model.score(harmless).where("predicted = 1").count() == 0
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     rows = [*enumerate(BLANK_TEXTS), (None, "you grolk"), (5, "you grolk"), (5, "you grolk")]
     found = model.score(with_clashes(documents(spark, rows), "score", "label")).collect()
@@ -115,3 +129,9 @@ def test_calibration_recovers_the_rates_and_never_falls():
     rising = Calibration.fit(raw, labels, np.array([900, 100, 200, 800]), default=0)
     assert rising(np.array([0.0, 2.0])) == pytest.approx([0.1, 0.8], abs=0.005)
     assert Calibration.fit(raw, labels, np.array([1, 9, 9, 1]), default=0).slope == 0
+
+
+def test_the_loss_of_a_curve_by_hand():
+    raw, labels, counts = np.array([0.0, 1.0, 1.0]), np.array([0, 1, 0]), np.array([2, 3, 1])
+    loss = Calibration(np.log(3), 0.0).loss(raw, labels, counts)
+    assert loss == pytest.approx(-np.log(0.5**2 * 0.75**3 * 0.25))
