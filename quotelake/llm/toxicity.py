@@ -44,6 +44,8 @@ _FOLDS = 4
 # Each model leaves out one fold. The last number is no fold, so that model learns from all texts.
 _MODELS = range(_FOLDS + 1)
 _SHARED, _TEXT_START, _FIRST_TERM = range(3)
+# Every word has several forms, so a block takes many times its size in memory.
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ class ClassModels:
 
     def log_ratios(self, terms: "_Terms") -> np.ndarray:
         """For each text, the toxic less the ordinary log-likelihood, per word."""
-        bigram = terms.bigrams(self.vocabulary)
+        bigram = terms.bigrams(self.vocabulary.symbols(terms.forms))
         ratios = np.log(self.toxic.probability(*bigram) / self.ordinary.probability(*bigram))
         totals = np.bincount(owners_of(terms.counts), ratios, len(terms.counts))
         return totals / (terms.counts + _LENGTH_PRIOR)
@@ -158,7 +160,8 @@ class ToxicityModel:
             scores = np.where(terms.counts > 0, calibration(ratios), 0.0)
             return pa.StructArray.from_arrays([ratios, scores], ["log_ratio", "score"])
 
-        judged = text_function(score_block, "log_ratio double, score double")(valid_text(text))
+        result = "log_ratio double, score double"
+        judged = text_function(score_block, result, _BLOCK_BYTES)(valid_text(text))
         predicted = (F.col("score") >= threshold).cast("int")
         return with_fields(docs, judged).withColumn("predicted", predicted)
 
@@ -188,9 +191,9 @@ class _Terms:
         row, word = _distinct_pairs(owners_of(self.counts), self.words)
         return distinct, *_distinct_pairs(row[:, None], numbers.reshape(self.forms.shape)[word])
 
-    def bigrams(self, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol before each word, and its own."""
-        symbols = vocabulary.symbols(self.forms)[self.words]
+    def bigrams(self, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol before each word and its own, given the symbol of each distinct word."""
+        symbols = symbol_of[self.words]
         contexts = np.roll(symbols, 1)
         contexts[offsets_of(self.counts)[:-1][self.counts > 0]] = _TEXT_START
         return contexts, symbols
@@ -201,6 +204,13 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
 
+def _add_up(columns: list[np.ndarray], times: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct rows of some columns of small numbers, and how often each occurs."""
+    shape = [column.max(initial=0) + 1 for column in columns]
+    rows, row = np.unique(np.ravel_multi_index(columns, shape), return_inverse=True)
+    return [*map(np.array, np.unravel_index(rows, shape)), np.bincount(row, times).astype(np.int64)]
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One text per MinHash signature. The words of a much copied text would all look telling."""
 
@@ -214,7 +224,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         ]
         return pa.array(combine(*least).view(np.int64))
 
-    signed = examples.withColumn("signature", text_function(signatures, "long")("text"))
+    signature = text_function(signatures, "long", _BLOCK_BYTES)("text")
+    signed = examples.withColumn("signature", signature)
     distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
     return distinct.select("text", "label", F.pmod("signature", F.lit(_FOLDS)).alias("fold"))
 
@@ -223,7 +234,7 @@ def _example_blocks(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[_Terms, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for rows in (batch[part] for part in blocks(batch["text"])):
+        for rows in (batch[part] for part in blocks(batch["text"], _BLOCK_BYTES)):
             yield _Terms.of(rows["text"]), rows["label"].to_numpy(), rows["fold"].to_numpy()
 
 
@@ -272,16 +283,20 @@ def _estimate(
 ) -> list[ClassModels]:
     """Count the bigrams of all models in one pass, and smooth them."""
     names = ["model", "label", "context", "symbol", "times"]
+    known = np.unique(np.concatenate([vocabulary.terms for vocabulary in vocabularies]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms, labels, folds in _example_blocks(batches):
-            labels, folds = np.repeat(labels, terms.counts), np.repeat(folds, terms.counts)
+            # The words that any model knows are counted as themselves, and then pooled by each.
+            telling = (find(known, terms.forms) >= 0).any(axis=1)
+            words = terms.bigrams(np.where(telling, _FIRST_TERM + telling.cumsum() - 1, _SHARED))
+            cells = [np.repeat(column, terms.counts) for column in (folds, labels)]
+            fold, label, *words, times = _add_up([*cells, *words])
             for model, vocabulary in enumerate(vocabularies):
-                context, symbol = terms.bigrams(vocabulary)
-                keys = 2 * (context * len(vocabulary) + symbol) + labels
-                keys, times = np.unique(keys[folds != model % len(_MODELS)], return_counts=True)
-                bigram = np.divmod(keys // 2, len(vocabulary))
-                yield pa.record_batch([np.full(len(keys), model), keys % 2, *bigram, times], names)
+                symbols = np.append(range(_FIRST_TERM), vocabulary.symbols(terms.forms[telling]))
+                used = fold != model % len(_MODELS)
+                own = _add_up([label[used], *(symbols[word[used]] for word in words)], times[used])
+                yield pa.record_batch([np.full(len(own[0]), model), *own], names)
 
     counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in names))
     counted = settle(counted.groupBy(names[:-1]).agg(F.sum("times").alias("times")))
@@ -328,7 +343,7 @@ def _cross_validate(
             ratios[own] = np.column_stack([models[fold].log_ratios(terms) for models in by_level])
         return pa.array(list(ratios.round(3)))
 
-    ratios = text_function(unseen_ratios, "array<double>")("text", "fold")
+    ratios = text_function(unseen_ratios, "array<double>", _BLOCK_BYTES)("text", "fold")
     scored = examples.select(F.posexplode(ratios).alias("level", "ratio"), "label")
     histogram = scored.groupBy(scored.columns).count().collect()
     histogram = np.array(sorted(histogram), float).reshape(-1, 4)
