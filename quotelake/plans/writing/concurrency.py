@@ -11,7 +11,7 @@ from quotelake.plans.outputs import open_store, restored_table
 from quotelake.schema import INSTRUMENT, TICKS
 from quotelake.sources.dataset import Dataset
 from quotelake.store import MarketTable
-from quotelake.workspace import checkpoint, run_together
+from quotelake.workspace import checkpoint, reusable, run_together
 
 
 def concurrent_store_access(
@@ -40,14 +40,18 @@ def concurrent_store_access(
             F.expr("if(min(save) = max(save), min(save), NULL) AS save"),
         )
     )
-    own_keys = sent.where("save IS NOT NULL").join(data.stored(TICKS), TICKS.key, "left_anti")
+    wanted = history.valid_ranges(requests, TICKS, ticks.store.zone)
+    sent_once = ranges.within_reach(sent.where("save IS NOT NULL"), wanted, INSTRUMENT)
+    own_keys = reusable(
+        sent_once.drop("sent_values").join(data.stored(TICKS), TICKS.key, "left_anti")
+    )
 
     def new_client() -> MarketTable:
         return open_store(spark, ticks.store.root).ticks
 
     def load() -> DataFrame:
-        answers = new_client().serve(requests).select("request_id", *TICKS.key)
-        return checkpoint(_rows_per_save(answers.join(own_keys, TICKS.key)))
+        answers = new_client().serve(requests, labels=own_keys)
+        return checkpoint(_rows_per_save(answers.where("save IS NOT NULL")))
 
     def record(recorder: int) -> DataFrame | None:
         client, seen = new_client(), None
@@ -61,9 +65,8 @@ def concurrent_store_access(
         return load()
 
     first, second, *_ = run_together(spark, delete, *(partial(record, n) for n in range(recorders)))
-    wanted = history.valid_ranges(requests, TICKS, ticks.store.zone)
     whole = _rows_per_save(ranges.rows_in_ranges(own_keys, wanted, INSTRUMENT))
-    held = ticks.rows().withColumn("held_values", fingerprint(TICKS.values))
+    held = ticks.rows(held_values=fingerprint(TICKS.values))
     findings = [
         records.join_on_key(held, sent, TICKS.key, "full").selectExpr(
             *INSTRUMENT,
