@@ -121,6 +121,19 @@ def test_an_overtaken_delete_also_hides_what_was_saved_meanwhile(store, monkeypa
     assert not list(tmp_path.rglob("_draft-*"))
 
 
+def test_reading_after_many_writes_shuffles_no_row_again(spark, store, shuffles):
+    minutes = [TIMES[0] + timedelta(minutes=n) for n in range(100)]
+    store.ticks.put(records_frame(spark, TICKS, (tick(time, 7, symbol="S2") for time in minutes)))
+    feed(store, (0, 1), (1, 2))
+    feed(store, (1, 3), (2, 4))
+    store.ticks.delete(symbol="S2", exchange="XA")
+    # There is room to broadcast the one correction, but not the deleted keys.
+    with settings(spark, {BROADCAST_BYTES_SETTING: "500"}):
+        assert not shuffles(store.ticks.rows())
+        live = [("S1", 0, 1, False), ("S1", 1, 3, False), ("S1", 2, 4, False)]
+        assert held(store) == live + 100 * [("S2", 0, 7, True)]
+
+
 def test_the_acceptance_run_shuffles_no_answer(spark, tmp_path, shuffles, monkeypatch):
     bounds = {"start_time": TIMES[0], "end_time": TIMES[-1], "utc_offset_minutes": 0}
     folder = write_dataset(

@@ -12,7 +12,7 @@ from quotelake.schema import TableSpec, to_ddl
 from quotelake.sources.folder import Folder
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.workspace import run_together
-from tests.support import frame, rows_of
+from tests.support import AS_IF_HUGE, AS_IF_LARGE, assert_same_rows, frame, rows_of, settings
 
 SPEC = TableSpec(
     key_types={"name": "string", "datetime": "timestamp_ntz"},
@@ -71,6 +71,19 @@ def test_a_reader_keeps_its_snapshot(table):
     assert rows_of(early, "value") == rows_of(unlisted.rows(), "value") == [(1,)]
 
 
+@pytest.mark.parametrize("name", ["c", None])
+def test_the_newest_rows_are_the_same_at_any_size(spark, table, name):
+    noon = MONDAY.replace(hour=12)
+    put(table, ("a", MONDAY, 1), ("a", noon, 1), ("b", MONDAY, 1), ("a", TUESDAY, 1))
+    put(table, ("a", noon, 2), ("b", MONDAY, 2), (name, MONDAY, 2), (name, noon, 2))
+    put(table, ("b", MONDAY, 3), (name, noon, 3), ("a", TUESDAY, 3))
+    expected = [("a", MONDAY, 1), ("a", noon, 2), ("a", TUESDAY, 3), ("b", MONDAY, 3)]
+    expected += [(name, MONDAY, 2), (name, noon, 3)]
+    for size in ({}, AS_IF_LARGE, AS_IF_HUGE):
+        with settings(spark, size):
+            assert_same_rows(rows_of(table.rows(), *SPEC.columns), expected)
+
+
 def test_compaction_keeps_the_rows_and_names_what_it_replaced(table):
     put(table, ("a", MONDAY, 1), ("b", MONDAY, 1), ("a", TUESDAY, 1))
     put(table, ("a", MONDAY, 2))
