@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake import TICKS
 from quotelake.operators import ranges
 from quotelake.plans.writing import concurrency
-from quotelake.sizes import BROADCAST_BYTES_SETTING
+from quotelake.sizes import BROADCAST_BYTES_SETTING, SORT_BYTES_SETTING
 from quotelake.sources.batches import Batches
 from tests.support import (
     AS_IF_HUGE,
@@ -84,6 +84,26 @@ def test_a_feed_is_shuffled_once(store, tick_writes):
     assert tick_writes == [1, 1]
 
 
+def test_a_large_feed_is_sorted_in_more_tasks_than_the_session_has_partitions(spark, store):
+    ticks = (tick(TIMES[0] + timedelta(seconds=n), seq=n, batch_id=0) for n in range(300))
+    with settings(spark, AS_IF_LARGE | {SORT_BYTES_SETTING: "10000"}):
+        store.ticks.save_calls(records_frame(spark, TICKS, ticks))
+    per_file = store.ticks.rows().selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for (size,) in rows_of(per_file, "count")]
+    assert sum(sizes) == 300 and max(sizes) <= 30
+
+
+def test_compaction_shuffles_no_row(spark, store, tick_writes):
+    feed(store, (0, 1), (1, 2), (3, 9))
+    feed(store, (1, 3), (2, 4))
+    store.ticks.put(records_frame(spark, TICKS, [tick(TIMES[3], 5)]))
+    with settings(spark, {SORT_BYTES_SETTING: "1000"}):
+        store.ticks.compact()
+    assert tick_writes == [1, 1, 1, 0]
+    feed(store, (3, 9))
+    assert held(store) == [("S1", n, price, False) for n, price in enumerate((1, 3, 4, 5))]
+
+
 def test_a_key_that_crowds_a_feed_is_thinned_out_first(spark, store, tick_writes):
     with settings(spark, cut_at(3)):
         feed(store, *((0, seq) for seq in range(200)), (1, 200))

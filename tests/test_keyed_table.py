@@ -1,14 +1,17 @@
 """Writes are whole, leave other files alone, and do not lose one another."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotelake.schema import TableSpec, to_ddl
+from quotelake.sizes import SORT_BYTES_SETTING
+from quotelake.sources import keyed_table
 from quotelake.sources.folder import Folder
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.workspace import run_together
@@ -102,6 +105,21 @@ def test_compaction_keeps_the_rows_and_names_what_it_replaced(table):
     assert folders == {"2024-01-01/batch=3.5", "2024-01-02/batch=1"}
 
 
+@pytest.mark.parametrize("most_ranges", [128, 2])
+def test_compacted_files_hold_separate_ranges_of_keys(spark, table, monkeypatch, most_ranges):
+    monkeypatch.setattr(keyed_table, "_MOST_KEY_RANGES", most_ranges)
+    times = [MONDAY + timedelta(microseconds=n) for n in range(30)]
+    keys = [(name, time) for name in (None, "", "a", "a ", "é'") for time in times]
+    for step in (1, 2, 3):
+        put(table, *((*key, step) for key in keys[::step]))
+    with settings(spark, AS_IF_LARGE | {SORT_BYTES_SETTING: "2000"}):
+        table.compact()
+    files = [pq.ParquetFile(path).read().to_pylist() for path in sorted(table.rows().inputFiles())]
+    assert len(files) == 8 and max(map(len, files)) <= 25
+    newest = [(*key, max(s for s in (1, 2, 3) if n % s == 0)) for n, key in enumerate(keys)]
+    assert [tuple(row.values()) for rows in files for row in rows] == newest
+
+
 def test_an_old_table_costs_a_call_no_more_than_its_own_periods(table, tmp_path, monkeypatch):
     for value in range(20):
         put(table, ("a", MONDAY, value))
