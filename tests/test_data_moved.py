@@ -173,6 +173,17 @@ def test_the_acceptance_run_shuffles_no_answer(spark, tmp_path, shuffles, monkey
     assert rows_of(result) == [("S1", "XA", 4, 4, 0, 0, 0)]
 
 
+def test_a_save_that_lands_while_serving_is_not_seen_in_part(spark, store, monkeypatch):
+    feed(store, (0, 1))
+    next_day, table = TIMES[0] + timedelta(1), store.ticks.table
+    before = table.snapshot()
+    store.ticks.put(records_frame(spark, TICKS, [tick(TIMES[1]), tick(next_day)]))
+    monkeypatch.setattr(table, "snapshot", [table.snapshot(), before].pop)
+    bounds = {"start_time": TIMES[0], "end_time": next_day, "utc_offset_minutes": 0}
+    asked = frame(spark, "load_requests", [tick(TIMES[0], request_id=1, **bounds)])
+    assert rows_of(store.ticks.serve(asked), "datetime") == [(TIMES[0],)]
+
+
 def test_labels_change_neither_the_rows_nor_the_positions_of_answers(spark, store):
     feed(store, (0, 1), (1, 2), (2, 3))
     bounds = {"start_time": TIMES[0], "end_time": TIMES[-1], "utc_offset_minutes": 0}
