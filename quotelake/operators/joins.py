operate_bar_store: merge row versions in the job that reads them

Symptom: The job read 56.8 million rows for 1.35 million rows of input, most of them for the overview after each shift.
Evidence: Each read of the grown table first listed, wrote and counted its overwritten keys, which only pays off if the result is read again. The last overview took 8 scanning stages and 5.2 million rows for a table of 1.27 million.
Fix: live() and rows() take read_once, and the overviews use it. The changes and the stored rows near them are then merged in one shuffle inside the reading job, and one time span per series and month is broadcast instead of every changed key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2144 -> 1415 s, shuffle 2.22 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.02 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 7802 -> 5044 s, shuffle 14.33 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 16.25 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1806 -> 1318 s, shuffle 2.03 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 338 -> 168 MB.

@@ -69,6 +69,25 @@ def without_keys(rows: DataFrame, changes: DataFrame, key: list[str], time: str)
     return join_on_key(rows, keys, key, "left_anti")
 
 
+def split_by_changes(
+    rows: DataFrame, changes: DataFrame, key: list[str], time: str
+) -> tuple[DataFrame, DataFrame] | None:
+    """The ``rows`` between the first and the last change of their own series, and all others.
+
+    This takes one entry per series, however many keys changed. The result is ``None`` if the key
+    holds no time, or if even those entries are too large to broadcast.
+    """
+    if time not in key:
+        return None
+    series = [name for name in key if name != time]
+    spans = changes.groupBy(series).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    if not fits_broadcast(spans := checkpoint(spans)):
+        return None
+    inside = F.col(time).between(F.col("_first"), F.col("_last"))
+    near = partial(_broadcast_join, rows, spans, series, inside)
+    return near("left_semi"), near("left_anti")
+
+
 def prune(
     rows: DataFrame,
     wanted: DataFrame,

@@ -1,22 +1,29 @@
 """Reading the newest row of every key from batches that overwrite one another."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import none_null
-from quotelake.operators.joins import lookup, prune, without_keys
+from quotelake.operators.joins import lookup, prune, split_by_changes, without_keys
 from quotelake.operators.records import latest
 from quotelake.sizes import fits_broadcast, is_small
 from quotelake.workspace import checkpoint, passing_table
 
 
-def newest_versions(oldest: DataFrame, changes: DataFrame, key: list[str], time: str) -> DataFrame:
+def newest_versions(
+    oldest: DataFrame, changes: DataFrame, key: list[str], time: str, read_once: bool = False
+) -> DataFrame:
     """The row with the highest ``batch`` of each key. A key occurs at most once in a batch.
 
     Large ``changes`` are compared here, once and by their keys alone. The result is a scan that
     skips the overwritten rows, so a job that reads it several times does not merge it each time.
+    That takes several passes, which a result that is ``read_once`` would not repay: there the
+    changes and the rows near them are merged by the job that reads them, in one shuffle.
     """
     if not is_small(changes):
+        if read_once and (split := split_by_changes(oldest, changes, key, time)):
+            near, untouched = split
+            return untouched.unionByName(_of_last_batch(near.unionByName(changes), key))
         with passing_table(_overwritten(oldest, changes, key, time)) as overwritten:
             # No join would find the rows of an incomplete key again.
             if overwritten.where(~none_null(key)).isEmpty():
@@ -24,6 +31,20 @@ def newest_versions(oldest: DataFrame, changes: DataFrame, key: list[str], time:
     return without_keys(oldest, changes, key, time).unionByName(latest(changes, key, "batch"))
 
 
+def _by_key(versions: DataFrame, key: list[str]) -> tuple[DataFrame, WindowSpec]:
+    """The versions of each key brought together, and the window that holds them."""
+    # The hash makes the sort fast. Added after the shuffle, it takes no room there.
+    together = versions.repartition(*key).withColumn("_hash", F.xxhash64(*key))
+    return together, Window.partitionBy("_hash", *key)
+
+
+def _of_last_batch(versions: DataFrame, key: list[str]) -> DataFrame:
+    """The rows that no later batch replaces."""
+    versions, of_key = _by_key(versions, key)
+    rank = F.rank().over(of_key.orderBy(F.desc("batch")))
+    return versions.withColumn("_rank", rank).where("_rank = 1").drop("_hash", "_rank")
+
+
 def _overwritten(oldest: DataFrame, changes: DataFrame, key: list[str], time: str) -> DataFrame:
     """The key and ``batch`` of every row that a later batch replaces."""
     oldest, changes = (rows.select(*key, "batch") for rows in (oldest, changes))
@@ -33,9 +54,8 @@ def _overwritten(oldest: DataFrame, changes: DataFrame, key: list[str], time: st
         series = [name for name in key if name != time]
         spans = keys.groupBy(series).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         oldest = prune(oldest, spans, series, F.expr(f"{time} BETWEEN _first AND _last"))
-    # The hash makes the sort fast. Added after the shuffle, it takes no room there.
-    versions = oldest.unionByName(changes).repartition(*key).withColumn("_hash", F.xxhash64(*key))
-    successor = F.lead("batch").over(Window.partitionBy("_hash", *key).orderBy("batch"))
+    versions, of_key = _by_key(oldest.unionByName(changes), key)
+    successor = F.lead("batch").over(of_key.orderBy("batch"))
     return versions.withColumn("_next", successor).where("_next IS NOT NULL").select(*key, "batch")
 
 

@@ -49,7 +49,8 @@ def operate_bar_store(
             feed = reader.parquet(f"{inbox.path}/{recorded}", recursiveFileLookup=True)
             record_feed(table, feed, f"{root.path}/progress/shift={shift}").awaitTermination()
         checksum = F.sum(or_zero(F.abs(finite("close_price")))).alias("close_checksum")
-        return table.live().groupBy(BARS.series).agg(*overview.extent_of_rows(), checksum)
+        series = table.live(read_once=True).groupBy(BARS.series)
+        return series.agg(*overview.extent_of_rows(), checksum)
 
     for shift in range(1, shifts + 2):
         if not root.exists(done := f"overviews/shift={shift}"):

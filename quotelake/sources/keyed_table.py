@@ -76,12 +76,18 @@ class Snapshot:
             return self
         return self.table.changes(version, self.version).in_periods(self.periods)
 
-    def rows(self, where: Column | None = None, prepare: Choice = lambda rows: rows) -> DataFrame:
+    def rows(
+        self,
+        where: Column | None = None,
+        prepare: Choice = lambda rows: rows,
+        read_once: bool = False,
+    ) -> DataFrame:
         """The newest row of every key, with its ``period``.
 
         ``where`` goes straight to the scans. If it holds for a row, it must hold for all later
         versions of that row, as any condition on the key does. ``prepare`` may add columns or drop
-        whole keys ahead of the shuffles that merge the versions.
+        whole keys ahead of the shuffles that merge the versions. For ``read_once``, see
+        ``newest_versions``.
         """
         parts, spec = self.parts, self.table.spec
         rows = prepare(self._scan({p: own for p, own in parts.items() if len(own) == 1}, where))
@@ -90,7 +96,7 @@ class Snapshot:
             oldest = prepare(self._scan({p: own[:1] for p, own in changed.items()}, where))
             changes = prepare(self._scan({p: own[1:] for p, own in changed.items()}, where))
             if any(len(own) > 2 for own in changed.values()):
-                merged = newest_versions(oldest, changes, key, spec.time)
+                merged = newest_versions(oldest, changes, key, spec.time, read_once)
             else:
                 merged = without_keys(oldest, changes, key, spec.time).unionByName(changes)
             rows = rows.unionByName(merged)

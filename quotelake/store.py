@@ -132,19 +132,23 @@ class MarketTable:
         """Merge the batches of each period that was written to, which makes reads plain scans."""
         return self.table.compact()
 
-    def rows(self, periods: Collection[date] | None = None, **derived: Column) -> DataFrame:
+    def rows(
+        self, periods: Collection[date] | None = None, read_once: bool = False, **derived: Column
+    ) -> DataFrame:
         """All stored rows, or those of some periods, with their ``deleted`` flag and ``period``.
 
         ``derived`` columns are computed from each row as it is read, so a reader that needs only
-        those does not shuffle the values behind them.
+        those does not shuffle the values behind them. ``read_once`` tells that a single pass over
+        the result follows, which spares the passes that make further ones cheap. It changes no row.
         """
         snapshot = self.table.snapshot()
         chosen = snapshot if periods is None else snapshot.in_periods(periods)
-        return chosen.rows(prepare=lambda rows: rows.withColumns(derived)).drop(*_SEQ_COLUMNS)
+        newest = chosen.rows(prepare=lambda rows: rows.withColumns(derived), read_once=read_once)
+        return newest.drop(*_SEQ_COLUMNS)
 
-    def live(self) -> DataFrame:
-        """The rows that are not deleted."""
-        return records.live(self.rows()).select(self.record.columns)
+    def live(self, read_once: bool = False) -> DataFrame:
+        """The rows that are not deleted. For ``read_once``, see ``rows``."""
+        return records.live(self.rows(read_once=read_once)).select(self.record.columns)
 
     def load(self, start: datetime, end: datetime, **series: str) -> DataFrame:
         """The live rows of one series from ``start`` to ``end``, both inclusive, oldest first.

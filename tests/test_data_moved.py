@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from quotelake import TICKS
 from quotelake.operators import ranges
-from quotelake.plans.writing import concurrency
+from quotelake.operators.joins import split_by_changes
+from quotelake.plans.writing import concurrency, shifts
 from quotelake.sizes import BROADCAST_BYTES_SETTING, SORT_BYTES_SETTING
 from quotelake.sources.batches import Batches
 from tests.support import (
     AS_IF_HUGE,
     AS_IF_LARGE,
+    bar,
     cut_at,
     frame,
     records_frame,
@@ -154,6 +156,45 @@ def test_reading_after_many_writes_shuffles_no_row_again(spark, store, shuffles)
         assert held(store) == live + 100 * [("S2", 0, 7, True)]
 
 
+def test_a_single_read_shuffles_only_the_rows_near_a_change(spark, store, shuffles):
+    store.ticks.put(records_frame(spark, TICKS, (tick(time, 7) for time in TIMES)))
+    feed(store, (1, 1), (2, 2))
+    feed(store, (0, 3), symbol="S2")
+    store.ticks.delete(symbol="S2", exchange="XA")
+    live = store.ticks.live(read_once=True)
+    assert len(shuffles(live)) == 1
+    assert not shuffles(live.select("last_price"), "turnover")
+    found = live.selectExpr("symbol", "second(datetime)", "last_price")
+    assert sorted(rows_of(found)) == [("S1", n, price) for n, price in enumerate((7, 1, 2, 7))]
+
+    oldest, changes = (store.ticks.table.changes(*span).written_rows() for span in ((0, 1), (1, 4)))
+    near, untouched = split_by_changes(oldest, changes, TICKS.key, "datetime")
+    assert sorted(rows_of(near, "datetime")) == [(TIMES[1],), (TIMES[2],)]
+    assert sorted(rows_of(untouched, "datetime")) == [(TIMES[0],), (TIMES[3],)]
+
+
+def test_the_overviews_of_shifts_write_no_table_of_overwritten_keys(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    sent = [
+        bar(TIMES[0], 2, seq=2, batch_id=1, gateway_name="HIST1"),
+        bar(TIMES[0], 3, seq=3, batch_id=1),
+    ]
+    stored = [bar(TIMES[0], 1), bar(TIMES[1], 10)]
+    folder = write_dataset(tmp_path / "data", stored_bars=stored, bar_feed=sent)
+    paths, write = [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, path: str, **options) -> None:
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    found = shifts.operate_bar_store(spark, folder, str(tmp_path / "store"), shifts=1)
+    figures = rows_of(found, "shift", "row_count", "close_checksum")
+    assert sorted(figures) == [(1, 2, 13), (2, 2, 13)]
+    assert all(str(tmp_path / "store") in path for path in paths)
+
+
 def test_the_acceptance_run_shuffles_no_answer(spark, tmp_path, shuffles, monkeypatch):
     bounds = {"start_time": TIMES[0], "end_time": TIMES[-1], "utc_offset_minutes": 0}
     folder = write_dataset(

@@ -87,6 +87,19 @@ def test_the_newest_rows_are_the_same_at_any_size(spark, table, name):
             assert_same_rows(rows_of(table.rows(), *SPEC.columns), expected)
 
 
+def test_a_single_read_treats_null_keys_and_restored_copies_as_any_read_does(spark, table):
+    noon, night = MONDAY.replace(hour=12), MONDAY.replace(hour=23)
+    kept = [("a", noon, 1), ("a", noon, 1), ("b", MONDAY, 1), (None, MONDAY, 1), ("", noon, None)]
+    put(table, *kept, ("a", MONDAY, 1), ("a", MONDAY, 1))
+    put(table, ("a", MONDAY, 2), ("a", night, 2), ("b", noon, 2), (None, MONDAY, 2))
+    put(table, ("a", night, None), (None, MONDAY, 3))
+    expected = [*kept, ("a", MONDAY, 2), ("a", night, None), ("b", noon, 2), (None, MONDAY, 3)]
+    for size in ({}, AS_IF_LARGE, AS_IF_HUGE):
+        with settings(spark, size):
+            rows = table.snapshot().rows(read_once=True)
+            assert_same_rows(rows_of(rows, *SPEC.columns), expected)
+
+
 def test_compaction_keeps_the_rows_and_names_what_it_replaced(table):
     put(table, ("a", MONDAY, 1), ("b", MONDAY, 1), ("a", TUESDAY, 1))
     put(table, ("a", MONDAY, 2))
