@@ -86,6 +86,17 @@ def test_a_feed_is_shuffled_once(store, tick_writes):
     assert tick_writes == [1, 1]
 
 
+def test_a_feed_is_read_once_before_the_write_that_sorts_it(spark, store, as_if_large):
+    feed(store, (0, 1))
+    ticks = (tick(time, seq, seq=seq) for seq, time in enumerate(TIMES, 2))
+    sent, reads = records_frame(spark, TICKS, ticks), spark.sparkContext.accumulator(0)
+    counted = sent.rdd.map(lambda row: reads.add(1) or row).toDF(sent.schema)
+    store.ticks.apply_feed(counted.withColumn("deleted", F.lit(False)))
+    assert held(store) == [("S1", n, n + 2, False) for n in range(4)]
+    # The write takes two passes, since Spark samples the rows to choose its ranges.
+    assert reads.value == 3 * len(TIMES)
+
+
 def test_a_large_feed_is_sorted_in_more_tasks_than_the_session_has_partitions(spark, store):
     ticks = (tick(TIMES[0] + timedelta(seconds=n), seq=n, batch_id=0) for n in range(300))
     with settings(spark, AS_IF_LARGE | {SORT_BYTES_SETTING: "10000"}):

@@ -83,6 +83,27 @@ def test_a_replay_does_not_undo_a_delete_and_keyless_rows_are_kept_once(spark, s
     assert rows_of(recorder.quarantine_of(store.bars).rows(), "seq") == [(3,)]
 
 
+def test_large_micro_batches_may_be_empty_keyless_repeated_or_very_late(
+    spark, store, tmp_path, as_if_large
+):
+    # The calendar of java.sql.Date has no such day.
+    ancient = datetime(1582, 10, 10)
+    batches = [
+        [],
+        [tick(ancient, 5, seq=5), *2 * [tick(NOON, None, seq=6, name=None)]],
+        [tick(None, seq=7), *2 * [tick(NOON, seq=8, symbol=None)]],
+        [tick(ancient, 1, seq=1), tick(NOON, 2, seq=2), tick(NOON, 3, seq=3, symbol="")],
+    ]
+    for rows in batches:
+        deliver(tmp_path, "tick_feed", arrow_table(SCHEMAS["tick_feed"], rows))
+        feed = Dataset(spark, str(tmp_path)).feed_stream(TICKS)
+        recorder.record_feed(store.ticks, feed, str(tmp_path / "progress")).awaitTermination()
+
+    stored = rows_of(store.ticks.rows(), "symbol", "datetime", "volume")
+    assert_same_rows(stored, [("S1", ancient, 5.0), ("S1", NOON, None), ("", NOON, 3.0)])
+    assert sorted(rows_of(recorder.quarantine_of(store.ticks).rows(), "seq")) == [(7,), (8,)]
+
+
 @pytest.mark.parametrize(("record", "make"), [(BARS, bar), (TICKS, tick)], ids=["bars", "ticks"])
 def test_a_replay_undoes_no_correction_and_no_later_call(spark, store, tmp_path, record, make):
     table, name, later = store.of(record), f"{record.kind}_feed", NOON + timedelta(hours=1)
